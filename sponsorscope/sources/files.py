@@ -1,0 +1,93 @@
+"""The few file operations that DataFrames do not offer, on any Hadoop file system."""
+
+import re
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the absolute form of a path, as Spark reports it for the files below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def escape_glob(path: str) -> str:
+    """Protect the characters of a literal path that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """List a folder's entries in name order, without hidden ones. A missing folder has none."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Return the path in a folder that comes last by name among those that fit a wildcard pattern."""
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    file_system, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise FileExistsError(f"cannot rename {path} to {new_path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small marker file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small marker file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Make a new marker file appear whole or not at all. It is an error if the name is taken."""
+    draft = f"{folder}/_{uuid4().hex}"
+    write_text(spark, draft, text)
+    rename(spark, draft, f"{folder}/{name}")
+
+
+class TransientFolder:
+    """A folder that this process creates under a fresh name, and that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder early."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)

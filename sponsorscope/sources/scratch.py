@@ -1,0 +1,65 @@
+"""Intermediate tables in the shared folder named by ``spark.checkpoint.dir``.
+
+A written table outlives any executor, cuts the lineage, lets later steps read only the columns they
+need, and tells the planner its true size before a join strategy is chosen.
+"""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sponsorscope.errors import InvalidInputError
+from sponsorscope.sources.files import TransientFolder
+
+_application_folders: dict[str, TransientFolder] = {}
+_folders_lock = Lock()
+_scope_folder: ContextVar[TransientFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return f"file://{tempfile.gettempdir()}"
+    raise InvalidInputError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def _application_folder(spark: SparkSession) -> TransientFolder:
+    shared = _shared_folder(spark)
+    with _folders_lock:
+        if shared not in _application_folders:
+            _application_folders[shared] = TransientFolder(spark, shared, "sponsorscope")
+        return _application_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path on shared storage. It lasts as long as the application or the enclosing scope."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard this thread's intermediate tables on leaving, so that a long-running stream leaves none behind."""
+    folder = TransientFolder(spark, _application_folder(spark).path, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.discard()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and return a reader of the result."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
