@@ -69,3 +69,34 @@ class StoredFact:
 
     def _latest_rows(self, filings: DataFrame) -> DataFrame:
         return fact_rows(classify_cases(latest_cases(filings, self.limits), self.rules), *RELEASE)
+
+
+def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pair each case's ``old`` and ``new`` row. A side without one has a null fiscal year."""
+    return before.alias("old").join(after.alias("new"), "case_number", "full")
+
+
+def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Say what merges did to each case, given the fact with its releases before and after them."""
+    same_release = " AND ".join(f"old.{column} = new.{column}" for column in RELEASE)
+    shown = ("fiscal_year", "case_status", "employer_key", "role_family", "annual_wage", "source_file")
+    return _side_by_side(before, after).selectExpr(
+        "case_number",
+        "CASE WHEN old.fiscal_year IS NULL THEN 'inserted' WHEN new.fiscal_year IS NULL THEN 'deleted' "
+        f"WHEN {same_release} THEN 'unchanged' ELSE 'updated' END AS change",
+        *(f"new.{column}" for column in shown),
+    )
+
+
+def reissue_report(original: DataFrame, reissue: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Say what became of the cases that a reissue drops from the ``original`` release."""
+    dropped = original.select("case_number").join(reissue.select("case_number"), "case_number", "left_anti")
+    return _side_by_side(*(fact.join(dropped, "case_number", "left_semi") for fact in (before, after))).selectExpr(
+        "case_number",
+        "CASE WHEN new.fiscal_year IS NULL THEN 'removed' WHEN old.fiscal_year IS NULL THEN 'restored' "
+        "ELSE 'reverted' END AS change",
+        "old.case_status AS old_status",
+        "new.case_status AS new_status",
+        "new.fiscal_year AS new_fiscal_year",
+        "new.source_file AS new_source_file",
+    )

@@ -88,6 +88,5 @@ def raw_to_gold(
 ) -> FullRun:
     """Ingest, build and export. Rejected files and failed checks are reported and do not stop the run."""
     report = ingest(landing, lake)
-    filings, petitions = run_together(lake.spark, lake.filings, lake.petitions)
-    build = build_warehouse(filings, petitions, role_rules, warehouse_location, limits)
+    build = build_warehouse(*lake.bronze(), role_rules, warehouse_location, limits)
     return FullRun(report, build, export_gold(build.warehouse, gold_location))

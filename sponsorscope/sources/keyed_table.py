@@ -51,6 +51,10 @@ class KeyedTable:
     partition_by: Sequence[str] = ()
     max_change_sets: int = MAX_CHANGE_SETS
 
+    def exists(self) -> bool:
+        """Tell whether anything was ever committed."""
+        return self._last_commit().snapshot is not None
+
     def read(self) -> DataFrame:
         """Return the current rows. Later commits do not alter the DataFrame."""
         return self._rows(self._last_commit())

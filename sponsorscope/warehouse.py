@@ -37,6 +37,7 @@ class Warehouse:
         self.petition_counts = petition_counts
         self.role_rules = role_rules
         self.limits = limits
+        self._stored: set[str] = set()
 
     @property
     def spark(self) -> SparkSession:
@@ -50,6 +51,7 @@ class Warehouse:
     def use(self, name: str, stored: DataFrame) -> None:
         """Let a stored table stand for ``name`` in everything that is derived from now on."""
         setattr(self, name, stored)
+        self._stored.add(name)
 
     def keep(self, name: str, columns: Iterable[str] = ("*",)) -> "Warehouse":
         """Compute the given columns of a table once, ahead of work that reads it several times."""
@@ -113,7 +115,9 @@ class Warehouse:
 
     @cached_property
     def filing_employers(self) -> DataFrame:
-        """The distinct employer keys of the fact."""
+        """The distinct employer keys of the fact. A stored dimension has them already."""
+        if "employer_dimension" in self._stored:
+            return self.employer_dimension.select("employer_key")
         return self.fact_applications.select("employer_key").distinct()
 
     @cached_property
