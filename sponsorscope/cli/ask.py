@@ -1,18 +1,17 @@
 """Commands that answer questions."""
 
 import inspect
-import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Mapping
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorscope import queries, schemas
+from sponsorscope import schemas
 from sponsorscope.cli import options
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.jobs.gold import query_gold
 from sponsorscope.learning import denial_rates, title_clusters, title_roles, wages
+from sponsorscope.queries.catalog import all_queries
 from sponsorscope.reports import dashboard, estimates, growth, market, profiles, sponsors, titles
 from sponsorscope.sources.rules import ordered_rules, read_labels, read_rules
 from sponsorscope.sources.tables import read_table
@@ -51,18 +50,6 @@ REPORTS = {
 }
 
 
-def _all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = (import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and not module.__name__.endswith((".inputs", ".sql"))
-    }
-
-
 def _pick(choices: Mapping[str, Callable[..., DataFrame]], name: str) -> Callable[..., DataFrame]:
     if name not in choices:
         raise InvalidInputError(f"{name} is not one of: {', '.join(sorted(choices))}")
@@ -80,7 +67,7 @@ def report(spark: SparkSession, chosen: Namespace) -> None:
 
 def query(spark: SparkSession, chosen: Namespace) -> None:
     """Run any query straight on a folder of input tables, without a built warehouse."""
-    options.deliver(_pick(_all_queries(), chosen.name)(spark, chosen.tables), chosen.output, chosen.name)
+    options.deliver(_pick(all_queries(), chosen.name)(spark, chosen.tables), chosen.output, chosen.name)
 
 
 def search(spark: SparkSession, chosen: Namespace) -> None:

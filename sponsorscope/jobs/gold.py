@@ -1,6 +1,7 @@
 """Publishing the gold tables, and running a trusted caller's SQL on them."""
 
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ from sponsorscope.warehouse import Warehouse
 
 MAX_ANSWER_ROWS = 200
 
+# Views belong to the session, so concurrent questions on different folders take turns to resolve theirs.
+_views_lock = Lock()
+
 _CONTROL_FIGURES = dict.fromkeys(gold.TABLES, "certified_applications") | {
     "employer_approvals": "total_approved",
     "role_wages": "applications",
@@ -45,8 +49,11 @@ def query_gold(spark: SparkSession, location: str, sql: str, max_rows: int = MAX
     ``row_position`` comes first, and ``truncated`` last says whether more rows exist. The SQL can do
     whatever the session can, so it must come from a trusted caller.
     """
-    for name, table in open_gold(spark, location).items():
-        table.createOrReplaceTempView(name)
-    head = spark.sql(sql).limit(max_rows + 1).selectExpr("collect_list(struct(*)) AS head")
+    tables = open_gold(spark, location)
+    with _views_lock:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        answer = spark.sql(sql)
+    head = answer.limit(max_rows + 1).selectExpr("collect_list(struct(*)) AS head")
     rows = head.selectExpr(f"posexplode(slice(head, 1, {max_rows:d}))", f"size(head) > {max_rows:d} AS truncated")
     return rows.selectExpr("pos + 1 AS row_position", "col.*", "truncated")

@@ -1,6 +1,6 @@
 """Labeling rows by long lists of ordered conditions."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,19 +14,17 @@ _SQL_PER_STEP = 2_400
 
 def with_first_label(rows: DataFrame, name: str, branches: Sequence[Branch]) -> DataFrame:
     """Add the label of the first condition that holds, or null. Later conditions are not evaluated."""
-    rows = rows.selectExpr("*", f"string(NULL) AS {name}")
-    for step in _steps(branches):
-        rows = _recompute(rows, name, f"coalesce({name}, {first_label_sql(step)})")
-    return rows
+    return _fold(rows, name, "coalesce", "string(NULL)", map(first_label_sql, _steps(branches)))
 
 
 def with_all_labels(rows: DataFrame, name: str, branches: Sequence[Branch]) -> DataFrame:
     """Add the distinct labels of all conditions that hold, in order."""
-    rows = rows.selectExpr("*", f"CAST(array() AS array<string>) AS {name}")
-    for step in _steps(branches):
+
+    def all_labels_sql(step: Sequence[Branch]) -> str:
         labels = ", ".join(f"if({condition}, {sql_string(label)}, NULL)" for condition, label in step)
-        rows = _recompute(rows, name, f"array_union({name}, array_compact(array({labels})))")
-    return rows
+        return f"array_compact(array({labels}))"
+
+    return _fold(rows, name, "array_union", "CAST(array() AS array<string>)", map(all_labels_sql, _steps(branches)))
 
 
 def _steps(branches: Sequence[Branch]) -> Iterator[list[Branch]]:
@@ -40,11 +38,15 @@ def _steps(branches: Sequence[Branch]) -> Iterator[list[Branch]]:
         yield step
 
 
-def _recompute(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Replace a column in an operator of its own.
+def _fold(rows: DataFrame, name: str, combine: str, start: str, parts: Iterable[str]) -> DataFrame:
+    """Combine SQL expressions into the column ``name``, each in an operator of its own.
 
     Exploding a one-element array adds no row. It keeps the optimizer from merging the steps again
     and from copying their conditions into every later filter on the label.
     """
-    computed = rows.selectExpr("*", f"explode(array({expression})) AS _next")
-    return computed.selectExpr(f"* EXCEPT ({name}, _next)", f"_next AS {name}")
+    so_far, steps = start, []
+    for number, part in enumerate(parts):
+        steps.append(f"_step_{number}")
+        rows = rows.selectExpr("*", f"explode(array({combine}({so_far}, {part}))) AS {steps[-1]}")
+        so_far = steps[-1]
+    return rows.selectExpr(f"* EXCEPT ({', '.join(steps)})" if steps else "*", f"{so_far} AS {name}")

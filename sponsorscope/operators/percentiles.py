@@ -39,9 +39,8 @@ def aggregate_with_percentiles(
     """
     rows = rows.selectExpr("*", f"struct({', '.join(keys)}) AS _group", f"double({value}) AS _value")
     figures = [F.expr(aggregate) for aggregate in aggregates]
-    sizes = rows.groupBy(*keys).count().where(f"count > {max_sorted_rows}")
-    large = materialize(sizes.selectExpr(f"struct({', '.join(keys)}) AS _group"))
-    if large.isEmpty():
+    large = _large_groups(rows, keys, max_sorted_rows)
+    if large is None:
         return _by_sorting(rows, keys, figures, percentiles)
 
     ordinary = _by_sorting(rows.join(large, "_group", "left_anti"), keys, figures, percentiles)
@@ -51,6 +50,12 @@ def aggregate_with_percentiles(
     return ordinary.unionByName(totals.join(narrowed, "_group", "left").drop("_group"))
 
 
+def _large_groups(rows: DataFrame, keys: Sequence[str], max_sorted_rows: int) -> DataFrame | None:
+    """Return the groups that are too large to sort in one task, or None if there are none."""
+    large = rows.groupBy(*keys).count().where(f"count > {max_sorted_rows}")
+    return None if large.isEmpty() else materialize(large.selectExpr(f"struct({', '.join(keys)}) AS _group"))
+
+
 def _by_sorting(
     rows: DataFrame, keys: Sequence[str], figures: Sequence[Column], percentiles: Mapping[str, float]
 ) -> DataFrame:

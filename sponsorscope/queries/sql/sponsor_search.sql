@@ -3,15 +3,15 @@ WITH requests AS (
            lower(regexp_replace(coalesce(search_text, ''), '^[\pZ[:space:]]+|[\pZ[:space:]]+$', '', 'g')) AS wanted
     FROM dashboard_views
 ),
-matches AS MATERIALIZED (
+matches AS (
     SELECT *, (row_number() OVER (PARTITION BY view_id ORDER BY apps DESC, name))::INTEGER AS row_position,
            count(*) OVER (PARTITION BY view_id) AS total_matches,
            coalesce(uscis_new_denied, 0) AS denied
     FROM requests
-    JOIN feed_employers USING (role, fy)
+    JOIN (SELECT * EXCLUDE (row_position) FROM feed_employers) USING (role, fy)
     WHERE contains(lower(name), wanted)
 )
 SELECT view_id, row_position, ceil(row_position / 25)::INTEGER AS page, total_matches, fy, name, apps, median_wage,
        if(uscis_new_ok + denied >= 10, denied / (uscis_new_ok + denied), NULL) AS denial_rate
 FROM matches
-WHERE shown - row_position >= 0
+WHERE row_position <= shown

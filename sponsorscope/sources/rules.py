@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from importlib import resources
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,17 +31,19 @@ def read_labels(spark: SparkSession, path: str | None = None) -> DataFrame:
 def _read_lookup(spark: SparkSession, path: str | None, schema: StructType, default: str) -> DataFrame:
     if path is None:
         lines = resources.files("sponsorscope").joinpath("defaults", default).read_text("utf-8").splitlines()
-        header, *records = csv.reader(line for line in lines if not line.startswith("#"))
-        text = spark.createDataFrame(records, header)
+        records = csv.DictReader(line for line in lines if not line.startswith("#"))
+        text = spark.createDataFrame(pa.Table.from_pylist(list(records)))
     elif path.lower().endswith(".csv"):
         text = spark.read.csv(path, header=True, escape='"', multiLine=True)
     else:
         return read_table(spark, path, schema)
     if missing := [name for name in schema.names if name not in text.columns]:
         raise InvalidInputError(f"{path} lacks the columns {', '.join(missing)}")
-    return text.selectExpr(
-        *(f"CAST(nullif({field.name}, '') AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    )
+    typed = {field.name: f"try_cast(nullif({field.name}, '') AS {field.dataType.simpleString()})" for field in schema}
+    is_malformed = " OR ".join(f"({name} <> '' AND {value} IS NULL)" for name, value in typed.items())
+    if path and (malformed := text.where(is_malformed).first()):
+        raise InvalidInputError(f"{path} has a value of the wrong type in {malformed}")
+    return text.selectExpr(*(f"{value} AS {name}" for name, value in typed.items()))
 
 
 def ordered_rules(table: DataFrame, *, strict: bool = False) -> list[Rule]:
