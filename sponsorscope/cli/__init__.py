@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from sponsorscope.cli import ask, build, ingest, publish, stream
+from sponsorscope.cli import ask, build, ingest, publish, stream, upkeep
 from sponsorscope.cli.options import OPTIONS
 from sponsorscope.errors import SponsorscopeError
 from sponsorscope.session import start_session
@@ -15,7 +15,7 @@ from sponsorscope.session import start_session
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sponsorscope", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for group in (ingest, build, publish, ask, stream):
+    for group in (ingest, build, publish, ask, stream, upkeep):
         for run, options in group.COMMANDS.items():
             command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
             command.set_defaults(run=run)

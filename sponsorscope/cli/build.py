@@ -40,8 +40,8 @@ def build(spark: SparkSession, chosen: Namespace) -> bool:
 def check(spark: SparkSession, chosen: Namespace) -> bool:
     """Run the data checks on a built warehouse again."""
     filings, petitions = options.bronze(spark, chosen)
-    rules = read_rules(spark, chosen.rules)
-    warehouse = open_warehouse(spark, chosen.warehouse, lca_filings=filings, petition_counts=petitions, role_rules=rules)
+    inputs = {"lca_filings": filings, "petition_counts": petitions, "role_rules": read_rules(spark, chosen.rules)}
+    warehouse = open_warehouse(spark, chosen.warehouse, **inputs)
     return _report_checks(check_warehouse(warehouse, chosen.warehouse))
 
 

@@ -24,8 +24,10 @@ def _schedule(chosen: Namespace) -> Schedule:
 
 def stream_ingest(spark: SparkSession, chosen: Namespace) -> None:
     """Convert raw files to bronze as they land."""
-    is_table = chosen.raw.endswith(".parquet")
-    arriving = stream_table(spark, chosen.raw, schemas.RAW_FILES) if is_table else FolderLanding(spark, chosen.raw).stream()
+    if chosen.raw.endswith(".parquet"):
+        arriving = stream_table(spark, chosen.raw, schemas.RAW_FILES)
+    else:
+        arriving = FolderLanding(spark, chosen.raw).stream()
     ingest.stream_ingest(arriving, Lake(spark, chosen.lake), _schedule(chosen)).awaitTermination()
 
 

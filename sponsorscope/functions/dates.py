@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sponsorscope.functions.numbers import parse_number
-from sponsorscope.functions.text import ColumnOrName, as_column
+from sponsorscope.functions.text import ColumnOrName, as_column, using
 
 # Day zero of spreadsheet date serials.
 SERIAL_EPOCH = date(1899, 12, 30)
@@ -28,10 +28,13 @@ def serial_to_date_text(text: ColumnOrName) -> Column:
 
     Text that is no number, or a number outside the years 1 to 9999, stays as it is.
     """
-    days = F.floor(parse_number(text))
-    in_calendar = days.between((date.min - SERIAL_EPOCH).days, (date.max - SERIAL_EPOCH).days)
-    day = F.date_add(F.lit(SERIAL_EPOCH.isoformat()).cast("date"), days.try_cast("int"))
-    return F.when(in_calendar, F.concat(day.cast("string"), F.lit(" 00:00:00"))).otherwise(as_column(text))
+
+    def spelled(days: Column) -> Column:
+        in_calendar = days.between((date.min - SERIAL_EPOCH).days, (date.max - SERIAL_EPOCH).days)
+        day = F.date_add(F.lit(SERIAL_EPOCH.isoformat()).cast("date"), days.try_cast("int"))
+        return F.when(in_calendar, F.concat(day.cast("string"), F.lit(" 00:00:00"))).otherwise(as_column(text))
+
+    return using(F.floor(parse_number(text)), spelled)
 
 
 def fiscal_year(day: ColumnOrName) -> Column:

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from sponsorscope.functions.text import ColumnOrName, as_column, trim_spaces
 
-_APPROVAL = " Approval"
-_DENIAL = " Denial"
+_APPROVAL = "Approval"
+_DENIAL = "Denial"
 
 
 def decision(measure: ColumnOrName) -> Column:
     """Return ``approval`` or ``denial`` by a measure's last word, or null for any other word."""
     measure = as_column(measure)
-    return F.when(measure.endswith(_APPROVAL), "approval").when(measure.endswith(_DENIAL), "denial")
+    return F.when(measure.endswith(f" {_APPROVAL}"), "approval").when(measure.endswith(f" {_DENIAL}"), "denial")
 
 
 def petition_type(measure: ColumnOrName) -> Column:
     """Return a measure without its decision, in snake case."""
-    subject = F.regexp_replace(measure, rf"(?:{_APPROVAL}|{_DENIAL})\z", "")
+    subject = F.regexp_replace(measure, rf" (?:{_APPROVAL}|{_DENIAL})\z", "")
     return F.lower(F.regexp_replace(trim_spaces(subject), r"\s+", "_"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sponsorscope.functions.text import ColumnOrName, as_column
+from sponsorscope.functions.text import ColumnOrName, as_column, using
 
 _NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
@@ -30,14 +30,17 @@ def canonical_number(text: ColumnOrName) -> Column:
 
     Spreadsheets store 88753.6 as ``88753.600000000006`` and 150000 as ``150000.0`` or ``1.5E5``.
     """
-    number = parse_number(text)
-    size = F.abs(number)
-    return (
-        F.when(number.isNull(), as_column(text))
-        .when((size < 1e15) & (number == F.rint(number)), number.try_cast("bigint").cast("string"))
-        .when((size >= 1e-3) & (size < 1e7), number.cast("string"))
-        .otherwise(_without_exponent(number))
-    )
+
+    def plain(number: Column) -> Column:
+        size = F.abs(number)
+        return (
+            F.when(number.isNull(), as_column(text))
+            .when((size < 1e15) & (number == F.rint(number)), number.try_cast("bigint").cast("string"))
+            .when((size >= 1e-3) & (size < 1e7), number.cast("string"))
+            .otherwise(_without_exponent(number))
+        )
+
+    return using(parse_number(text), plain)
 
 
 def _without_exponent(number: Column) -> Column:
@@ -47,7 +50,7 @@ def _without_exponent(number: Column) -> Column:
         lambda places: F.printf(F.format_string("%%.%de", places), number),
     )
     exact = F.filter(attempts, lambda attempt: attempt.try_cast("double") == number)
-    return F.get(F.transform(F.slice(exact, 1, 1), _move_point), 0)
+    return using(F.get(exact, 0), _move_point)
 
 
 def _move_point(scientific: Column) -> Column:

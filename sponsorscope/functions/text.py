@@ -1,5 +1,7 @@
 """Small text clean-ups."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,18 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def trim_spaces(text: ColumnOrName) -> Column:
-    """Remove outer spaces of any width, no-break ones included, but keep tabs and line breaks."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    """Remove outer spaces of any width, no-break ones included, but keep tabs and line breaks.
+
+    Trimming by a list of characters is slow, and ASCII text, which nearly all is, does not need it.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
 
 
 def trim_white_space(text: ColumnOrName) -> Column:

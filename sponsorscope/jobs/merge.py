@@ -90,7 +90,7 @@ def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def reissue_report(original: DataFrame, reissue: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Say what became of the cases that a reissue drops from the ``original`` release."""
-    dropped = original.select("case_number").join(reissue.select("case_number"), "case_number", "left_anti")
+    dropped = original.select("case_number").distinct().subtract(reissue.select("case_number").distinct())
     return _side_by_side(*(fact.join(dropped, "case_number", "left_semi") for fact in (before, after))).selectExpr(
         "case_number",
         "CASE WHEN new.fiscal_year IS NULL THEN 'removed' WHEN old.fiscal_year IS NULL THEN 'restored' "

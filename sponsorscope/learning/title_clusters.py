@@ -52,9 +52,10 @@ def cluster_unclassified_titles(warehouse: Warehouse, rules: Sequence[Rule]) ->
     unmatched = with_first_label(filed, "family", rule_branches("title", rules)).where("family IS NULL")
     uses = materialize(unmatched.select("title", core_job("title").alias("job"), "soc_code", "cases"))
     jobs = materialize(_jobs(uses))
-    members = materialize(jobs.select("job", "family_key").join(_families(jobs), "family_key"))
+    families = materialize(_families(jobs))
     titles = uses.groupBy("title", "job").agg(F.expr("sum(cases) AS cases"))
-    return titles.join(members, "job").selectExpr(
+    members = titles.join(jobs.select("job", "family_key"), "job")
+    return members.join(families, "family_key").selectExpr(
         "title", "job", "cases", "candidate_family", "soc_code", "family_cases", "suggested_pattern"
     )
 

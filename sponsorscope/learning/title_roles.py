@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sponsorscope.functions.titles import Rule, rule_branches
 from sponsorscope.operators.labeling import with_first_label
+from sponsorscope.operators.partitioning import spread
 from sponsorscope.sources.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
@@ -24,7 +25,7 @@ _PENALTY = 0.01
 
 def learned_title_roles(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:
     """Predict every distinct title's family. Labeled titles that are new in the latest year are held out."""
-    titles = materialize(_split_titles(warehouse, rules))
+    titles = materialize(_with_terms(spread(_split_titles(warehouse, rules), "title")))
     copied = ("title", "split", "rule_family")
     # At most one row per rule.
     families = sorted(row[0] for row in titles.where("split = 'train'").select("rule_family").distinct().collect())
@@ -32,7 +33,7 @@ def learned_title_roles(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFram
         return titles.selectExpr(*copied, "string(NULL) AS predicted_family", "double(NULL) AS confidence")
 
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    examples = hashing.transform(_with_terms(titles))
+    examples = hashing.transform(titles)
     training = examples.where("split = 'train'").withColumn(
         "label", F.array_position(F.lit(families), F.col("rule_family")) - 1
     )
@@ -61,4 +62,4 @@ def _with_terms(titles: DataFrame) -> DataFrame:
     pairs = "transform(words, (word, i) -> concat_ws('_', word, get(words, i + 1)))"
     triples = "regexp_extract_all(concat(' ', array_join(words, ' '), ' '), '(?=(...))')"
     words = titles.selectExpr("*", r"regexp_extract_all(title, r'\p{L}+', 0) AS words")
-    return words.selectExpr("*", f"concat(words, {pairs}, {triples}) AS terms")
+    return words.selectExpr("* EXCEPT (words)", f"concat(words, {pairs}, {triples}) AS terms")

@@ -52,9 +52,7 @@ def learned_wage_estimate(warehouse: Warehouse) -> DataFrame:
         .groupBy("employer_key")
         .agg(F.expr(f"sum(ln(annual_wage) - prediction) / (count(*) + {_PRIOR_FILINGS}) AS premium"))
     )
-    low, high = warehouse.limits.low, warehouse.limits.high
-    return (
-        market.transform(current)
-        .join(premiums, "employer_key", "left")
-        .selectExpr(*copied, f"least(greatest(exp(prediction + coalesce(premium, 0)), {low}), {high}) AS predicted_wage")
-    )
+    estimate = "exp(prediction + coalesce(premium, 0))"
+    plausible = f"least(greatest({estimate}, {warehouse.limits.low}), {warehouse.limits.high})"
+    scored = market.transform(current).join(premiums, "employer_key", "left")
+    return scored.selectExpr(*copied, f"{plausible} AS predicted_wage")

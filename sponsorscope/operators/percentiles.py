@@ -46,7 +46,7 @@ def aggregate_with_percentiles(
     ordinary = _by_sorting(rows.join(large, "_group", "left_anti"), keys, figures, percentiles)
     crowded = rows.join(large, "_group", "left_semi")
     totals = crowded.groupBy("_group", *keys).agg(*figures)
-    narrowed = _by_narrowing(crowded.where("_value IS NOT NULL"), percentiles)
+    narrowed = _by_narrowing(crowded.where("_value IS NOT NULL"), percentiles, max_sorted_rows)
     return ordinary.unionByName(totals.join(narrowed, "_group", "left").drop("_group"))
 
 
@@ -71,7 +71,7 @@ def _by_sorting(
     return ranked.groupBy("_hash", *keys).agg(*figures, *_interpolations(percentiles)).drop("_hash")
 
 
-def _by_narrowing(rows: DataFrame, percentiles: Mapping[str, float]) -> DataFrame:
+def _by_narrowing(rows: DataFrame, percentiles: Mapping[str, float], max_sorted_rows: int) -> DataFrame:
     """Count values per cell, keep the cells that hold a wanted rank, and look only into those."""
     values = rows.selectExpr("_group", "_value", "1L AS _weight", "0L AS _before", "bigint(NULL) AS _size")
     for cell in _CELLS[:-1]:
@@ -81,6 +81,8 @@ def _by_narrowing(rows: DataFrame, percentiles: Mapping[str, float]) -> DataFram
         values = materialize(
             inside.groupBy("_group", "_value", "_before", "_size").agg(F.expr("sum(_weight) AS _weight"))
         )
+        if values.count() <= max_sorted_rows:
+            break
     exact = _wanted_cells(values.selectExpr("*", f"{_CELLS[-1]} AS _cell"), percentiles.values())
     return exact.withColumnRenamed("_cell", "_value").groupBy("_group").agg(*_interpolations(percentiles))
 

@@ -69,7 +69,8 @@ def _segment_signatures(rows: DataFrame, text: str, cuts: list[tuple[int, int, i
     tail = f"substring({text}, {start('_second + 1')} + _tail_shift + 1)"
     choices = ", ".join(f"struct{cut}" for cut in cuts)
     expanded = rows.selectExpr("*", f"inline(array({choices})) AS (_first, _second, _middle_shift, _tail_shift)")
-    return expanded.selectExpr(*rows.columns, f"xxhash64({length}, _first, _second, {head}, {middle}, {tail}) AS _signature")
+    signature = f"xxhash64({length}, _first, _second, {head}, {middle}, {tail})"
+    return expanded.selectExpr(*rows.columns, f"{signature} AS _signature")
 
 
 def _deletion_signatures(rows: DataFrame, block: str, text: str) -> DataFrame:

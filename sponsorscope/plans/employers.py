@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorscope.functions.employers import employer_key
+from sponsorscope.operators.filters import where_present
 from sponsorscope.operators.modes import heaviest, most_frequent
 from sponsorscope.operators.percentiles import aggregate_with_percentiles
 from sponsorscope.plans.cases import ENTRY_LEVEL, PAID_WAGE, SPONSORED
@@ -39,8 +40,13 @@ def employer_tax_ids(filings: DataFrame) -> DataFrame:
     Spellings are made distinct first, so that a key is computed once for each and not once a row.
     """
     spellings = filings.select("employer_name", "employer_fein").distinct()
-    keyed = spellings.select(F.explode(F.array(employer_key("employer_name"))).alias("employer_key"), "employer_fein")
-    return keyed.where("employer_key IS NOT NULL")
+    keyed = spellings.select(employer_key("employer_name").alias("employer_key"), "employer_fein")
+    return where_present(keyed, "employer_key")
+
+
+def filing_employers(fact: DataFrame) -> DataFrame:
+    """List the distinct employer keys of the fact."""
+    return where_present(fact, "employer_key").select("employer_key").distinct()
 
 
 def employer_dimension(fact: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def employer_dimension(fact: DataFrame) -> DataFrame:
     """
     by_name, by_state = ["employer_key", "employer_name"], ["employer_key", "employer_state"]
     tallies = (
-        fact.where("employer_key IS NOT NULL")
+        where_present(fact, "employer_key")
         .groupingSets([by_name, by_state], "employer_key", "employer_name", "employer_state")
         .agg(*(F.expr(f"{total} AS {name}") for name, total in _DIMENSION_TOTALS.items()))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sponsorscope.functions.employers import filing_tax_digits
 from sponsorscope.functions.measures import denial_rate
+from sponsorscope.operators.filters import where_present
 from sponsorscope.plans.employers import employer_tax_ids
 
 _DECISIONS = {"approved": "approval", "denied": "denial"}
@@ -25,7 +26,7 @@ def decision_pivot(decisions: DataFrame) -> DataFrame:
         for subject, scope in scopes.items()
         for outcome, decision in _DECISIONS.items()
     ]
-    named = decisions.where("employer_key IS NOT NULL")
+    named = where_present(decisions, "employer_key")
     return named.groupBy("employer_key", "tax_id_last4", "fiscal_year").agg(*sums)
 
 

@@ -1,10 +1,12 @@
 """Opening a folder of input tables as a warehouse, and the fact columns that each kind of work reads."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.functions.titles import Rule
+from sponsorscope.session import run_together
 from sponsorscope.sources.rules import ordered_rules
 from sponsorscope.sources.tables import TableFolder
 from sponsorscope.warehouse import Warehouse
@@ -41,11 +43,14 @@ def derive(
     """Return a warehouse over the filings and, as asked, the role rules and the petition counts.
 
     Work that reads the fact more than once names the columns to ``keep``, so that cases are
-    deduplicated, typed and classified only once.
+    deduplicated, typed and classified only once. The petition counts are summed in the meantime.
     """
     warehouse = Warehouse(
         read(spark, data_dir, "lca_filings"),
         read(spark, data_dir, "petition_counts") if petitions else None,
         read(spark, data_dir, "role_rules") if rules else None,
     )
-    return warehouse.keep("fact_applications", keep) if keep else warehouse
+    if keep:
+        alongside = [partial(warehouse.keep, name) for name in ("decision_pivot", "filed_tax_digits") if petitions]
+        run_together(spark, partial(warehouse.keep, "fact_applications", keep), *alongside)
+    return warehouse

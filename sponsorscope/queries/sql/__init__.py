@@ -12,7 +12,8 @@ _TABLE_NAME = re.compile(r"(?<=FROM |JOIN )\w+")
 
 def names() -> list[str]:
     """List the statements."""
-    return sorted(file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    files = (file.name for file in resources.files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
 
 
 def statement(name: str, **other_inputs: str) -> str:

@@ -8,8 +8,8 @@ WITH counts AS (
     GROUP BY shared.fiscal_year, role_family, worksite_state
 )
 SELECT *, if(prior_count >= 20, current_count / prior_count - 1, NULL) AS pct_change,
-       if(sum(prior_count) OVER country >= 20, sum(current_count) OVER country / sum(prior_count) OVER country - 1, NULL)
-           AS national_pct_change
+       if(sum(prior_count) OVER country >= 20,
+          sum(current_count) OVER country / sum(prior_count) OVER country - 1, NULL) AS national_pct_change
 FROM counts
 WINDOW country AS (PARTITION BY fiscal_year, role_family)
 QUALIFY worksite_state IS NOT NULL

@@ -13,12 +13,15 @@ _WATCHED = {"year_changes": "fiscal_year", "employer_changes": "employer_key", "
 def status_changes(filings: DataFrame) -> DataFrame:
     """Count the steps between consecutive publications of a case, by status before and after.
 
-    Copies are dropped first, so the window over a case spans one row per release at most.
+    Copies are dropped first, so the window over a case spans one row per release at most. Only the
+    few cases with several versions are then typed.
     """
-    versions = stage_applications(latest_per_key(filings, ["case_number", *RELEASE], ["case_status"]))
+    versions = latest_per_key(filings, ["case_number", *RELEASE], ["case_status"])
+    republished = versions.selectExpr("*", "count(*) OVER (PARTITION BY case_number) AS editions").where("editions > 1")
     steps = (
-        versions.selectExpr("case_number", *RELEASE, f"struct(case_status, {', '.join(_WATCHED.values())}) AS new")
-        .selectExpr("*", f"lag(new) OVER (PARTITION BY xxhash64(case_number), case_number ORDER BY {', '.join(RELEASE)}) AS old")
+        stage_applications(republished)
+        .selectExpr("case_number", *RELEASE, f"struct(case_status, {', '.join(_WATCHED.values())}) AS new")
+        .selectExpr("*", f"lag(new) OVER (PARTITION BY case_number ORDER BY {', '.join(RELEASE)}) AS old")
         .where("old IS NOT NULL")
     )
     return steps.groupBy(F.expr("old.case_status AS old_status"), F.expr("new.case_status AS new_status")).agg(

@@ -1,11 +1,21 @@
 """Restricting rows to the roles that reports show, and naming those roles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MAX_LISTED_FAMILIES = 1_000
 
 
 def reported(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the rows of reported families. Spark moves this semi-join below the aggregation that feeds it."""
-    return rows.join(labels.where("is_reported"), "role_family", "left_semi")
+    """Keep the rows of reported families.
+
+    A short list of them becomes a filter, which Spark moves below the aggregations and into the scan.
+    """
+    families = labels.where("is_reported").select("role_family")
+    listed = [row.role_family for row in families.take(_MAX_LISTED_FAMILIES + 1)]
+    if len(listed) > _MAX_LISTED_FAMILIES:
+        return rows.join(families, "role_family", "left_semi")
+    return rows.where(F.col("role_family").isin(listed))
 
 
 def with_role_names(rows: DataFrame, labels: DataFrame) -> DataFrame:

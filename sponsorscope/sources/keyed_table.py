@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sponsorscope.errors import MissingInputError
 from sponsorscope.operators.latest import latest_per_key
 from sponsorscope.schemas import FLAG, LONG, schema_of
 from sponsorscope.sources import files
@@ -30,6 +31,12 @@ class _Commit:
     snapshot: str | None = None
     change_sets: Sequence[str] = ()
     last_batches: dict[str, int] = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)
+
+
+def _last_commit(spark: SparkSession, table_path: str) -> _Commit:
+    path = files.last_match(spark, f"{table_path}/_commits", "*.json")
+    return _Commit(**json.loads(files.read_text(spark, path))) if path else _Commit()
 
 
 @dataclass(frozen=True)
@@ -51,30 +58,38 @@ class KeyedTable:
     partition_by: Sequence[str] = ()
     max_change_sets: int = MAX_CHANGE_SETS
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """Open an existing table with the schema and keys that it was written with."""
+        layout = _last_commit(spark, path).layout
+        if not layout:
+            raise MissingInputError(f"there is no keyed table in {path}")
+        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["keys"], layout["partition_by"])
+
     def exists(self) -> bool:
         """Tell whether anything was ever committed."""
-        return self._last_commit().snapshot is not None
+        return _last_commit(self.spark, self.path).snapshot is not None
 
     def read(self) -> DataFrame:
         """Return the current rows. Later commits do not alter the DataFrame."""
-        return self._rows(self._last_commit())
+        return self._rows(_last_commit(self.spark, self.path))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Return the current rows whose key occurs in ``wanted``."""
-        return self._matching(self.read(), wanted, "left_semi")
+        return self._matching(self.read(), wanted.select(*self.keys).distinct(), "left_semi")
 
     def has_taken(self, batch: Batch) -> bool:
         """Tell whether a batch is already part of the table."""
-        return self._last_commit().last_batches.get(batch.stream, -1) >= batch.number
+        return _last_commit(self.spark, self.path).last_batches.get(batch.stream, -1) >= batch.number
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        last = self._last_commit()
+        last = _last_commit(self.spark, self.path)
         self._commit(replace(last, snapshot=self._write_snapshot(rows), change_sets=()), batch)
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace one row per key, or delete it if its ``is_deleted`` column is true."""
-        state = self._last_commit()
+        state = _last_commit(self.spark, self.path)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if state.snapshot is None:
@@ -88,9 +103,13 @@ class KeyedTable:
             state = replace(state, snapshot=self._write_snapshot(self._rows(state)), change_sets=())
         self._commit(state, batch)
 
+    def compact(self) -> None:
+        """Fold all change sets into a new snapshot now."""
+        self.overwrite(self.read())
+
     def unused_folders(self) -> list[str]:
         """List the folders that the current state does not need, for a retention policy to remove."""
-        last = self._last_commit()
+        last = _last_commit(self.spark, self.path)
         used = {last.snapshot, *last.change_sets}
         return [f"{self.path}/{name}" for name in files.visible_names(self.spark, self.path) if name not in used]
 
@@ -119,11 +138,8 @@ class KeyedTable:
         writer.parquet(f"{self.path}/{folder}", compression="zstd")
         return folder
 
-    def _last_commit(self) -> _Commit:
-        path = files.last_match(self.spark, f"{self.path}/_commits", "*.json")
-        return _Commit(**json.loads(files.read_text(self.spark, path))) if path else _Commit()
-
     def _commit(self, state: _Commit, batch: Batch | None) -> None:
         taken = {batch.stream: batch.number} if batch else {}
-        state = replace(state, number=state.number + 1, last_batches=state.last_batches | taken)
+        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "partition_by": self.partition_by}
+        state = replace(state, number=state.number + 1, last_batches=state.last_batches | taken, layout=layout)
         files.publish_text(self.spark, f"{self.path}/_commits", f"{state.number:012d}.json", json.dumps(asdict(state)))

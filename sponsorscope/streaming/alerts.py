@@ -25,11 +25,13 @@ def stored_sightings(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def stream_alerts(pages: DataFrame, seen: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
-    """Follow the links of all fetches, with one row of streaming state for each name that is not in ``seen``."""
+    """Follow the links of all fetches, with one row of streaming state for each name.
+
+    Links are counted before ``seen`` is consulted, so a name that every page shows is one row in that join.
+    """
     alerts, sightings = stored_alerts(seen.sparkSession, location), stored_sightings(seen.sparkSession, location)
     running_totals = (
         release_links(pages)
-        .join(seen, "file_name", "left_anti")
         .groupBy("file_name")
         .agg(
             F.expr("min(fetched_at) AS first_seen_at"),
@@ -40,7 +42,7 @@ def stream_alerts(pages: DataFrame, seen: DataFrame, location: str, schedule: Sc
     )
 
     def record(updated: DataFrame, batch: Batch) -> None:
-        updated = materialize(updated)
+        updated = materialize(updated.join(seen.distinct(), "file_name", "left_anti"))
         unannounced = updated.join(alerts.read(), "file_name", "left_anti")
         alerts.upsert(unannounced.withColumn("raised_at", F.current_timestamp()), batch)
         sightings.upsert(updated, batch)

@@ -108,6 +108,11 @@ class Warehouse:
         """Typed petition counts."""
         return staging.stage_decisions(self.petition_counts)
 
+    @cached_property
+    def decision_pivot(self) -> DataFrame:
+        """Approvals and denials side by side per key, tax digits and year."""
+        return petitions.decision_pivot(self.stage_decisions)
+
     @cached_property
     def filed_tax_digits(self) -> DataFrame:
         """The pairs of employer key and tax digits that occur in any filing."""
@@ -118,13 +123,12 @@ class Warehouse:
         """The distinct employer keys of the fact. A stored dimension has them already."""
         if "employer_dimension" in self._stored:
             return self.employer_dimension.select("employer_key")
-        return self.fact_applications.select("employer_key").distinct()
+        return employers.filing_employers(self.fact_applications)
 
     @cached_property
     def employer_match(self) -> DataFrame:
         """Petition counts per key, tax digits and year, with how well they match an employer."""
-        pivot = petitions.decision_pivot(self.stage_decisions)
-        return petitions.employer_match(pivot, self.filed_tax_digits, self.filing_employers)
+        return petitions.employer_match(self.decision_pivot, self.filed_tax_digits, self.filing_employers)
 
     @cached_property
     def employer_outcomes(self) -> DataFrame:
