@@ -2,8 +2,10 @@
 
 import argparse
 import sys
+import traceback
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from sponsorscope.cli import ask, build, ingest, publish, stream, upkeep
@@ -33,5 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         found_problems = chosen.run(SparkSession.getActiveSession() or start_session(), chosen)
     except SponsorscopeError as error:
         print(f"error: {error}", file=sys.stderr)
-        return 2
-    return 1 if found_problems else 0
+    except AnalysisException as error:
+        print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+    except Exception:
+        traceback.print_exc()
+    else:
+        return 1 if found_problems else 0
+    return 2

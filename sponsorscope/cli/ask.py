@@ -56,25 +56,30 @@ def _pick(choices: Mapping[str, Callable[..., DataFrame]], name: str) -> Callabl
     return choices[name]
 
 
+def _answer(rows: DataFrame, output: str | None, name: str) -> None:
+    """Deliver a result. On screen it is sorted by its leading columns, which hold its key."""
+    options.deliver(rows if output else rows.orderBy(*rows.columns[:4]), output, name)
+
+
 def report(spark: SparkSession, chosen: Namespace) -> None:
     """Run a report, such as top_sponsors, on a built warehouse."""
-    answer = _pick(REPORTS, chosen.name)
+    run = _pick(REPORTS, chosen.name)
     warehouse = open_warehouse(spark, chosen.warehouse, role_rules=read_rules(spark, chosen.rules))
     available = {"labels": read_labels(spark, chosen.labels), "rules": warehouse.rules}
-    wanted = {name: value for name, value in available.items() if name in inspect.signature(answer).parameters}
-    options.deliver(answer(warehouse, **wanted), chosen.output, chosen.name)
+    wanted = {name: value for name, value in available.items() if name in inspect.signature(run).parameters}
+    _answer(run(warehouse, **wanted), chosen.output, chosen.name)
 
 
 def query(spark: SparkSession, chosen: Namespace) -> None:
     """Run any query straight on a folder of input tables, without a built warehouse."""
-    options.deliver(_pick(all_queries(), chosen.name)(spark, chosen.tables), chosen.output, chosen.name)
+    _answer(_pick(all_queries(), chosen.name)(spark, chosen.tables), chosen.output, chosen.name)
 
 
 def search(spark: SparkSession, chosen: Namespace) -> None:
     """Answer a table of sponsor-list requests."""
     warehouse, labels = open_warehouse(spark, chosen.warehouse), read_labels(spark, chosen.labels)
     views = read_table(spark, chosen.views, schemas.DASHBOARD_VIEWS)
-    options.deliver(dashboard.sponsor_search(warehouse, labels, views), chosen.output, "sponsor_search")
+    _answer(dashboard.sponsor_search(warehouse, labels, views), chosen.output, "sponsor_search")
 
 
 def reclassify(spark: SparkSession, chosen: Namespace) -> None:
