@@ -5,6 +5,7 @@ from argparse import Namespace
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sponsorscope import schemas
 from sponsorscope.cli import options
@@ -90,8 +91,10 @@ def reclassify(spark: SparkSession, chosen: Namespace) -> None:
 
 
 def sql(spark: SparkSession, chosen: Namespace) -> None:
-    """Run trusted SQL on the gold tables and show its first rows."""
-    options.deliver(query_gold(spark, chosen.gold, chosen.text))
+    """Run trusted SQL on the gold tables and show its first rows, with fractions to four places."""
+    answer = query_gold(spark, chosen.gold, chosen.text)
+    fractions = (name for name, kind in answer.dtypes if kind == "double")
+    options.deliver(answer.withColumns({name: F.round(f"`{name}`", 4) for name in fractions}))
 
 
 COMMANDS = {

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sponsorscope.sources.scratch import materialize
 
 MAX_SORTED_ROWS = 200_000
+MAX_BROADCAST_GROUPS = 100_000
 
 # Ever finer order-preserving cells: about 0.2% of the value wide, then a thousandth of that, then
 # the value itself.
@@ -51,9 +52,16 @@ def aggregate_with_percentiles(
 
 
 def _large_groups(rows: DataFrame, keys: Sequence[str], max_sorted_rows: int) -> DataFrame | None:
-    """Return the groups that are too large to sort in one task, or None if there are none."""
-    large = rows.groupBy(*keys).count().where(f"count > {max_sorted_rows}")
-    return None if large.isEmpty() else materialize(large.selectExpr(f"struct({', '.join(keys)}) AS _group"))
+    """Return the groups that are too large to sort in one task, or None if there are none.
+
+    A short list of them is broadcast. A longer one is stored, and joined like any table.
+    """
+    sizes = rows.groupBy(*keys).count()
+    large = sizes.where(f"count > {max_sorted_rows}").selectExpr(f"struct({', '.join(keys)}) AS _group")
+    listed = large.take(MAX_BROADCAST_GROUPS + 1)
+    if len(listed) > MAX_BROADCAST_GROUPS:
+        return materialize(large)
+    return F.broadcast(rows.sparkSession.createDataFrame(listed, large.schema)) if listed else None
 
 
 def _by_sorting(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.jobs import feeds
-from sponsorscope.queries.inputs import CALENDAR, SPONSORS, STATES, WAGE_CELLS, derive, labels, read
+from sponsorscope.queries.inputs import CALENDAR, SPONSORS, STATES, WAGE_CELLS, derive, derive_reported, labels, read
 from sponsorscope.reports import dashboard
 from sponsorscope.sources.scratch import scratch_path
 
@@ -15,12 +15,12 @@ def role_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded wage percentiles of reported roles, without small cells."""
-    return dashboard.wage_feed(derive(spark, data_dir, WAGE_CELLS), labels(spark, data_dir))
+    return dashboard.wage_feed(derive_reported(spark, data_dir, WAGE_CELLS), labels(spark, data_dir))
 
 
 def feed_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications and median pay per worksite state for reported roles, without small cells."""
-    return dashboard.state_feed(derive(spark, data_dir, STATES), labels(spark, data_dir))
+    return dashboard.state_feed(derive_reported(spark, data_dir, STATES), labels(spark, data_dir))
 
 
 def feed_employers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def feed_employers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading worksite states of each reported role and year."""
-    return dashboard.top_states(derive(spark, data_dir, STATES), labels(spark, data_dir))
+    return dashboard.top_states(derive_reported(spark, data_dir, STATES), labels(spark, data_dir))
 
 
 def role_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.jobs import extracts as extract_jobs
-from sponsorscope.queries.inputs import EMPLOYERS, PROFILES, SPONSORS, STATES, WAGE_CELLS, derive, labels
+from sponsorscope.queries.inputs import (
+    EMPLOYERS,
+    PROFILES,
+    SPONSORS,
+    STATES,
+    WAGE_CELLS,
+    derive,
+    derive_reported,
+    labels,
+)
 from sponsorscope.reports import extracts, profiles
 from sponsorscope.sources.scratch import scratch_path
 
@@ -15,17 +24,17 @@ def bi_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """National wage percentiles per reported role, year and wage level."""
-    return extracts.wages(derive(spark, data_dir, WAGE_CELLS), labels(spark, data_dir))
+    return extracts.wages(derive_reported(spark, data_dir, WAGE_CELLS), labels(spark, data_dir))
 
 
 def bi_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every worksite state, ranked within each reported role and year."""
-    return extracts.states(derive(spark, data_dir, STATES), labels(spark, data_dir))
+    return extracts.states(derive_reported(spark, data_dir, STATES), labels(spark, data_dir))
 
 
 def bi_leading_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen states of each role's location chart."""
-    return extracts.leading_states(derive(spark, data_dir, STATES), labels(spark, data_dir))
+    return extracts.leading_states(derive_reported(spark, data_dir, STATES), labels(spark, data_dir))
 
 
 def bi_growth(spark: SparkSession, data_dir: str) -> DataFrame:

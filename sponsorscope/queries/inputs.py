@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.functions.titles import Rule
+from sponsorscope.plans.cases import SPONSORED
+from sponsorscope.reports.roles import reported
 from sponsorscope.session import run_together
 from sponsorscope.sources.rules import ordered_rules
 from sponsorscope.sources.tables import TableFolder
@@ -54,3 +56,10 @@ def derive(
         alongside = [partial(warehouse.keep, name) for name in ("decision_pivot", "filed_tax_digits") if petitions]
         run_together(spark, partial(warehouse.keep, "fact_applications", keep), *alongside)
     return warehouse
+
+
+def derive_reported(spark: SparkSession, data_dir: str, keep: Sequence[str]) -> Warehouse:
+    """Return a warehouse whose fact holds only sponsored cases of reported roles, for work that reads no others."""
+    warehouse = derive(spark, data_dir)
+    warehouse.use("fact_applications", reported(warehouse.fact_applications.where(SPONSORED), labels(spark, data_dir)))
+    return warehouse.keep("fact_applications", keep)

@@ -56,7 +56,7 @@ def wage_feed(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
 def state_feed(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     """Return applications and median pay per worksite state for reported roles, without small cells."""
     return (
-        reported(gold.state_role_year(warehouse), labels)
+        gold.state_role_year(warehouse, labels)
         .where(f"certified_applications >= {MIN_STATE_APPLICATIONS}")
         .selectExpr("fiscal_year", "state", "role_family", "certified_applications AS apps", "median_wage")
     )

@@ -46,7 +46,7 @@ def wages(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
 def states(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     """Rank every worksite state within each reported role and year. The window spans a row per state."""
     busiest_first = "PARTITION BY fiscal_year, role_family ORDER BY certified_applications DESC, state"
-    return with_role_names(reported(gold.state_role_year(warehouse), labels), labels).selectExpr(
+    return with_role_names(gold.state_role_year(warehouse, labels), labels).selectExpr(
         "fiscal_year",
         "role",
         "role_group",

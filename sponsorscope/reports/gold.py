@@ -11,6 +11,7 @@ from sponsorscope.plans.cases import PAID_WAGE, SPONSORED
 from sponsorscope.plans.employers import with_employer_names
 from sponsorscope.plans.petitions import COUNT_COLUMNS, RATE_COLUMNS
 from sponsorscope.plans.wages import PERCENTILES
+from sponsorscope.reports.roles import reported
 from sponsorscope.warehouse import Warehouse
 
 
@@ -64,10 +65,14 @@ def employer_approvals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def state_role_year(warehouse: Warehouse) -> DataFrame:
-    """Applications, distinct sponsors and median pay per worksite state, role and year."""
+def state_role_year(warehouse: Warehouse, labels: DataFrame | None = None) -> DataFrame:
+    """Applications, distinct sponsors and median pay per state, role and year.
+
+    With ``labels``, only reported roles are computed.
+    """
+    fact = warehouse.fact_applications if labels is None else reported(warehouse.fact_applications, labels)
     figures = aggregate_with_percentiles(
-        warehouse.fact_applications.where(f"{SPONSORED} AND worksite_state IS NOT NULL"),
+        fact.where(f"{SPONSORED} AND worksite_state IS NOT NULL"),
         keys=["fiscal_year", "worksite_state", "role_family"],
         aggregates=["count(*) AS certified_applications", "count(DISTINCT employer_key) AS employers"],
         value=PAID_WAGE,

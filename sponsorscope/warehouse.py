@@ -33,11 +33,12 @@ class Warehouse:
         role_rules: DataFrame | None = None,
         limits: WageLimits = DEFAULT_WAGE_LIMITS,
     ) -> None:
-        self.lca_filings = lca_filings
-        self.petition_counts = petition_counts
         self.role_rules = role_rules
         self.limits = limits
         self._stored: set[str] = set()
+        for name, bronze in (("lca_filings", lca_filings), ("petition_counts", petition_counts)):
+            if bronze is not None:
+                self.use(name, bronze)
 
     @property
     def spark(self) -> SparkSession:
@@ -58,6 +59,16 @@ class Warehouse:
         self.use(name, materialize(self.table(name).selectExpr(*dict.fromkeys(columns))))
         return self
 
+    @cached_property
+    def lca_filings(self) -> DataFrame:
+        """The bronze filings."""
+        raise MissingInputError("this needs the bronze filings; give the warehouse its lca_filings")
+
+    @cached_property
+    def petition_counts(self) -> DataFrame:
+        """The bronze petition counts."""
+        raise MissingInputError("this needs the bronze petition counts; give the warehouse its petition_counts")
+
     @cached_property
     def rules(self) -> list[Rule]:
         """The title rules in order of precedence."""

@@ -13,7 +13,7 @@ from sponsorscope.learning.title_roles import learned_title_roles
 from sponsorscope.learning.wages import learned_wage_estimate
 from sponsorscope.queries import estimates
 from sponsorscope.queries.sql import statement
-from sponsorscope.reports.estimates import approx_employer_counts, approx_leading_sponsors
+from sponsorscope.reports.estimates import approx_employer_counts, approx_leading_sponsors, approx_wage_distribution
 from sponsorscope.warehouse import Warehouse
 from tests.support import RULES, column, filing, frame, mapping, petition, run_sql
 
@@ -55,6 +55,27 @@ def test_leading_sponsors_are_found(spark, data_dir):
     assert sorted(estimates.approx_leading_sponsors(spark, data_dir).collect()) == sorted(leaders)
 
 
+def test_sketches_are_exact_on_a_few_odd_rows(spark):
+    rows = [
+        *[filing("copied", wage_rate_of_pay_from="50000")] * 3,
+        filing("says all", pw_wage_level="ALL", worksite_state="all", employer_name="VEX LABS LLC"),
+        filing("nowhere", pw_wage_level=None, worksite_state=None, employer_name="---"),
+        filing("typo", wage_rate_of_pay_from="1e9", employer_name="Orr"),
+        filing("undated", decision_date=None),
+    ]
+    warehouse = Warehouse(frame(spark, rows))
+    cells = approx_wage_distribution(warehouse)
+    assert mapping(cells, "(wage_level, worksite_state)", "(applications, p10_wage, median_wage)") == {
+        **dict.fromkeys([("II", "TX"), ("II", "ALL")], (1, 50_000, 50_000)),
+        **dict.fromkeys([("Unknown", "UNKNOWN"), ("Unknown", "ALL")], (2, 100_000, 100_000)),
+        ("ALL", "ALL"): (3, 50_000, 100_000),
+    }
+    by_state = approx_employer_counts(warehouse).where("fiscal_year IS NULL AND role_family IS NULL")
+    assert mapping(by_state, "worksite_state", "employers_estimate") == {"TX": 2, "ALL": 1, None: 2}
+    leaders = approx_leading_sponsors(warehouse)
+    assert mapping(leaders, "employer_key", "applications_estimate") == {"VEX LABS": 2, "ORR": 1}
+
+
 def test_sketches_keep_their_bounds_with_far_more_sponsors_than_they_hold(spark):
     warehouse = Warehouse()
     cases = spark.range(300_000).selectExpr(
