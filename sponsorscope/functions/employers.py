@@ -35,8 +35,10 @@ CAP_EXEMPT_HINTS = (
 )
 EDUCATION_SECTOR = "61"
 
-_INITIALS = "".join(sorted({form[0] for form in LEGAL_FORMS}))
-_TRAILING_LEGAL_FORMS = rf" (?=[{_INITIALS}])(?:(?:{'|'.join(LEGAL_FORMS)})(?: |\z))++\z"
+_INITIALS = "".join(sorted({initial for form in LEGAL_FORMS for initial in (form[0], form[0].lower())}))
+_ANY_FORM = "|".join(LEGAL_FORMS).replace(" ?", r"\P{Alnum}*+")
+# A gap between words, together with the rest of the name if that consists only of legal forms.
+_GAP = rf"\P{{Alnum}}\P{{Alnum}}*+(?:(?=[{_INITIALS}])(?:(?i:{_ANY_FORM})(?:\P{{Alnum}}++|\z))++\z)?+"
 
 
 def employer_key(name: ColumnOrName) -> Column:
@@ -45,8 +47,8 @@ def employer_key(name: ColumnOrName) -> Column:
     One agency writes ``&`` where the other writes AND. Other characters are blanked before
     upper-casing, so that ``ß`` cannot turn into letters. A name with nothing left gives null.
     """
-    words = F.regexp_replace(F.replace(name, F.lit("&"), F.lit(" AND ")), r"\P{Alnum}+", " ")
-    return null_if_empty(F.trim(F.regexp_replace(F.upper(words), _TRAILING_LEGAL_FORMS, "")))
+    words = F.regexp_replace(F.replace(name, F.lit("&"), F.lit(" AND ")), _GAP, " ")
+    return null_if_empty(F.upper(F.trim(words)))
 
 
 def filing_tax_digits(tax_id: ColumnOrName) -> Column:

@@ -21,6 +21,7 @@ Phrase = tuple[str, ...]
 Branch = tuple[str, str]
 
 _MAX_PHRASES = 128
+_OPENING_LENGTH = 4
 _EDGE = r"\b"
 _ASCII_EDGE = r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))"
 _KEYWORD_TOKEN = re.compile(r"\\b|\.\*|\[[^\[\]\\]+\]|\((?!\?)|[^\\\[\](.*+{}^$]")
@@ -37,7 +38,8 @@ def search_sql(column: str, pattern: str) -> str:
     phrases = _phrases(iter(tokens)) if "".join(tokens) == pattern else None
     if phrases is None:
         return _regex_sql(column, pattern)
-    return "(" + " OR ".join(_phrase_sql(column, phrase) for phrase in dict.fromkeys(phrases)) + ")"
+    alike = groupby(sorted(set(phrases), key=lambda phrase: (_opening(phrase), phrase)), key=_opening)
+    return "(" + " OR ".join(_alike_sql(column, opening, list(group)) for opening, group in alike) + ")"
 
 
 def first_label_sql(branches: Sequence[Branch], default: str | None = None) -> str:
@@ -71,8 +73,23 @@ def _phrases(tokens: Iterator[str]) -> list[Phrase] | None:
     return finished + [stem + ending for stem in stems for ending in endings]
 
 
+def _runs(phrase: Phrase) -> list[tuple[bool, str]]:
+    """Split a phrase into stretches, each marked as literal or not."""
+    return [(literal, "".join(run)) for literal, run in groupby(phrase, key=lambda piece: len(piece) == 1)]
+
+
+def _opening(phrase: Phrase) -> str:
+    return next((text[:_OPENING_LENGTH] for literal, text in _runs(phrase) if literal), "")
+
+
+def _alike_sql(column: str, opening: str, phrases: Sequence[Phrase]) -> str:
+    """Rule out all phrases with the same opening letters in one test."""
+    any_phrase = " OR ".join(_phrase_sql(column, phrase) for phrase in phrases)
+    return f"contains({column}, {sql_string(opening)}) AND ({any_phrase})" if len(phrases) > 1 else any_phrase
+
+
 def _phrase_sql(column: str, phrase: Phrase) -> str:
-    runs = [(literal, "".join(run)) for literal, run in groupby(phrase, key=lambda piece: len(piece) == 1)]
+    runs = _runs(phrase)
     tests = [f"contains({column}, {sql_string(text)})" for literal, text in runs if literal]
     if len(runs) != 1 or not tests:
         pieces = [re.escape(text) if literal else text for literal, text in runs]

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sponsorscope.functions.text import null_if_empty
 from sponsorscope.functions.titles import Rule, rule_branches
 from sponsorscope.operators.labeling import with_first_label
 from sponsorscope.operators.modes import heaviest
@@ -91,5 +92,5 @@ def _families(jobs: DataFrame) -> DataFrame:
         F.get("jobs", 0).alias("candidate_family"),
         "soc_code",
         "family_cases",
-        F.array_join(literals, "|").alias("suggested_pattern"),
+        null_if_empty(F.array_join(F.array_remove(literals, ""), "|")).alias("suggested_pattern"),
     )

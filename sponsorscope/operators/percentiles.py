@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sponsorscope.sources.scratch import materialize
 
 MAX_SORTED_ROWS = 200_000
-MAX_BROADCAST_GROUPS = 100_000
+MAX_LISTED_GROUPS = 20_000
 
 # Ever finer order-preserving cells: about 0.2% of the value wide, then a thousandth of that, then
 # the value itself.
@@ -38,30 +38,33 @@ def aggregate_with_percentiles(
     has null percentiles. Percentile p of n values lies at position p(n-1), counted from 0, and is
     interpolated linearly. ``rows`` is read more than once, so it should come from a stored table.
     """
-    rows = rows.selectExpr("*", f"struct({', '.join(keys)}) AS _group", f"double({value}) AS _value")
+    rows = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash", f"double({value}) AS _value")
     figures = [F.expr(aggregate) for aggregate in aggregates]
-    large = _large_groups(rows, keys, max_sorted_rows)
-    if large is None:
-        return _by_sorting(rows, keys, figures, percentiles)
+    ordinary, crowded = _split_by_group_size(rows, max_sorted_rows)
+    result = _by_sorting(ordinary, keys, figures, percentiles)
+    if crowded is None:
+        return result
 
-    ordinary = _by_sorting(rows.join(large, "_group", "left_anti"), keys, figures, percentiles)
-    crowded = rows.join(large, "_group", "left_semi")
-    totals = crowded.groupBy("_group", *keys).agg(*figures)
-    narrowed = _by_narrowing(crowded.where("_value IS NOT NULL"), percentiles, max_sorted_rows)
-    return ordinary.unionByName(totals.join(narrowed, "_group", "left").drop("_group"))
+    group = f"struct({', '.join(keys)}) AS _group"
+    totals = crowded.groupBy(*keys).agg(*figures).selectExpr("*", group)
+    narrowed = _by_narrowing(crowded.selectExpr(group, "_value"), percentiles, max_sorted_rows)
+    return result.unionByName(totals.join(narrowed, "_group", "left").drop("_group"))
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str], max_sorted_rows: int) -> DataFrame | None:
-    """Return the groups that are too large to sort in one task, or None if there are none.
+def _split_by_group_size(rows: DataFrame, max_sorted_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Return the rows of ordinary groups and, if there are any, those of large groups.
 
-    A short list of them is broadcast. A longer one is stored, and joined like any table.
+    Groups are measured by their hash. Two that share one merely take the same path, and either path is exact.
     """
-    sizes = rows.groupBy(*keys).count()
-    large = sizes.where(f"count > {max_sorted_rows}").selectExpr(f"struct({', '.join(keys)}) AS _group")
-    listed = large.take(MAX_BROADCAST_GROUPS + 1)
-    if len(listed) > MAX_BROADCAST_GROUPS:
-        return materialize(large)
-    return F.broadcast(rows.sparkSession.createDataFrame(listed, large.schema)) if listed else None
+    large = rows.groupBy("_hash").count().where(f"count > {max_sorted_rows}").select("_hash")
+    listed = large.take(MAX_LISTED_GROUPS + 1)
+    if not listed:
+        return rows, None
+    if len(listed) > MAX_LISTED_GROUPS:
+        stored = materialize(large)
+        return rows.join(stored, "_hash", "left_anti"), rows.join(stored, "_hash", "left_semi")
+    is_large = f"_hash IN ({', '.join(f'{row[0]}L' for row in listed)})"
+    return rows.where(f"NOT {is_large}"), rows.where(is_large)
 
 
 def _by_sorting(
@@ -70,7 +73,7 @@ def _by_sorting(
     """Rank the values in a window. The aggregation reuses its partitioning, so there is one shuffle."""
     window = f"PARTITION BY _hash, {', '.join(keys)} ORDER BY _value NULLS LAST"
     whole_group = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    ranked = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash").selectExpr(
+    ranked = rows.selectExpr(
         "*",
         f"row_number() OVER ({window}) - 1 AS _before",
         "1 AS _weight",
@@ -81,7 +84,7 @@ def _by_sorting(
 
 def _by_narrowing(rows: DataFrame, percentiles: Mapping[str, float], max_sorted_rows: int) -> DataFrame:
     """Count values per cell, keep the cells that hold a wanted rank, and look only into those."""
-    values = rows.selectExpr("_group", "_value", "1L AS _weight", "0L AS _before", "bigint(NULL) AS _size")
+    values = rows.where("_value IS NOT NULL").selectExpr("*", "1L AS _weight", "0L AS _before", "bigint(NULL) AS _size")
     for cell in _CELLS[:-1]:
         values = values.selectExpr("*", f"{cell} AS _cell")
         wanted = materialize(_wanted_cells(values, percentiles.values()).drop("_weight"))
@@ -111,8 +114,8 @@ def _wanted_cells(values: DataFrame, fractions: Iterable[float]) -> DataFrame:
     return placed.where(" OR ".join(_holds(side, p) for p in fractions for side in ("floor", "ceil")))
 
 
-def _position(fraction: float) -> str:
-    return f"{float(fraction)!r}D * (_size - 1)"
+def _position(fraction: float, size: str = "_size") -> str:
+    return f"{float(fraction)!r}D * ({size} - 1)"
 
 
 def _holds(side: str, fraction: float) -> str:
@@ -124,6 +127,6 @@ def _interpolations(percentiles: Mapping[str, float]) -> list[Column]:
     columns = []
     for name, fraction in percentiles.items():
         low, high = (f"max(if({_holds(side, fraction)}, _value, NULL))" for side in ("floor", "ceil"))
-        position = f"max({_position(fraction)})"
+        position = _position(fraction, "max(_size)")
         columns.append(F.expr(f"{low} + ({high} - {low}) * ({position} - floor({position})) AS {name}"))
     return columns

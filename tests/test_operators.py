@@ -36,7 +36,7 @@ def _edit_distance(one: str, other: str) -> int:
 
 @pytest.mark.parametrize("max_sorted_rows", [MAX_SORTED_ROWS, 500, 50, 0], ids=["sorted", "one", "most", "narrowed"])
 def test_percentiles_are_exact_on_every_path(spark, monkeypatch, max_sorted_rows):
-    monkeypatch.setattr("sponsorscope.operators.percentiles.MAX_BROADCAST_GROUPS", 5)
+    monkeypatch.setattr("sponsorscope.operators.percentiles.MAX_LISTED_GROUPS", 5)
     draw = random.Random(3)
     groups = {
         "hot": [draw.choice([100_000.0, round(draw.lognormvariate(11.5, 0.4), 2), None]) for _ in range(3000)],
