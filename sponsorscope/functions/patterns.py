@@ -1,7 +1,7 @@
 r"""Fast search for the keyword patterns of title rules.
 
-A rule such as ``data (lake )?engineer|\betl\b`` is a short list of phrases in disguise. Looking for
-each phrase with ``contains`` is about ten times cheaper than running the whole expression, so a
+A rule such as ``data (lake )?engineer|\betl\b`` stands for a short list of phrases. Looking for
+each phrase with ``contains`` is several times cheaper than running the whole expression, so a
 regular expression runs only to confirm the word boundaries or gaps of a phrase that was found.
 That makes it affordable to classify every row where it lies, without a shuffle on skewed titles.
 

@@ -46,14 +46,15 @@ def open_gold(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 def query_gold(spark: SparkSession, location: str, sql: str, max_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
     """Offer the gold tables as views, run ``sql`` and return its first rows in its own order.
 
-    ``row_position`` comes first, and ``truncated`` last says whether more rows exist. The SQL can do
-    whatever the session can, so it must come from a trusted caller.
+    ``row_position`` comes first, and ``truncated`` last says whether more rows exist. The SQL runs as a
+    subquery, so a command such as DROP is a syntax error. It can still read and call whatever the
+    session can, so it must come from a trusted caller.
     """
     tables = open_gold(spark, location)
     with _views_lock:
         for name, table in tables.items():
             table.createOrReplaceTempView(name)
-        answer = spark.sql(sql)
+        answer = spark.sql(f"SELECT * FROM (\n{sql.strip().removesuffix(';')}\n)")
     head = answer.limit(max_rows + 1).selectExpr("collect_list(struct(*)) AS head")
     rows = head.selectExpr(f"posexplode(slice(head, 1, {max_rows:d}))", f"size(head) > {max_rows:d} AS truncated")
     return rows.selectExpr("pos + 1 AS row_position", "col.*", "truncated")

@@ -7,7 +7,7 @@ def where_present(rows: DataFrame, column: str) -> DataFrame:
     """Drop the rows in which a computed column is null, computing it only once.
 
     The optimizer would copy the column's whole expression into a plain filter. It cannot move a
-    filter below the explosion of a one-element array.
+    filter below the explosion of a one-element array. The column becomes the last one.
     """
     pinned = rows.selectExpr(f"* EXCEPT ({column})", f"explode(array({column})) AS {column}")
     return pinned.where(f"{column} IS NOT NULL")

@@ -1,7 +1,7 @@
 """Upserts into Parquet, for clusters without a table format that has ``MERGE``.
 
 A keyed table is a Parquet snapshot plus the change sets written since. A change costs what it
-changes, not what the table holds, and change sets are folded into a new snapshot now and then.
+changes, not what the table holds, and the snapshot is renewed only once much of it is outdated.
 Folders are never rewritten. They count only once a small commit file names them, so a job that
 stops at any point leaves the previous state whole. A table has one writer at a time.
 """
@@ -23,6 +23,8 @@ from sponsorscope.sources.tables import empty_table, read_table
 
 DELETED = "is_deleted"
 MAX_CHANGE_SETS = 16
+# Change sets that are smaller than this share of the snapshot are merged with each other, not into it.
+MIN_FOLDED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -95,12 +97,9 @@ class KeyedTable:
         if state.snapshot is None:
             state = replace(state, snapshot=self._write_snapshot(changes.where(f"NOT {DELETED}")))
         else:
-            folder = f"changes-{uuid4().hex}"
-            numbered = changes.selectExpr(*self._declared_columns(), DELETED, f"{state.number}L AS _sequence")
-            numbered.write.parquet(f"{self.path}/{folder}", compression="zstd")
-            state = replace(state, change_sets=[*state.change_sets, folder])
+            state = replace(state, change_sets=[*state.change_sets, self._write_changes(changes, state)])
         if len(state.change_sets) > self.max_change_sets:
-            state = replace(state, snapshot=self._write_snapshot(self._rows(state)), change_sets=())
+            state = self._folded(state)
         self._commit(state, batch)
 
     def compact(self) -> None:
@@ -119,11 +118,23 @@ class KeyedTable:
         snapshot = read_table(self.spark, f"{self.path}/{state.snapshot}", self.schema)
         if not state.change_sets:
             return snapshot
+        untouched = self._matching(snapshot, self._all_changes(state), "left_anti")
+        return untouched.unionByName(self._last_changes(state).where(f"NOT {DELETED}").drop(DELETED, "_sequence"))
+
+    def _all_changes(self, state: _Commit) -> DataFrame:
         with_marks = StructType([*self.schema, *schema_of(**{DELETED: FLAG}, _sequence=LONG)])
-        changes = self.spark.read.schema(with_marks).parquet(*(f"{self.path}/{name}" for name in state.change_sets))
-        newest = changes if len(state.change_sets) == 1 else latest_per_key(changes, self.keys, ["_sequence"])
-        untouched = self._matching(snapshot, changes, "left_anti")
-        return untouched.unionByName(newest.where(f"NOT {DELETED}").drop(DELETED, "_sequence"))
+        return self.spark.read.schema(with_marks).parquet(*(f"{self.path}/{name}" for name in state.change_sets))
+
+    def _last_changes(self, state: _Commit) -> DataFrame:
+        changes = self._all_changes(state)
+        return changes if len(state.change_sets) == 1 else latest_per_key(changes, self.keys, ["_sequence"])
+
+    def _folded(self, state: _Commit) -> _Commit:
+        snapshot_bytes = files.size(self.spark, f"{self.path}/{state.snapshot}")
+        changed_bytes = sum(files.size(self.spark, f"{self.path}/{name}") for name in state.change_sets)
+        if changed_bytes < MIN_FOLDED_SHARE * snapshot_bytes:
+            return replace(state, change_sets=[self._write_changes(self._last_changes(state), state)])
+        return replace(state, snapshot=self._write_snapshot(self._rows(state)), change_sets=())
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.selectExpr(*(f"{key} AS _other_{key}" for key in self.keys))
@@ -132,6 +143,12 @@ class KeyedTable:
     def _declared_columns(self) -> list[str]:
         return [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
 
+    def _write_changes(self, changes: DataFrame, state: _Commit) -> str:
+        folder = f"changes-{uuid4().hex}"
+        numbered = changes.selectExpr(*self._declared_columns(), DELETED, f"{state.number}L AS _sequence")
+        numbered.write.parquet(f"{self.path}/{folder}", compression="zstd")
+        return folder
+
     def _write_snapshot(self, rows: DataFrame) -> str:
         folder = f"snapshot-{uuid4().hex}"
         writer = rows.selectExpr(*self._declared_columns()).write.partitionBy(*self.partition_by)

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from sponsorscope.errors import MissingInputError
 from sponsorscope.jobs.extracts import export_bi, export_sponsor_profiles
@@ -132,6 +133,14 @@ def test_an_ad_hoc_answer_is_cut_at_200_rows_in_its_own_order(spark, gold, wante
     assert query_gold(spark, str(gold), question).collect() == expected
 
 
+def test_an_ad_hoc_statement_must_be_a_question(spark, gold):
+    question = "WITH years AS (SELECT * FROM coverage) SELECT count(*) > 0 FROM years -- any at all?\n;"
+    assert query_gold(spark, str(gold), question).collect() == [(1, True, False)]
+    with pytest.raises(AnalysisException):
+        query_gold(spark, str(gold), "DROP VIEW coverage")
+    assert spark.catalog.tableExists("coverage")
+
+
 def test_an_ad_hoc_question_needs_gold_tables(spark, tmp_path):
     with pytest.raises(MissingInputError):
         query_gold(spark, str(tmp_path), "SELECT 1")

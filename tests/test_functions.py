@@ -1,6 +1,7 @@
 """Column expressions, on the values that real releases get wrong."""
 
 import random
+import re
 from datetime import date
 from fractions import Fraction
 
@@ -112,6 +113,17 @@ def test_examples(spark, function):
     assert dict(zip(examples, evaluate(spark, function, examples), strict=True)) == examples
 
 
+def test_employer_keys_equal_a_step_by_step_reduction(spark):
+    def reduced(name: str) -> str | None:
+        words = re.sub("[^A-Za-z0-9]+", " ", name.replace("&", " AND ")).upper().rstrip()
+        return re.sub(f"( ({'|'.join(employers.LEGAL_FORMS)}))+$", "", words).strip() or None
+
+    draw = random.Random(2)
+    pieces = ["Vex", "l", "L", "p", "C", "co", "Corp", "oration", "INC", "ltd", "é", "ß", "&", "_", *" . , \n" * 2]
+    names = ["".join(draw.choices(pieces, k=draw.randint(0, 10))) for _ in range(5000)]
+    assert evaluate(spark, employers.employer_key, names) == [reduced(name) for name in names]
+
+
 def test_positions_are_rounded_half_to_even(spark):
     rounded = evaluate(spark, lambda value: numbers.parse_int(value, half_even=True), ["2.5", "3.5", "2.7", "3e10"])
     assert rounded == [2, 4, 3, None]

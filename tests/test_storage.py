@@ -46,6 +46,16 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, table):
     assert not in_use & {Path(folder).name for folder in table.unused_folders()}
 
 
+def test_small_changes_never_rewrite_a_large_snapshot(spark, table):
+    table.overwrite(spark.range(20_000).selectExpr("if(id < 3, string(id), md5(string(id))) AS key", "1 AS year"))
+    snapshot = set(table.read().inputFiles())
+    for change in [("0", 1, True), ("1", 2, False), ("2", 1, True), ("2", 3, False), ("1", 4, False)]:
+        table.upsert(spark.createDataFrame([change], CHANGES))
+    assert snapshot < set(table.read().inputFiles())
+    assert len({Path(path).parent for path in set(table.read().inputFiles()) - snapshot}) == 1
+    assert mapping(table.read().where("length(key) = 1"), "key", "year") == {"1": 4, "2": 3}
+
+
 def test_a_stop_before_the_commit_leaves_no_trace(spark, table, monkeypatch):
     table.upsert(spark.createDataFrame([("a", 1, False)], CHANGES), Batch("stream", 0))
     with monkeypatch.context() as patch, pytest.raises(Stop):
