@@ -17,6 +17,7 @@ import pytest
 from sponsorscope import schemas
 from sponsorscope.queries import builds, ingestion, streams
 from sponsorscope.queries.sql import statement
+from sponsorscope.sources import raw
 from tests.support import arrow_table, assert_same_table, run_sql, write_tables
 
 NAMES = {
@@ -125,12 +126,16 @@ def _bronze(raw_files, source: str) -> list[dict]:
     return [row for file in raw_files if file.source == source for row in file.rows]
 
 
-def test_ingest_workbooks(spark, data_dir, raw_files):
+@pytest.mark.parametrize("piece_bytes", [raw.PIECE_BYTES, 3_000], ids=["whole", "in pieces"])
+def test_ingest_workbooks(spark, data_dir, raw_files, monkeypatch, piece_bytes):
+    monkeypatch.setattr(raw, "PIECE_BYTES", piece_bytes)
     expected = arrow_table(_bronze(raw_files, "lca"), schemas.FILINGS)
     assert_same_table(ingestion.ingest_workbooks(spark, data_dir), expected)
 
 
-def test_ingest_petition_exports(spark, data_dir, raw_files):
+@pytest.mark.parametrize("piece_bytes", [raw.PIECE_BYTES, 3_000], ids=["whole", "in pieces"])
+def test_ingest_petition_exports(spark, data_dir, raw_files, monkeypatch, piece_bytes):
+    monkeypatch.setattr(raw, "PIECE_BYTES", piece_bytes)
     expected = arrow_table(_bronze(raw_files, "uscis"), schemas.PETITIONS)
     assert_same_table(ingestion.ingest_petition_exports(spark, data_dir), expected)
 
