@@ -19,7 +19,7 @@ _PRIOR_EMPLOYERS = 10
 
 def learned_denial_rates(warehouse: Warehouse) -> DataFrame:
     """Return the latest year's decisions per employer, with the rate that earlier years predict."""
-    latest = F.lit(warehouse.years.latest_year)
+    latest = F.lit(warehouse.years.latest_year).cast("bigint")
     decided = (
         warehouse.employer_outcomes.withColumn("age", latest - F.col("fiscal_year"))
         .selectExpr(

@@ -10,7 +10,7 @@ from sponsorscope.functions.titles import Rule
 from sponsorscope.functions.wages import DEFAULT_WAGE_LIMITS, WageLimits
 from sponsorscope.operators.labeling import with_first_label
 from sponsorscope.operators.latest import latest_per_key
-from sponsorscope.plans.staging import stage_applications
+from sponsorscope.plans.staging import UNSTAGED_COLUMNS, stage_applications
 from sponsorscope.schemas import FACT, FILINGS, RELEASE
 
 # The rows that count as sponsoring, and the rows whose pay enters wage statistics.
@@ -29,9 +29,10 @@ def latest_cases(
 
     Versions are chosen before typing, so superseded rows are never parsed. If one release holds
     differing rows of a case, any one of them stays. ``repeatable`` makes that the same one in every
-    run, at the price of reading all columns.
+    run, at the price of reading every staged column.
     """
-    tie_break = [f"xxhash64({', '.join(FILINGS.names)})"] if repeatable else []
+    staged = ", ".join(name for name in FILINGS.names if name not in UNSTAGED_COLUMNS)
+    tie_break = [f"xxhash64({staged})"] if repeatable else []
     return stage_applications(latest_per_key(filings, ["case_number"], [*RELEASE, *tie_break]), limits)
 
 

@@ -15,6 +15,26 @@ from sponsorscope.functions.wages import DEFAULT_WAGE_LIMITS, WageLimits, annual
 # A case that was withdrawn after certification still shows the intent to sponsor.
 CERTIFIED_STATUSES = ("Certified", "Certified - Withdrawn")
 
+# Bronze keeps these for the record, but no table is built from them.
+UNSTAGED_COLUMNS = (
+    "original_cert_date",
+    "change_previous_employment",
+    "new_concurrent_employment",
+    "amended_petition",
+    "trade_name_dba",
+    "employer_city",
+    "employer_postal_code",
+    "employer_country",
+    "agent_representing_employer",
+    "secondary_entity",
+    "worksite_county",
+    "pw_oes_year",
+    "total_worksite_locations",
+    "support_h1b",
+    "h1b_dependent",
+    "statutory_basis",
+)
+
 
 def stage_applications(filings: DataFrame, limits: WageLimits = DEFAULT_WAGE_LIMITS) -> DataFrame:
     """Type and clean every bronze filing row. Implausible wages are flagged and keep their value."""

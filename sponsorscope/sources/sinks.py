@@ -29,7 +29,7 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[ColumnOrName]) -> Data
     writer = rows.orderBy(*order).write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.csv(path, mode="overwrite", **_CSV_DIALECT)
     # With any other null marker than the default, the reader tells an empty field from "".
-    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, nullValue="￿", **_CSV_DIALECT)
+    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, nullValue="\uffff", **_CSV_DIALECT)
 
 
 def paginate(numbered: DataFrame, item: Column, page_rows: int = PAGE_ROWS) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from sponsorscope import schemas
 from sponsorscope.sources import files
 
+# By default a file stream overlooks files that are a week older than the newest, as copied ones may be.
+ANY_FILE_AGE = "36500d"
+
 SCHEMAS = {
     "lca_filings": schemas.FILINGS,
     "petition_counts": schemas.PETITIONS,
@@ -37,7 +40,8 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only as a pattern, which the braces make of its name.
     parent, name = files.escape_glob(files.qualified(spark, path)).rsplit("/", 1)
-    return reader.option("maxFileAge", "36500d").parquet(f"{parent}/{{{name}}}")
+    pattern = "{" + name.replace(",", "\\,") + "}"
+    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(f"{parent}/{pattern}")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -15,6 +15,7 @@ from sponsorscope.functions.titles import Rule
 from sponsorscope.jobs.merge import StoredFact
 from sponsorscope.operators.latest import newer_than_stored
 from sponsorscope.plans.cases import SPONSORED, classify_cases, fact_rows, latest_cases
+from sponsorscope.plans.staging import UNSTAGED_COLUMNS
 from sponsorscope.schemas import DAY, INT, LONG, RELEASE, TEXT, schema_of
 from sponsorscope.sources.keyed_table import Batch, KeyedTable
 from sponsorscope.sources.scratch import materialize
@@ -22,11 +23,23 @@ from sponsorscope.streaming.runner import Schedule, start_batches
 
 _GROUP = {"decision_month": DAY, "role_family": TEXT, "fiscal_year": INT}
 _FIGURES = {"applications": LONG, "worker_positions": LONG, "new_hires": LONG}
+# Spark cannot prune a scan by what a batch handler reads, so the streams narrow their input beforehand.
+_COUNTED_COLUMNS = (
+    "case_number",
+    "case_status",
+    "decision_date",
+    "visa_class",
+    "job_title",
+    "soc_code",
+    "total_worker_positions",
+    "new_employment",
+    *RELEASE,
+)
 
 
 def stream_fact(filings: DataFrame, fact: StoredFact, schedule: Schedule) -> StreamingQuery:
     """Merge each batch into the stored fact. A replayed or late batch cannot undo a newer row."""
-    return start_batches(filings, schedule, lambda rows, _: fact.merge(rows))
+    return start_batches(filings.drop(*UNSTAGED_COLUMNS), schedule, lambda rows, _: fact.merge(rows))
 
 
 @dataclass(frozen=True)
@@ -86,4 +99,5 @@ class MonthlyRoleCounts:
 
 def stream_monthly_counts(filings: DataFrame, counts: MonthlyRoleCounts, schedule: Schedule) -> StreamingQuery:
     """Bring the monthly counts up to date after each batch."""
-    return start_batches(filings, schedule, counts.take)
+    counted = (name if name in _COUNTED_COLUMNS else f"string(NULL) AS {name}" for name in filings.columns)
+    return start_batches(filings.selectExpr(*counted), schedule, counts.take)

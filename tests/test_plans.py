@@ -6,8 +6,10 @@ import re
 import pytest
 
 from sponsorscope.cli.ask import REPORTS
+from sponsorscope.plans.staging import UNSTAGED_COLUMNS
 from sponsorscope.queries import cases, ingestion, marts
 from sponsorscope.reports import dashboard, extracts, profiles, sponsors
+from sponsorscope.schemas import FILINGS
 
 NEVER = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|MapInArrow")
 RELATIONAL_REPORTS = [
@@ -62,6 +64,8 @@ def test_a_filter_on_the_family_does_not_repeat_the_rules(spark, data_dir, plan_
 def test_scans_read_only_the_columns_that_are_needed(spark, data_dir, plan_of):
     needed = {"case_number", "case_status", "decision_date", "visa_class", "source_fiscal_year", "source_quarter"}
     assert _columns_read(plan_of(marts.fiscal_coverage(spark, data_dir))) == needed
+    unread = set(FILINGS.names) - _columns_read(plan_of(cases.stage_applications(spark, data_dir)))
+    assert unread == set(UNSTAGED_COLUMNS)
     assert "content" not in _columns_read(plan_of(ingestion.ingest_plan(spark, data_dir)))
 
 
