@@ -15,7 +15,7 @@ from sponsorscope.streaming import alerts, filings, ingest, petitions
 from sponsorscope.streaming.runner import Schedule
 from sponsorscope.warehouse import Warehouse
 
-_SCHEDULE = "--checkpoint [--every]"
+_SCHEDULE = "--checkpoint [--every] [--files-per-batch]"
 
 
 def _schedule(chosen: Namespace) -> Schedule:
@@ -25,36 +25,37 @@ def _schedule(chosen: Namespace) -> Schedule:
 def stream_ingest(spark: SparkSession, chosen: Namespace) -> None:
     """Convert raw files to bronze as they land."""
     if chosen.raw.endswith(".parquet"):
-        arriving = stream_table(spark, chosen.raw, schemas.RAW_FILES)
+        arriving = stream_table(spark, chosen.raw, schemas.RAW_FILES, chosen.files_per_batch)
     else:
-        arriving = FolderLanding(spark, chosen.raw).stream()
+        arriving = FolderLanding(spark, chosen.raw, chosen.files_per_batch).stream()
     ingest.stream_ingest(arriving, Lake(spark, chosen.lake), _schedule(chosen)).awaitTermination()
 
 
 def stream_fact(spark: SparkSession, chosen: Namespace) -> None:
     """Keep the stored fact current as bronze filings arrive."""
-    arriving = stream_table(spark, chosen.filings, schemas.FILINGS)
+    arriving = stream_table(spark, chosen.filings, schemas.FILINGS, chosen.files_per_batch)
     filings.stream_fact(arriving, stored_fact(spark, chosen), _schedule(chosen)).awaitTermination()
 
 
 def stream_monthly_counts(spark: SparkSession, chosen: Namespace) -> None:
     """Keep the monthly counts per role current as bronze filings arrive."""
     monthly = filings.MonthlyRoleCounts(spark, chosen.output, options.rules(spark, chosen))
-    arriving = stream_table(spark, chosen.filings, schemas.FILINGS)
+    arriving = stream_table(spark, chosen.filings, schemas.FILINGS, chosen.files_per_batch)
     filings.stream_monthly_counts(arriving, monthly, _schedule(chosen)).awaitTermination()
 
 
 def stream_outcomes(spark: SparkSession, chosen: Namespace) -> None:
     """Keep the sponsors' petition totals and denial rates current as petition counts arrive."""
     warehouse = Warehouse(read_table(spark, chosen.filings, schemas.FILINGS))
-    arriving = stream_table(spark, chosen.petitions, schemas.PETITIONS)
+    arriving = stream_table(spark, chosen.petitions, schemas.PETITIONS, chosen.files_per_batch)
     outcomes = petitions.stored_outcomes(spark, chosen.output)
     petitions.stream_outcomes(arriving, warehouse, outcomes, _schedule(chosen)).awaitTermination()
 
 
 def stream_alerts(spark: SparkSession, chosen: Namespace) -> None:
     """Raise one alert per unseen release file as page fetches arrive."""
-    arriving, seen = stream_table(spark, chosen.pages, schemas.RELEASE_PAGES), seen_list(spark, chosen.seen).read()
+    arriving = stream_table(spark, chosen.pages, schemas.RELEASE_PAGES, chosen.files_per_batch)
+    seen = seen_list(spark, chosen.seen).read()
     alerts.stream_alerts(arriving, seen, chosen.output, _schedule(chosen)).awaitTermination()
 
 

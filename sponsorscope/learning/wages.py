@@ -20,12 +20,14 @@ _HASHED_FEATURES = 1 << 14
 _ITERATIONS = 20
 # Every effect is pulled towards zero as if by this many ordinary filings.
 _PRIOR_FILINGS = 2
+# Older filings count as this old, so that a date mistyped by a century cannot flatten the trend.
+_MAX_AGE = 10
 
 
 def learned_wage_estimate(warehouse: Warehouse) -> DataFrame:
     """Estimate the pay of the latest year's full-time certified filings from the valid wages of earlier years."""
     jobs = warehouse.fact_applications.where(f"{SPONSORED} AND is_full_time").withColumn(
-        "age", F.lit(warehouse.years.latest_year) - F.col("fiscal_year")
+        "age", F.least(F.lit(warehouse.years.latest_year) - F.col("fiscal_year"), F.lit(_MAX_AGE))
     )
     current, history = jobs.where("age = 0"), jobs.where("age > 0 AND is_wage_valid AND annual_wage > 0")
     copied = ("case_number", "annual_wage", "is_wage_valid")

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         # Far from UTC, so that any result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }

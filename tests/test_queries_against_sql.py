@@ -1,4 +1,4 @@
-"""Every query that SQL can state, against that SQL: on the given tables, on odd rows, and on no rows."""
+"""Every query that SQL can state, against that SQL: on the given tables, on odd and garbled rows, and on none."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -7,6 +7,7 @@ import pytest
 
 from sponsorscope.queries import sql
 from sponsorscope.queries.catalog import all_queries
+from tests.garbled import garbled_tables
 from tests.support import NOON, RULES, assert_same_table, filing, petition, raw_file, run_sql, write_tables
 
 QUERIES = all_queries()
@@ -20,12 +21,15 @@ ON_ODD_ROWS = """stage_applications stage_decisions status_changes employer_dime
     wage_distribution employer_match gold_employer_approvals gold_employer_state_role_year same_month_growth
     role_summary role_market_overview sponsor_search top_sponsors recent_sponsors export_sponsor_profiles
     wage_premium warehouse_checks employer_groups ingest_plan watch_new_releases""".split()
+ON_GARBLED_ROWS = """stage_applications stage_decisions classify_cases gold_employer_role_year employer_outcomes
+    near_name_matches state_role_growth""".split()
 ON_NO_ROWS = """top_sponsors role_summary role_market_overview sponsor_search export_dashboard export_bi
     export_sponsor_profiles gold_adhoc_query build_warehouse check_not_null check_invalid_wage_share
     employer_groups near_name_matches watch_new_releases stream_fact_upserts""".split()
 CASES = [
     *(("given", name) for name in STATEMENTS),
     *(("odd", name) for name in ON_ODD_ROWS),
+    *(("garbled", name) for name in ON_GARBLED_ROWS),
     *(("empty", name) for name in ON_NO_ROWS),
 ]
 
@@ -105,6 +109,7 @@ def folders(data_dir, tmp_path_factory) -> dict[str, str]:
     return {
         "given": data_dir,
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **LOOKUPS, **_odd_tables()),
+        "garbled": write_tables(tmp_path_factory.mktemp("garbled"), **LOOKUPS, **garbled_tables(5000, seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), **LOOKUPS),
     }
 
@@ -114,8 +119,7 @@ def results(request, spark, folders):
     """Start the selected queries a few at a time. On small tables one alone leaves most cores idle."""
 
     def run(tables, name):
-        rows = QUERIES[name](spark, folders[tables])
-        return rows.toArrow()
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
