@@ -65,7 +65,7 @@ def _answer(rows: DataFrame, output: str | None, name: str) -> None:
 def report(spark: SparkSession, chosen: Namespace) -> None:
     """Run a report, such as top_sponsors, on a built warehouse."""
     run = _pick(REPORTS, chosen.name)
-    warehouse = open_warehouse(spark, chosen.warehouse, role_rules=read_rules(spark, chosen.rules))
+    warehouse = open_warehouse(spark, chosen.warehouse)
     available = {"labels": read_labels(spark, chosen.labels), "rules": warehouse.rules}
     wanted = {name: value for name, value in available.items() if name in inspect.signature(run).parameters}
     _answer(run(warehouse, **wanted), chosen.output, chosen.name)
@@ -86,7 +86,8 @@ def search(spark: SparkSession, chosen: Namespace) -> None:
 def reclassify(spark: SparkSession, chosen: Namespace) -> None:
     """Show how many cases an edited rule table would move between families."""
     edited = ordered_rules(read_rules(spark, chosen.edited), strict=True)
-    moves = titles.family_moves(open_warehouse(spark, chosen.warehouse), options.rules(spark, chosen), edited)
+    warehouse = open_warehouse(spark, chosen.warehouse)
+    moves = titles.family_moves(warehouse, warehouse.rules, edited)
     options.deliver(moves.orderBy("old_family", "new_family"))
 
 
@@ -98,9 +99,9 @@ def sql(spark: SparkSession, chosen: Namespace) -> None:
 
 
 COMMANDS = {
-    report: "name --warehouse [--rules] [--labels] [--output]",
+    report: "name --warehouse [--labels] [--output]",
     query: "name --tables [--output]",
     search: "--views --warehouse [--labels] [--output]",
-    reclassify: "--edited --warehouse [--rules]",
+    reclassify: "--edited --warehouse",
     sql: "text --gold",
 }

@@ -11,7 +11,7 @@ from sponsorscope.jobs import refresh as scheduled
 from sponsorscope.jobs.build import CheckResult, build_warehouse, check_warehouse
 from sponsorscope.jobs.merge import StoredFact
 from sponsorscope.sources.lake import Lake
-from sponsorscope.sources.releases import Release, store_releases
+from sponsorscope.sources.releases import Release, add_releases
 from sponsorscope.sources.rules import read_labels, read_rules
 from sponsorscope.sources.tables import read_table
 from sponsorscope.warehouse import open_warehouse
@@ -38,10 +38,10 @@ def build(spark: SparkSession, chosen: Namespace) -> bool:
 
 
 def check(spark: SparkSession, chosen: Namespace) -> bool:
-    """Run the data checks on a built warehouse again."""
-    filings, petitions = options.bronze(spark, chosen)
-    inputs = {"lca_filings": filings, "petition_counts": petitions, "role_rules": read_rules(spark, chosen.rules)}
-    warehouse = open_warehouse(spark, chosen.warehouse, **inputs)
+    """Run the data checks on a built warehouse again, against its own rules or others."""
+    warehouse = open_warehouse(spark, chosen.warehouse, *options.bronze(spark, chosen))
+    if chosen.rules:
+        warehouse.use("role_rules", read_rules(spark, chosen.rules))
     return _report_checks(check_warehouse(warehouse, chosen.warehouse))
 
 
@@ -62,7 +62,7 @@ def refresh(spark: SparkSession, chosen: Namespace) -> bool:
     return result.rebuilt and not result.published
 
 
-def raw_to_gold(spark: SparkSession, chosen: Namespace) -> None:
+def raw_to_gold(spark: SparkSession, chosen: Namespace) -> bool:
     """Ingest, build and export gold in one go, reporting rejected files and failed checks."""
     run = scheduled.raw_to_gold(
         options.landing(spark, chosen),
@@ -72,16 +72,16 @@ def raw_to_gold(spark: SparkSession, chosen: Namespace) -> None:
         chosen.gold,
         options.limits(chosen),
     )
-    report_files(run.files)
-    _report_checks(run.build.checks)
+    problems = [report_files(run.files), _report_checks(run.build.checks)]
     options.deliver(run.gold)
+    return any(problems)
 
 
 def merge_release(spark: SparkSession, chosen: Namespace) -> None:
     """Merge whole new releases into the stored fact, and keep their bronze rows for later reissues."""
     filings = read_table(spark, chosen.filings, schemas.FILINGS)
     if chosen.releases:
-        store_releases(filings, chosen.releases)
+        add_releases(filings, chosen.releases)
     stored_fact(spark, chosen).merge(filings)
 
 

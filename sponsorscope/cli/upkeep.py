@@ -4,12 +4,10 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from sponsorscope import schemas
 from sponsorscope.cli import options
 from sponsorscope.sources.keyed_table import KeyedTable
 from sponsorscope.sources.lake import Lake
 from sponsorscope.sources.raw import SOURCES
-from sponsorscope.sources.tables import read_table
 
 
 def current_rows(spark: SparkSession, chosen: Namespace) -> None:
@@ -34,14 +32,8 @@ def compact_lake(spark: SparkSession, chosen: Namespace) -> None:
     print(*(load for source in SOURCES for load in lake.unused_loads(source)), *ledger.unused_folders(), sep="\n")
 
 
-def import_manifests(spark: SparkSession, chosen: Namespace) -> None:
-    """Take over the manifests of runs made elsewhere, so that their files are not converted again."""
-    Lake(spark, chosen.lake).import_manifests(read_table(spark, chosen.manifests, schemas.MANIFESTS))
-
-
 COMMANDS = {
     current_rows: "--table [--output]",
     compact_table: "--table",
     compact_lake: "--lake",
-    import_manifests: "--manifests --lake",
 }

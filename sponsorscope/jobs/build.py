@@ -10,7 +10,7 @@ from sponsorscope.plans import cases
 from sponsorscope.reports import quality
 from sponsorscope.session import run_together
 from sponsorscope.sources.sinks import write_parquet
-from sponsorscope.warehouse import Warehouse, record_tables
+from sponsorscope.warehouse import Warehouse, record_build
 
 # The nine tables of a build, each with the figure whose sum shows that it arrived whole.
 CONTROL_FIGURES = {
@@ -69,7 +69,8 @@ def build_warehouse(
     nobody reads a mixture of two builds, even after a stop.
     """
     spark = filings.sparkSession
-    warehouse = Warehouse(filings, petitions, role_rules, limits)
+    # The rules are copied first, so that they may come from the build that this one replaces.
+    warehouse = Warehouse(filings, petitions, role_rules, limits).keep("role_rules")
     rules = warehouse.rules
     stored: dict[str, DataFrame] = {}
 
@@ -79,12 +80,12 @@ def build_warehouse(
             stored[name] = write_parquet(warehouse.table(name), f"{location}/{name}", partition_by)
             warehouse.use(name, stored[name])
 
-    record_tables(spark, location, {})
+    record_build(spark, location, {}, limits)
     warehouse.use("latest_cases", cases.latest_cases(filings, limits, repeatable=True))
     run_together(
         spark,
         lambda: store("latest_cases", "fact_applications"),
-        lambda: store("filing_sources"),
+        lambda: store("filing_sources", "role_rules"),
         lambda: warehouse.keep("stage_decisions"),
     )
     # The fact already holds the labels of dated cases, which leaves only the undated ones to classify.
@@ -99,5 +100,5 @@ def build_warehouse(
         lambda: store("classify_cases", "fiscal_coverage"),
     )
     checks = check_warehouse(warehouse, location)
-    record_tables(spark, location, stored)
+    record_build(spark, location, stored, limits)
     return Build(warehouse, checks)

@@ -53,16 +53,19 @@ class StoredFact:
     def replace_release(self, bronze_folder: str, release: Release, reissue: DataFrame) -> None:
         """Put a reissue, which may be empty, in the place of a stored release, and repair the fact.
 
-        A case that the reissue drops falls back to its latest other release, or vanishes. The cases to
-        repair are read from the fact, not from the old bronze, so a stopped run can simply be repeated.
+        A case that the reissue drops falls back to its latest other release in ``bronze_folder``, or
+        vanishes. One that a later release has changed stays as it is. The cases to repair are read from
+        the fact, not from the old bronze, so a stopped run can simply be repeated.
         """
         reissue = materialize(reissue)
         if not reissue.where(f"{release.condition} IS NOT TRUE").isEmpty():
             raise InvalidInputError(f"the reissue holds rows of another release than {release}")
         overwrite_release(reissue, bronze_folder, release)
 
-        held = self.cases.read().where(release.condition)
-        affected = materialize(held.select("case_number").union(reissue.select("case_number")).distinct())
+        stored = self.cases.read().select("case_number", *RELEASE)
+        listed = reissue.select("case_number").distinct().join(stored, "case_number", "left")
+        not_superseded = listed.where(f"{release.superseding_condition} IS NOT TRUE")
+        affected = materialize(stored.where(release.condition).union(not_superseded).select("case_number").distinct())
         versions = read_releases(self.spark, bronze_folder).join(affected, "case_number", "left_semi")
         repaired = affected.join(self._latest_rows(versions), "case_number", "left")
         self.cases.upsert(repaired.selectExpr("*", f"source_fiscal_year IS NULL AS {DELETED}"))

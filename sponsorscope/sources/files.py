@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is an existing folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Return the number of bytes in a file or below a folder."""
     file_system, location = _locate(spark, path)

@@ -4,7 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sponsorscope.errors import InvalidInputError
 from sponsorscope.schemas import FILINGS, RELEASE
+from sponsorscope.sources import files
 from sponsorscope.sources.tables import read_table
 
 
@@ -19,6 +21,11 @@ class Release(NamedTuple):
         """The SQL condition for this release's rows."""
         return f"(source_fiscal_year = {self.fiscal_year:d} AND source_quarter = {self.quarter:d})"
 
+    @property
+    def superseding_condition(self) -> str:
+        """The SQL condition for the rows of later releases."""
+        return f"(struct(source_fiscal_year, source_quarter) > struct({self.fiscal_year:d}, {self.quarter:d}))"
+
 
 def store_releases(filings: DataFrame, folder: str) -> None:
     """Store each release among ``filings`` on its own, with the columns that it has. Others stay as they are."""
@@ -26,6 +33,17 @@ def store_releases(filings: DataFrame, folder: str) -> None:
     writer.parquet(folder, partitionBy=list(RELEASE), compression="zstd")
 
 
+def add_releases(filings: DataFrame, folder: str) -> None:
+    """Store whole new releases. Adding one again is harmless, but other rows for a stored one are refused."""
+    spark = filings.sparkSession
+    if files.exists(spark, folder):
+        stored = read_releases(spark, folder).join(filings.select(*RELEASE).distinct(), list(RELEASE), "left_semi")
+        again = filings.join(stored.select(*RELEASE).distinct(), list(RELEASE), "left_semi").select(stored.columns)
+        if not (stored.exceptAll(again).isEmpty() and again.exceptAll(stored).isEmpty()):
+            raise InvalidInputError(f"{folder} holds other rows for one of these releases; replace it instead")
+    store_releases(filings, folder)
+
+
 def overwrite_release(rows: DataFrame, folder: str, release: Release) -> None:
     """Make ``rows`` the whole of one release, even if there are none."""
     partition = "/".join(f"{column}={value:d}" for column, value in zip(RELEASE, release, strict=True))

@@ -35,13 +35,15 @@ def stream_table(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that arrive in a folder, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files.is_folder(spark, path) or not files.exists(spark, path):
+        return reader.parquet(path)
     # A file stream accepts a single file only as a pattern, which the braces make of its name.
     parent, name = files.escape_glob(files.qualified(spark, path)).rsplit("/", 1)
     pattern = "{" + name.replace(",", "\\,") + "}"
-    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(f"{parent}/{pattern}")
+    return reader.parquet(f"{parent}/{pattern}")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -31,7 +31,9 @@ def stream_outcomes(
 ) -> StreamingQuery:
     """Match each batch to the warehouse's employers and add it, once, to the rows that it concerns.
 
-    A batch is summed before it is joined, so the largest petitioner is a few rows in every join.
+    A batch is summed before it is joined, so the largest petitioner is a few rows in every join. The
+    employers are those at the start, and counts that match none are not kept. To match them against
+    newer filings, start again with a new checkpoint and a new table.
     """
     tax_digits, employers = warehouse.filed_tax_digits, warehouse.filing_employers
     lookups = run_together(outcomes.spark, lambda: materialize(tax_digits), lambda: materialize(employers))

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +17,7 @@ from sponsorscope.sources.rules import ordered_rules
 from sponsorscope.sources.scratch import materialize
 from sponsorscope.sources.tables import read_table
 
-_CATALOG = "_tables.json"
+_CATALOG = "_build.json"
 
 
 class Warehouse:
@@ -152,19 +153,21 @@ class Warehouse:
         return inventory.filing_sources(self.lca_filings)
 
 
-def record_tables(spark: SparkSession, location: str, tables: dict[str, DataFrame]) -> None:
+def record_build(spark: SparkSession, location: str, tables: dict[str, DataFrame], limits: WageLimits) -> None:
     """Declare which stored tables make up a finished build. With none, the warehouse cannot be opened."""
-    catalog = {name: table.schema.jsonValue() for name, table in tables.items()}
+    catalog = {"tables": {name: table.schema.jsonValue() for name, table in tables.items()}, "limits": asdict(limits)}
     files.write_text(spark, f"{location}/{_CATALOG}", json.dumps(catalog))
 
 
-def open_warehouse(spark: SparkSession, location: str, **inputs: DataFrame) -> Warehouse:
-    """Open a finished build. Only the data checks also need the ``inputs`` that it was built from."""
+def open_warehouse(
+    spark: SparkSession, location: str, lca_filings: DataFrame | None = None, petition_counts: DataFrame | None = None
+) -> Warehouse:
+    """Open a finished build, with the rules and wage limits that it used. Most reports need no bronze."""
     path = f"{location}/{_CATALOG}"
     catalog = json.loads(files.read_text(spark, path) or "{}") if files.exists(spark, path) else {}
-    if not catalog:
+    if not catalog.get("tables"):
         raise MissingInputError(f"there is no finished warehouse in {location}; run the build first")
-    warehouse = Warehouse(**inputs)
-    for name, schema in catalog.items():
+    warehouse = Warehouse(lca_filings, petition_counts, limits=WageLimits(**catalog["limits"]))
+    for name, schema in catalog["tables"].items():
         warehouse.use(name, read_table(spark, f"{location}/{name}", StructType.fromJson(schema)))
     return warehouse

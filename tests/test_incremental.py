@@ -13,7 +13,7 @@ from sponsorscope.jobs.watch import seen_list, watch_releases
 from sponsorscope.plans.cases import classify_cases, fact_applications, latest_cases
 from sponsorscope.plans.links import release_links
 from sponsorscope.sources.keyed_table import KeyedTable
-from sponsorscope.sources.releases import Release, read_releases, store_releases
+from sponsorscope.sources.releases import Release, add_releases, read_releases, store_releases
 from sponsorscope.sources.rules import read_labels, read_rules
 from tests.support import NOON, RULES, Stop, assert_same_table, column, filing, frame, mapping, petition, stop
 
@@ -83,6 +83,17 @@ def test_a_reissue_repairs_the_fact_even_after_a_stop(spark, tmp_path, monkeypat
     assert_same_table(fact.read(), _rebuilt(spark, older))
 
 
+def test_a_reissue_leaves_alone_what_a_later_release_has_changed(spark, tmp_path):
+    bronze, fact = str(tmp_path / "bronze"), StoredFact(spark, str(tmp_path / "fact"), RULES)
+    first, later = [filing("changed", OLD), filing("corrected", OLD)], [filing("changed", NEW, case_status="Withdrawn")]
+    reissued = [row | {"job_title": "SWE"} for row in first]
+    for _ in range(2):
+        add_releases(frame(spark, first), bronze)
+    fact.merge(frame(spark, first + later))
+    fact.replace_release(bronze, OLD, frame(spark, reissued))
+    assert_same_table(fact.read(), _rebuilt(spark, reissued + later))
+
+
 def test_a_refresh_publishes_only_a_changed_and_checked_build(spark, tmp_path, monkeypatch):
     site = tmp_path / "site"
 

@@ -13,6 +13,7 @@ from sponsorscope.plans.cases import classify_cases, fact_applications, latest_c
 from sponsorscope.sources.keyed_table import KeyedTable
 from sponsorscope.sources.lake import Lake
 from sponsorscope.sources.landing import FolderLanding
+from sponsorscope.sources.releases import store_releases
 from sponsorscope.sources.tables import stream_table
 from sponsorscope.streaming.alerts import stored_alerts, stored_sightings, stream_alerts
 from sponsorscope.streaming.filings import MonthlyRoleCounts, stream_fact, stream_monthly_counts
@@ -88,6 +89,14 @@ def test_the_streamed_fact_equals_a_rebuild(spark, tmp_path, schedule, deliver):
     assert_same_table(fact.read(), fact_applications(classify_cases(latest_cases(frame(spark, rows)), RULES)))
 
 
+def test_a_folder_of_releases_streams_with_its_partition_columns(spark, tmp_path, schedule):
+    rows = [filing("a", (2024, 4)), filing("a", (2025, 2), case_status="Denied"), filing("a", (2025, 1))]
+    store_releases(frame(spark, rows), str(tmp_path / "bronze"))
+    fact = StoredFact(spark, str(tmp_path / "fact"), RULES)
+    stream_fact(stream_table(spark, str(tmp_path / "bronze"), schemas.FILINGS, 2), fact, schedule).awaitTermination()
+    assert mapping(fact.read(with_release=True), "case_status", "source_quarter") == {"Denied": 2}
+
+
 def test_monthly_counts_take_back_what_corrections_supersede(spark, tmp_path, schedule, deliver):
     later = (2025, 2)
     batches = [
