@@ -25,6 +25,7 @@ _OPENING_LENGTH = 4
 _EDGE = r"\b"
 _ASCII_EDGE = r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))"
 _KEYWORD_TOKEN = re.compile(r"\\b|\.\*|\[[^\[\]\\]+\]|\((?!\?)|[^\\\[\](.*+{}^$]")
+_ESCAPE_OR_CLASS = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\\\]])*\]")
 _CHARACTER_LIST = re.compile(r"\[-?[^-^&]*-?\]")
 
 
@@ -101,5 +102,13 @@ def _phrase_sql(column: str, phrase: Phrase) -> str:
 
 
 def _regex_sql(column: str, pattern: str) -> str:
-    portable = re.sub(r"\\.", lambda escape: _ASCII_EDGE if escape[0] == _EDGE else escape[0], pattern)
-    return f"{column} RLIKE {sql_string('(?d)' + portable)}"
+    return f"{column} RLIKE {sql_string('(?d)' + _ESCAPE_OR_CLASS.sub(_for_java, pattern))}"
+
+
+def _for_java(found: re.Match) -> str:
+    """Spell out a word boundary, and escape what Java alone takes for set operators within a class."""
+    if found[0] == _EDGE:
+        return _ASCII_EDGE
+    if found[0].startswith("["):
+        return "[" + re.sub(r"(\\.)|[\[&]", lambda member: member[1] or f"\\{member[0]}", found[0][1:])
+    return found[0]

@@ -49,8 +49,7 @@ def fallback_family(title: str, occupation: str) -> Column:
 
 def is_data_role(family: ColumnOrName, rules: Sequence[Rule]) -> Column:
     """Tell whether a family's rule marks it as data work. A family without a rule is not."""
-    flags = {rule.role_family: rule.is_data_role for rule in reversed(rules)}
-    return as_column(family).isin([name for name, flag in flags.items() if flag])
+    return as_column(family).isin([rule.role_family for rule in rules if rule.is_data_role])
 
 
 def seniority(title: str) -> Column:

@@ -2,12 +2,12 @@
 
 Cut a text into six segments. Two edits can spoil at most two of them, so the other four appear in
 any near text, shifted by at most two places. Hashes of those four are the join key. Texts that
-differ only within a short stretch, such as numbered branches, crowd under one such hash. They are
-joined instead on what is left after deleting up to two characters, which pairs only texts that are
-really close. Every pair is then verified on the whole texts, and no match is missed.
+differ only within a short stretch, such as numbered branches, crowd under one such hash. They must
+also agree on what is left of that stretch after deleting up to two characters, which pairs only texts
+that are really close. Every pair is then verified on the whole texts, and no match is missed.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 
@@ -46,40 +46,47 @@ def within_two_edits(
     if crowded.isEmpty():
         pairs = probing.join(indexed, bucket)
     else:
-        crowded_pairs = _deletion_signatures(probing.join(crowded, bucket, "left_semi"), block, text).join(
-            _deletion_signatures(indexed.join(crowded, bucket, "left_semi"), block, "candidate"), bucket
+        sparse = probing.join(indexed.join(crowded, bucket, "left_anti"), bucket)
+        close_probes, close_candidates = (
+            _after_deletions(side.join(crowded, bucket, "left_semi")) for side in (probing, indexed)
         )
-        pairs = probing.join(indexed.join(crowded, bucket, "left_anti"), bucket).unionByName(crowded_pairs)
+        pairs = sparse.drop("_stretch").unionByName(close_probes.join(close_candidates, bucket))
     measured = pairs.selectExpr(block, text, "candidate", f"levenshtein({text}, candidate, 2) AS edits")
     return measured.where("edits >= 0").distinct()
 
 
 def _segment_signatures(rows: DataFrame, text: str, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Hash the text before, between and after two segments, cut as a candidate of the implied length is."""
+    """Hash the text around two segments, which become its ``_stretch``. It is cut as the implied candidate is."""
     length = f"(length({text}) - _tail_shift)"
 
     def start(segment: str) -> str:
         return f"int(({segment}) * {length} DIV {_SEGMENTS})"
 
-    head = f"substring({text}, 1, {start('_first')})"
-    middle = (
-        f"substring({text}, {start('_first + 1')} + _middle_shift + 1, "
-        f"{start('_second')} - {start('_first + 1')})"
+    borders = (
+        "0",
+        start("_first"),
+        f"{start('_first + 1')} + _middle_shift",
+        f"{start('_second')} + _middle_shift",
+        f"{start('_second + 1')} + _tail_shift",
+        f"length({text})",
     )
-    tail = f"substring({text}, {start('_second + 1')} + _tail_shift + 1)"
+    head, first, middle, second, tail = (
+        f"substring({text}, {begin} + 1, {end} - ({begin}))" for begin, end in pairwise(borders)
+    )
+    together = f"substring({text}, {borders[1]} + 1, {borders[4]} - {borders[1]})"
+    stretch = f"if(_second = _first + 1, {together}, concat({first}, {second}))"
     choices = ", ".join(f"struct{cut}" for cut in cuts)
     expanded = rows.selectExpr("*", f"inline(array({choices})) AS (_first, _second, _middle_shift, _tail_shift)")
     signature = f"xxhash64({length}, _first, _second, {head}, {middle}, {tail})"
-    return expanded.selectExpr(*rows.columns, f"{signature} AS _signature")
+    return expanded.selectExpr(*rows.columns, f"{signature} AS _signature", f"{stretch} AS _stretch")
 
 
-def _deletion_signatures(rows: DataFrame, block: str, text: str) -> DataFrame:
-    """Hash the text without any two, one or none of its characters. A place past the end deletes nothing."""
-    shortened = (
-        rows.select(block, text)
-        .distinct()
-        .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _first")
-        .selectExpr("*", f"explode(sequence(_first, greatest(_first, length({text})))) AS _second")
+def _after_deletions(rows: DataFrame) -> DataFrame:
+    """Refine each signature by its stretch less any two, one or no characters. A place past the end deletes none."""
+    shortened = rows.selectExpr("*", "explode(sequence(1, length(_stretch) + 1)) AS _first").selectExpr(
+        "*", "explode(sequence(_first, greatest(_first, length(_stretch)))) AS _second"
     )
-    remainder = f"overlay(overlay({text}, '', _first, 1), '', _second, 1)"
-    return shortened.selectExpr(block, text, f"xxhash64({remainder}) AS _signature").distinct()
+    remainder = "overlay(overlay(_stretch, '', _first, 1), '', _second, 1)"
+    return shortened.selectExpr(
+        "* EXCEPT (_signature, _stretch, _first, _second)", f"xxhash64(_signature, {remainder}) AS _signature"
+    ).distinct()

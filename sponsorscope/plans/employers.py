@@ -98,6 +98,12 @@ def employer_role_year(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return with_employer_names(figures, dimension)
 
 
+def sponsor_counts(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Return the rows of ``employer_role_year`` with only their count, which takes no sorting."""
+    groups = fact.where(SPONSORED).groupBy("employer_key", "fiscal_year", "role_family")
+    return with_employer_names(groups.agg(F.expr("count(*) AS certified_applications")), dimension)
+
+
 def employer_sectors(fact: DataFrame) -> DataFrame:
     """Return the industry sector under which each employer files most often."""
     return most_frequent(fact.where("employer_key IS NOT NULL"), ["employer_key"], "naics_sector")

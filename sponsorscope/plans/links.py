@@ -34,9 +34,12 @@ def release_links(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
 
 
 def unseen_releases(pages: DataFrame, seen: DataFrame) -> DataFrame:
-    """Report the unannounced files on each page's latest fetch, and the pages that show no release at all."""
+    """Report the unannounced files on each page's latest fetch, and the pages that show no release at all.
+
+    ``seen`` should be a stored list without repeats, so that Spark can split the join for a name on many pages.
+    """
     links = release_links(latest_per_key(pages, ["url"], ["fetched_at", "fetch_id"]), keep_empty=True)
-    return links.join(seen.distinct(), "file_name", "left_anti").select(
+    return links.join(seen, "file_name", "left_anti").select(
         F.expr("url AS page_url"),
         "file_name",
         F.expr("if(file_name IS NULL, 'no_links', 'new') AS status"),

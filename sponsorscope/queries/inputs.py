@@ -20,6 +20,7 @@ WAGE_CELLS = (*PAY, "role_family", "wage_level", "worksite_state")
 STATES = (*PAY, "role_family", "worksite_state", "employer_key")
 SECTORS = ("employer_key", "naics_sector")
 EMPLOYERS = (*CALENDAR, "employer_key", "employer_name", "employer_state", "is_data_role", "is_willful_violator")
+SPONSOR_COUNTS = (*EMPLOYERS, "role_family")
 SPONSORS = (*EMPLOYERS, *WAGE_CELLS, "seniority", "worker_positions", "is_new_employment", "is_change_employer")
 PROFILES = (*CALENDAR, *STATES, *SECTORS, "is_data_role", "is_new_employment", "is_willful_violator")
 

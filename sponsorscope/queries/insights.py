@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorscope.queries.inputs import PAY, SECTORS, SPONSORS, STATES, derive, labels
+from sponsorscope.queries.inputs import PAY, SECTORS, SPONSOR_COUNTS, SPONSORS, STATES, WAGE_CELLS, derive, labels
 from sponsorscope.reports import growth, market, sponsors
 
 
@@ -13,13 +13,13 @@ def top_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's largest sponsors, ordered by new-hire denial rate."""
-    warehouse = derive(spark, data_dir, SPONSORS, petitions=True)
+    warehouse = derive(spark, data_dir, SPONSOR_COUNTS, petitions=True)
     return sponsors.denial_leaderboard(warehouse, labels(spark, data_dir))
 
 
 def lowest_denial_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sponsors of each role whose new hires are denied least often."""
-    return sponsors.lowest_denial_sponsors(derive(spark, data_dir, SPONSORS, petitions=True))
+    return sponsors.lowest_denial_sponsors(derive(spark, data_dir, SPONSOR_COUNTS, petitions=True))
 
 
 def denial_rates_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def state_role_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One market table for the latest complete year."""
-    return market.role_market_overview(derive(spark, data_dir, SPONSORS), labels(spark, data_dir))
+    warehouse = derive(spark, data_dir, SPONSOR_COUNTS + WAGE_CELLS)
+    return market.role_market_overview(warehouse, labels(spark, data_dir))
 
 
 def entry_pay_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

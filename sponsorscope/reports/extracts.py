@@ -16,8 +16,8 @@ from sponsorscope.warehouse import Warehouse
 def sponsors(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     """Rank every sponsor within its reported role and year, with pay and new-hire petition results."""
     rows = with_new_hire_results(reported_sponsors(warehouse, labels), warehouse).drop("employer_key")
-    ranked = number_rows(rows, ["fiscal_year", "role_family"], largest_first(), "rank_in_role")
-    return with_role_names(ranked, labels).selectExpr(
+    ranked = number_rows(with_role_names(rows, labels), ["fiscal_year", "role"], largest_first(), "rank_in_role")
+    return ranked.selectExpr(
         "employer",
         "hq_state",
         "fiscal_year",
@@ -45,7 +45,7 @@ def wages(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
 
 def states(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     """Rank every worksite state within each reported role and year. The window spans a row per state."""
-    busiest_first = "PARTITION BY fiscal_year, role_family ORDER BY certified_applications DESC, state"
+    busiest_first = "PARTITION BY fiscal_year, role ORDER BY certified_applications DESC, state"
     return with_role_names(gold.state_role_year(warehouse, labels), labels).selectExpr(
         "fiscal_year",
         "role",

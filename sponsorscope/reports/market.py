@@ -7,6 +7,7 @@ from sponsorscope.functions.wages import is_plausible
 from sponsorscope.operators.modes import heaviest
 from sponsorscope.operators.percentiles import aggregate_with_percentiles
 from sponsorscope.plans.cases import ENTRY_LEVEL, PAID, SPONSORED
+from sponsorscope.plans.wages import wages_by_cell
 from sponsorscope.reports.growth import role_growth
 from sponsorscope.warehouse import Warehouse
 
@@ -18,15 +19,15 @@ def role_market_overview(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     """Return volume, pay, two years of growth and the largest sponsor of each role, for the default year."""
     year = F.lit(warehouse.years.default_year).cast("int")
     this_year, next_year = F.col("fiscal_year") == year, F.col("fiscal_year") == year + 1
+    cases = warehouse.fact_applications.where(this_year)
+    national = wages_by_cell(cases).where("worksite_state = 'ALL' AND wage_level IN ('ALL', 'I')")
+    medians = aggregate_with_percentiles(
+        national, ["role_family", "wage_level"], ["count(*) AS wages"], "annual_wage", {"median_wage": 0.5}
+    )
     national_median = "max(median_wage) FILTER (WHERE wage_level = '{}') AS {}"
     parts = [
-        warehouse.fact_applications.where(this_year)
-        .groupBy("role_family")
-        .agg(F.expr(f"count_if({SPONSORED}) AS applications")),
-        warehouse.wage_distribution.where(this_year)
-        .where("worksite_state = 'ALL' AND wage_level IN ('ALL', 'I')")
-        .groupBy("role_family")
-        .agg(
+        cases.groupBy("role_family").agg(F.expr(f"count_if({SPONSORED}) AS applications")),
+        medians.groupBy("role_family").agg(
             F.expr(national_median.format("ALL", "median_wage")),
             F.expr(national_median.format("I", "level_one_wage")),
         ),
@@ -36,7 +37,7 @@ def role_market_overview(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
             F.max(F.when(this_year, F.col("pct_change"))).alias("pct_change"),
             F.max(F.when(next_year, F.col("pct_change"))).alias("next_pct_change"),
         ),
-        warehouse.employer_role_year.where(this_year)
+        warehouse.sponsor_counts.where(this_year)
         .groupBy("role_family")
         .agg(
             heaviest("display_name", "certified_applications").alias("top_employer"),

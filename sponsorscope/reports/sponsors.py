@@ -59,15 +59,16 @@ def top_sponsors(warehouse: Warehouse, labels: DataFrame, k: int = 15) -> DataFr
 
 def denial_leaderboard(warehouse: Warehouse, labels: DataFrame, k: int = 25) -> DataFrame:
     """Order each role's ``k`` largest sponsors by new-hire denial rate, leaving out those with few decisions."""
-    leaders = top_k(reported_sponsors(warehouse, labels), _ROLE_YEAR, largest_first(), k, "rank_in_role")
+    counts = reported(warehouse.sponsor_counts, labels).withColumnRenamed("display_name", "employer")
+    leaders = top_k(with_role_names(counts, labels), ["fiscal_year", "role"], largest_first(), k, "rank_in_role")
     rated = with_new_hire_results(leaders, warehouse).withColumns(
         {
             "decisions": F.expr("coalesce(uscis_new_approved, 0) + coalesce(uscis_new_denied, 0)"),
             "denial_rate": denial_rate("uscis_new_approved", "uscis_new_denied"),
         }
     )
-    most_denied_first = "PARTITION BY fiscal_year, role_family ORDER BY denial_rate DESC NULLS LAST, rank_in_role"
-    return with_role_names(rated.where(f"decisions >= {MIN_DECISIONS}"), labels).selectExpr(
+    most_denied_first = "PARTITION BY fiscal_year, role ORDER BY denial_rate DESC NULLS LAST, rank_in_role"
+    return rated.where(f"decisions >= {MIN_DECISIONS}").selectExpr(
         "fiscal_year",
         "role",
         f"row_number() OVER ({most_denied_first}) AS row_position",
@@ -81,7 +82,7 @@ def denial_leaderboard(warehouse: Warehouse, labels: DataFrame, k: int = 25) ->
 def lowest_denial_sponsors(warehouse: Warehouse, k: int = 25) -> DataFrame:
     """Return each role's safest sponsors by new-hire denial rate, with big and smaller ones ranked apart."""
     rated = (
-        with_new_hire_results(warehouse.employer_role_year, warehouse)
+        with_new_hire_results(warehouse.sponsor_counts, warehouse)
         .withColumn("denial_rate", denial_rate("uscis_new_approved", "uscis_new_denied"))
         .selectExpr(
             "*",

@@ -1,5 +1,6 @@
 """Published outputs. Each is written by the executors, replaces the one before, and is read back."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -35,14 +36,16 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[ColumnOrName]) -> Data
 def paginate(numbered: DataFrame, item: Column, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Gather ``items`` in the order of ``row_position``, at most ``page_rows`` to a ``page``.
 
-    A list of any length thus becomes documents of bounded size. Page 1 exists even without rows.
+    Each page is built by a task of its own, so memory does not grow with the list. Page 1 exists even without rows.
     """
+    pages = max(math.ceil(numbered.count() / page_rows), 1)
     entries = numbered.select(
-        F.expr(f"(row_position - 1) DIV {page_rows:d} + 1 AS page"),
+        F.expr(f"int((row_position - 1) DIV {page_rows:d}) + 1 AS page"),
         F.struct("row_position", item.alias("item")).alias("entry"),
     )
-    with_first = entries.unionByName(numbered.sparkSession.sql("SELECT 1L AS page"), allowMissingColumns=True)
-    return with_first.groupBy("page").agg(F.expr("sort_array(collect_list(entry)).item AS items"))
+    with_first = entries.unionByName(numbered.sparkSession.sql("SELECT 1 AS page"), allowMissingColumns=True)
+    by_page = with_first.repartitionById(pages, "page").groupBy("page")
+    return by_page.agg(F.expr("sort_array(collect_list(entry)).item AS items"))
 
 
 def write_documents(pages: DataFrame, path: str) -> None:

@@ -105,6 +105,13 @@ class Warehouse:
         """Sponsoring and pay per employer, year and role."""
         return employers.employer_role_year(self.fact_applications, self.employer_dimension)
 
+    @cached_property
+    def sponsor_counts(self) -> DataFrame:
+        """Named employers' certified applications per year and role. A stored mart has them already."""
+        if "employer_role_year" in self._stored:
+            return self.employer_role_year
+        return employers.sponsor_counts(self.fact_applications, self.employer_dimension)
+
     @cached_property
     def wage_distribution(self) -> DataFrame:
         """Wage percentiles per year, role, level and state, with subtotals."""

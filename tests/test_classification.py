@@ -91,6 +91,7 @@ def test_the_occupation_code_needs_a_security_title_and_never_beats_a_rule(spark
 def test_the_substring_search_agrees_with_a_regular_expression_engine(spark):
     draw = random.Random(7)
     unusual = ["a.b", "(?:ab)+", "^a", "a{2}", r"a\-b", "", "a|", "[ab][ab][ab][ab][ab][ab][ab][ab]", ".", "a.?b"]
+    unusual += ["a[([ ]b", "a[&& ]b", r"[\]a]b", r"\[?a"]
     patterns = list(dict.fromkeys([*(_random_pattern(draw) for _ in range(80)), *unusual]))
     titles = {"".join(draw.choices("aab é-_'\n\r", k=draw.randint(0, 9))) for _ in range(400)}
     rows = spark.createDataFrame([(title,) for title in titles], "title string")
