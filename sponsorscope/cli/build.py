@@ -10,10 +10,12 @@ from sponsorscope.cli.ingest import report_files
 from sponsorscope.jobs import refresh as scheduled
 from sponsorscope.jobs.build import CheckResult, build_warehouse, check_warehouse
 from sponsorscope.jobs.merge import StoredFact
+from sponsorscope.reports.history import merge_report, reissue_report
 from sponsorscope.sources.lake import Lake
-from sponsorscope.sources.releases import Release, add_releases
+from sponsorscope.sources.releases import Release, add_releases, read_releases
 from sponsorscope.sources.rules import read_labels, read_rules
 from sponsorscope.sources.tables import read_table
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import open_warehouse
 
 
@@ -49,7 +51,7 @@ def refresh(spark: SparkSession, chosen: Namespace) -> bool:
     """Rebuild if the lake has changed, and publish gold and dashboard if the checks allow it."""
     lake = Lake(spark, chosen.lake)
     result = scheduled.refresh(
-        lake.manifests(),
+        lake.sources(),
         lake.bronze,
         read_rules(spark, chosen.rules),
         read_labels(spark, chosen.labels),
@@ -82,13 +84,23 @@ def merge_release(spark: SparkSession, chosen: Namespace) -> None:
     filings = read_table(spark, chosen.filings, schemas.FILINGS)
     if chosen.releases:
         add_releases(filings, chosen.releases)
-    stored_fact(spark, chosen).merge(filings)
+    fact = stored_fact(spark, chosen)
+    before = fact.read(with_release=True)
+    fact.merge(filings)
+    if chosen.output:
+        changes = merge_report(before, fact.read(with_release=True)).where("change <> 'unchanged'")
+        options.deliver(changes, chosen.output, "changed_cases")
 
 
 def replace_release(spark: SparkSession, chosen: Namespace) -> None:
     """Replace one release by its reissue and repair the stored fact."""
     reissue = read_table(spark, chosen.filings, schemas.FILINGS)
-    stored_fact(spark, chosen).replace_release(chosen.releases, Release(chosen.year, chosen.quarter), reissue)
+    fact, release = stored_fact(spark, chosen), Release(chosen.year, chosen.quarter)
+    original = materialize(read_releases(spark, chosen.releases).where(release.condition).select("case_number"))
+    before = fact.read()
+    fact.replace_release(chosen.releases, release, reissue)
+    if chosen.output:
+        options.deliver(reissue_report(original, reissue, before, fact.read()), chosen.output, "dropped_cases")
 
 
 COMMANDS = {
@@ -96,6 +108,6 @@ COMMANDS = {
     check: f"{options.BRONZE} --warehouse [--rules]",
     refresh: f"--lake --warehouse --output [--labels] [--waive-failures] {options.TUNING}",
     raw_to_gold: f"--raw --lake --warehouse --gold {options.TUNING}",
-    merge_release: f"--filings --fact [--releases] {options.TUNING}",
-    replace_release: f"--filings --year --quarter --releases --fact {options.TUNING}",
+    merge_release: f"--filings --fact [--releases] [--output] {options.TUNING}",
+    replace_release: f"--filings --year --quarter --releases --fact [--output] {options.TUNING}",
 }

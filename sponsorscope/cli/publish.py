@@ -19,7 +19,7 @@ def export_gold(spark: SparkSession, chosen: Namespace) -> None:
 def export_dashboard(spark: SparkSession, chosen: Namespace) -> None:
     """Write the five JSON feeds of the dashboard."""
     warehouse, labels = open_warehouse(spark, chosen.warehouse), read_labels(spark, chosen.labels)
-    manifests = Lake(spark, chosen.lake).manifests() if chosen.lake else None
+    manifests = Lake(spark, chosen.lake).sources() if chosen.lake else None
     options.deliver(feeds.export_dashboard(warehouse, labels, chosen.output, manifests))
 
 

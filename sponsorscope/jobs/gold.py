@@ -9,8 +9,8 @@ from sponsorscope.errors import MissingInputError
 from sponsorscope.operators.checks import control_totals
 from sponsorscope.reports import gold
 from sponsorscope.session import run_together
-from sponsorscope.sources import files
 from sponsorscope.sources.sinks import write_parquet
+from sponsorscope.storage import files
 from sponsorscope.warehouse import Warehouse
 
 MAX_ANSWER_ROWS = 200

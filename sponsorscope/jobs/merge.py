@@ -10,11 +10,11 @@ from sponsorscope.errors import InvalidInputError
 from sponsorscope.functions.titles import Rule
 from sponsorscope.functions.wages import DEFAULT_WAGE_LIMITS, WageLimits
 from sponsorscope.operators.latest import newer_than_stored
-from sponsorscope.plans.cases import classify_cases, fact_rows, latest_cases
+from sponsorscope.plans.cases import versioned_cases
 from sponsorscope.schemas import FACT, FILINGS, RELEASE
 from sponsorscope.sources.keyed_table import DELETED, KeyedTable
 from sponsorscope.sources.releases import Release, overwrite_release, read_releases
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 
 _CASES = StructType([*FACT, *(FILINGS[column] for column in RELEASE)])
 
@@ -48,7 +48,8 @@ class StoredFact:
         Only rows that change something are written, in one commit. Merging them again changes nothing.
         """
         stored = self.cases.lookup(filings).select("case_number", *RELEASE)
-        self.cases.upsert(newer_than_stored(self._latest_rows(filings), stored, ["case_number"], RELEASE))
+        incoming = versioned_cases(filings, self.rules, self.limits)
+        self.cases.upsert(newer_than_stored(incoming, stored, ["case_number"], RELEASE))
 
     def replace_release(self, bronze_folder: str, release: Release, reissue: DataFrame) -> None:
         """Put a reissue, which may be empty, in the place of a stored release, and repair the fact.
@@ -67,39 +68,5 @@ class StoredFact:
         not_superseded = listed.where(f"{release.superseding_condition} IS NOT TRUE")
         affected = materialize(stored.where(release.condition).union(not_superseded).select("case_number").distinct())
         versions = read_releases(self.spark, bronze_folder).join(affected, "case_number", "left_semi")
-        repaired = affected.join(self._latest_rows(versions), "case_number", "left")
+        repaired = affected.join(versioned_cases(versions, self.rules, self.limits), "case_number", "left")
         self.cases.upsert(repaired.selectExpr("*", f"source_fiscal_year IS NULL AS {DELETED}"))
-
-    def _latest_rows(self, filings: DataFrame) -> DataFrame:
-        return fact_rows(classify_cases(latest_cases(filings, self.limits), self.rules), *RELEASE)
-
-
-def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Pair each case's ``old`` and ``new`` row. A side without one has a null fiscal year."""
-    return before.alias("old").join(after.alias("new"), "case_number", "full")
-
-
-def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Say what merges did to each case, given the fact with its releases before and after them."""
-    same_release = " AND ".join(f"old.{column} = new.{column}" for column in RELEASE)
-    shown = ("fiscal_year", "case_status", "employer_key", "role_family", "annual_wage", "source_file")
-    return _side_by_side(before, after).selectExpr(
-        "case_number",
-        "CASE WHEN old.fiscal_year IS NULL THEN 'inserted' WHEN new.fiscal_year IS NULL THEN 'deleted' "
-        f"WHEN {same_release} THEN 'unchanged' ELSE 'updated' END AS change",
-        *(f"new.{column}" for column in shown),
-    )
-
-
-def reissue_report(original: DataFrame, reissue: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Say what became of the cases that a reissue drops from the ``original`` release."""
-    dropped = original.select("case_number").distinct().subtract(reissue.select("case_number").distinct())
-    return _side_by_side(*(fact.join(dropped, "case_number", "left_semi") for fact in (before, after))).selectExpr(
-        "case_number",
-        "CASE WHEN new.fiscal_year IS NULL THEN 'removed' WHEN old.fiscal_year IS NULL THEN 'restored' "
-        "ELSE 'reverted' END AS change",
-        "old.case_status AS old_status",
-        "new.case_status AS new_status",
-        "new.fiscal_year AS new_fiscal_year",
-        "new.source_file AS new_source_file",
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sponsorscope.plans.links import unseen_releases
 from sponsorscope.schemas import SEEN_RELEASES
 from sponsorscope.sources.keyed_table import KeyedTable
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sponsorscope.plans.employers import employer_sectors
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 # The prior counts as this many decisions at least and at most.

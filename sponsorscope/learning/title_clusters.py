@@ -15,7 +15,7 @@ from sponsorscope.functions.titles import Rule, rule_branches
 from sponsorscope.operators.labeling import with_first_label
 from sponsorscope.operators.modes import heaviest
 from sponsorscope.operators.ranking import top_k
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 JOBS_PER_PATTERN = 5

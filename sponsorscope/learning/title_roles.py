@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sponsorscope.functions.titles import Rule, rule_branches
 from sponsorscope.operators.labeling import with_first_label
 from sponsorscope.operators.partitioning import spread
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 _HASHED_FEATURES = 1 << 13

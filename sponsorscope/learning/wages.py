@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorscope.plans.cases import SPONSORED
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 TRAITS = ("role_family", "seniority", "wage_level", "soc_code", "worksite_state", "naics_sector")

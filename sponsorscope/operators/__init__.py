@@ -1 +1,5 @@
-"""General DataFrame operators that stay exact when one key holds a large share of the rows."""
+"""General DataFrame operators that stay exact when one key holds a large share of the rows.
+
+Percentiles, full rankings, components and the edit join look at their data before they choose a plan.
+They run Spark jobs, and may write to scratch space, when they are called. The others only describe a plan.
+"""

@@ -8,7 +8,7 @@ aggregated or joined, never gathered in a list, so a hub costs no more than its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 
 MAX_SORTED_ROWS = 200_000
 MAX_LISTED_GROUPS = 20_000

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorscope.functions.text import ColumnOrName
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 
 
 def top_k(

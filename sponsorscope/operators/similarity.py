@@ -11,7 +11,7 @@ from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 
 MAX_SHARED_SIGNATURE = 64
 

@@ -56,3 +56,8 @@ def fact_rows(classified: DataFrame, *more_columns: str) -> DataFrame:
 def fact_applications(classified: DataFrame) -> DataFrame:
     """Keep the cases whose latest row has a decision date. An older date does not save a case."""
     return fact_rows(classified).where("decision_date IS NOT NULL")
+
+
+def versioned_cases(filings: DataFrame, rules: Sequence[Rule], limits: WageLimits = DEFAULT_WAGE_LIMITS) -> DataFrame:
+    """Return each case's latest row, dated or not, with the columns of the fact and its release, ready to merge."""
+    return fact_rows(classify_cases(latest_cases(filings, limits, repeatable=True), rules), *RELEASE)

@@ -1,4 +1,4 @@
-"""Every report and job as a function of ``(spark, data_dir)`` that returns a DataFrame.
+"""Reports and jobs, each as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` is a folder of input tables, each named ``<table>.parquet``. A query derives what it needs
 straight from them. Jobs store their outputs in scratch space and return what they read back.

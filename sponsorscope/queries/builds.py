@@ -7,7 +7,7 @@ from sponsorscope.jobs.gold import open_gold
 from sponsorscope.queries.inputs import labels, read
 from sponsorscope.sources.lake import Lake
 from sponsorscope.sources.landing import TableLanding
-from sponsorscope.sources.scratch import scratch_path
+from sponsorscope.storage.scratch import scratch_path
 
 _REFRESH_LOG = (
     "run_number int, changed_files bigint, rebuilt boolean, fact_rows bigint, failed_checks bigint, "

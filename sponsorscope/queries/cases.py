@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sponsorscope.plans import employers, staging
 from sponsorscope.queries.inputs import derive, read
 from sponsorscope.reports import history
-from sponsorscope.sources.scratch import scratch_path
 from sponsorscope.sources.sinks import write_parquet
+from sponsorscope.storage.scratch import scratch_path
 
 
 def employer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sponsorscope.jobs import feeds
 from sponsorscope.queries.inputs import CALENDAR, SPONSORS, STATES, WAGE_CELLS, derive, derive_reported, labels, read
 from sponsorscope.reports import dashboard
-from sponsorscope.sources.scratch import scratch_path
+from sponsorscope.storage.scratch import scratch_path
 
 
 def role_totals(spark: SparkSession, data_dir: str) -> DataFrame:

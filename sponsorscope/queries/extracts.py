@@ -14,7 +14,7 @@ from sponsorscope.queries.inputs import (
     labels,
 )
 from sponsorscope.reports import extracts, profiles
-from sponsorscope.sources.scratch import scratch_path
+from sponsorscope.storage.scratch import scratch_path
 
 
 def bi_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:

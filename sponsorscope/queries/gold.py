@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sponsorscope.jobs import gold as gold_jobs
 from sponsorscope.queries.inputs import EMPLOYERS, SPONSORS, STATES, WAGE_CELLS, derive
 from sponsorscope.reports import gold
-from sponsorscope.sources.scratch import scratch_path
+from sponsorscope.storage.scratch import scratch_path
 
 ANALYST_SPONSORS_IN_TEXAS = """
 SELECT employer, fiscal_year, role_family, certified_applications, median_wage, total_approved

@@ -6,7 +6,7 @@ from sponsorscope.jobs.build import CheckResult, check_warehouse
 from sponsorscope.queries.inputs import EMPLOYERS, SPONSORS, derive
 from sponsorscope.reports import quality
 from sponsorscope.session import run_together
-from sponsorscope.sources.scratch import scratch_path
+from sponsorscope.storage.scratch import scratch_path
 
 
 def _run_all_checks(spark: SparkSession, data_dir: str) -> CheckResult:

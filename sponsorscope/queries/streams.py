@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sponsorscope.jobs.merge import StoredFact
 from sponsorscope.queries.inputs import derive, read, role_rules
 from sponsorscope.sources.lake import Lake
-from sponsorscope.sources.scratch import scratch_path
 from sponsorscope.sources.tables import TableFolder
+from sponsorscope.storage.scratch import scratch_path
 from sponsorscope.streaming import alerts, filings, ingest, petitions
 from sponsorscope.streaming.runner import Schedule
 

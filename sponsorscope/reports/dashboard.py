@@ -14,7 +14,7 @@ from sponsorscope.reports import gold
 from sponsorscope.reports.growth import role_growth
 from sponsorscope.reports.roles import reported
 from sponsorscope.reports.sponsors import reported_sponsors, with_new_hire_results
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 # Below these sizes a figure is too thin to show.
@@ -120,7 +120,7 @@ def sponsor_search(warehouse: Warehouse, labels: DataFrame, views: DataFrame) ->
     """Answer a table of requests, each for the first ``shown`` sponsors of a role and year by name text.
 
     The text is matched literally and without regard to case. A request without a year gets the
-    default one. A denial rate appears only where there are enough decisions behind it.
+    default one. A denial rate needs enough decisions behind it, and here takes unlisted denials for none.
     """
     requests = views.select(
         "view_id",

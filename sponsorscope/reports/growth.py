@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sponsorscope.functions.dates import comparison_label, trend_label
 from sponsorscope.functions.numbers import relative_change
 from sponsorscope.plans.periods import compare_years, monthly_counts, shared_months
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 # Below this many applications in the earlier year, a percentage misleads: 1 to 8 reads as +700%.

@@ -8,7 +8,7 @@ from sponsorscope.operators.components import connected_components
 from sponsorscope.operators.similarity import within_two_edits
 from sponsorscope.plans.cases import SPONSORED
 from sponsorscope.plans.employers import employer_tax_ids
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 

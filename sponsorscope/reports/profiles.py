@@ -33,7 +33,10 @@ def _recent_applications(warehouse: Warehouse) -> DataFrame:
 
 
 def recent_sponsors(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
-    """Summarize each employer's sponsoring over the last two loaded fiscal years."""
+    """Summarize each employer's sponsoring over the last two loaded fiscal years.
+
+    Unlike the other wage statistics, ``median_wage_data`` includes part-time jobs, at their yearly rate.
+    """
     recent = _recent_applications(warehouse).where("employer_key IS NOT NULL")
     grouped = recent.join(labels.select("role_family", "profile_group"), "role_family", "left")
     figures = aggregate_with_percentiles(

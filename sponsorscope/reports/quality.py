@@ -193,7 +193,7 @@ def match_rate(warehouse: Warehouse) -> DataFrame:
 
 
 def all_checks(warehouse: Warehouse) -> list[Check]:
-    """Return the 32 checks of a build. Nothing is computed until their violations are read."""
+    """Return the 32 checks of a build."""
     assertions = {
         "check_invalid_wage_share": invalid_wage_share(warehouse).where("source_file IS NULL"),
         "check_lost_cases": lost_cases(warehouse),

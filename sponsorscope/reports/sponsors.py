@@ -58,7 +58,10 @@ def top_sponsors(warehouse: Warehouse, labels: DataFrame, k: int = 15) -> DataFr
 
 
 def denial_leaderboard(warehouse: Warehouse, labels: DataFrame, k: int = 25) -> DataFrame:
-    """Order each role's ``k`` largest sponsors by new-hire denial rate, leaving out those with few decisions."""
+    """Order each role's ``k`` largest sponsors by new-hire denial rate, leaving out those with few decisions.
+
+    Where the agency lists no denial count, the rate is unknown and the sponsor comes last.
+    """
     counts = reported(warehouse.sponsor_counts, labels).withColumnRenamed("display_name", "employer")
     leaders = top_k(with_role_names(counts, labels), ["fiscal_year", "role"], largest_first(), k, "rank_in_role")
     rated = with_new_hire_results(leaders, warehouse).withColumns(
@@ -80,7 +83,10 @@ def denial_leaderboard(warehouse: Warehouse, labels: DataFrame, k: int = 25) ->
 
 
 def lowest_denial_sponsors(warehouse: Warehouse, k: int = 25) -> DataFrame:
-    """Return each role's safest sponsors by new-hire denial rate, with big and smaller ones ranked apart."""
+    """Return each role's safest sponsors by new-hire denial rate, with big and smaller ones ranked apart.
+
+    Both counts must be listed, so that no sponsor is called safe because its denials are merely missing.
+    """
     rated = (
         with_new_hire_results(warehouse.sponsor_counts, warehouse)
         .withColumn("denial_rate", denial_rate("uscis_new_approved", "uscis_new_denied"))

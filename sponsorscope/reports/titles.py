@@ -10,7 +10,7 @@ from sponsorscope.operators.labeling import with_all_labels, with_first_label
 from sponsorscope.operators.modes import heaviest
 from sponsorscope.operators.ranking import top_k
 from sponsorscope.plans.cases import SPONSORED, classify_cases
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 

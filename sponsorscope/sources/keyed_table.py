@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from sponsorscope.errors import MissingInputError
 from sponsorscope.operators.latest import latest_per_key
 from sponsorscope.schemas import FLAG, LONG, schema_of
-from sponsorscope.sources import files
 from sponsorscope.sources.tables import empty_table, read_table
+from sponsorscope.storage import files
 
 DELETED = "is_deleted"
 MAX_CHANGE_SETS = 16

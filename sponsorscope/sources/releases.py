@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.schemas import FILINGS, RELEASE
-from sponsorscope.sources import files
 from sponsorscope.sources.tables import read_table
+from sponsorscope.storage import files
 
 
 class Release(NamedTuple):

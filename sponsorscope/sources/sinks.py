@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sponsorscope.functions.text import ColumnOrName
-from sponsorscope.sources import files
 from sponsorscope.sources.tables import read_table
+from sponsorscope.storage import files
 
 PAGE_ROWS = 250_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sponsorscope import schemas
-from sponsorscope.sources import files
+from sponsorscope.storage import files
 
 # By default a file stream overlooks files that are a week older than the newest, as copied ones may be.
 ANY_FILE_AGE = "36500d"

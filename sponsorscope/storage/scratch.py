@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.errors import InvalidInputError
-from sponsorscope.sources.files import TransientFolder
+from sponsorscope.storage.files import TransientFolder
 
 _application_folders: dict[str, TransientFolder] = {}
 _folders_lock = Lock()

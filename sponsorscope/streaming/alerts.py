@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sponsorscope.plans.links import release_links
 from sponsorscope.schemas import INSTANT, LONG, TEXT, schema_of
 from sponsorscope.sources.keyed_table import Batch, KeyedTable
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.streaming.runner import Schedule, start_batches
 
 _ALERTS = schema_of(file_name=TEXT, download_url=TEXT, raised_at=INSTANT)

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from sponsorscope.functions.titles import Rule
 from sponsorscope.jobs.merge import StoredFact
 from sponsorscope.operators.latest import newer_than_stored
-from sponsorscope.plans.cases import SPONSORED, classify_cases, fact_rows, latest_cases
+from sponsorscope.plans.cases import SPONSORED, versioned_cases
 from sponsorscope.plans.staging import UNSTAGED_COLUMNS
 from sponsorscope.schemas import DAY, INT, LONG, RELEASE, TEXT, schema_of
 from sponsorscope.sources.keyed_table import Batch, KeyedTable
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.streaming.runner import Schedule, start_batches
 
 _GROUP = {"decision_month": DAY, "role_family": TEXT, "fiscal_year": INT}
@@ -85,7 +85,7 @@ class MonthlyRoleCounts:
         self.shares.upsert(changes)
 
     def _shares_of(self, filings: DataFrame) -> DataFrame:
-        return fact_rows(classify_cases(latest_cases(filings), self.rules), *RELEASE).selectExpr(
+        return versioned_cases(filings, self.rules).selectExpr(
             "case_number",
             *RELEASE,
             "trunc(decision_date, 'month') AS decision_month",

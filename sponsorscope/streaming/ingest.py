@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sponsorscope.jobs.ingest import ingest
 from sponsorscope.operators.union import union_all
-from sponsorscope.sources.keyed_table import DELETED, Batch
 from sponsorscope.sources.lake import Lake
 from sponsorscope.sources.landing import TableLanding
 from sponsorscope.sources.raw import SOURCES
@@ -15,12 +14,7 @@ from sponsorscope.streaming.runner import Schedule, start_batches
 
 def stream_ingest(raw_files: DataFrame, lake: Lake, schedule: Schedule) -> StreamingQuery:
     """Ingest each batch of files and record the rejected ones. A replay finds its stored files unchanged."""
-
-    def convert(arrived: DataFrame, batch: Batch) -> None:
-        report = ingest(TableLanding(arrived), lake, partial_listing=True)
-        lake.rejects.upsert(report.selectExpr("*", f"status IN ('processed', 'unchanged') AS {DELETED}"), batch)
-
-    return start_batches(raw_files, schedule, convert)
+    return start_batches(raw_files, schedule, lambda arrived, _: ingest(TableLanding(arrived), lake, streamed=True))
 
 
 def file_statuses(lake: Lake) -> DataFrame:

@@ -8,7 +8,7 @@ from sponsorscope.plans.staging import stage_decisions
 from sponsorscope.schemas import INT, LONG, REAL, TEXT, schema_of
 from sponsorscope.session import run_together
 from sponsorscope.sources.keyed_table import Batch, KeyedTable
-from sponsorscope.sources.scratch import materialize
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.streaming.runner import Schedule, start_batches
 from sponsorscope.warehouse import Warehouse
 

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sponsorscope.sources import files
 from sponsorscope.sources.keyed_table import Batch
-from sponsorscope.sources.scratch import scratch_scope
+from sponsorscope.storage import files
+from sponsorscope.storage.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Schedule:
 
 
 def start_batches(
-    stream: DataFrame, schedule: Schedule, handle: Callable[[DataFrame, Batch], None]
+    stream: DataFrame, schedule: Schedule, handle: Callable[[DataFrame, Batch], object]
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch. After a stop it may get the last one again, under the same name."""
 

@@ -12,10 +12,10 @@ from sponsorscope.errors import MissingInputError
 from sponsorscope.functions.titles import Rule
 from sponsorscope.functions.wages import DEFAULT_WAGE_LIMITS, WageLimits
 from sponsorscope.plans import cases, employers, inventory, periods, petitions, staging, wages
-from sponsorscope.sources import files
 from sponsorscope.sources.rules import ordered_rules
-from sponsorscope.sources.scratch import materialize
 from sponsorscope.sources.tables import read_table
+from sponsorscope.storage import files
+from sponsorscope.storage.scratch import materialize
 
 _CATALOG = "_build.json"
 

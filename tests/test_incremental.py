@@ -8,10 +8,11 @@ import pytest
 from sponsorscope import schemas
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.jobs import refresh
-from sponsorscope.jobs.merge import StoredFact, merge_report, reissue_report
+from sponsorscope.jobs.merge import StoredFact
 from sponsorscope.jobs.watch import seen_list, watch_releases
 from sponsorscope.plans.cases import classify_cases, fact_applications, latest_cases
 from sponsorscope.plans.links import release_links
+from sponsorscope.reports.history import merge_report, reissue_report
 from sponsorscope.sources.keyed_table import KeyedTable
 from sponsorscope.sources.releases import Release, add_releases, read_releases, store_releases
 from sponsorscope.sources.rules import read_labels, read_rules

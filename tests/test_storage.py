@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.schemas import INT, TEXT, schema_of
-from sponsorscope.sources import files
 from sponsorscope.sources.keyed_table import Batch, KeyedTable
 from sponsorscope.sources.releases import Release, overwrite_release, read_releases, store_releases
-from sponsorscope.sources.scratch import materialize, scratch_path, scratch_scope
 from sponsorscope.sources.sinks import write_csv
+from sponsorscope.storage import files
+from sponsorscope.storage.scratch import materialize, scratch_path, scratch_scope
 from tests.support import Stop, assert_same_table, column, filing, frame, mapping, stop
 
 CHANGES = "key string, year int, is_deleted boolean"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sponsorscope import schemas
+from sponsorscope.jobs.ingest import ingest
 from sponsorscope.jobs.merge import StoredFact
 from sponsorscope.plans.cases import classify_cases, fact_applications, latest_cases
 from sponsorscope.sources.keyed_table import KeyedTable
@@ -176,3 +177,7 @@ def test_files_are_converted_once_as_they_land(spark, tmp_path, schedule, run_wi
     run_with_stop(start)
     assert mapping(file_statuses(lake), "file_path", "(status, bronze_rows)") == expected
     assert column(lake.filings(), "case_number") == ["a", "a", "b"]
+
+    expected[land("lca/LCA_Disclosure_Data_FY2025_Q2.xlsx", workbook_of(filing("repaired")))] = ("processed", 1)
+    ingest(FolderLanding(spark, str(folder)), lake)
+    assert mapping(file_statuses(lake), "file_path", "(status, bronze_rows)") == expected
