@@ -25,7 +25,8 @@ _PENALTY = 0.01
 
 def learned_title_roles(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:
     """Predict every distinct title's family. Labeled titles that are new in the latest year are held out."""
-    titles = materialize(_with_terms(spread(_split_titles(warehouse, rules), "title")))
+    labeled = materialize(_split_titles(warehouse, rules))
+    titles = materialize(_with_terms(spread(labeled, "title")))
     copied = ("title", "split", "rule_family")
     # At most one row per rule.
     families = sorted(row[0] for row in titles.where("split = 'train'").select("rule_family").distinct().collect())
