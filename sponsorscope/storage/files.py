@@ -35,6 +35,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """Return a path as a URI, with special characters escaped."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def escape_glob(path: str) -> str:
     """Protect the characters of a literal path that Spark's readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -73,16 +79,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small marker file."""
+    write_bytes(spark, path, text.encode())
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a new marker file appear whole or not at all. It is an error if the name is taken."""
     draft = f"{folder}/_{uuid4().hex}"

@@ -39,6 +39,11 @@ def _application_folder(spark: SparkSession) -> TransientFolder:
         return _application_folders[shared]
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path on shared storage that lasts as long as the application, whatever the scope."""
+    return f"{_application_folder(spark).path}/{purpose}-{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path on shared storage. It lasts as long as the application or the enclosing scope."""
     folder = _scope_folder.get() or _application_folder(spark)
@@ -47,7 +52,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard this thread's intermediate tables on leaving, so that a long-running stream leaves none behind."""
+    """Discard the intermediate tables that are made within, so that a job or a stream leaves none behind."""
     folder = TransientFolder(spark, _application_folder(spark).path, "scope")
     outer = _scope_folder.set(folder)
     try:

@@ -25,6 +25,14 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return file_system, root.rstrip("/") + location["path"]
 
 
+def visible_entries(folder: str) -> list[fs.FileInfo]:
+    """List the files and folders in a folder, without those that Spark's readers take for hidden."""
+    file_system, location = _locate(folder)
+    entries = file_system.get_file_info(fs.FileSelector(location))
+    ordinary = (fs.FileType.File, fs.FileType.Directory)
+    return [entry for entry in entries if entry.type in ordinary and not entry.base_name.startswith(("_", "."))]
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file of any size for reading and seeking."""
     file_system, location = _locate(path)
