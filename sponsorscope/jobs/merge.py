@@ -10,7 +10,7 @@ from sponsorscope.errors import InvalidInputError
 from sponsorscope.functions.titles import Rule
 from sponsorscope.functions.wages import DEFAULT_WAGE_LIMITS, WageLimits
 from sponsorscope.operators.latest import newer_than_stored
-from sponsorscope.plans.cases import versioned_cases
+from sponsorscope.plans.cases import CASE_RANGE, versioned_cases
 from sponsorscope.schemas import FACT, FILINGS, RELEASE
 from sponsorscope.sources.keyed_table import DELETED, KeyedTable
 from sponsorscope.sources.releases import Release, overwrite_release, read_releases
@@ -35,7 +35,7 @@ class StoredFact:
     @property
     def cases(self) -> KeyedTable:
         """The latest row of every case, dated or not."""
-        return KeyedTable(self.spark, self.path, _CASES, ["case_number"], partition_by=["fiscal_year"])
+        return KeyedTable(self.spark, self.path, _CASES, ["case_number"], CASE_RANGE)
 
     def read(self, *, with_release: bool = False) -> DataFrame:
         """Return the current fact. Later merges do not alter the DataFrame."""
@@ -45,11 +45,15 @@ class StoredFact:
     def merge(self, filings: DataFrame) -> None:
         """Insert new cases, update those with a later row, and delete those that a later row leaves undated.
 
-        Only rows that change something are written, in one commit. Merging them again changes nothing.
+        Only the parts of the table that hold these cases are read, and only rows that change something
+        are written, in one commit. Merging them again changes nothing.
         """
-        stored = self.cases.lookup(filings).select("case_number", *RELEASE)
         incoming = versioned_cases(filings, self.rules, self.limits)
-        self.cases.upsert(newer_than_stored(incoming, stored, ["case_number"], RELEASE))
+        if self.cases.exists():
+            incoming = materialize(incoming)
+            stored = self.cases.lookup(incoming).select("case_number", *RELEASE)
+            incoming = newer_than_stored(incoming, stored, ["case_number"], RELEASE)
+        self.cases.upsert(incoming)
 
     def replace_release(self, bronze_folder: str, release: Release, reissue: DataFrame) -> None:
         """Put a reissue, which may be empty, in the place of a stored release, and repair the fact.
@@ -63,10 +67,11 @@ class StoredFact:
             raise InvalidInputError(f"the reissue holds rows of another release than {release}")
         overwrite_release(reissue, bronze_folder, release)
 
-        stored = self.cases.read().select("case_number", *RELEASE)
+        stored = self.cases.lookup(reissue).select("case_number", *RELEASE)
         listed = reissue.select("case_number").distinct().join(stored, "case_number", "left")
-        not_superseded = listed.where(f"{release.superseding_condition} IS NOT TRUE")
-        affected = materialize(stored.where(release.condition).union(not_superseded).select("case_number").distinct())
+        not_superseded = listed.where(f"{release.superseding_condition} IS NOT TRUE").select("case_number")
+        withdrawn = self.cases.read().where(release.condition).select("case_number")
+        affected = materialize(withdrawn.union(not_superseded).distinct())
         versions = read_releases(self.spark, bronze_folder).join(affected, "case_number", "left_semi")
         repaired = affected.join(versioned_cases(versions, self.rules, self.limits), "case_number", "left")
         self.cases.upsert(repaired.selectExpr("*", f"source_fiscal_year IS NULL AS {DELETED}"))

@@ -1,14 +1,15 @@
 """Upserts into Parquet, for clusters without a table format that has ``MERGE``.
 
-A keyed table is a Parquet snapshot plus the change sets written since. A change costs what it
-changes, not what the table holds, and the snapshot is renewed only once much of it is outdated.
-Folders are never rewritten. They count only once a small commit file names them, so a job that
-stops at any point leaves the previous state whole. A table has one writer at a time.
+A keyed table is a Parquet snapshot plus the change sets written since, all cut into parts by key. A
+lookup reads only the parts that its keys lie in, and only parts that have changed much are rewritten.
+Folders are never altered. They count only once a small commit file names them, so a job that stops
+at any point leaves the previous state whole. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +19,37 @@ from pyspark.sql.types import StructType
 from sponsorscope.errors import MissingInputError
 from sponsorscope.operators.latest import latest_per_key
 from sponsorscope.schemas import FLAG, LONG, schema_of
-from sponsorscope.sources.tables import empty_table, read_table
+from sponsorscope.sources.tables import empty_table
 from sponsorscope.storage import files
 
 DELETED = "is_deleted"
 MAX_CHANGE_SETS = 16
-# Change sets that are smaller than this share of the snapshot are merged with each other, not into it.
+MAX_PARTS = 256
+# Change sets that are smaller than this share of the parts they touch are merged with each other, not into those.
 MIN_FOLDED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """The folders of the snapshot and of each change set, one for each part that has rows there."""
+
     number: int = 0
-    snapshot: str | None = None
-    change_sets: Sequence[str] = ()
+    snapshot: Sequence[str] = ()
+    change_sets: Sequence[Sequence[str]] = ()
     last_batches: dict[str, int] = field(default_factory=dict)
     layout: dict = field(default_factory=dict)
 
+    def changes(self) -> list[str]:
+        return list(chain.from_iterable(self.change_sets))
+
+    def within(self, parts: Collection[str]) -> "_Commit":
+        snapshot, *changes = ([name for name in names if _part(name) in parts] for names in (self.snapshot, *self.change_sets))
+        return replace(self, snapshot=snapshot, change_sets=list(filter(None, changes)))
+
+
+def _part(folder: str) -> str:
+    return folder.partition("/key_part=")[2]
+
 
 def _last_commit(spark: SparkSession, table_path: str) -> _Commit:
     path = files.last_match(spark, f"{table_path}/_commits", "*.json")
@@ -51,13 +66,17 @@ class Batch:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per value of ``keys``. Null keys equal each other."""
+    """A stored table with one row per value of ``keys``. Null keys equal each other.
+
+    ``key_range`` is SQL over the keys that is equal for rows which tend to change together. Such rows
+    share a part. Without it the table is one part.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
+    key_range: str | None = None
     max_change_sets: int = MAX_CHANGE_SETS
 
     @classmethod
@@ -66,19 +85,22 @@ class KeyedTable:
         layout = _last_commit(spark, path).layout
         if not layout:
             raise MissingInputError(f"there is no keyed table in {path}")
-        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["keys"], layout["partition_by"])
+        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["keys"], layout["key_range"])
 
     def exists(self) -> bool:
         """Tell whether anything was ever committed."""
-        return _last_commit(self.spark, self.path).snapshot is not None
+        return _last_commit(self.spark, self.path).number > 0
 
     def read(self) -> DataFrame:
         """Return the current rows. Later commits do not alter the DataFrame."""
         return self._rows(_last_commit(self.spark, self.path))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """Return the current rows whose key occurs in ``wanted``."""
-        return self._matching(self.read(), wanted.select(*self.keys).distinct(), "left_semi")
+        """Return the current rows whose key occurs in ``wanted``, which is read twice."""
+        state, keys = _last_commit(self.spark, self.path), wanted.select(*self.keys)
+        if self.key_range and state.number:
+            state = state.within({part for (part,) in keys.selectExpr(self._part_sql()).distinct().collect()})
+        return self._matching(self._rows(state), keys.distinct(), "left_semi")
 
     def has_taken(self, batch: Batch) -> bool:
         """Tell whether a batch is already part of the table."""
@@ -87,17 +109,17 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         last = _last_commit(self.spark, self.path)
-        self._commit(replace(last, snapshot=self._write_snapshot(rows), change_sets=()), batch)
+        self._commit(replace(last, snapshot=self._write("snapshot", rows), change_sets=()), batch)
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace one row per key, or delete it if its ``is_deleted`` column is true."""
         state = _last_commit(self.spark, self.path)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if state.snapshot is None:
-            state = replace(state, snapshot=self._write_snapshot(changes.where(f"NOT {DELETED}")))
-        else:
-            state = replace(state, change_sets=[*state.change_sets, self._write_changes(changes, state)])
+        if not state.number:
+            state = replace(state, snapshot=self._write("snapshot", changes.where(f"NOT {DELETED}")))
+        elif written := self._write_changes(changes, state):
+            state = replace(state, change_sets=[*state.change_sets, written])
         if len(state.change_sets) > self.max_change_sets:
             state = self._folded(state)
         self._commit(state, batch)
@@ -109,54 +131,58 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """List the folders that the current state does not need, for a retention policy to remove."""
         last = _last_commit(self.spark, self.path)
-        used = {last.snapshot, *last.change_sets}
+        used = {folder.partition("/")[0] for folder in (*last.snapshot, *last.changes())}
         return [f"{self.path}/{name}" for name in files.visible_names(self.spark, self.path) if name not in used]
 
     def _rows(self, state: _Commit) -> DataFrame:
-        if state.snapshot is None:
-            return empty_table(self.spark, self.schema)
-        snapshot = read_table(self.spark, f"{self.path}/{state.snapshot}", self.schema)
+        snapshot = self._scan(state.snapshot, self.schema)
         if not state.change_sets:
             return snapshot
         untouched = self._matching(snapshot, self._all_changes(state), "left_anti")
         return untouched.unionByName(self._last_changes(state).where(f"NOT {DELETED}").drop(DELETED, "_sequence"))
 
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
     def _all_changes(self, state: _Commit) -> DataFrame:
-        with_marks = StructType([*self.schema, *schema_of(**{DELETED: FLAG}, _sequence=LONG)])
-        return self.spark.read.schema(with_marks).parquet(*(f"{self.path}/{name}" for name in state.change_sets))
+        return self._scan(state.changes(), StructType([*self.schema, *schema_of(**{DELETED: FLAG}, _sequence=LONG)]))
 
     def _last_changes(self, state: _Commit) -> DataFrame:
         changes = self._all_changes(state)
         return changes if len(state.change_sets) == 1 else latest_per_key(changes, self.keys, ["_sequence"])
 
     def _folded(self, state: _Commit) -> _Commit:
-        snapshot_bytes = files.size(self.spark, f"{self.path}/{state.snapshot}")
-        changed_bytes = sum(files.size(self.spark, f"{self.path}/{name}") for name in state.change_sets)
-        if changed_bytes < MIN_FOLDED_SHARE * snapshot_bytes:
+        def size(folders: Sequence[str]) -> int:
+            return sum(files.size(self.spark, f"{self.path}/{folder}") for folder in folders)
+
+        touched = state.within(set(map(_part, state.changes())))
+        if size(touched.changes()) < MIN_FOLDED_SHARE * size(touched.snapshot):
             return replace(state, change_sets=[self._write_changes(self._last_changes(state), state)])
-        return replace(state, snapshot=self._write_snapshot(self._rows(state)), change_sets=())
+        untouched = [folder for folder in state.snapshot if folder not in touched.snapshot]
+        return replace(state, snapshot=untouched + self._write("snapshot", self._rows(touched)), change_sets=())
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.selectExpr(*(f"{key} AS _other_{key}" for key in self.keys))
         return rows.join(other_keys, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in self.keys)), how)
 
-    def _declared_columns(self) -> list[str]:
-        return [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
+    def _part_sql(self) -> str:
+        return f"string(pmod(xxhash64(string({self.key_range})), {MAX_PARTS})) AS key_part"
 
-    def _write_changes(self, changes: DataFrame, state: _Commit) -> str:
-        folder = f"changes-{uuid4().hex}"
-        numbered = changes.selectExpr(*self._declared_columns(), DELETED, f"{state.number}L AS _sequence")
-        numbered.write.parquet(f"{self.path}/{folder}", compression="zstd")
-        return folder
+    def _write_changes(self, changes: DataFrame, state: _Commit) -> list[str]:
+        return self._write("changes", changes, DELETED, f"{state.number}L AS _sequence")
 
-    def _write_snapshot(self, rows: DataFrame) -> str:
-        folder = f"snapshot-{uuid4().hex}"
-        writer = rows.selectExpr(*self._declared_columns()).write.partitionBy(*self.partition_by)
+    def _write(self, kind: str, rows: DataFrame, *more_columns: str) -> list[str]:
+        declared = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
+        folder, rows = f"{kind}-{uuid4().hex}", rows.selectExpr(*declared, *more_columns)
+        writer = rows.selectExpr("*", self._part_sql()).write.partitionBy("key_part") if self.key_range else rows.write
         writer.parquet(f"{self.path}/{folder}", compression="zstd")
-        return folder
+        if not self.key_range:
+            return [folder]
+        return [f"{folder}/{name}" for name in files.visible_names(self.spark, f"{self.path}/{folder}")]
 
     def _commit(self, state: _Commit, batch: Batch | None) -> None:
         taken = {batch.stream: batch.number} if batch else {}
-        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "partition_by": self.partition_by}
+        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "key_range": self.key_range}
         state = replace(state, number=state.number + 1, last_batches=state.last_batches | taken, layout=layout)
         files.publish_text(self.spark, f"{self.path}/_commits", f"{state.number:012d}.json", json.dumps(asdict(state)))

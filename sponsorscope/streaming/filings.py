@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sponsorscope.functions.titles import Rule
 from sponsorscope.jobs.merge import StoredFact
 from sponsorscope.operators.latest import newer_than_stored
-from sponsorscope.plans.cases import SPONSORED, versioned_cases
+from sponsorscope.plans.cases import CASE_RANGE, SPONSORED, versioned_cases
 from sponsorscope.plans.staging import UNSTAGED_COLUMNS
 from sponsorscope.schemas import DAY, INT, LONG, RELEASE, TEXT, schema_of
 from sponsorscope.sources.keyed_table import Batch, KeyedTable
@@ -59,7 +59,7 @@ class MonthlyRoleCounts:
     def shares(self) -> KeyedTable:
         """Each case's release and its share of the figures, kept so that it can be taken back."""
         schema = schema_of(case_number=TEXT, **dict.fromkeys(RELEASE, INT), **_GROUP, **_FIGURES)
-        return KeyedTable(self.spark, f"{self.path}/shares", schema, ["case_number"])
+        return KeyedTable(self.spark, f"{self.path}/shares", schema, ["case_number"], CASE_RANGE)
 
     def take(self, filings: DataFrame, batch: Batch) -> None:
         """Add the shares of new case versions and subtract the ones that they supersede.
@@ -67,8 +67,8 @@ class MonthlyRoleCounts:
         The counts are committed before the shares. After a stop in between, the replay finds the
         same changes again, skips the counts and completes the shares.
         """
-        stored = self.shares.lookup(filings)
-        changes = materialize(newer_than_stored(self._shares_of(filings), stored, ["case_number"], RELEASE))
+        incoming = materialize(self._shares_of(filings))
+        changes = materialize(newer_than_stored(incoming, self.shares.lookup(incoming), ["case_number"], RELEASE))
         if not self.counts.has_taken(batch):
             taken_back = changes.where("previous.applications > 0").selectExpr(
                 *(f"previous.{name}" for name in _GROUP), *(f"-previous.{name} AS {name}" for name in _FIGURES)

@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -15,7 +16,7 @@ from sponsorscope.plans.links import release_links
 from sponsorscope.reports.history import merge_report, reissue_report
 from sponsorscope.sources.keyed_table import KeyedTable
 from sponsorscope.sources.releases import Release, add_releases, read_releases, store_releases
-from sponsorscope.sources.rules import read_labels, read_rules
+from sponsorscope.sources.rules import read_labels
 from tests.support import NOON, RULES, Stop, assert_same_table, column, filing, frame, mapping, petition, stop
 
 OLD, MIDDLE, NEW = Release(2024, 4), Release(2025, 1), Release(2025, 2)
@@ -56,6 +57,22 @@ def test_releases_merge_in_any_order_and_any_number_of_times(spark, tmp_path):
     }
 
 
+def test_a_small_batch_reads_only_its_part_of_a_large_fact(spark, tmp_path):
+    fact = StoredFact(spark, str(tmp_path), RULES)
+    fact.merge(frame(spark, [filing(f"I-200-{year}{day:03d}-1", OLD) for year in range(20, 26) for day in range(1, 366)]))
+    batch = frame(spark, [filing("I-200-25301-1", NEW), filing("I-200-25302-2", NEW)])
+    needed = {Path(path).name for path in fact.cases.lookup(batch).inputFiles()}
+    (part,) = {Path(path).parent.name for path in fact.cases.lookup(batch).inputFiles()}
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != part]
+    assert len(others) > 15 * len(needed)
+
+    # The damage is made up for the test: a merge that opened any of these files would fail.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    fact.merge(batch)
+    assert column(fact.cases.lookup(batch), "source_quarter") == [NEW.quarter] * 2
+
+
 def test_a_reissue_repairs_the_fact_even_after_a_stop(spark, tmp_path, monkeypatch):
     older = [filing("reverts", OLD), filing("returns", OLD)]
     kept = [filing("kept", NEW)]
@@ -100,7 +117,7 @@ def test_a_refresh_publishes_only_a_changed_and_checked_build(spark, tmp_path, m
 
     def run(checksum, read_bronze):
         manifests = frame(spark, [{"source_file": "a", "sha256": checksum, "row_count": 1}], schemas.MANIFESTS)
-        lookups = read_rules(spark), read_labels(spark)
+        lookups = frame(spark, [rule._asdict() for rule in RULES], schemas.ROLE_RULES), read_labels(spark)
         return refresh.refresh(manifests, read_bronze, *lookups, str(tmp_path / "warehouse"), str(site))
 
     def bronze(**changes):

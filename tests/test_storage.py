@@ -22,7 +22,7 @@ CHANGES = "key string, year int, is_deleted boolean"
 @pytest.fixture
 def table(spark, tmp_path):
     path = str(tmp_path / "a table")
-    return KeyedTable(spark, path, schema_of(key=TEXT, year=INT), ["key"], partition_by=["year"], max_change_sets=2)
+    return KeyedTable(spark, path, schema_of(key=TEXT, year=INT), ["key"], "length(key)", max_change_sets=2)
 
 
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, table):
@@ -41,19 +41,30 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, table):
         history.append((table.read(), expected))
     for rows, wanted in history:
         assert mapping(rows, "key", "year") == wanted
-    in_use = {Path(path).relative_to(Path(path).parents[1]).parts[0] for path in table.read().inputFiles()}
+    in_use = {Path(path).parents[1].name for path in table.read().inputFiles()}
     assert len(table.unused_folders()) == 4
     assert not in_use & {Path(folder).name for folder in table.unused_folders()}
 
 
 def test_small_changes_never_rewrite_a_large_snapshot(spark, table):
-    table.overwrite(spark.range(20_000).selectExpr("if(id < 3, string(id), md5(string(id))) AS key", "1 AS year"))
+    table.overwrite(spark.range(20_000).selectExpr("if(id < 3, repeat(id, 32), md5(string(id))) AS key", "1 AS year"))
     snapshot = set(table.read().inputFiles())
-    for change in [("0", 1, True), ("1", 2, False), ("2", 1, True), ("2", 3, False), ("1", 4, False)]:
-        table.upsert(spark.createDataFrame([change], CHANGES))
+    for key, *change in [("0", 1, True), ("1", 2, False), ("2", 1, True), ("2", 3, False), ("1", 4, False)]:
+        table.upsert(spark.createDataFrame([(key * 32, *change)], CHANGES))
     assert snapshot < set(table.read().inputFiles())
     assert len({Path(path).parent for path in set(table.read().inputFiles()) - snapshot}) == 1
-    assert mapping(table.read().where("length(key) = 1"), "key", "year") == {"1": 4, "2": 3}
+    assert mapping(table.read().where("key = repeat(left(key, 1), 32)"), "left(key, 1)", "year") == {"1": 4, "2": 3}
+
+
+def test_folding_rewrites_only_the_parts_that_changed(spark, table):
+    table.overwrite(spark.range(1000).selectExpr("string(id) AS key", "1 AS year"))
+    others = set(table.lookup(spark.createDataFrame([("10",), ("100",)], "key string")).inputFiles())
+    for year in (2, 3, 4):
+        table.upsert(spark.createDataFrame([("7", year, False)], CHANGES))
+    renewed = set(table.read().inputFiles()) - others
+    assert others < set(table.read().inputFiles()) and all("snapshot" in path for path in renewed)
+    assert mapping(table.read().where("year > 1"), "key", "year") == {"7": 4}
+    assert table.read().count() == 1000
 
 
 def test_a_stop_before_the_commit_leaves_no_trace(spark, table, monkeypatch):
