@@ -24,11 +24,12 @@ def _schedule(chosen: Namespace) -> Schedule:
 
 def stream_ingest(spark: SparkSession, chosen: Namespace) -> None:
     """Convert raw files to bronze as they land."""
+    lake, schedule = Lake(spark, chosen.lake), _schedule(chosen)
     if chosen.raw.endswith(".parquet"):
         arriving = stream_table(spark, chosen.raw, schemas.RAW_FILES, chosen.files_per_batch)
+        ingest.stream_ingest(arriving, lake, schedule).awaitTermination()
     else:
-        arriving = FolderLanding(spark, chosen.raw, chosen.files_per_batch).stream()
-    ingest.stream_ingest(arriving, Lake(spark, chosen.lake), _schedule(chosen)).awaitTermination()
+        ingest.stream_folder(FolderLanding(spark, chosen.raw, chosen.files_per_batch), lake, schedule).awaitTermination()
 
 
 def stream_fact(spark: SparkSession, chosen: Namespace) -> None:
@@ -62,7 +63,7 @@ def stream_alerts(spark: SparkSession, chosen: Namespace) -> None:
 COMMANDS = {
     stream_ingest: f"--raw --lake {_SCHEDULE}",
     stream_fact: f"--filings --fact {options.TUNING} {_SCHEDULE}",
-    stream_monthly_counts: f"--filings --output [--rules] {_SCHEDULE}",
+    stream_monthly_counts: f"--filings --output --rules {_SCHEDULE}",
     stream_outcomes: f"--petitions --filings --output {_SCHEDULE}",
     stream_alerts: f"--pages --seen --output {_SCHEDULE}",
 }

@@ -1,8 +1,24 @@
 """Restricting rows to the roles that reports show, and naming those roles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The order in which the dashboard's menu offers the role families.
+DISPLAY_ORDER = (
+    "data_analyst",
+    "bi_analyst",
+    "data_engineer",
+    "analytics_engineer",
+    "data_scientist",
+    "ai_engineer",
+    "ml_engineer",
+    "cybersecurity",
+    "cloud_engineer",
+    "devops_engineer",
+)
+
 _MAX_LISTED_FAMILIES = 1_000
 
 
@@ -21,3 +37,20 @@ def reported(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def with_role_names(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``role`` and ``role_group``. Rows of a family without a label are dropped."""
     return rows.join(labels.selectExpr("role_family", "role_label AS role", "role_group"), "role_family")
+
+
+def role_menu(labels: DataFrame, order: Sequence[str] = DISPLAY_ORDER) -> DataFrame:
+    """Number the reported roles and their groups for display. Families that ``order`` omits follow by name.
+
+    A group stands where its earliest family does, and keeps its roles together.
+    """
+    listed = F.array_position(F.lit(list(order)).cast("array<string>"), F.col("role_family"))
+    place = F.struct((listed == 0).alias("is_omitted"), listed.alias("rank"), "role_family")
+    roles = labels.where("is_reported").withColumn("place", place)
+    return roles.selectExpr("*", "min(place) OVER (PARTITION BY role_group) AS group_place").selectExpr(
+        "role_family",
+        "role_label",
+        "role_group",
+        "dense_rank() OVER (ORDER BY group_place) AS group_position",
+        "row_number() OVER (ORDER BY group_place, place) AS role_position",
+    )

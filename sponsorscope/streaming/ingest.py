@@ -6,30 +6,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sponsorscope.jobs.ingest import ingest
 from sponsorscope.operators.union import union_all
+from sponsorscope.sources.keyed_table import Batch
 from sponsorscope.sources.lake import Lake
-from sponsorscope.sources.landing import TableLanding
+from sponsorscope.sources.landing import FolderLanding, ListedFiles, TableLanding
 from sponsorscope.sources.raw import SOURCES
 from sponsorscope.streaming.runner import Schedule, start_batches
 
 
 def stream_ingest(raw_files: DataFrame, lake: Lake, schedule: Schedule) -> StreamingQuery:
-    """Ingest each batch of files and record the rejected ones. A replay finds its stored files unchanged."""
+    """Ingest each batch of a table of files and record the rejected ones. A replay finds its stored files unchanged."""
     return start_batches(raw_files, schedule, lambda arrived, _: ingest(TableLanding(arrived), lake, streamed=True))
 
 
+def stream_folder(landing: FolderLanding, lake: Lake, schedule: Schedule) -> StreamingQuery:
+    """Ingest the files that land in a folder. A file that is overwritten in place is left to the batch job.
+
+    Each batch also looks for empty files, so that a failed upload is recorded and does not go unnoticed.
+    """
+
+    def convert(arrived: DataFrame, _: Batch) -> None:
+        known = arrived.select("file_path").union(lake.rejects.read().select("file_path"))
+        empty = landing.files().where("source_bytes = 0").join(known, "file_path", "left_anti")
+        ingest(ListedFiles(arrived.unionByName(empty)), lake, streamed=True)
+
+    return start_batches(landing.stream(), schedule, convert)
+
+
 def file_statuses(lake: Lake) -> DataFrame:
-    """List every file that a stream has met, with the checksum and the number of rows that are stored."""
+    """List every file that the lake has met, with the checksum and the number of rows that are stored."""
     stored_rows = (
         union_all(lake.rows(source).select("file_path") for source in SOURCES)
         .groupBy("file_path")
         .agg(F.expr("count(*) AS bronze_rows"))
     )
-    rejects = lake.rejects.read().drop("error")
-    processed = (
-        lake.ledger.read()
-        .where("file_path IS NOT NULL")
-        .join(rejects, "file_path", "left_anti")
-        .join(stored_rows, "file_path", "left")
-        .selectExpr("file_path", "'processed' AS status", "sha256", "coalesce(bronze_rows, 0) AS bronze_rows")
-    )
-    return processed.unionByName(rejects, allowMissingColumns=True)
+    counted = "if(status = 'processed', coalesce(bronze_rows, 0), NULL) AS bronze_rows"
+    return lake.known_files().join(stored_rows, "file_path", "left").selectExpr("file_path", "status", "sha256", counted)

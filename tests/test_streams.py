@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,7 @@ from sponsorscope.sources.releases import store_releases
 from sponsorscope.sources.tables import stream_table
 from sponsorscope.streaming.alerts import stored_alerts, stored_sightings, stream_alerts
 from sponsorscope.streaming.filings import MonthlyRoleCounts, stream_fact, stream_monthly_counts
-from sponsorscope.streaming.ingest import file_statuses, stream_ingest
+from sponsorscope.streaming.ingest import file_statuses, stream_folder, stream_ingest
 from sponsorscope.streaming.petitions import stored_outcomes, stream_outcomes
 from sponsorscope.streaming.runner import Schedule
 from sponsorscope.warehouse import Warehouse
@@ -33,6 +34,7 @@ from tests.support import (
     frame,
     mapping,
     petition,
+    raw_file,
     workbook_of,
     write_table,
 )
@@ -160,7 +162,7 @@ def test_files_are_converted_once_as_they_land(spark, tmp_path, schedule, run_wi
         return path
 
     def start():
-        return stream_ingest(FolderLanding(spark, str(folder)).stream(), lake, schedule)
+        return stream_folder(FolderLanding(spark, str(folder)), lake, schedule)
 
     # The damaged workbook is made up for the test.
     expected = {
@@ -168,6 +170,9 @@ def test_files_are_converted_once_as_they_land(spark, tmp_path, schedule, run_wi
         land("lca/LCA_Disclosure_Data_FY2025_Q2.xlsx", b"damaged"): ("failed", None),
     }
     start().awaitTermination()
+    expected[land("lca/LCA_Disclosure_Data_FY2025_Q3.xlsx", b"")] = ("failed", None)
+    start().awaitTermination()
+    assert mapping(file_statuses(lake), "file_path", "(status, bronze_rows)") == expected
     expected |= {
         land("uscis/uscis_h1b_employers_fy2025.csv", export_of(petition())): ("processed", 1),
         land("uscis/uscis_h1b_employers_fy2024.csv", export_of()): ("processed", 0),
@@ -181,3 +186,12 @@ def test_files_are_converted_once_as_they_land(spark, tmp_path, schedule, run_wi
     expected[land("lca/LCA_Disclosure_Data_FY2025_Q2.xlsx", workbook_of(filing("repaired")))] = ("processed", 1)
     ingest(FolderLanding(spark, str(folder)), lake)
     assert mapping(file_statuses(lake), "file_path", "(status, bronze_rows)") == expected
+
+
+@pytest.mark.parametrize("batch_size", [1, 2])
+def test_namesakes_with_one_etag_both_count_in_any_batches(spark, tmp_path, schedule, deliver, batch_size):
+    paths = [f"lca/{folder}/LCA_Disclosure_Data_FY2025_Q1.xlsx" for folder in "ab"]
+    batches = list(batched((raw_file(path, workbook_of(filing("a"))) for path in paths), batch_size))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    deliver(batches, schemas.RAW_FILES, lambda files: stream_ingest(files, lake, schedule))
+    assert mapping(file_statuses(lake), "file_path", "(status, bronze_rows)") == dict.fromkeys(paths, ("processed", 1))
