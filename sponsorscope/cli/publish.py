@@ -20,7 +20,7 @@ def export_dashboard(spark: SparkSession, chosen: Namespace) -> None:
     """Write the five JSON feeds of the dashboard."""
     warehouse, labels = open_warehouse(spark, chosen.warehouse), read_labels(spark, chosen.labels)
     manifests = Lake(spark, chosen.lake).sources() if chosen.lake else None
-    options.deliver(feeds.export_dashboard(warehouse, labels, chosen.output, manifests))
+    options.deliver(feeds.export_dashboard(warehouse, labels, chosen.output, manifests, chosen.role_order))
 
 
 def export_bi(spark: SparkSession, chosen: Namespace) -> None:
@@ -39,7 +39,7 @@ def export_profiles(spark: SparkSession, chosen: Namespace) -> None:
 
 COMMANDS = {
     export_gold: "--warehouse --gold",
-    export_dashboard: "--warehouse --output [--labels] [--lake]",
+    export_dashboard: "--warehouse --output [--labels] [--role-order] [--lake]",
     export_bi: "--warehouse --output [--labels]",
     export_profiles: "--warehouse --output [--labels] [--min-filings]",
 }

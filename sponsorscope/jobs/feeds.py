@@ -1,8 +1,8 @@
 """Publishing the five JSON feeds behind the dashboard.
 
-A feed is a folder of pages, each a complete compact document. A list that outgrows a page continues
-on the next, so no task ever holds more than one page. Rebuilds are identical byte for byte, except
-for ``generated_at``.
+A feed is a folder of text parts that, joined in name order, are one compact JSON document. Its long
+list has an item per line, so tasks write it and read it back in parallel at any size. Rebuilds are
+identical byte for byte, except for ``generated_at``.
 """
 
 import json
@@ -19,24 +19,23 @@ from sponsorscope.plans.inventory import manifest_sources
 from sponsorscope.plans.wages import CELL
 from sponsorscope.reports import dashboard
 from sponsorscope.reports.growth import role_growth
+from sponsorscope.reports.roles import DISPLAY_ORDER, role_menu
 from sponsorscope.session import run_together
-from sponsorscope.sources.sinks import PAGE_ROWS, paginate, write_documents
+from sponsorscope.sources.sinks import PART_ROWS, write_json_list
 from sponsorscope.warehouse import Warehouse
 
-_TABULAR = "cols array<string>, rows array<array<string>>"
-# For each published list: its files, how to read them, and the figure of each entry that is summed.
+_TREND = "by_fy map<string, struct<rows: array<struct<current: bigint>>>>"
+_META = "coverage array<struct<applications: bigint>>, totals array<struct<certified: bigint>>"
+_META_END = f"from_json('{{' || substring(value, 3), '{_META}')"
+# For each published list: its feed, how the lines with its entries begin, and their figures that are summed.
 _LISTS = {
-    "wages": ("wages", _TABULAR, "transform(rows, row -> row[int(array_position(cols, 'applications')) - 1])"),
-    "employers": ("employers", _TABULAR, "transform(rows, row -> row[int(array_position(cols, 'apps')) - 1])"),
-    "states": ("states", _TABULAR, "transform(rows, row -> row[int(array_position(cols, 'apps')) - 1])"),
-    "trend": (
-        "trend",
-        "by_fy map<string, struct<rows: array<struct<current: bigint>>>>",
-        "flatten(map_values(by_fy).rows).current",
-    ),
-    "sources": ("meta", "sources array<struct<rows: bigint>>", "sources.rows"),
-    "coverage": ("meta/page-00001.json", "coverage array<struct<applications: bigint>>", "coverage.applications"),
-    "totals": ("meta/page-00001.json", "totals array<struct<certified: bigint>>", "totals.certified"),
+    "wages": ("wages", "[", "array(get_json_object(value, '$[4]'))"),
+    "employers": ("employers", "[", "array(get_json_object(value, '$[4]'))"),
+    "states": ("states", "[", "array(get_json_object(value, '$[3]'))"),
+    "trend": ("trend", "{", f"flatten(map_values(from_json(value, '{_TREND}').by_fy).rows).current"),
+    "sources": ("meta", '{"source_file"', "array(get_json_object(value, '$.rows'))"),
+    "coverage": ("meta", "]", f"{_META_END}.coverage.applications"),
+    "totals": ("meta", "]", f"{_META_END}.totals.certified"),
 }
 
 
@@ -45,27 +44,38 @@ def export_dashboard(
     labels: DataFrame,
     location: str,
     manifests: DataFrame | None = None,
-    page_rows: int = PAGE_ROWS,
+    role_order: Sequence[str] = DISPLAY_ORDER,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Replace the feeds, and return the length and control total of each of their lists, as stored.
 
     Without ``manifests``, the sources are the files that the filings name, with null checksums.
     """
-    sources = warehouse.filing_sources if manifests is None else manifest_sources(manifests)
-    feeds = {
-        "wages": lambda: _tabular(_in_order(dashboard.wage_feed(warehouse, labels), CELL), page_rows),
-        "employers": lambda: _tabular(dashboard.employer_feed(warehouse, labels), page_rows),
-        "states": lambda: _tabular(
-            _in_order(dashboard.state_feed(warehouse, labels), ["fiscal_year", "state", "role_family"]), page_rows
-        ),
-        "trend": lambda: _trend(role_growth(warehouse, labels)),
-        "meta": lambda: _meta(warehouse, labels, sources, page_rows),
-    }
-
-    def store(name: str) -> None:
-        write_documents(feeds[name](), f"{location}/{name}")
-
-    run_together(warehouse.spark, *(partial(store, name) for name in feeds))
+
+    def store_table(name: str, numbered: DataFrame) -> None:
+        """Name the columns once and write rows as arrays, which is far smaller than an object for each."""
+        names = [column for column in numbered.columns if column != "row_position"]
+        row = F.expr(f"to_json(array({', '.join(f'CAST({column} AS variant)' for column in names)}))")
+        cols = F.when(F.col("items") > 0, json.dumps(names, separators=(",", ":"))).otherwise("[]")
+        opening = F.concat(F.lit('{"cols":'), cols, F.lit(',"rows":['))
+        write_json_list(numbered, opening, row, F.lit("]}"), f"{location}/{name}", part_rows)
+
+    def store_meta() -> None:
+        sources = warehouse.filing_sources if manifests is None else manifest_sources(manifests)
+        opening = F.lit(f'{{"generated_at":"{datetime.now(UTC).isoformat(timespec="seconds")}","sources":[')
+        source = _json(source_file=F.col("source_file"), sha256=F.col("sha256"), rows=F.col("row_count"))
+        closing = F.overlay(_short_members(warehouse, labels, role_order), F.lit("],"), 1, 1)
+        write_json_list(_in_order(sources, ["source_file"]), opening, source, closing, f"{location}/meta", part_rows)
+
+    by_state = partial(_in_order, order=["fiscal_year", "state", "role_family"])
+    run_together(
+        warehouse.spark,
+        lambda: store_table("wages", _in_order(dashboard.wage_feed(warehouse, labels), CELL)),
+        lambda: store_table("employers", dashboard.employer_feed(warehouse, labels)),
+        lambda: store_table("states", by_state(dashboard.state_feed(warehouse, labels))),
+        lambda: _trend(role_growth(warehouse, labels)).write.mode("overwrite").text(f"{location}/trend"),
+        store_meta,
+    )
     return _summarize(warehouse.spark, location)
 
 
@@ -73,18 +83,8 @@ def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return number_rows(rows, [], order, "row_position")
 
 
-def _document(**members: Column) -> Column:
-    fields = (value.alias(name) for name, value in members.items())
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("document")
-
-
-def _tabular(numbered: DataFrame, page_rows: int) -> DataFrame:
-    """Name the columns once and write rows as arrays, which is far smaller than an object for each."""
-    names = [name for name in numbered.columns if name != "row_position"]
-    row = F.expr(f"to_json(array({', '.join(f'CAST({name} AS variant)' for name in names)}))")
-    cols = F.when(F.expr("size(items) > 0"), json.dumps(names, separators=(",", ":"))).otherwise("[]")
-    document = F.concat(F.lit('{"cols":'), cols, F.lit(',"rows":['), F.array_join("items", ","), F.lit("]}"))
-    return paginate(numbered, row, page_rows).select("page", document.alias("document"))
+def _json(**members: Column) -> Column:
+    return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "false"})
 
 
 def _trend(growth: DataFrame) -> DataFrame:
@@ -94,40 +94,37 @@ def _trend(growth: DataFrame) -> DataFrame:
         F.expr(f"sort_array(collect_list(struct(-current_count, {entry} AS entry))).entry AS rows")
     )
     by_year = "map_from_entries(sort_array(collect_list(struct(fiscal_year, struct(months, rows)))))"
-    return years.select(F.lit(1).alias("page"), _document(by_fy=F.expr(by_year)))
-
-
-def _meta(warehouse: Warehouse, labels: DataFrame, sources: DataFrame, page_rows: int) -> DataFrame:
-    """Page the sources. Every page repeats the other members, which have a row per year and role at most."""
-
-    def listed(rows: DataFrame, item: str = "struct(*)") -> Column:
-        return rows.selectExpr(f"sort_array(collect_list({item}))").scalar()
-
-    roles = labels.where("is_reported")
-    groups = roles.groupBy("role_group").agg(F.expr("sort_array(collect_list(role_family)) AS families"))
-    source = F.expr("struct(source_file, sha256, row_count AS rows)")
-    return paginate(_in_order(sources, ["source_file"]), source, page_rows).select(
-        "page",
-        _document(
-            generated_at=F.lit(datetime.now(UTC).isoformat(timespec="seconds")),
-            sources=F.col("items"),
-            coverage=listed(warehouse.fiscal_coverage),
-            totals=listed(dashboard.role_totals(warehouse, labels)),
-            roles=F.flatten(listed(groups)["families"]),
-            role_groups=F.map_from_entries(listed(groups)),
-            min_employer_apps=F.lit(dashboard.MIN_EMPLOYER_APPLICATIONS),
-        ),
+    return years.select(_json(by_fy=F.expr(by_year)))
+
+
+def _short_members(warehouse: Warehouse, labels: DataFrame, role_order: Sequence[str]) -> Column:
+    """Return the members of the meta feed that have a row per year and role at most."""
+
+    def listed(rows: DataFrame) -> Column:
+        return rows.selectExpr("sort_array(collect_list(struct(*)))").scalar()
+
+    families = F.expr("sort_array(collect_list(struct(role_position, role_family))).role_family AS families")
+    groups = listed(role_menu(labels, role_order).groupBy("group_position", "role_group").agg(families))
+    return _json(
+        coverage=listed(warehouse.fiscal_coverage),
+        totals=listed(dashboard.role_totals(warehouse, labels)),
+        roles=F.flatten(groups["families"]),
+        role_groups=F.map_from_arrays(groups["role_group"], groups["families"]),
+        min_employer_apps=F.lit(dashboard.MIN_EMPLOYER_APPLICATIONS),
     )
 
 
 def _summarize(spark: SparkSession, location: str) -> DataFrame:
-    pages = union_all(
-        spark.read.json(f"{location}/{feed}", schema, mode="FAILFAST").selectExpr(
-            f"'{name}' AS list_name", f"CAST({figures} AS array<bigint>) AS figures"
+    def figures_per_line(name: str, feed: str, start: str, figures: str) -> DataFrame:
+        lines = spark.read.text(f"{location}/{feed}", lineSep="\n").selectExpr("rtrim(',', value) AS value")
+        found = f"if(startswith(value, '{start}'), CAST({figures} AS array<bigint>), array())"
+        return lines.selectExpr(f"'{name}' AS list_name", f"{found} AS figures")
+
+    return (
+        union_all(figures_per_line(name, *how) for name, how in _LISTS.items())
+        .groupBy("list_name")
+        .agg(
+            F.expr("sum(size(figures)) AS entries"),
+            F.expr("sum(aggregate(array_compact(figures), 0L, (total, figure) -> total + figure)) AS control_total"),
         )
-        for name, (feed, schema, figures) in _LISTS.items()
-    )
-    return pages.groupBy("list_name").agg(
-        F.expr("sum(size(figures)) AS entries"),
-        F.expr("sum(aggregate(array_compact(figures), 0L, (total, figure) -> total + figure)) AS control_total"),
     )

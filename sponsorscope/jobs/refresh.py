@@ -1,6 +1,6 @@
 """The jobs that a scheduler runs: the daily refresh, and the whole way from raw files to gold."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from sponsorscope.jobs.feeds import export_dashboard
 from sponsorscope.jobs.gold import export_gold
 from sponsorscope.jobs.ingest import ingest
 from sponsorscope.plans.inventory import manifest_sources, source_changes
+from sponsorscope.reports.roles import DISPLAY_ORDER
 from sponsorscope.schemas import BUILD_SOURCES
 from sponsorscope.session import run_together
 from sponsorscope.sources.keyed_table import KeyedTable
@@ -53,6 +54,7 @@ def refresh(
     *,
     waive_failures: bool = False,
     limits: WageLimits = DEFAULT_WAGE_LIMITS,
+    role_order: Sequence[str] = DISPLAY_ORDER,
 ) -> Refresh:
     """Rebuild if the manifests differ from what was published, and publish if the checks allow it.
 
@@ -71,7 +73,7 @@ def refresh(
         run_together(
             spark,
             lambda: export_gold(build.warehouse, f"{site}/gold"),
-            lambda: export_dashboard(build.warehouse, labels, f"{site}/dashboard", manifests),
+            lambda: export_dashboard(build.warehouse, labels, f"{site}/dashboard", manifests, role_order),
         )
         published.overwrite(manifest_sources(manifests))
     fact_rows = build.warehouse.fact_applications.count()

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.jobs import feeds
 from sponsorscope.queries.inputs import CALENDAR, SPONSORS, STATES, WAGE_CELLS, derive, derive_reported, labels, read
-from sponsorscope.reports import dashboard
+from sponsorscope.reports import dashboard, roles
 from sponsorscope.storage.scratch import scratch_path
 
 
+def role_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported roles and their groups, in the order of the dashboard's menu."""
+    return roles.role_menu(labels(spark, data_dir))
+
+
 def role_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certified applications and distinct sponsors per reported role and year."""
     return dashboard.role_totals(derive(spark, data_dir), labels(spark, data_dir))

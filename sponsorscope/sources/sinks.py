@@ -1,7 +1,5 @@
 """Published outputs. Each is written by the executors, replaces the one before, and is read back."""
 
-import math
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sponsorscope.functions.text import ColumnOrName
 from sponsorscope.sources.tables import read_table
-from sponsorscope.storage import files
 
-PAGE_ROWS = 250_000
+PART_ROWS = 250_000
 
+# Spark numbers parts with five digits, so only this many sort by name.
+_MAX_PARTS = 100_000
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
@@ -33,30 +32,23 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[ColumnOrName]) -> Data
     return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, nullValue="\uffff", **_CSV_DIALECT)
 
 
-def paginate(numbered: DataFrame, item: Column, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """Gather ``items`` in the order of ``row_position``, at most ``page_rows`` to a ``page``.
+def write_json_list(
+    numbered: DataFrame, opening: Column, item: Column, closing: Column, path: str, part_rows: int = PART_ROWS
+) -> None:
+    """Write text parts that, joined in name order, are one JSON document with a line per item.
 
-    Each page is built by a task of its own, so memory does not grow with the list. Page 1 exists even without rows.
+    The items follow ``row_position``, which counts from 1. ``opening`` and ``closing`` are the text before
+    and after them, and may use their number as the column ``items``.
     """
-    pages = max(math.ceil(numbered.count() / page_rows), 1)
-    entries = numbered.select(
-        F.expr(f"int((row_position - 1) DIV {page_rows:d}) + 1 AS page"),
-        F.struct("row_position", item.alias("item")).alias("entry"),
-    )
-    with_first = entries.unionByName(numbered.sparkSession.sql("SELECT 1 AS page"), allowMissingColumns=True)
-    by_page = with_first.repartitionById(pages, "page").groupBy("page")
-    return by_page.agg(F.expr("sort_array(collect_list(entry)).item AS items"))
-
-
-def write_documents(pages: DataFrame, path: str) -> None:
-    """Write each row's ``document`` to a file named for its ``page``: ``page-00001.json`` and so on."""
-    in_order = pages.orderBy("page").select("document")
-    in_order.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
-    spark = pages.sparkSession
-    parts = sorted(files.visible_names(spark, path), key=_task_and_file_number)
-    for page, part in enumerate(parts, start=1):
-        files.rename(spark, f"{path}/{part}", f"{path}/page-{page:05d}.json")
-
-
-def _task_and_file_number(part: str) -> list[int]:
-    return [int(number) for number in re.match(r"part-(\d+).*[-.]c(\d+)\.", part).groups()]
+    count = numbered.count()
+    comma = F.when(F.col("row_position") < count, ",").otherwise("")
+    frame = numbered.sparkSession.sql(f"SELECT {count}L AS items")
+    ends = frame.select(F.inline(F.array(_line(F.lit(0), opening), _line(F.col("items") + 1, closing))))
+    lines = numbered.select(_line(F.col("row_position"), F.concat(item, comma)).alias("line")).select("line.*").union(ends)
+    rows_per_part = max(part_rows, (count + 1) // _MAX_PARTS + 1)
+    parts = lines.repartitionById((count + 1) // rows_per_part + 1, F.expr(f"int(position div {rows_per_part})"))
+    parts.sortWithinPartitions("position").select("text").write.mode("overwrite").text(path)
+
+
+def _line(position: Column, text: Column) -> Column:
+    return F.struct(position.cast("long").alias("position"), text.alias("text"))

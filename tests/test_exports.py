@@ -23,8 +23,8 @@ def _expected(name: str, order: str, data_dir: str) -> list[dict]:
     return run_sql(f"FROM ({statement(name)}) ORDER BY {order}", data_dir).to_pylist()
 
 
-def _pages(folder) -> list[dict]:
-    return [json.loads(page.read_text("utf-8")) for page in sorted(folder.glob("page-*.json"))]
+def _parts(folder) -> list[str]:
+    return [part.read_text("utf-8") for part in sorted(folder.glob("part-*"))]
 
 
 def _records(folder) -> list[dict]:
@@ -43,7 +43,7 @@ def labels(tables):
 @pytest.fixture(scope="module")
 def feeds(warehouse, labels, tmp_path_factory):
     folder = tmp_path_factory.mktemp("feeds")
-    export_dashboard(warehouse, labels, str(folder), page_rows=150)
+    export_dashboard(warehouse, labels, str(folder), part_rows=150)
     return folder
 
 
@@ -55,12 +55,13 @@ def gold(warehouse, tmp_path_factory):
 
 
 @pytest.mark.parametrize("feed", FEED_ORDER)
-def test_the_pages_of_a_feed_hold_its_rows_in_order(feeds, data_dir, feed):
-    pages = _pages(feeds / feed)
-    assert len(pages) > 1
-    assert all(list(page) == ["cols", "rows"] and len(page["rows"]) <= 150 for page in pages)
+def test_the_parts_of_a_feed_are_one_document_with_its_rows_in_order(feeds, data_dir, feed):
+    parts = _parts(feeds / feed)
+    assert len(parts) > 1 and all(part.count("\n") <= 150 for part in parts)
+    document = json.loads("".join(parts))
+    assert list(document) == ["cols", "rows"]
     expected = _expected(f"feed_{feed}", FEED_ORDER[feed], data_dir)
-    assert [list(zip(page["cols"], row, strict=True)) for page in pages for row in page["rows"]] == [
+    assert [list(zip(document["cols"], row, strict=True)) for row in document["rows"]] == [
         [cell for cell in row.items() if cell[0] != "row_position"] for row in expected
     ]
 
@@ -71,11 +72,11 @@ def test_the_trend_feed_nests_roles_under_years(feeds, data_dir):
         year = by_year.setdefault(str(row["fiscal_year"]), {"months": json.loads(f"[{row['months']}]"), "rows": []})
         counts = {"prior": row["prior_count"], "current": row["current_count"]}
         year["rows"].append({"role_family": row["role_family"], **counts})
-    assert (feeds / "trend/page-00001.json").read_text() == json.dumps({"by_fy": by_year}, separators=(",", ":")) + "\n"
+    assert _parts(feeds / "trend") == [json.dumps({"by_fy": by_year}, separators=(",", ":")) + "\n"]
 
 
 def test_the_meta_feed_falls_back_to_the_files_that_filings_name(feeds, data_dir):
-    (meta,) = _pages(feeds / "meta")
+    meta = json.loads("".join(_parts(feeds / "meta")))
     assert datetime.fromisoformat(meta["generated_at"]).utcoffset() == timedelta(0)
     per_file = "SELECT source_file, NULL AS sha256, count(*) AS rows FROM lca_filings GROUP BY 1 ORDER BY 1"
     assert meta["sources"] == run_sql(per_file, data_dir).to_pylist()
@@ -85,15 +86,16 @@ def test_the_meta_feed_falls_back_to_the_files_that_filings_name(feeds, data_dir
     groups = {family: group for group, families in meta["role_groups"].items() for family in families}
     assert groups == {row["role_family"]: row["role_group"] for row in _expected("reported_roles", "1", data_dir)}
     assert (meta["roles"], meta["min_employer_apps"]) == (list(groups), 3)
+    assert meta["roles"] == [row["role_family"] for row in _expected("role_menu", "role_position", data_dir)]
 
 
 def test_feeds_are_rebuilt_byte_for_byte(warehouse, labels, feeds):
     def contents():
-        return {page: re.sub(rb'"generated_at":"[^"]*"', b"", page.read_bytes()) for page in feeds.glob("*/*.json")}
+        return {feed: [re.sub('"generated_at":"[^"]*"', "", part) for part in _parts(feed)] for feed in feeds.iterdir()}
 
     before = contents()
-    (feeds / "wages/page-99999.json").write_text("left by an earlier, longer export")
-    export_dashboard(warehouse, labels, str(feeds), page_rows=150)
+    (feeds / "wages/part-99999.txt").write_text("left by an earlier, longer export")
+    export_dashboard(warehouse, labels, str(feeds), part_rows=150)
     assert contents() == before
 
 
