@@ -7,43 +7,46 @@ from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from sponsorscope import schemas
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.functions.titles import Rule
 from sponsorscope.sources.tables import read_table
 
-# Rules become part of the query plan, so a table far beyond hand-maintained size is refused.
-MAX_RULES = 1_000
 
-
-def read_rules(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """Read rules from CSV or Parquet. Without a path, use the ones that ship with the library."""
-    return _read_lookup(spark, path, schemas.ROLE_RULES, "role_rules.csv")
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Read rules from CSV or Parquet."""
+    return _read_lookup(spark, path, schemas.ROLE_RULES)
 
 
 def read_labels(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Read labels from CSV or Parquet. Without a path, use the ones that ship with the library."""
-    return _read_lookup(spark, path, schemas.ROLE_LABELS, "role_labels.csv")
+    if path:
+        return _read_lookup(spark, path, schemas.ROLE_LABELS)
+    lines = resources.files("sponsorscope").joinpath("defaults", "role_labels.csv").read_text("utf-8").splitlines()
+    records = csv.DictReader(line for line in lines if not line.startswith("#"))
+    return _typed(spark.createDataFrame(pa.Table.from_pylist(list(records))), schemas.ROLE_LABELS)
 
 
-def _read_lookup(spark: SparkSession, path: str | None, schema: StructType, default: str) -> DataFrame:
-    if path is None:
-        lines = resources.files("sponsorscope").joinpath("defaults", default).read_text("utf-8").splitlines()
-        records = csv.DictReader(line for line in lines if not line.startswith("#"))
-        text = spark.createDataFrame(pa.Table.from_pylist(list(records)))
-    elif path.lower().endswith(".csv"):
-        text = spark.read.csv(path, header=True, escape='"', multiLine=True)
-    else:
+def _read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not path.lower().endswith(".csv"):
         return read_table(spark, path, schema)
+    text = spark.read.csv(path, header=True, escape='"', multiLine=True)
     if missing := [name for name in schema.names if name not in text.columns]:
         raise InvalidInputError(f"{path} lacks the columns {', '.join(missing)}")
-    typed = {field.name: f"try_cast(nullif({field.name}, '') AS {field.dataType.simpleString()})" for field in schema}
-    is_malformed = " OR ".join(f"({name} <> '' AND {value} IS NULL)" for name, value in typed.items())
-    if path and (malformed := text.where(is_malformed).first()):
+    is_malformed = " OR ".join(f"({field.name} <> '' AND {_value(field)} IS NULL)" for field in schema)
+    if malformed := text.where(is_malformed).first():
         raise InvalidInputError(f"{path} has a value of the wrong type in {malformed}")
-    return text.selectExpr(*(f"{value} AS {name}" for name, value in typed.items()))
+    return _typed(text, schema)
+
+
+def _typed(text: DataFrame, schema: StructType) -> DataFrame:
+    return text.selectExpr(*(f"{_value(field)} AS {field.name}" for field in schema))
+
+
+def _value(field: StructField) -> str:
+    return f"try_cast(nullif({field.name}, '') AS {field.dataType.simpleString()})"
 
 
 def ordered_rules(table: DataFrame, *, strict: bool = False) -> list[Rule]:
@@ -51,9 +54,7 @@ def ordered_rules(table: DataFrame, *, strict: bool = False) -> list[Rule]:
 
     ``strict`` also refuses a repeated priority or family. A build leaves that to its data checks.
     """
-    rules = [Rule(*row) for row in table.selectExpr(*Rule._fields).take(MAX_RULES + 1)]
-    if len(rules) > MAX_RULES:
-        raise InvalidInputError(f"a rule table may hold at most {MAX_RULES} rules")
+    rules = [Rule(*row) for row in table.selectExpr(*Rule._fields).collect()]
     for rule in rules:
         if None in (rule.priority, rule.role_family, rule.title_pattern):
             raise InvalidInputError(f"a rule needs a priority, a family and a pattern: {rule}")

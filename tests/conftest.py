@@ -7,7 +7,6 @@ import pytest
 
 from sponsorscope.jobs.build import build_warehouse
 from sponsorscope.session import start_session
-from sponsorscope.sources.rules import ordered_rules, read_rules
 from sponsorscope.sources.tables import TableFolder
 
 
@@ -31,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -39,11 +40,6 @@ def tables(spark, data_dir):
     return TableFolder(spark, data_dir)
 
 
-@pytest.fixture(scope="session")
-def default_rules(spark):
-    return ordered_rules(read_rules(spark), strict=True)
-
-
 @pytest.fixture(scope="session")
 def warehouse_dir(tmp_path_factory) -> str:
     return str(tmp_path_factory.mktemp("warehouse"))

@@ -5,7 +5,6 @@ import re
 
 import pytest
 
-from sponsorscope import schemas
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.functions.patterns import search_sql
 from sponsorscope.functions.titles import Rule
@@ -13,30 +12,29 @@ from sponsorscope.operators.labeling import with_all_labels, with_first_label
 from sponsorscope.plans.cases import classify_cases
 from sponsorscope.plans.staging import stage_applications
 from sponsorscope.reports.titles import family_moves
-from sponsorscope.sources.rules import MAX_RULES, ordered_rules, read_labels, read_rules
+from sponsorscope.sources.rules import ordered_rules, read_labels, read_rules
 from sponsorscope.warehouse import Warehouse
 from tests.support import RULES, column, filing, frame, mapping
 
+KITCHEN_RULES = [
+    Rule(1, "trainer", "cookery (coach|tutor)", False),
+    Rule(2, "baker", r"\bbak(er|ing)\b|pastry", False),
+    Rule(3, "cook", r"\bsous\b.*\bchef\b|line[ -]?cook", False),
+]
 FAMILIES = {
-    "Data Analyst": "data_analyst",
-    "Business Intelligence Engineer II": "bi_analyst",
-    "Analytics Engineer": "analytics_engineer",
-    "Machine Learning Engineer": "ml_engineer",
-    "Senior AI/ML Engineer": "ai_engineer",
-    "Generative AI Engineer": "ai_engineer",
-    "Assistant Professor of Data Science": "academic",
-    "Security Engineer II": "cybersecurity",
-    "DevSecOps Engineer": "cybersecurity",
-    "Cloud Data Engineer": "data_engineer",
-    "Cloud Solution Architect": "cloud_engineer",
-    "Site Reliability Engineer": "devops_engineer",
-    "Accountant": "other",
-    "Quality Reliability Engineer": "other",
-    "Maintenance Engineer": "other",
-    "AI\nEngineer": "other",
-    "AI\rEngineer": "ai_engineer",
-    "éDBAé": "database",
-    "filler " * 2000 + "SOFTWARE": "software_engineer",
+    "Night BAKER": "baker",
+    "Bakery Clerk": "other",
+    "Pastry Sous Chef": "baker",
+    "Cookery Tutor, Pastry": "trainer",
+    "Sous-Chef": "cook",
+    "Chef, Sous": "other",
+    "Linecook II": "cook",
+    "Line  Cook": "other",
+    "Sous\nChef": "other",
+    "Sous\rChef": "cook",
+    "éBAKERé": "baker",
+    "bread_baker": "other",
+    "filler " * 2000 + "PASTRY": "baker",
     None: "other",
 }
 LEVELS = {
@@ -71,8 +69,8 @@ def _random_pattern(draw: random.Random, depth: int = 0) -> str:
     return "|".join("".join(piece() for _ in range(draw.randint(1, 4))) for _ in range(draw.randint(1, 3)))
 
 
-def test_built_in_rules_give_the_expected_families(spark, default_rules):
-    assert _labels(spark, default_rules, FAMILIES, "role_family") == FAMILIES
+def test_the_first_matching_rule_gives_the_family(spark):
+    assert _labels(spark, KITCHEN_RULES, FAMILIES, "role_family") == FAMILIES
 
 
 def test_seniority_goes_by_whole_words_and_final_grades(spark):
@@ -104,9 +102,9 @@ def test_the_substring_search_agrees_with_a_regular_expression_engine(spark):
     assert mapping(with_first_label(rows, "found", branches), "title", "found") == firsts
 
 
-def test_every_built_in_label_has_a_rule(spark, default_rules):
+def test_every_built_in_label_has_a_rule(spark, tables):
     labels = read_labels(spark)
-    assert set(column(labels, "role_family")) < {rule.role_family for rule in default_rules}
+    assert set(column(labels, "role_family")) < set(column(tables.read("role_rules"), "role_family"))
     assert labels.where("is_reported").count() == 10
 
 
@@ -125,12 +123,6 @@ def test_unusable_rules_are_refused(spark, tmp_path, line):
         ordered_rules(read_rules(spark, str(path)), strict=True)
 
 
-def test_a_rule_table_of_unbounded_size_is_refused(spark):
-    rules = [Rule(number, f"family_{number}", "x", False)._asdict() for number in range(MAX_RULES + 1)]
-    with pytest.raises(InvalidInputError):
-        ordered_rules(frame(spark, rules, schemas.ROLE_RULES))
-
-
 def test_an_edit_moves_cases_between_families(spark):
     titles = ["QA Software Tester", "qa software tester", "Software Engineer", "Data Analyst", None]
     warehouse = Warehouse(frame(spark, [filing(str(number), job_title=title) for number, title in enumerate(titles)]))
