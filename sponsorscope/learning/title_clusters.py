@@ -1,8 +1,9 @@
 """Candidate new role families among the titles that no rule catches.
 
-A title is first cut down to the job that it names, so ``Sr. QA Analyst II – Billing [R123]`` becomes
-``qa analyst``. Jobs then join a family if employers file most of their cases under the same
-occupation code. That brings together misspellings, and synonyms that share no word.
+A title's job is all its words but those of rank, so ``Sr. QA Analyst II – Billing [R123]`` is a
+``qa analyst billing``. Its theme is the pair of neighboring words that employers tie most firmly to
+one occupation code, here ``qa analyst``. Themes join a family if most of their cases are filed under
+the same code. That brings together misspellings, and synonyms that share no word.
 """
 
 from collections.abc import Sequence
@@ -10,87 +11,86 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorscope.functions.text import null_if_empty
 from sponsorscope.functions.titles import Rule, rule_branches
 from sponsorscope.operators.labeling import with_first_label
 from sponsorscope.operators.modes import heaviest
-from sponsorscope.operators.ranking import top_k
 from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
-JOBS_PER_PATTERN = 5
-
 # Words that give a job's rank or grade, and not its kind.
 _RANKS = (
     "senior|sr|junior|jr|lead|principal|staff|associate|assistant|chief|entry level|new grad|graduate"
     "|intern|internship|director|vice president|vp|head of|i|ii|iii|iv|v"
 )
 _RANK_OR_NUMBER = rf"(?<!\S)(?:{_RANKS}|\S?\d+)(?!\S)"
-_PART_BORDER = r"[,;:(\[|]|[\s\p{Z}]\p{Pd}[\s\p{Z}]"
 # Occupation codes that end in 9 stand for "all other", and say nothing about the job.
 _SPECIFIC_OCCUPATION = r"^\d\d-\d\d\d[0-8]\z"
 
 
-def core_job(title: str) -> Column:
-    """Return the first part of a lower-cased title that says more than a rank, else the title itself."""
-
-    def without_ranks(part: Column) -> Column:
-        words = F.regexp_replace(part, r"[^\p{L}\p{N}&+#]+", " ")
-        return F.trim(F.regexp_replace(F.regexp_replace(words, _RANK_OR_NUMBER, ""), "  +", " "))
-
-    parts = F.transform(F.split(title, _PART_BORDER), without_ranks)
-    telling = F.filter(parts, lambda part: ~part.isin("", "manager"))
-    return F.coalesce(F.get(telling, 0), F.col(title))
+def job_of(title: str) -> Column:
+    """Return the words of a lower-cased title that say more than a rank, else the title itself."""
+    words = F.regexp_replace(title, r"[^\p{L}\p{N}_&+#]+", " ")
+    telling = F.trim(F.regexp_replace(F.regexp_replace(words, _RANK_OR_NUMBER, ""), "  +", " "))
+    return F.coalesce(F.nullif(telling, F.lit("")), F.col(title))
 
 
 def cluster_unclassified_titles(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:
-    """Give each unmatched title a candidate family, named for its largest job, and a pattern to start a rule from."""
+    """Give each unmatched title a candidate family, named for its largest theme, and a rule pattern for its job."""
     filed = (
         warehouse.fact_applications.where("job_title IS NOT NULL")
         .groupBy(F.expr("lower(job_title) AS title"), "soc_code")
         .agg(F.expr("count(*) AS cases"))
     )
     unmatched = with_first_label(filed, "family", rule_branches("title", rules)).where("family IS NULL")
-    uses = materialize(unmatched.select("title", core_job("title").alias("job"), "soc_code", "cases"))
+    uses = materialize(unmatched.select("title", job_of("title").alias("job"), "soc_code", "cases"))
     jobs = materialize(_jobs(uses))
-    families = materialize(_families(jobs))
+    themes = jobs.groupBy("family_key", "soc_code", "theme").agg(F.expr("sum(cases) AS cases"))
+    families = themes.groupBy("family_key", "soc_code").agg(
+        heaviest("theme", "cases").alias("candidate_family"), F.expr("sum(cases) AS family_cases")
+    )
     titles = uses.groupBy("title", "job").agg(F.expr("sum(cases) AS cases"))
-    members = titles.join(jobs.select("job", "family_key"), "job")
-    return members.join(families, "family_key").selectExpr(
-        "title", "job", "cases", "candidate_family", "soc_code", "family_cases", "suggested_pattern"
+    members = titles.join(jobs.drop("cases", "soc_code"), "job")
+    return members.join(materialize(families), "family_key").selectExpr(
+        "title", "job", "theme", "cases", "candidate_family", "soc_code", "family_cases", "suggested_pattern"
     )
 
 
 def _jobs(uses: DataFrame) -> DataFrame:
-    """Key each job by the occupation code of most of its cases. A job without one is a family by itself."""
-    jobs = (
-        uses.groupBy("job", "soc_code")
+    """Key each job by the usual occupation code of its theme. A theme without one is a family by itself."""
+    pairs = F.regexp_extract_all("job", F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
+    mentions = uses.withColumn("theme", F.explode(F.when(F.size(pairs) > 0, pairs).otherwise(F.array("job"))))
+    themes = (
+        mentions.groupBy("theme", "soc_code")
         .agg(F.expr("sum(cases) AS cases"))
-        .groupBy("job")
+        .groupBy("theme")
         .agg(
             F.expr("sum(cases) AS cases"),
             heaviest("soc_code", "cases").alias("usual_code"),
-            F.expr("max(cases) FILTER (WHERE soc_code IS NOT NULL) AS usual_cases"),
+            F.expr("max(if(soc_code IS NULL, 0, cases)) AS usual_cases"),
         )
     )
     is_telling = F.col("usual_code").rlike(_SPECIFIC_OCCUPATION) & F.expr("usual_cases * 2 > cases")
-    return jobs.withColumn("soc_code", F.when(is_telling, F.col("usual_code"))).selectExpr(
-        "job", "cases", "soc_code", "coalesce(soc_code, concat('job ', job)) AS family_key"
+    firmness = F.expr("pow(usual_cases / cases, 4) * cases")
+    rated = materialize(themes.select("theme", F.when(is_telling, F.col("usual_code")).alias("code"), firmness.alias("firmness")))
+    jobs = (
+        mentions.join(rated, "theme")
+        .groupBy("job", "theme", "code", "firmness")
+        .agg(F.expr("sum(cases) AS cases"), F.expr(r"bool_or(contains(title, '\n')) AS spans_lines"))
+        .groupBy("job", "cases", "spans_lines")
+        .agg(F.expr("min(struct(-firmness, theme, code)) AS best"))
+    )
+    return jobs.select(
+        "job",
+        "cases",
+        "best.theme",
+        F.col("best.code").alias("soc_code"),
+        F.expr("coalesce(best.code, concat('theme ', best.theme)) AS family_key"),
+        _pattern(F.col("job"), F.col("spans_lines")).alias("suggested_pattern"),
     )
 
 
-def _families(jobs: DataFrame) -> DataFrame:
-    totals = jobs.groupBy("family_key", "soc_code").agg(F.expr("sum(cases) AS family_cases"))
-    leaders = (
-        top_k(jobs, ["family_key"], [F.desc("cases"), "job"], JOBS_PER_PATTERN, "place")
-        .groupBy("family_key")
-        .agg(F.expr("sort_array(collect_list(struct(place, job))).job AS jobs"))
-    )
-    literals = F.transform("jobs", lambda job: F.regexp_replace(job, r"[\\^$.|?*+()\[\]{}]", r"\\$0"))
-    return totals.join(leaders, "family_key").select(
-        "family_key",
-        F.get("jobs", 0).alias("candidate_family"),
-        "soc_code",
-        "family_cases",
-        null_if_empty(F.array_join(F.array_remove(literals, ""), "|")).alias("suggested_pattern"),
-    )
+def _pattern(job: Column, spans_lines: Column) -> Column:
+    """Match a job's words in order, whatever a title has between them. A dot would stop at a line feed."""
+    literal = F.regexp_replace(job, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
+    whole_words = F.regexp_replace(literal, r"(?<![^ ])(?=\w)|(?<=\w)(?![^ ])", r"\\b")
+    return F.replace(whole_words, F.lit(" "), F.when(spans_lines, r"[\s\S]*").otherwise(".*"))

@@ -2,6 +2,8 @@
 
 Log pay is a ridge regression on job, place and year, plus an employer premium. The regression has a
 fixed number of hashed features. Employers are too many for that, so their premiums stay a table.
+Each year has a level of its own, and medians carry those forward, so that a few filings with a date
+mistyped by a century cannot flatten the trend.
 """
 
 from pyspark.ml import Pipeline
@@ -20,14 +22,12 @@ _HASHED_FEATURES = 1 << 14
 _ITERATIONS = 20
 # Every effect is pulled towards zero as if by this many ordinary filings.
 _PRIOR_FILINGS = 2
-# Older filings count as this old, so that a date mistyped by a century cannot flatten the trend.
-_MAX_AGE = 10
 
 
 def learned_wage_estimate(warehouse: Warehouse) -> DataFrame:
     """Estimate the pay of the latest year's full-time certified filings from the valid wages of earlier years."""
     jobs = warehouse.fact_applications.where(f"{SPONSORED} AND is_full_time").withColumn(
-        "age", F.least(F.lit(warehouse.years.latest_year) - F.col("fiscal_year"), F.lit(_MAX_AGE))
+        "age", F.lit(warehouse.years.latest_year) - F.col("fiscal_year")
     )
     current, history = jobs.where("age = 0"), jobs.where("age > 0 AND is_wage_valid AND annual_wage > 0")
     copied = ("case_number", "annual_wage", "is_wage_valid")
@@ -46,15 +46,34 @@ def learned_wage_estimate(warehouse: Warehouse) -> DataFrame:
         solver="l-bfgs",
         maxIter=_ITERATIONS,
     )
-    hasher = FeatureHasher(inputCols=[*TRAITS, "age"], outputCol="features", numFeatures=_HASHED_FEATURES)
-    market = Pipeline(stages=[hasher, regression]).fit(materialize(examples))
+    hasher = FeatureHasher(
+        inputCols=[*TRAITS, "age"], categoricalCols=["age"], outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    examples = materialize(examples)
+    market = Pipeline(stages=[hasher, regression]).fit(examples)
+
+    def in_no_year(rows: DataFrame) -> DataFrame:
+        return market.transform(rows.withColumns({"years_ago": F.col("age"), "age": F.lit(None).cast("int")}))
+
+    level = _current_level(in_no_year(examples))
 
     premiums = materialize(
         market.transform(history.where("employer_key IS NOT NULL"))
         .groupBy("employer_key")
         .agg(F.expr(f"sum(ln(annual_wage) - prediction) / (count(*) + {_PRIOR_FILINGS}) AS premium"))
     )
-    estimate = "exp(prediction + coalesce(premium, 0))"
+    estimate = f"exp(prediction + {level!r}D + coalesce(premium, 0))"
     plausible = f"least(greatest({estimate}, {warehouse.limits.low}), {warehouse.limits.high})"
-    scored = market.transform(current).join(premiums, "employer_key", "left")
+    scored = in_no_year(current).join(premiums, "employer_key", "left")
     return scored.selectExpr(*copied, f"{plausible} AS predicted_wage")
+
+
+def _current_level(examples: DataFrame) -> float:
+    """Extend the yearly levels of log pay to the present by their weighted median growth. There is a row per year."""
+    years = examples.groupBy("years_ago").agg(
+        F.expr("sum((label - prediction) * filings) / sum(filings) AS level"), F.expr("sum(filings) AS filings")
+    )
+    steps = years.selectExpr("*", "lead(struct(*)) OVER (ORDER BY years_ago) AS older")
+    slope = "(level - older.level) / (older.years_ago - years_ago)"
+    (growth,) = steps.selectExpr(f"coalesce(percentile({slope}, 0.5, least(filings, older.filings)), 0)").first()
+    return years.selectExpr(f"percentile(level + {growth!r}D * years_ago, 0.5, filings)").first()[0]

@@ -1,6 +1,7 @@
 """Sketches against exact answers, and learned models on the year that they never saw."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -161,11 +162,18 @@ def test_unmatched_titles_gather_by_job_and_occupation(spark):
         ("Senior Product Manager", "15-1299.00", "product manager"),
         ("Technology Specialist", "15-1299.00", "technology specialist"),
         ("Senior", None, "senior"),
+        ("Engineer, Quality Assurance", "17-2112.00", "engineer quality"),
+        ("Engineer, Bridges", "17-2051.00", "engineer bridges"),
+        ("C++ Tutor\n(Night_Shift)", None, "c++ tutor"),
+        ("(Sr.) ?", None, "(sr.) ?"),
     ]
     rows = [filing(title, job_title=title, soc_code=code) for title, code, _ in filed] + [filing("has a rule")]
     clusters = cluster_unclassified_titles(Warehouse(frame(spark, rows)), RULES)
     assert mapping(clusters, "title", "candidate_family") == {title.lower(): family for title, _, family in filed}
-    assert clusters.where("title = 'sdet'").first()[-2:] == (4, "qa analyst|sdet")
+    assert clusters.where("title = 'sdet'").first()[-2:] == (4, r"\bsdet\b")
+
+    suggested = [Rule(3, row.job, row.suggested_pattern, False) for row in clusters.collect()]
+    assert cluster_unclassified_titles(Warehouse(frame(spark, rows)), RULES + suggested).isEmpty()
 
 
 def test_every_unmatched_title_lands_in_one_of_few_families(spark, data_dir):
@@ -174,3 +182,24 @@ def test_every_unmatched_title_lands_in_one_of_few_families(spark, data_dir):
     unmatched = {title for title, family, *_ in _exact(data_dir, "classify_titles") if family is None}
     assert sorted(rows.title) == sorted(unmatched & dated)
     assert rows.candidate_family.nunique() < len(rows) / 10
+    assert all(re.search(pattern, title, re.ASCII) for title, pattern in zip(rows.title, rows.suggested_pattern))
+
+
+def test_a_family_takes_the_place_of_a_withheld_rule(warehouse):
+    withheld, rules = "software_engineer", warehouse.rules
+    (pattern,) = (rule.title_pattern for rule in rules if rule.role_family == withheld)
+    rows = cluster_unclassified_titles(warehouse, [rule for rule in rules if rule.role_family != withheld]).toPandas()
+    freed = rows[[bool(re.search(pattern, title, re.ASCII)) for title in rows.title]]
+    caught = freed.groupby("candidate_family").cases.sum()
+    assert caught.max() >= 0.9 * rows[rows.candidate_family == caught.idxmax()].cases.sum()
+    assert caught.max() >= 0.75 * freed.cases.sum()
+
+
+def test_a_stray_year_does_not_flatten_the_wage_trend(spark):
+    filings = [
+        filing(f"{year}-{number}", decision_date=f"{year}-01-15", wage_rate_of_pay_from=str(100_000 * 1.1 ** (year - 2022)))
+        for year in range(2022, 2026)
+        for number in range(200)
+    ]
+    estimated = learned_wage_estimate(Warehouse(frame(spark, [*filings, filing("stray", decision_date="1024-01-15")])))
+    assert column(estimated, "predicted_wage") == pytest.approx([133_100] * 200, rel=0.005)
