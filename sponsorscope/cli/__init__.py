@@ -12,6 +12,7 @@ from sponsorscope.cli import ask, build, ingest, publish, stream, upkeep
 from sponsorscope.cli.options import OPTIONS
 from sponsorscope.errors import SponsorscopeError
 from sponsorscope.session import start_session
+from sponsorscope.storage.scratch import scratch_scope
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,7 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     chosen = _parser().parse_args(arguments)
     try:
-        found_problems = chosen.run(SparkSession.getActiveSession() or start_session(), chosen)
+        spark = SparkSession.getActiveSession() or start_session()
+        with scratch_scope(spark):
+            found_problems = chosen.run(spark, chosen)
     except SponsorscopeError as error:
         print(f"error: {error}", file=sys.stderr)
     except AnalysisException as error:

@@ -10,11 +10,12 @@ from sponsorscope.cli.ingest import report_files
 from sponsorscope.jobs import refresh as scheduled
 from sponsorscope.jobs.build import CheckResult, build_warehouse, check_warehouse
 from sponsorscope.jobs.merge import StoredFact
+from sponsorscope.jobs.update import Bronze, update_warehouse
 from sponsorscope.reports.history import merge_report, reissue_report
 from sponsorscope.sources.lake import Lake
 from sponsorscope.sources.releases import Release, add_releases, read_releases
 from sponsorscope.sources.rules import read_labels, read_rules
-from sponsorscope.sources.tables import read_table
+from sponsorscope.sources.tables import empty_table, read_table
 from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import open_warehouse
 
@@ -39,6 +40,15 @@ def build(spark: SparkSession, chosen: Namespace) -> bool:
     return _report_checks(built.checks)
 
 
+def update(spark: SparkSession, chosen: Namespace) -> bool:
+    """Carry newly arrived rows through a built warehouse, check it, and count the rows that they revise."""
+    places = ((chosen.new_filings, schemas.FILINGS), (chosen.new_petitions, schemas.PETITIONS))
+    arrived = Bronze(*(read_table(spark, path, schema) if path else empty_table(spark, schema) for path, schema in places))
+    result = update_warehouse(chosen.warehouse, Bronze(*options.bronze(spark, chosen)), arrived)
+    options.deliver(result.revisions())
+    return _report_checks(result.build.checks)
+
+
 def check(spark: SparkSession, chosen: Namespace) -> bool:
     """Run the data checks on a built warehouse again, against its own rules or others."""
     warehouse = open_warehouse(spark, chosen.warehouse, *options.bronze(spark, chosen))
@@ -59,6 +69,7 @@ def refresh(spark: SparkSession, chosen: Namespace) -> bool:
         chosen.output,
         waive_failures=chosen.waive_failures,
         limits=options.limits(chosen),
+        role_order=chosen.role_order,
     )
     print(result)
     return result.rebuilt and not result.published
@@ -105,8 +116,9 @@ def replace_release(spark: SparkSession, chosen: Namespace) -> None:
 
 COMMANDS = {
     build: f"{options.BRONZE} --warehouse {options.TUNING}",
+    update: f"{options.BRONZE} --warehouse [--new-filings] [--new-petitions]",
     check: f"{options.BRONZE} --warehouse [--rules]",
-    refresh: f"--lake --warehouse --output [--labels] [--waive-failures] {options.TUNING}",
+    refresh: f"--lake --warehouse --output [--labels] [--role-order] [--waive-failures] {options.TUNING}",
     raw_to_gold: f"--raw --lake --warehouse --gold {options.TUNING}",
     merge_release: f"--filings --fact [--releases] [--output] {options.TUNING}",
     replace_release: f"--filings --year --quarter --releases --fact [--output] {options.TUNING}",

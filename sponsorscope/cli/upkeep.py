@@ -8,6 +8,7 @@ from sponsorscope.cli import options
 from sponsorscope.sources.keyed_table import KeyedTable
 from sponsorscope.sources.lake import Lake
 from sponsorscope.sources.raw import SOURCES
+from sponsorscope.warehouse import unused_builds
 
 
 def current_rows(spark: SparkSession, chosen: Namespace) -> None:
@@ -32,8 +33,14 @@ def compact_lake(spark: SparkSession, chosen: Namespace) -> None:
     print(*(load for source in SOURCES for load in lake.unused_loads(source)), *ledger.unused_folders(), sep="\n")
 
 
+def old_builds(spark: SparkSession, chosen: Namespace) -> None:
+    """List the folders of a warehouse that its current build does not need."""
+    print(*unused_builds(spark, chosen.warehouse), sep="\n")
+
+
 COMMANDS = {
     current_rows: "--table [--output]",
     compact_table: "--table",
     compact_lake: "--lake",
+    old_builds: "--warehouse",
 }

@@ -1,6 +1,7 @@
 """Rebuilding the whole warehouse from bronze, and checking what was stored."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from sponsorscope.plans import cases
 from sponsorscope.reports import quality
 from sponsorscope.session import run_together
 from sponsorscope.sources.sinks import write_parquet
+from sponsorscope.storage.scratch import scratch_scope
 from sponsorscope.warehouse import Warehouse, record_build
 
 # The nine tables of a build, each with the figure whose sum shows that it arrived whole.
@@ -47,12 +49,43 @@ class Build:
         return control_totals({name: self.warehouse.table(name) for name in CONTROL_FIGURES}, CONTROL_FIGURES)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A build under way in a folder of its own, which readers do not see until it is published."""
+
+    warehouse: Warehouse
+    location: str
+    folder: str = field(default_factory=lambda: f"build-{uuid4().hex}")
+    stored: dict[str, DataFrame] = field(default_factory=dict)
+
+    def store(self, *names: str) -> None:
+        """Write the warehouse's tables one after another, and let later ones start from what was written."""
+        for name in names:
+            self.store_as(name, self.warehouse.table(name))
+
+    def store_as(self, name: str, rows: DataFrame) -> None:
+        """Write other rows in the place of a table."""
+        partition_by = ["fiscal_year"] if name == "fact_applications" else []
+        self.stored[name] = write_parquet(rows, f"{self.location}/{self.folder}/{name}", partition_by)
+        self.warehouse.use(name, self.stored[name])
+
+    def publish(self) -> Build:
+        """Check the stored tables, and then make them the current build in one step."""
+        inputs = self.warehouse
+        checks = check_warehouse(inputs, f"{self.location}/{self.folder}")
+        record_build(inputs.spark, self.location, self.folder, self.stored, inputs.limits)
+        finished = Warehouse(inputs.lca_filings, inputs.petition_counts, limits=inputs.limits)
+        for name, table in self.stored.items():
+            finished.use(name, table)
+        return Build(finished, checks)
+
+
 def check_warehouse(warehouse: Warehouse, location: str) -> CheckResult:
-    """Run all checks, and store ``check_violations`` and ``check_report`` in ``location``."""
-    checks = quality.all_checks(warehouse)
-    violations = write_parquet(quality.violation_records(checks).hint("rebalance"), f"{location}/check_violations")
-    report = write_parquet(quality.check_report(checks, violations), f"{location}/check_report")
-    return CheckResult(report, violations, report.where("NOT passed").count())
+    """Store the ``check_report`` of all checks in ``location``, and the ``check_violations`` of those that fail."""
+    report = write_parquet(quality.check_report(warehouse), f"{location}/check_report")
+    failed = [tuple(check) for check in report.where("NOT passed").select("check_kind", "target").collect()]
+    records = quality.violation_records(warehouse, failed).hint("rebalance")
+    return CheckResult(report, write_parquet(records, f"{location}/check_violations"), len(failed))
 
 
 def build_warehouse(
@@ -65,40 +98,28 @@ def build_warehouse(
     """Replace the warehouse in ``location``. Failed checks are reported and remove no rows.
 
     Each table is computed from the stored tables before it, so all reflect the same input and no
-    work is done twice. From the first write to the last the warehouse refuses to be opened, so
-    nobody reads a mixture of two builds, even after a stop.
+    work is done twice. Until the last step, and after a stop, readers get the previous build whole.
     """
     spark = filings.sparkSession
-    # The rules are copied first, so that they may come from the build that this one replaces.
-    warehouse = Warehouse(filings, petitions, role_rules, limits).keep("role_rules")
-    rules = warehouse.rules
-    stored: dict[str, DataFrame] = {}
-
-    def store(*names: str) -> None:
-        for name in names:
-            partition_by = ["fiscal_year"] if name == "fact_applications" else []
-            stored[name] = write_parquet(warehouse.table(name), f"{location}/{name}", partition_by)
-            warehouse.use(name, stored[name])
-
-    record_build(spark, location, {}, limits)
+    warehouse = Warehouse(filings, petitions, role_rules, limits)
+    draft, rules = Draft(warehouse, location), warehouse.rules
     warehouse.use("latest_cases", cases.latest_cases(filings, limits, repeatable=True))
-    run_together(
-        spark,
-        lambda: store("latest_cases", "fact_applications"),
-        lambda: store("filing_sources", "role_rules"),
-        lambda: warehouse.keep("stage_decisions"),
-    )
-    # The fact already holds the labels of dated cases, which leaves only the undated ones to classify.
-    undated = cases.classify_cases(warehouse.latest_cases.where("decision_date IS NULL"), rules)
-    labeled = [table.select(*cases.LABEL_COLUMNS) for table in (warehouse.fact_applications, undated)]
-    warehouse.use("classify_cases", labeled[0].union(labeled[1]))
-    run_together(
-        spark,
-        lambda: store("employer_dimension", "employer_role_year"),
-        lambda: store("employer_match", "employer_outcomes"),
-        lambda: store("wage_distribution"),
-        lambda: store("classify_cases", "fiscal_coverage"),
-    )
-    checks = check_warehouse(warehouse, location)
-    record_build(spark, location, stored, limits)
-    return Build(warehouse, checks)
+    with scratch_scope(spark):
+        run_together(
+            spark,
+            lambda: draft.store("latest_cases", "fact_applications"),
+            lambda: draft.store("filing_sources", "role_rules", "filed_tax_digits"),
+            lambda: warehouse.keep("stage_decisions").keep("decision_pivot"),
+        )
+        # The fact already holds the labels of dated cases, which leaves only the undated ones to classify.
+        undated = cases.classify_cases(warehouse.latest_cases.where("decision_date IS NULL"), rules)
+        labeled = [table.select(*cases.LABEL_COLUMNS) for table in (warehouse.fact_applications, undated)]
+        warehouse.use("classify_cases", labeled[0].union(labeled[1]))
+        run_together(
+            spark,
+            lambda: draft.store("employer_dimension", "employer_role_year"),
+            lambda: draft.store("employer_match", "employer_outcomes"),
+            lambda: draft.store("wage_distribution"),
+            lambda: draft.store("classify_cases", "fiscal_coverage"),
+        )
+        return draft.publish()

@@ -45,3 +45,23 @@ def control_totals(tables: Mapping[str, DataFrame], figures: Mapping[str, str])
         )
         for name, table in tables.items()
     )
+
+
+def revision_counts(before: DataFrame, after: DataFrame, key: Sequence[str], figure: str) -> DataFrame:
+    """Pair two versions of a table by key, and count what differs, beside the sum of the new SQL ``figure``.
+
+    Null equals only null, and fractions count as equal within a millionth.
+    """
+    equal = " AND ".join(
+        f"(old.{name} <=> new.{name}" + (f" OR abs(old.{name} - new.{name}) <= 1e-6)" if kind == "double" else ")")
+        for name, kind in after.dtypes
+    )
+    pairing = f"struct({', '.join(key)}) AS key"
+    pairs = before.selectExpr(pairing, "struct(*) AS old").join(
+        after.selectExpr(pairing, "struct(*) AS new", f"{figure} AS figure"), "key", "full"
+    )
+    change = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' WHEN {equal} THEN 'unchanged' ELSE 'updated' END"
+    return pairs.selectExpr(f"{change} AS change", "figure").selectExpr(
+        *(f"count_if(change = '{kind}') AS {kind}" for kind in ("inserted", "updated", "deleted", "unchanged")),
+        "coalesce(sum(figure), 0) AS control_total",
+    )

@@ -31,14 +31,18 @@ def aggregate_with_percentiles(
     value: str,
     percentiles: Mapping[str, float],
     max_sorted_rows: int = MAX_SORTED_ROWS,
+    weight: str = "1",
 ) -> DataFrame:
     """Group by ``keys`` and return the SQL ``aggregates``, then the named percentiles of ``value``.
 
     ``value`` is a SQL expression of finite numbers. Nulls are skipped, and a group without values
     has null percentiles. Percentile p of n values lies at position p(n-1), counted from 0, and is
-    interpolated linearly. ``rows`` is read more than once, so it should come from a stored table.
+    interpolated linearly. A row counts as ``weight`` values, a SQL expression of positive whole numbers.
+    ``rows`` is read more than once, so it should come from a stored table.
     """
-    rows = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash", f"double({value}) AS _value")
+    rows = rows.selectExpr(
+        "*", f"xxhash64({', '.join(keys)}) AS _hash", f"double({value}) AS _value", f"bigint({weight}) AS _weight"
+    )
     figures = [F.expr(aggregate) for aggregate in aggregates]
     ordinary, crowded = _split_by_group_size(rows, max_sorted_rows)
     result = _by_sorting(ordinary, keys, figures, percentiles)
@@ -47,7 +51,7 @@ def aggregate_with_percentiles(
 
     group = f"struct({', '.join(keys)}) AS _group"
     totals = crowded.groupBy(*keys).agg(*figures).selectExpr("*", group)
-    narrowed = _by_narrowing(crowded.selectExpr(group, "_value"), percentiles, max_sorted_rows)
+    narrowed = _by_narrowing(crowded.selectExpr(group, "_value", "_weight"), percentiles, max_sorted_rows)
     return result.unionByName(totals.join(narrowed, "_group", "left").drop("_group"))
 
 
@@ -75,16 +79,15 @@ def _by_sorting(
     whole_group = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     ranked = rows.selectExpr(
         "*",
-        f"row_number() OVER ({window}) - 1 AS _before",
-        "1 AS _weight",
-        f"count(_value) OVER ({whole_group}) AS _size",
+        f"sum(_weight) OVER ({window} ROWS UNBOUNDED PRECEDING) - _weight AS _before",
+        f"sum(if(_value IS NULL, 0, _weight)) OVER ({whole_group}) AS _size",
     )
     return ranked.groupBy("_hash", *keys).agg(*figures, *_interpolations(percentiles)).drop("_hash")
 
 
 def _by_narrowing(rows: DataFrame, percentiles: Mapping[str, float], max_sorted_rows: int) -> DataFrame:
     """Count values per cell, keep the cells that hold a wanted rank, and look only into those."""
-    values = rows.where("_value IS NOT NULL").selectExpr("*", "1L AS _weight", "0L AS _before", "bigint(NULL) AS _size")
+    values = rows.where("_value IS NOT NULL").selectExpr("*", "0L AS _before", "bigint(NULL) AS _size")
     for cell in _CELLS[:-1]:
         values = values.selectExpr("*", f"{cell} AS _cell")
         wanted = materialize(_wanted_cells(values, percentiles.values()).drop("_weight"))

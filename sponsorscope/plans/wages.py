@@ -1,6 +1,7 @@
 """The distribution of pay by year, role, wage level and worksite state."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sponsorscope.operators.percentiles import aggregate_with_percentiles
 from sponsorscope.plans.cases import PAID, SPONSORED
@@ -10,23 +11,34 @@ PERCENTILES = {"p10_wage": 0.1, "p25_wage": 0.25, "median_wage": 0.5, "p75_wage"
 
 
 def wages_by_cell(fact: DataFrame) -> DataFrame:
-    """List each usable wage under its state, under its level in all states, and under its whole role.
+    """List each usable wage under its state, under its level in all states, and under its whole role."""
+    return _at_all_grains(_usable_wages(fact))
 
-    ``ALL`` marks a subtotal, so a filing that itself says ALL counts as unknown.
-    """
-    wages = fact.where(f"{SPONSORED} AND {PAID}").selectExpr(
+
+def wage_counts(fact: DataFrame) -> DataFrame:
+    """Count the ``filings`` per finest cell and wage. Offers repeat, so this is far smaller than the fact."""
+    wages = _usable_wages(fact)
+    return wages.groupBy(wages.columns).agg(F.expr("count(*) AS filings"))
+
+
+def wage_distribution(counts: DataFrame) -> DataFrame:
+    """Return the count and five exact percentiles of every cell and subtotal, from stored ``wage_counts``."""
+    return aggregate_with_percentiles(
+        _at_all_grains(counts), CELL, ["sum(filings) AS applications"], "annual_wage", PERCENTILES, weight="filings"
+    )
+
+
+def _usable_wages(fact: DataFrame) -> DataFrame:
+    """``ALL`` marks a subtotal, so a filing that itself says ALL counts as unknown."""
+    return fact.where(f"{SPONSORED} AND {PAID}").selectExpr(
         "fiscal_year",
         "role_family",
         "coalesce(nullif(wage_level, 'ALL'), 'Unknown') AS level",
         "coalesce(nullif(worksite_state, 'ALL'), 'UNKNOWN') AS state",
         "annual_wage",
     )
-    grains = "stack(3, level, state, level, 'ALL', 'ALL', 'ALL') AS (wage_level, worksite_state)"
-    return wages.selectExpr("fiscal_year", "role_family", grains, "annual_wage")
 
 
-def wage_distribution(fact: DataFrame) -> DataFrame:
-    """Return the count and five exact percentiles of every cell and subtotal."""
-    return aggregate_with_percentiles(
-        wages_by_cell(fact), CELL, ["count(*) AS applications"], "annual_wage", PERCENTILES
-    )
+def _at_all_grains(wages: DataFrame) -> DataFrame:
+    grains = "stack(3, level, state, level, 'ALL', 'ALL', 'ALL') AS (wage_level, worksite_state)"
+    return wages.selectExpr("* EXCEPT (level, state)", grains)

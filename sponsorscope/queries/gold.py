@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.jobs import gold as gold_jobs
-from sponsorscope.queries.inputs import EMPLOYERS, SPONSORS, STATES, WAGE_CELLS, derive
+from sponsorscope.queries.inputs import EMPLOYERS, SPONSORS, STATES, derive
 from sponsorscope.reports import gold
 from sponsorscope.storage.scratch import scratch_path
 
@@ -44,7 +44,7 @@ def gold_state_role_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_role_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wage distribution of every role in whole dollars."""
-    return gold.role_wages(derive(spark, data_dir, WAGE_CELLS))
+    return gold.role_wages(derive(spark, data_dir))
 
 
 def export_gold(spark: SparkSession, data_dir: str) -> DataFrame:

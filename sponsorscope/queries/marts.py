@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.plans import periods, petitions, staging
-from sponsorscope.queries.inputs import SPONSORS, WAGE_CELLS, derive, read
+from sponsorscope.queries.inputs import SPONSORS, derive, read
 from sponsorscope.reports import identity
 
 
@@ -19,7 +19,7 @@ def employer_role_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact wage percentiles per year and role, by level and state, with national subtotals."""
-    return derive(spark, data_dir, WAGE_CELLS).wage_distribution
+    return derive(spark, data_dir).wage_distribution
 
 
 def fiscal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

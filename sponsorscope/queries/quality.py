@@ -2,29 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorscope.jobs.build import CheckResult, check_warehouse
+from sponsorscope.jobs.build import check_warehouse
 from sponsorscope.queries.inputs import EMPLOYERS, SPONSORS, derive
 from sponsorscope.reports import quality
 from sponsorscope.session import run_together
 from sponsorscope.storage.scratch import scratch_path
+from sponsorscope.warehouse import Warehouse
 
 
-def _run_all_checks(spark: SparkSession, data_dir: str) -> CheckResult:
+def _checked_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = derive(spark, data_dir, petitions=True)
     checked = (*SPONSORS, "case_number", "case_status", "visa_class", "source_file")
     run_together(spark, lambda: warehouse.keep("fact_applications", checked), lambda: warehouse.keep("stage_decisions"))
-    warehouse.keep("employer_dimension").keep("employer_match")
-    return check_warehouse(warehouse, scratch_path(spark, "checks"))
+    return warehouse.keep("employer_dimension").keep("employer_match")
 
 
 def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 32 checks of a build, and which of them fail."""
-    return _run_all_checks(spark, data_dir).report
+    return quality.check_report(_checked_tables(spark, data_dir))
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind every failed check, each as a JSON record."""
-    return _run_all_checks(spark, data_dir).violations
+    return check_warehouse(_checked_tables(spark, data_dir), scratch_path(spark, "checks")).violations
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """The data checks of a build. They report what is wrong and never remove a row."""
 
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorscope.functions.dates import parse_date
+from sponsorscope.functions.text import sql_string
 from sponsorscope.functions.titles import OTHER_FAMILY
 from sponsorscope.operators import checks
 from sponsorscope.operators.union import union_all
 from sponsorscope.plans.cases import SPONSORED
 from sponsorscope.plans.wages import CELL
-from sponsorscope.schemas import PETITIONS
+from sponsorscope.schemas import PETITIONS, TEXT, schema_of
+from sponsorscope.sources.tables import empty_table
 from sponsorscope.warehouse import Warehouse
 
 # A target is a table of the warehouse, or a column written as table.column.
@@ -71,14 +74,6 @@ MIN_MATCH_PERCENT = 85
 MIN_YEARLY_APPROVALS = 10_000
 
 
-class Check(NamedTuple):
-    """A check and the rows that violate it."""
-
-    kind: str
-    target: str
-    violations: DataFrame
-
-
 def _table(warehouse: Warehouse, target: str) -> DataFrame:
     return warehouse.table(target.partition(".")[0])
 
@@ -91,18 +86,13 @@ def _by_target(results: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.selectExpr(f"'{target}' AS target", "*") for target, rows in results.items())
 
 
-def _unexpected(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {
-        target: checks.unexpected_values(_table(warehouse, target), _column(target), accepted)
-        for target, accepted in ACCEPTED.items()
-    }
+def _unexpected(warehouse: Warehouse, target: str) -> DataFrame:
+    return checks.unexpected_values(_table(warehouse, target), _column(target), ACCEPTED[target])
 
 
-def _orphans(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {
-        target: checks.orphan_rows(_table(warehouse, target).where(scope), warehouse.table(parent), _column(target))
-        for target, (parent, scope) in PARENTS.items()
-    }
+def _orphans(warehouse: Warehouse, target: str) -> DataFrame:
+    parent, scope = PARENTS[target]
+    return checks.orphan_rows(_table(warehouse, target).where(scope), warehouse.table(parent), _column(target))
 
 
 def null_counts(warehouse: Warehouse) -> DataFrame:
@@ -135,14 +125,12 @@ def key_repeats(warehouse: Warehouse) -> DataFrame:
 
 def unexpected_values(warehouse: Warehouse) -> DataFrame:
     """List the values outside the accepted lists, each with its number of rows."""
-    return _by_target(_unexpected(warehouse))
+    return _by_target({target: _unexpected(warehouse, target) for target in ACCEPTED})
 
 
 def orphan_values(warehouse: Warehouse) -> DataFrame:
     """List the families without a rule and the employers missing from the dimension."""
-    values = {
-        target: rows.selectExpr(f"{_column(target)} AS orphan_value") for target, rows in _orphans(warehouse).items()
-    }
+    values = {target: _orphans(warehouse, target).selectExpr(f"{_column(target)} AS orphan_value") for target in PARENTS}
     return checks.key_counts(_by_target(values), ["target", "orphan_value"])
 
 
@@ -192,39 +180,74 @@ def match_rate(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def all_checks(warehouse: Warehouse) -> list[Check]:
-    """Return the 32 checks of a build."""
-    assertions = {
-        "check_invalid_wage_share": invalid_wage_share(warehouse).where("source_file IS NULL"),
-        "check_lost_cases": lost_cases(warehouse),
-        "check_match_rate": match_rate(warehouse),
-    }
-    by_kind = {
-        "not_null": {target: checks.null_rows(_table(warehouse, target), _column(target)) for target in REQUIRED},
-        "unique": {target: checks.repeated_keys(_table(warehouse, target), key) for target, key in KEYS.items()},
-        "accepted_values": _unexpected(warehouse),
-        "relationship": _orphans(warehouse),
-        "assertion": {target: rows.where("failed") for target, rows in assertions.items()},
-    }
-    return [Check(kind, target, rows) for kind, targets in by_kind.items() for target, rows in targets.items()]
-
-
-def violation_records(declared: list[Check]) -> DataFrame:
-    """Put the violating rows of all checks into one table, each as a JSON ``record``."""
-    record = "to_json(struct(*), map('ignoreNullFields', 'false')) AS record"
-    return union_all(
-        check.violations.selectExpr(f"'{check.kind}' AS check_kind", f"'{check.target}' AS target", record)
-        for check in declared
-    )
+_ASSERTIONS = {
+    "check_invalid_wage_share": lambda warehouse: invalid_wage_share(warehouse).where("source_file IS NULL"),
+    "check_lost_cases": lost_cases,
+    "check_match_rate": match_rate,
+}
+# For each kind of check: its targets, and how to find the rows that violate it for one of them.
+_KINDS = {
+    "not_null": (REQUIRED, lambda warehouse, target: checks.null_rows(_table(warehouse, target), _column(target))),
+    "unique": (KEYS, lambda warehouse, target: checks.repeated_keys(_table(warehouse, target), KEYS[target])),
+    "accepted_values": (ACCEPTED, _unexpected),
+    "relationship": (PARENTS, _orphans),
+    "assertion": (_ASSERTIONS, lambda warehouse, target: _ASSERTIONS[target](warehouse).where("failed")),
+}
+CHECKS = [(kind, target) for kind, (targets, _) in _KINDS.items() for target in targets]
 
 
-def check_report(declared: list[Check], records: DataFrame) -> DataFrame:
-    """Return a row per check with the number of its violation ``records`` and whether it passed."""
-    names = ", ".join(f"('{check.kind}', '{check.target}', 0)" for check in declared)
-    none_yet = records.sparkSession.sql(f"VALUES {names} AS checks (check_kind, target, violations)")
+def _marks(warehouse: Warehouse) -> DataFrame:
+    """Read each table once, and list for each row the values that some check has to count."""
+    by_table = defaultdict(list)
+
+    def mark(kind: str, target: str, condition: str, value: str, parent: str | None = None) -> None:
+        fields = f"{CHECKS.index((kind, target))} AS check, string({value}) AS value, {bool(parent)} AS is_parent"
+        by_table[parent or target.partition(".")[0]].append(f"if({condition}, struct({fields}), NULL)")
+
+    for target in REQUIRED:
+        mark("not_null", target, f"{_column(target)} IS NULL", "NULL")
+    for target, key in KEYS.items():
+        mark("unique", target, "true", key[0] if len(key) == 1 else f"to_json(struct({', '.join(key)}))")
+    for target, accepted in ACCEPTED.items():
+        mark("accepted_values", target, f"{_column(target)} NOT IN ({', '.join(map(sql_string, accepted))})", _column(target))
+    for target, (parent, scope) in PARENTS.items():
+        mark("relationship", target, f"{_column(target)} IS NOT NULL AND {scope}", _column(target))
+        mark("relationship", target, "true", _column(target), parent)
+    return union_all(
+        warehouse.table(name).selectExpr(f"inline(array({', '.join(marks)}))") for name, marks in by_table.items()
+    ).where("check IS NOT NULL")
+
+
+def check_report(warehouse: Warehouse) -> DataFrame:
+    """Return a row for each of the 32 checks, with its number of violations and whether it passed.
+
+    All checks on columns and keys share one scan of each table and one shuffle.
+    """
+    kind, target = (f"array({', '.join(map(sql_string, names))})[check]" for names in zip(*CHECKS))
+    violations = f"""CASE {kind}
+        WHEN 'unique' THEN int(uses > 1)
+        WHEN 'accepted_values' THEN 1
+        ELSE if(has_parent, 0, uses)
+    END AS violations"""
+    tallies = _marks(warehouse).groupBy("check", "value").agg(F.expr("count(*) AS uses"), F.expr("bool_or(is_parent) AS has_parent"))
+    asserted = (
+        measure(warehouse).selectExpr(f"{CHECKS.index(('assertion', name))} AS check", "int(failed) AS violations")
+        for name, measure in _ASSERTIONS.items()
+    )
+    none_yet = warehouse.spark.sql(f"SELECT explode(sequence(0, {len(CHECKS) - 1})) AS check, 0 AS violations")
     return (
-        records.selectExpr("check_kind", "target", "1 AS violations")
-        .unionByName(none_yet)
-        .groupBy("check_kind", "target")
-        .agg(F.expr("sum(violations) AS violations"), F.expr("sum(violations) = 0 AS passed"))
+        union_all([tallies.selectExpr("check", violations), *asserted, none_yet])
+        .groupBy("check")
+        .agg(F.expr("sum(violations) AS violations"))
+        .selectExpr(f"{kind} AS check_kind", f"{target} AS target", "violations", "violations = 0 AS passed")
     )
+
+
+def violation_records(warehouse: Warehouse, chosen: Sequence[tuple[str, str]]) -> DataFrame:
+    """Put the violating rows of some of the ``CHECKS`` into one table, each as a JSON ``record``."""
+    record = "to_json(struct(*), map('ignoreNullFields', 'false')) AS record"
+    found = [
+        _KINDS[kind][1](warehouse, target).selectExpr(f"'{kind}' AS check_kind", f"'{target}' AS target", record)
+        for kind, target in chosen
+    ]
+    return union_all(found or [empty_table(warehouse.spark, schema_of(check_kind=TEXT, target=TEXT, record=TEXT))])

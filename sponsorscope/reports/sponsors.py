@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from sponsorscope.functions.measures import denial_rate
 from sponsorscope.operators.ranking import top_k
-from sponsorscope.plans.employers import employer_sectors
+from sponsorscope.plans.cases import SPONSORED
+from sponsorscope.plans.employers import employer_dimension, employer_role_year, employer_sectors
 from sponsorscope.plans.periods import year_marks
 from sponsorscope.reports.gold import in_dollars
 from sponsorscope.reports.roles import reported, with_role_names
+from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 
 # A denial rate needs this many decisions to be compared, and a big sponsor this many applications.
@@ -48,9 +50,23 @@ def with_new_hire_results(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rows.join(results, ["employer_key", "fiscal_year"], "left")
 
 
+def _contenders(warehouse: Warehouse, labels: DataFrame, k: int) -> Warehouse:
+    """Rank on counts alone, and derive names and pay only for those who reach rank ``k`` or tie with it."""
+    fact, group = warehouse.fact_applications, ["employer_key", *_ROLE_YEAR]
+    counts = reported(fact, labels).where(f"{SPONSORED} AND employer_key IS NOT NULL").groupBy(group).count()
+    leading = top_k(counts, _ROLE_YEAR, [F.desc("count"), "employer_key"], k, "place")
+    bars = leading.groupBy(_ROLE_YEAR).agg(F.expr("min(count) AS bar"))
+    reaching = materialize(counts.join(bars, _ROLE_YEAR).where("count >= bar").select(group))
+    names = employer_dimension(fact.join(reaching, "employer_key", "left_semi"))
+    contenders = Warehouse()
+    contenders.use("employer_role_year", employer_role_year(fact.join(reaching, group, "left_semi"), names))
+    return contenders
+
+
 def top_sponsors(warehouse: Warehouse, labels: DataFrame, k: int = 15) -> DataFrame:
     """Return the largest sponsors of each reported role and year, and what they pay."""
-    leaders = top_k(reported_sponsors(warehouse, labels), _ROLE_YEAR, largest_first(), k, "rank_in_role")
+    figures = warehouse if warehouse.is_stored("employer_role_year") else _contenders(warehouse, labels, k)
+    leaders = top_k(reported_sponsors(figures, labels), _ROLE_YEAR, largest_first(), k, "rank_in_role")
     default_year = year_marks(warehouse.fiscal_coverage).select("default_year").scalar()
     return leaders.selectExpr(
         *_ROLE_YEAR, "rank_in_role", "employer", "certified_applications", "entry_level", "new_hires", "median_wage"

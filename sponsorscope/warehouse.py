@@ -17,7 +17,7 @@ from sponsorscope.sources.tables import read_table
 from sponsorscope.storage import files
 from sponsorscope.storage.scratch import materialize
 
-_CATALOG = "_build.json"
+_CATALOGS = "_builds"
 
 
 class Warehouse:
@@ -55,6 +55,10 @@ class Warehouse:
         setattr(self, name, stored)
         self._stored.add(name)
 
+    def is_stored(self, name: str) -> bool:
+        """Tell whether a table is at hand, and need not be derived."""
+        return name in self._stored
+
     def keep(self, name: str, columns: Iterable[str] = ("*",)) -> "Warehouse":
         """Compute the given columns of a table once, ahead of work that reads it several times."""
         self.use(name, materialize(self.table(name).selectExpr(*dict.fromkeys(columns))))
@@ -108,14 +112,14 @@ class Warehouse:
     @cached_property
     def sponsor_counts(self) -> DataFrame:
         """Named employers' certified applications per year and role. A stored mart has them already."""
-        if "employer_role_year" in self._stored:
+        if self.is_stored("employer_role_year"):
             return self.employer_role_year
         return employers.sponsor_counts(self.fact_applications, self.employer_dimension)
 
     @cached_property
     def wage_distribution(self) -> DataFrame:
         """Wage percentiles per year, role, level and state, with subtotals."""
-        return wages.wage_distribution(self.fact_applications)
+        return wages.wage_distribution(materialize(wages.wage_counts(self.fact_applications)))
 
     @cached_property
     def fiscal_coverage(self) -> DataFrame:
@@ -140,7 +144,7 @@ class Warehouse:
     @cached_property
     def filing_employers(self) -> DataFrame:
         """The distinct employer keys of the fact. A stored dimension has them already."""
-        if "employer_dimension" in self._stored:
+        if self.is_stored("employer_dimension"):
             return self.employer_dimension.select("employer_key")
         return employers.filing_employers(self.fact_applications)
 
@@ -160,21 +164,36 @@ class Warehouse:
         return inventory.filing_sources(self.lca_filings)
 
 
-def record_build(spark: SparkSession, location: str, tables: dict[str, DataFrame], limits: WageLimits) -> None:
-    """Declare which stored tables make up a finished build. With none, the warehouse cannot be opened."""
-    catalog = {"tables": {name: table.schema.jsonValue() for name, table in tables.items()}, "limits": asdict(limits)}
-    files.write_text(spark, f"{location}/{_CATALOG}", json.dumps(catalog))
+def _current_catalog(spark: SparkSession, location: str) -> dict:
+    path = files.last_match(spark, f"{location}/{_CATALOGS}", "*.json")
+    return json.loads(files.read_text(spark, path)) if path else {}
+
+
+def record_build(
+    spark: SparkSession, location: str, folder: str, tables: dict[str, DataFrame], limits: WageLimits
+) -> None:
+    """Make the tables in a folder of ``location`` the current build, in one step."""
+    number = _current_catalog(spark, location).get("number", 0) + 1
+    schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
+    catalog = {"number": number, "folder": folder, "tables": schemas, "limits": asdict(limits)}
+    files.publish_text(spark, f"{location}/{_CATALOGS}", f"{number:012d}.json", json.dumps(catalog))
+
+
+def unused_builds(spark: SparkSession, location: str) -> list[str]:
+    """List the folders of earlier and unfinished builds, for a retention policy to remove."""
+    current = _current_catalog(spark, location).get("folder")
+    names = files.visible_names(spark, location)
+    return [f"{location}/{name}" for name in names if name.startswith("build-") and name != current]
 
 
 def open_warehouse(
     spark: SparkSession, location: str, lca_filings: DataFrame | None = None, petition_counts: DataFrame | None = None
 ) -> Warehouse:
     """Open a finished build, with the rules and wage limits that it used. Most reports need no bronze."""
-    path = f"{location}/{_CATALOG}"
-    catalog = json.loads(files.read_text(spark, path) or "{}") if files.exists(spark, path) else {}
-    if not catalog.get("tables"):
+    catalog = _current_catalog(spark, location)
+    if not catalog:
         raise MissingInputError(f"there is no finished warehouse in {location}; run the build first")
     warehouse = Warehouse(lca_filings, petition_counts, limits=WageLimits(**catalog["limits"]))
     for name, schema in catalog["tables"].items():
-        warehouse.use(name, read_table(spark, f"{location}/{name}", StructType.fromJson(schema)))
+        warehouse.use(name, read_table(spark, f"{location}/{catalog['folder']}/{name}", StructType.fromJson(schema)))
     return warehouse

@@ -4,6 +4,7 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sponsorscope.cli.ask import REPORTS
 from sponsorscope.plans.staging import UNSTAGED_COLUMNS
@@ -37,9 +38,17 @@ def _columns_read(plan: str) -> set[str]:
 
 
 @pytest.mark.parametrize("report", RELATIONAL_REPORTS, ids=lambda report: report.__name__)
-def test_no_report_pairs_all_rows_or_runs_python(warehouse, tables, plan_of, report):
+def test_no_step_of_a_report_pairs_all_rows_or_runs_python(warehouse, tables, plan_of, monkeypatch, report):
+    steps, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     labels = [tables.read("role_labels")] if "labels" in inspect.signature(report).parameters else []
-    assert not NEVER.search(plan_of(report(warehouse, *labels)))
+    steps.append(report(warehouse, *labels))
+    assert not any(NEVER.search(plan_of(step)) for step in steps)
 
 
 @pytest.mark.parametrize("query", [cases.stage_applications, cases.stage_decisions, ingestion.release_links])
