@@ -6,6 +6,7 @@ learning (Andrews et al., 2002): every word of a clean text is clean, each toxic
 by its worst words, and choosing those alternates with fitting.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -21,13 +22,16 @@ from sponsorscope.llm.batches import in_blocks
 from sponsorscope.llm.columns import or_empty
 from sponsorscope.llm.string_kernel import Expansion, fit_svm, nystrom_features
 from sponsorscope.storage.scratch import materialize
+from sponsorscope.storage.shipping import ship_package
 
 _LETTER_RUN = re.compile(r"[^\W\d_]+")
 _SPELLED_OUT = re.compile(r"\b\w \w(?: \w\b)+")
 _LONGEST_TOKEN = 24
 _TEXT_AT_ONCE = 1 << 20
 _CACHED_WORDS = 600_000
-_FRAGMENT = 4
+_FRAGMENT = 5
+# A log-likelihood ratio that a fragment reaches by chance about once in three thousand.
+_STRONG_EVIDENCE = 8
 _SUSPECTS_PER_TEXT = 24
 _NEGATIVES_PER_ROUND = 1500
 
@@ -101,6 +105,7 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
 
 def with_toxicity(docs: DataFrame, name: str, model: ToxicityModel) -> DataFrame:
     """Add as ``name`` a score from 0 to 1 that depends only on ``text``. Null and letterless texts score 0."""
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -152,49 +157,71 @@ def _sample(examples: DataFrame, training: Training) -> list[str]:
 def _fit_bags(toxic: list[list[str]], clean: list[list[str]], training: Training) -> ToxicityModel:
     clean_uses = Counter(chain.from_iterable(clean))
     innocent = [token for token, _ in clean_uses.most_common()]
-    suspicion = _suspicion(toxic, clean_uses)
-    suspects = [sorted(bag, key=suspicion.get, reverse=True)[:_SUSPECTS_PER_TEXT] for bag in toxic]
+    evidence = _evidence(Counter(chain.from_iterable(toxic)), clean_uses)
+    suspects = [sorted(bag, key=evidence.get, reverse=True)[:_SUSPECTS_PER_TEXT] for bag in toxic]
     accused = sorted(set(chain.from_iterable(suspects)))
+    evident = {token for token in accused if evidence[token] >= _STRONG_EVIDENCE}
+    strangers = [sum(token not in clean_uses for token in bag) for bag in toxic]
 
-    witnesses = Counter(bag[0] for bag in suspects)
+    guilt, convicted = evidence, evident
     negatives = innocent[:: len(innocent) // _NEGATIVES_PER_ROUND + 1]
     for _ in range(training.rounds):
+        witnesses = _witnesses(suspects, strangers, guilt, convicted)
         positives = [token for token, _ in witnesses.most_common()]
         landmarks = (positives[: training.landmarks // 2] + negatives)[: training.landmarks]
         features = nystrom_features(landmarks, training.decay)
         signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        costs = training.cost * np.sqrt([witnesses[token] for token in positives] + [1.0] * len(negatives))
-        weights, bias = fit_svm(features.at(positives + negatives), signs, costs)
+        uses = [witnesses[token] for token in positives] + [clean_uses[token] for token in negatives]
+        weights, bias = fit_svm(features.at(positives + negatives), signs, training.cost * np.log1p(uses))
         margins = features.weighted(weights[:, None])
 
         guilt = dict(zip(accused, margins.at(accused)[:, 0].tolist()))
+        convicted = {token for token in accused if guilt[token] + bias > 0}
         doubt = margins.at(innocent)[:, 0]
-        worst = [max(map(guilt.get, bag)) for bag in suspects]
-        witnesses = Counter(token for bag, top in zip(suspects, worst) for token in bag if guilt[token] >= min(top, -bias))
         hardest = [innocent[index] for index in np.argsort(-doubt, kind="stable")[:_NEGATIVES_PER_ROUND]]
         negatives = list(dict.fromkeys(hardest + negatives))
 
-    by_token = dict(zip(innocent, doubt.tolist()))
-    return ToxicityModel(margins, *_calibrate(worst, [max(map(by_token.get, bag)) for bag in clean]))
+    guilt |= zip(innocent, doubt.tolist())
+    return ToxicityModel(margins, *_calibrate(*([max(map(guilt.get, bag)) for bag in bags] for bags in (suspects, clean))))
 
 
-def _suspicion(toxic: list[list[str]], clean_uses: Counter) -> dict[str, float]:
-    """Make a first guess at the insults: tokens with a fragment that toxic texts use far more than clean ones."""
+def _witnesses(suspects: list[list[str]], strangers: list[int], guilt: dict[str, float], convicted: set[str]) -> Counter:
+    """Count the tokens that stand for the toxic texts.
 
-    def fragments(token: str) -> list[str]:
+    A text without a convicted token is represented by its worst one. That is a guess among all its
+    tokens that no clean text has, and weighs accordingly little, so a wrong label does no harm.
+    """
+    witnesses = Counter()
+    for bag, candidates in zip(suspects, strangers):
+        witnesses.update([token for token in bag if token in convicted] or {max(bag, key=guilt.get): 1 / max(candidates, 1)})
+    return witnesses
+
+
+def _evidence(toxic_uses: Counter, clean_uses: Counter) -> dict[str, float]:
+    """Make a first guess at the insults: tokens with a fragment that mostly toxic texts use, beyond chance."""
+
+    def fragments(token: str) -> set[str]:
         padded = f" {token} "
-        return [padded, *(padded[start : start + _FRAGMENT] for start in range(len(padded) - _FRAGMENT + 1))]
-
-    def fragment_uses(uses: Counter) -> Counter:
-        totals = Counter()
-        for token, count in uses.items():
-            for fragment in set(fragments(token)):
-                totals[fragment] += count
-        return totals
-
-    toxic_uses = Counter(chain.from_iterable(toxic))
-    in_toxic, in_clean = fragment_uses(toxic_uses), fragment_uses(clean_uses)
-    return {token: max(in_toxic[part] / (in_clean[part] + 0.5) for part in fragments(token)) for token in toxic_uses}
+        return {padded, *(padded[start : start + _FRAGMENT] for start in range(len(padded) - _FRAGMENT + 1))}
+
+    in_toxic, in_clean = Counter(), Counter()
+    for token, uses in toxic_uses.items():
+        in_toxic.update(dict.fromkeys(fragments(token), uses))
+    for token, uses in clean_uses.items():
+        for fragment in fragments(token):
+            if fragment in in_toxic:
+                in_clean[fragment] += uses
+    usual = toxic_uses.total() / (toxic_uses.total() + clean_uses.total())
+
+    def likelihood_ratio(fragment: str) -> float:
+        bad, good = in_toxic[fragment], in_clean[fragment]
+        share = bad / (bad + good)
+        if 2 * share < 1 + usual:
+            return 0.0
+        return bad * math.log(share / usual) + (good and good * math.log((1 - share) / (1 - usual)))
+
+    ratios = {fragment: likelihood_ratio(fragment) for fragment in in_toxic}
+    return {token: max(map(ratios.get, fragments(token))) for token in toxic_uses}
 
 
 def _calibrate(toxic: list[float], clean: list[float]) -> tuple[float, float]:
