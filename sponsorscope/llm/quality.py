@@ -9,6 +9,8 @@ needs no shuffle and no Python.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,17 +40,16 @@ class Limits:
     """When a document is rejected.
 
     The base rules ask for ``min_words``, of which at most ``max_repeat_percent`` may lie in runs of
-    ``repeat_window`` words that occur twice. A distance counts only from its minimum length on,
-    because the histogram of a short text is mostly chance.
+    ``repeat_window`` words that occur twice. The other limits pair a minimum length, in characters or
+    words, with the largest distance allowed from there on. The shorter a text, the more of its
+    histogram is chance, and below the first length it is not judged.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.2
-    min_chars_for_classes: int = 200
-    max_word_distance: float = 0.33
-    min_words_for_words: int = 100
+    class_distances: Sequence[tuple[int, float]] = ((150, 0.36), (600, 0.26))
+    word_distances: Sequence[tuple[int, float]] = ((40, 0.42), (100, 0.32))
 
 
 def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 2000, languages: int = 256) -> list[Reference]:
@@ -120,10 +121,8 @@ def assess(text: Column, references: Sequence[Reference], limits: Limits = Limit
         n_words, nearest = found["n_words"], found["nearest"]
         repetitive = 100 * found["n_repeat_words"] > limits.max_repeat_percent * n_words
         base_failed = (n_words < limits.min_words) | repetitive
-        odd_classes = (F.length(text) >= limits.min_chars_for_classes) & (
-            nearest["class_distance"] > limits.max_class_distance
-        )
-        odd_words = (n_words >= limits.min_words_for_words) & (nearest["word_distance"] > limits.max_word_distance)
+        odd_classes = _too_far(F.length(text), nearest["class_distance"], limits.class_distances)
+        odd_words = _too_far(n_words, nearest["word_distance"], limits.word_distances)
         return F.struct(
             *(found[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
             base_failed.alias("base_failed"),
@@ -149,6 +148,10 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
+def _too_far(length: Column, distance: Column, limits: Sequence[tuple[int, float]]) -> Column:
+    return reduce(or_, ((length >= least) & (distance > most) for least, most in limits), F.lit(False))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
