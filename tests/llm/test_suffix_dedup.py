@@ -71,7 +71,7 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark):
 
 
 def test_windows_with_a_crowded_anchor_are_spread():
-    passage = prose("hot", 4).encode()
+    passage = prose("hot", 12).encode()
     texts = [(number, 0, prose(number, 20).encode() + passage + prose(-number, 20).encode()) for number in range(1, 300)]
     hottest, load = Counter(np.concatenate([anchors(text, 50) for *_, text in texts]).tolist()).most_common(1)[0]
     places = Segments.joined(list(cut_segments(texts, 50, np.array([hottest], np.uint64)))).places
