@@ -38,14 +38,14 @@ _NEGATIVES_PER_ROUND = 1500
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit. Of each label it takes at most ``max_texts`` texts with ``max_chars`` characters together."""
+    """Settings of the fit. Of each label it takes at most ``max_texts`` texts of ``max_chars`` characters in all."""
 
     max_texts: int = 4000
     max_chars: int = 12_000_000
     landmarks: int = 600
     decay: float = 0.5
-    cost: float = 10.0
-    rounds: int = 4
+    cost: float = 3.0
+    rounds: int = 3
 
 
 @dataclass(frozen=True)
@@ -182,10 +182,13 @@ def _fit_bags(toxic: list[list[str]], clean: list[list[str]], training: Training
         negatives = list(dict.fromkeys(hardest + negatives))
 
     guilt |= zip(innocent, doubt.tolist())
-    return ToxicityModel(margins, *_calibrate(*([max(map(guilt.get, bag)) for bag in bags] for bags in (suspects, clean))))
+    worst = ([max(map(guilt.get, bag)) for bag in bags] for bags in (suspects, clean))
+    return ToxicityModel(margins, *_calibrate(*worst))
 
 
-def _witnesses(suspects: list[list[str]], strangers: list[int], guilt: dict[str, float], convicted: set[str]) -> Counter:
+def _witnesses(
+    suspects: list[list[str]], strangers: list[int], guilt: dict[str, float], convicted: set[str]
+) -> Counter:
     """Count the tokens that stand for the toxic texts.
 
     A text without a convicted token is represented by its worst one. That is a guess among all its
@@ -193,7 +196,8 @@ def _witnesses(suspects: list[list[str]], strangers: list[int], guilt: dict[str,
     """
     witnesses = Counter()
     for bag, candidates in zip(suspects, strangers):
-        witnesses.update([token for token in bag if token in convicted] or {max(bag, key=guilt.get): 1 / max(candidates, 1)})
+        proven = [token for token in bag if token in convicted]
+        witnesses.update(proven or {max(bag, key=guilt.get): 1 / max(candidates, 1)})
     return witnesses
 
 
