@@ -19,8 +19,8 @@ def or_empty(name: str) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """Split a text at ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """Split a text at ASCII white space. Splitting at one fixed character spares a regular expression per word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def id_order() -> Column:

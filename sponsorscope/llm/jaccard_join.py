@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.batches import batch_of, in_blocks, rows_of
-from sponsorscope.llm.columns import LAST_ID, id_order, let, or_empty, shuffle_partitions, store_and_release, unused_name
+from sponsorscope.llm.columns import (
+    LAST_ID,
+    id_order,
+    let,
+    or_empty,
+    shuffle_partitions,
+    store_and_release,
+    unused_name,
+)
 from sponsorscope.llm.prefix_tree import OrderedSet, PrefixTree
 from sponsorscope.llm.shingles import private_counts, set_summary, shingles_of
 from sponsorscope.operators.components import connected_components
@@ -119,7 +127,8 @@ def _unpruned(sets: DataFrame, private: DataFrame, ratio: Fraction) -> DataFrame
     """Keep the sets that share enough shingles with the rest of the corpus to have a link at all."""
     shared = F.sum("size").over(Window.partitionBy("owner")) - F.coalesce("private", F.lit(0))
     counted = sets.join(private, "owner", "left").withColumn("shared", shared)
-    return store_and_release(counted.where(F.col("shared") >= _least_overlap(ratio)).select("set_id", "row", "size", "copies"))
+    hopeful = counted.where(F.col("shared") >= _least_overlap(ratio))
+    return store_and_release(hopeful.select("set_id", "row", "size", "copies"))
 
 
 def _ordered_paths(texts: DataFrame, sets: DataFrame, width: int, ratio: Fraction) -> DataFrame:
@@ -127,7 +136,8 @@ def _ordered_paths(texts: DataFrame, sets: DataFrame, width: int, ratio: Fractio
     chosen = texts.join(sets.select("row", "set_id"), "row").select("set_id", "data").dropDuplicates(["set_id"])
     postings = store_and_release(chosen.select("set_id", F.explode(shingles_of(F.col("data"), width)).alias("shingle")))
     element = F.shiftleft(F.floor(2 * F.log2("count")), _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
-    order = materialize(postings.groupBy("shingle").count().where("count > 1").select("shingle", element.alias("element")))
+    counts = postings.groupBy("shingle").count().where("count > 1")
+    order = materialize(counts.select("shingle", element.alias("element")))
 
     def commonest(prefix: Column) -> Column:
         top_class = F.shiftright(F.element_at(prefix, -1), _HASH_BITS)
@@ -157,16 +167,16 @@ def _tasks(paths: DataFrame, part_load: int) -> DataFrame:
     parts = F.greatest(F.ceil(load / part_load), for_speed)
 
     homes = materialize(paths.groupBy("home").agg(load.alias("load"), parts.alias("trees")))
-    leads = materialize(
-        paths.join(homes, "home").select("set_id", F.struct("load", "home").alias("own"), F.explode("prefix").alias("lead"))
-    )
+    own = F.struct("load", "home").alias("own")
+    leads = materialize(paths.join(homes, "home").select("set_id", own, F.explode("prefix").alias("lead")))
     hosts = materialize(leads.select("lead", F.col("own").alias("host")).distinct())
     visits = leads.join(hosts, "lead").where("own < host").select("set_id", "host.home").distinct()
     visitors = materialize(paths.drop("home", "prefix").join(materialize(visits), "set_id"))
     visiting = visitors.groupBy("home").agg(parts.alias("visiting"))
     layout = materialize(homes.join(visiting, "home", "left").fillna(0, "visiting").drop("load"))
 
-    everyone = paths.drop("prefix").withColumn("resides", F.lit(True)).unionByName(visitors.withColumn("resides", F.lit(False)))
+    residents = paths.drop("prefix").withColumn("resides", F.lit(True))
+    everyone = residents.unionByName(visitors.withColumn("resides", F.lit(False)))
     return (
         everyone.join(layout, "home")
         .withColumn("part", F.expr("if(resides, 0, trees) + pmod(xxhash64(set_id), if(resides, trees, visiting))"))

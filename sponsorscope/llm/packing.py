@@ -124,7 +124,9 @@ def best_fit(pieces: Iterable[Piece], capacity: int, limit: int) -> Iterator[tup
         yield contents, True
 
 
-def _pack_texts(vocabulary: Vocabulary, packing: Packing, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_texts(
+    vocabulary: Vocabulary, packing: Packing, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pieces = _cut(rows_of(batches), Encoder(vocabulary), packing.capacity)
     return _numbered(best_fit(pieces, packing.capacity, packing.open_sequences), 0)
 

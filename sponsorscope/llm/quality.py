@@ -22,7 +22,7 @@ from sponsorscope.operators.ranking import top_k
 _PLAIN = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]+"
 _CLASSES = {"capitals": r"[\p{Lu}\p{Lt}]", "digits": r"\p{N}", "punctuation": r"[.,;:?'\"()\p{Pd}\p{Pi}\p{Pf}、。]"}
 _SYMBOL = r"[#*$%&|<>]"
-_REFERENCES = "array<struct<language:string, class_shares:array<double>, words:array<string>, word_shares:array<double>>>"
+_REFERENCE = "struct<language:string, class_shares:array<double>, words:array<string>, word_shares:array<double>>"
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,9 @@ class Limits:
     word_distances: Sequence[tuple[int, float]] = ((40, 0.42), (100, 0.32))
 
 
-def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 2000, languages: int = 256) -> list[Reference]:
+def fit_references(
+    docs: DataFrame, common_words: int = 24, min_words: int = 2000, languages: int = 256
+) -> list[Reference]:
     """Derive a reference from all documents of each ``lang`` that has ``min_words`` words. Null is a language too.
 
     Only the references, of at most the ``languages`` largest, leave the cluster. Class shares are
@@ -123,12 +125,11 @@ def assess(text: Column, references: Sequence[Reference], limits: Limits = Limit
         base_failed = (n_words < limits.min_words) | repetitive
         odd_classes = _too_far(F.length(text), nearest["class_distance"], limits.class_distances)
         odd_words = _too_far(n_words, nearest["word_distance"], limits.word_distances)
-        return F.struct(
-            *(found[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-            base_failed.alias("base_failed"),
-            (~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))).alias("kept"),
-            *(nearest[name].alias(name) for name in ("language", "class_distance", "word_distance")),
-        )
+        kept = ~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))
+        verdict = found.dropFields("nearest").withField("base_failed", base_failed).withField("kept", kept)
+        for name in ("language", "class_distance", "word_distance"):
+            verdict = verdict.withField(name, nearest[name])
+        return verdict
 
     return let(let(words_of(text), measure), judge)
 
@@ -188,7 +189,7 @@ def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
 
 
 def _nearest(text: Column, words: Column, references: Sequence[Reference]) -> Column:
-    table = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
+    table = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), f"array<{_REFERENCE}>")
     vocabulary = sorted({word for reference in references for word in reference.words})
 
     def distances(reference: Column, uses: Column, classes: Column) -> Column:
@@ -202,7 +203,8 @@ def _nearest(text: Column, words: Column, references: Sequence[Reference]) -> Co
     def nearest(uses: Column, classes: Column) -> Column:
         return F.array_min(F.transform(table, lambda reference: distances(reference, uses, classes)))
 
-    return let(_word_counts(words, vocabulary), lambda uses: let(_class_shares(text), lambda kinds: nearest(uses, kinds)))
+    shares = _class_shares(text)
+    return let(_word_counts(words, vocabulary), lambda uses: let(shares, lambda classes: nearest(uses, classes)))
 
 
 def _repeated_words(words: Column, width: int) -> Column:

@@ -90,7 +90,8 @@ def _patterns(length: int, decay: float) -> tuple[np.ndarray, np.ndarray, np.nda
     positions = np.array(list(combinations(range(length), _ORDER))).T
     steps = np.arange(length) - np.arange(length)[:, None]
     fading = np.where(steps > 0, decay ** np.abs(steps - 1.0), 0)
-    return positions, (decay ** (positions[-1] - positions[0] - (_ORDER - 1))).astype(np.float32), fading.astype(np.float32)
+    weights = decay ** (positions[-1] - positions[0] - (_ORDER - 1))
+    return positions, weights.astype(np.float32), fading.astype(np.float32)
 
 
 def _subsequences(

@@ -102,8 +102,8 @@ def _crowded_anchors(texts: DataFrame, width: int, crowd: int) -> np.ndarray:
     stride = max(crowd // _PROBES_PER_CROWDED_ANCHOR, 1)
     first, last = F.pmod(F.xxhash64("doc", "checksum"), F.lit(stride)) + 1, F.length("data") - (width - 1)
     starts = F.when(first <= last, F.sequence(first.cast("int"), last, F.lit(stride)))
-    probes = texts.select(F.explode(F.transform(starts, lambda start: F.substring("data", start, width))).alias("probe"))
-    counts = probes.select(anchor("probe").alias("anchor")).groupBy("anchor").count()
+    probes = F.explode(F.transform(starts, lambda start: F.substring("data", start, width)))
+    counts = texts.select(probes.alias("probe")).groupBy(anchor("probe").alias("anchor")).count()
     listed = counts.where(F.col("count") >= _PROBES_PER_CROWDED_ANCHOR).select("anchor").toArrow()
     return np.sort(listed["anchor"].to_numpy().view(np.uint64))
 

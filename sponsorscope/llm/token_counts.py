@@ -43,7 +43,7 @@ def count_tokens(listing: DataFrame, separator: int, token_type: str = "<u2", bl
         raise InvalidInputError(f"the separator must be a {kind.name}, and a block must hold a token")
     ship_package(listing.sparkSession)
     sizes = listing.where("path IS NOT NULL").groupBy("path").agg(F.expr(f"max(length) div {kind.itemsize} AS total"))
-    blocks = sizes.where("total > 0").selectExpr("path", f"explode(sequence(0L, total - 1, {block_tokens})) AS first", "total")
+    blocks = sizes.where("total > 0").selectExpr("*", f"explode(sequence(0L, total - 1, {block_tokens})) AS first")
     scanned = materialize(
         blocks.repartition(shuffle_partitions(listing), "path", "first").mapInArrow(
             partial(_scan, separator, kind, block_tokens),
@@ -72,9 +72,11 @@ def count_tokens(listing: DataFrame, separator: int, token_type: str = "<u2", bl
     )
 
 
-def _scan(separator: int, kind: np.dtype, block_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    separator: int, kind: np.dtype, block_tokens: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Yield for each block the positions at which documents end. The end of a file ends an open document."""
-    for path, first, total in rows_of(batches):
+    for path, total, first in rows_of(batches):
         limit = min(first + block_tokens, total)
         with open_file(path) as file:
             tokens = np.frombuffer(file.read_at((limit - first) * kind.itemsize, first * kind.itemsize), kind)
@@ -82,5 +84,5 @@ def _scan(separator: int, kind: np.dtype, block_tokens: int, batches: Iterable[p
         if limit == total and tokens[-1] != separator:
             ends = np.append(ends, total)
         if len(ends):
-            block = {"path": path, "first": first, "total": total, "found": len(ends), "last_end": ends[-1], "ends": ends}
-            yield pa.record_batch({name: [value] for name, value in block.items()})
+            summary = {"path": path, "first": first, "total": total, "found": len(ends), "last_end": ends[-1]}
+            yield pa.RecordBatch.from_pylist([summary | {"ends": ends}])

@@ -23,6 +23,7 @@ from sponsorscope.storage.shipping import ship_package
 from sponsorscope.storage.streams import create_file, open_file
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BUFFER_BYTES = 1 << 22
 _RECORDS = pa.schema(
     {
@@ -121,7 +122,7 @@ def _page_record(date: str, page_id: int | None, url: str, payload: bytes, origi
         "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
     }
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     if original is None or original["page_id"] == page_id:
         return encode_record(headers, http_head + payload)
     reference = {
@@ -148,7 +149,8 @@ def _write_archive(folder: str, date: str, batches: Iterable[pa.RecordBatch]) ->
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (path,) in rows_of(batches):
         with io.BufferedReader(open_file(path), _BUFFER_BYTES) as archive:
-            for block in in_blocks(read_records(archive), lambda record: len(record.payload or b"") + 1024, _BUFFER_BYTES):
+            records = read_records(archive)
+            for block in in_blocks(records, lambda record: len(record.payload or b"") + 1024, _BUFFER_BYTES):
                 yield batch_of([(path, *record, _declared_digest(record)) for record in block], _RECORDS)
 
 

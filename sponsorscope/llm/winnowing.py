@@ -15,7 +15,7 @@ from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.columns import let
 
 # Patterns for tokens. Scripts that are written without spaces count by character.
-WORDS = r"[฀-໿぀-鿿]|[^\s.,;:!?฀-໿぀-鿿]+"
+WORDS = r"[\u0E00-\u0EFF\u3040-\u9FFF]|[^\s.,;:!?\u0E00-\u0EFF\u3040-\u9FFF]+"
 CHARACTERS = r"\S"
 
 _MARKS = "array<struct<position:int, hash:bigint>>"
@@ -58,12 +58,11 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def shared_marks(left: Column, right: Column) -> Column:
-    """Locate common passages: each ``hash`` of both fingerprints, with its last ``left`` and first ``right`` position."""
+    """Locate common passages: each shared ``hash``, with its last ``left`` and its first ``right`` position."""
 
     def tagged(marks: Column, side: int) -> Column:
-        return F.transform(
-            marks, lambda mark: F.struct(mark["hash"].alias("hash"), F.lit(side).alias("side"), mark["position"].alias("at"))
-        )
+        tag = F.lit(side).alias("side")
+        return F.transform(marks, lambda mark: F.struct(mark["hash"].alias("hash"), tag, mark["position"].alias("at")))
 
     def crossings(ordered: Column) -> Column:
         def crossing(mark: Column, i: Column) -> Column:

@@ -25,7 +25,8 @@ def prose(seed, length, vocabulary=5000):
     def word():
         if chance.random() < 0.3:
             return chance.choice(common)
-        return "".join("bakemilonu"[int(digit)] + "aeiou"[int(digit) % 5] for digit in str(chance.randrange(vocabulary)))
+        digits = map(int, str(chance.randrange(vocabulary)))
+        return "".join("bakemilonu"[digit] + "aeiou"[digit % 5] for digit in digits)
 
     return " ".join(word() for _ in range(length))
 

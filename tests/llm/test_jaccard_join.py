@@ -31,7 +31,7 @@ def expected_groups(rows, width, percent):
                 links[a], links[b], merged = links[a] + 1, links[b] + 1, groups[a] | groups[b]
                 for member in merged:
                     groups[member] = merged
-    smallest = [min((rows[index][0] for index in group if rows[index][0] is not None), default=None) for group in groups]
+    smallest = [min({rows[index][0] for index in group} - {None}, default=None) for group in groups]
     return bag(zip((row[0] for row in rows), map(len, sets), smallest, links))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sponsorscope.llm import queries
 from sponsorscope.llm.quality import Reference, assess, fit_references, keep_good_documents
-from tests.llm.support import documents, has_own_columns, odd_documents, prose, with_clashing_columns, words
+from tests.llm.support import bag, documents, has_own_columns, odd_documents, prose, with_clashing_columns, words
 
 
 def expected_counts(text):
@@ -73,7 +73,8 @@ def test_junk_goes_unless_it_is_too_short_to_tell(spark, references):
 
 
 def test_references_come_from_all_documents_of_a_language(spark):
-    rows = [(1, "A a b", "x", ""), (2, "a c b d e", "x", ""), (3, "z z z z", None, ""), (4, "q", "y", ""), (5, None, "x", "")]
+    texts = [("A a b", "x"), ("a c b d e", "x"), ("z z z z", None), ("q", "y"), (None, "x")]
+    rows = [(number, text, lang, "web") for number, (text, lang) in enumerate(texts)]
     found = fit_references(documents(spark, rows), common_words=2, min_words=4)
     assert [(entry.language, entry.words, entry.word_shares) for entry in found] == [
         ("x", ["a", "b"], [3 / 8, 2 / 8]),
@@ -93,7 +94,8 @@ def test_odd_and_empty_tables(spark):
 def test_the_query_agrees_with_the_labels_and_needs_no_python(spark, data_dir, corpus, corpus_labels):
     result = queries.quality_verdicts(spark, data_dir)
     found = {row.doc_id: row for row in result.collect()}
-    assert {doc_id: tuple(row[1:7]) for doc_id, row in found.items()} == {row[0]: expected_counts(row[1]) for row in corpus}
-    judged = [(found[doc_id], label["quality"]) for doc_id, label in corpus_labels.items() if not found[doc_id].base_failed]
+    assert bag(row[:7] for row in found.values()) == bag((row[0], *expected_counts(row[1])) for row in corpus)
+    labelled = ((found[doc_id], label["quality"]) for doc_id, label in corpus_labels.items())
+    judged = [(row, quality) for row, quality in labelled if not row.base_failed]
     assert sum(row.kept == quality for row, quality in judged) >= 0.98 * len(judged)
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()

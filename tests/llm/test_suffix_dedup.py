@@ -66,13 +66,13 @@ def test_texts_of_two_letters(spark, width, bucket_windows):
 def test_odd_rows_and_a_passage_that_most_documents_share(spark):
     passage = prose("hot", 15)
     rows = [(number, f"{prose(number, 10)} {passage} {prose(-number, 10)}") for number in range(200)]
-    rows += [(300, "a" * 200_000), (301, "a" * 49), (302, "ab" * 40_000), (303, "ba" * 30), (999, prose("long", 29_000))]
+    rows += [(300, "a" * 200_000), (301, "a" * 49), (302, "ab" * 40_000), (303, "ba" * 30)]
+    rows.append((999, prose("long", 29_000)))
     assert_spans(spark, rows + odd_documents(), 50, bucket_windows=4096)
 
 
 def test_windows_with_a_crowded_anchor_are_spread():
-    passage = prose("hot", 12).encode()
-    texts = [(number, 0, prose(number, 20).encode() + passage + prose(-number, 20).encode()) for number in range(1, 300)]
+    texts = [(number, 0, (prose(number, 20) + prose("hot", 12) + prose(-number, 20)).encode()) for number in range(300)]
     hottest, load = Counter(np.concatenate([anchors(text, 50) for *_, text in texts]).tolist()).most_common(1)[0]
     places = Segments.joined(list(cut_segments(texts, 50, np.array([hottest], np.uint64)))).places
     loads = defaultdict(int)

@@ -107,6 +107,7 @@ def test_held_out_labels_never_reach_the_model(spark, tmp_path):
 
 def test_held_out_accuracy_on_the_corpus(spark, data_dir, corpus_labels):
     found = [row for row in queries.toxicity_scores(spark, data_dir).collect() if row.held_out]
-    outcomes = Counter((corpus_labels[row.doc_id]["toxic"], row.predicted) for row in found if row.doc_id in corpus_labels)
+    labelled = (row for row in found if row.doc_id in corpus_labels)
+    outcomes = Counter((corpus_labels[row.doc_id]["toxic"], row.predicted) for row in labelled)
     assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]

@@ -58,9 +58,10 @@ def test_a_long_list_applied_in_several_passes(spark):
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
         return best and (best[0] + best[1], best[2])
 
-    pages = with_clashing_columns(spark.createDataFrame([(f"h://{host}{path}",) for host, path in places], "url string"))
+    decisions = [(f"h://{host}{path}", decide(host, path)) for host, path in places]
+    pages = with_clashing_columns(spark.createDataFrame([(url,) for url, _ in decisions], "url string"))
     judged = with_url_rule(pages, "decision", spark.createDataFrame(rules + useless, RULES), rules_per_pass=80)
-    assert bag(judged.select("url", "decision")) == bag((f"h://{host}{path}", decide(host, path)) for host, path in places)
+    assert bag(judged.select("url", "decision")) == bag(decisions)
     assert has_own_columns(judged, pages)
 
 

@@ -41,16 +41,18 @@ def test_ties_go_to_the_right(spark):
 def test_a_long_enough_passage_is_always_located_and_a_short_one_never(spark):
     def planted(seed, shared):
         passage = [f"p{seed}x{place}" for place in range(shared)]
-        return [" ".join([*(f"{side}{i}" for i in range(lead)), *passage, side]) for side, lead in (("l", 9), ("r", 14))]
+        return [" ".join([*side * lead, *passage, side]) for side, lead in (("l", 9), ("r", 14))]
 
-    pairs = spark.createDataFrame([(n, *planted(seed, n)) for seed in range(60) for n in (3, 8)], "n int, a string, b string")
+    rows = [(shared, *planted(seed, shared)) for seed in range(60) for shared in (3, 8)]
+    pairs = spark.createDataFrame(rows, "n int, a string, b string")
     for shared, matches in pairs.select("n", shared_marks(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect():
         assert {match.right - match.left for match in matches} == ({5} if shared == 8 else set())
 
 
 def test_likeness(spark):
     text = prose(1, 300)
-    rows = [(text, text.upper().replace(" ", " ,\n")), (text, prose(1, 150)), (text, prose(2, 300)), (None, ""), (None, "a")]
+    rows = [(text, other) for other in (text.upper().replace(" ", " ,\n"), prose(1, 150), prose(2, 300))]
+    rows += [(None, ""), (None, "a")]
     a, b = fingerprint(F.col("a")), fingerprint(F.col("b"))
     found = spark.createDataFrame(rows, "a string, b string").select(likeness(a, b), as_text(a) == as_text(b)).collect()
     assert [row[0] for row in found] == pytest.approx([1, 0.5, 0, 1, 0], abs=0.07)
