@@ -2,7 +2,8 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sponsorscope import schemas
 from sponsorscope.cli import options
@@ -42,8 +43,11 @@ def build(spark: SparkSession, chosen: Namespace) -> bool:
 
 def update(spark: SparkSession, chosen: Namespace) -> bool:
     """Carry newly arrived rows through a built warehouse, check it, and count the rows that they revise."""
-    places = ((chosen.new_filings, schemas.FILINGS), (chosen.new_petitions, schemas.PETITIONS))
-    arrived = Bronze(*(read_table(spark, path, schema) if path else empty_table(spark, schema) for path, schema in places))
+
+    def rows_at(path: str | None, schema: StructType) -> DataFrame:
+        return read_table(spark, path, schema) if path else empty_table(spark, schema)
+
+    arrived = Bronze(rows_at(chosen.new_filings, schemas.FILINGS), rows_at(chosen.new_petitions, schemas.PETITIONS))
     result = update_warehouse(chosen.warehouse, Bronze(*options.bronze(spark, chosen)), arrived)
     options.deliver(result.revisions())
     return _report_checks(result.build.checks)

@@ -29,7 +29,8 @@ def stream_ingest(spark: SparkSession, chosen: Namespace) -> None:
         arriving = stream_table(spark, chosen.raw, schemas.RAW_FILES, chosen.files_per_batch)
         ingest.stream_ingest(arriving, lake, schedule).awaitTermination()
     else:
-        ingest.stream_folder(FolderLanding(spark, chosen.raw, chosen.files_per_batch), lake, schedule).awaitTermination()
+        landing = FolderLanding(spark, chosen.raw, chosen.files_per_batch)
+        ingest.stream_folder(landing, lake, schedule).awaitTermination()
 
 
 def stream_fact(spark: SparkSession, chosen: Namespace) -> None:

@@ -7,6 +7,7 @@ update that is stopped leaves the previous one whole and can simply be run again
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -50,12 +51,12 @@ class Update:
 
     def revisions(self) -> DataFrame:
         """Count each table's inserted, updated, deleted and unchanged rows, beside its new control total."""
-        return union_all(
-            revision_counts(self.before.table(name), self.build.warehouse.table(name), key, CONTROL_FIGURES[name]).selectExpr(
-                f"'{name}' AS table_name", "*"
-            )
-            for name, key in TABLE_KEYS.items()
-        )
+
+        def counts(name: str) -> DataFrame:
+            versions = self.before.table(name), self.build.warehouse.table(name)
+            return revision_counts(*versions, TABLE_KEYS[name], CONTROL_FIGURES[name])
+
+        return union_all(counts(name).selectExpr(f"'{name}' AS table_name", "*") for name in TABLE_KEYS)
 
 
 def update_warehouse(location: str, bronze: Bronze, arrived: Bronze) -> Update:
@@ -79,27 +80,11 @@ def update_warehouse(location: str, bronze: Bronze, arrived: Bronze) -> Update:
         touched, *_ = run_together(
             spark,
             lambda: _store_cases(draft, before, arrived.filings),
-            lambda: (draft.store("filing_sources", "role_rules"), draft.store_as("filed_tax_digits", tax_digits)),
+            lambda: draft.store("filing_sources", "role_rules"),
+            lambda: draft.store_as("filed_tax_digits", tax_digits),
             lambda: after.keep("stage_decisions").keep("decision_pivot"),
         )
-
-        def renew(name: str, scope: list[str], derive: Callable[[DataFrame], DataFrame]) -> None:
-            groups = touched.select(scope).distinct()
-            renewed = derive(after.fact_applications.join(groups, scope, "left_semi"))
-            kept = before.table(name).join(groups, scope, "left_anti")
-            draft.store_as(name, kept.unionByName(renewed).select(before.table(name).columns))
-
-        def renew_employers() -> None:
-            renew("employer_dimension", ["employer_key"], employers.employer_dimension)
-            renew("employer_role_year", ["employer_key"], lambda fact: employers.employer_role_year(fact, after.employer_dimension))
-
-        run_together(
-            spark,
-            renew_employers,
-            lambda: renew("wage_distribution", ["fiscal_year", "role_family"], lambda fact: wages.wage_distribution(materialize(wages.wage_counts(fact)))),
-            lambda: renew("fiscal_coverage", ["fiscal_year"], periods.fiscal_coverage),
-            lambda: draft.store("employer_match", "employer_outcomes"),
-        )
+        _store_marts(draft, before, touched)
         return Update(before, draft.publish())
 
 
@@ -130,3 +115,29 @@ def _store_cases(draft: Draft, before: Warehouse, filings: DataFrame) -> DataFra
         lambda: materialize(left.select(groups).union(dated.select(groups)).distinct()),
     )
     return touched
+
+
+def _store_marts(draft: Draft, before: Warehouse, touched: DataFrame) -> None:
+    after = draft.warehouse
+
+    def renew(name: str, scope: list[str], derive: Callable[[DataFrame], DataFrame]) -> None:
+        groups = touched.select(scope).distinct()
+        renewed = derive(after.fact_applications.join(groups, scope, "left_semi"))
+        kept = before.table(name).join(groups, scope, "left_anti")
+        draft.store_as(name, kept.unionByName(renewed).select(before.table(name).columns))
+
+    def renew_employers() -> None:
+        renew("employer_dimension", ["employer_key"], employers.employer_dimension)
+        under_new_names = partial(employers.employer_role_year, dimension=after.employer_dimension)
+        renew("employer_role_year", ["employer_key"], under_new_names)
+
+    def wage_distribution(fact: DataFrame) -> DataFrame:
+        return wages.wage_distribution(materialize(wages.wage_counts(fact)))
+
+    run_together(
+        after.spark,
+        renew_employers,
+        lambda: renew("wage_distribution", ["fiscal_year", "role_family"], wage_distribution),
+        lambda: renew("fiscal_coverage", ["fiscal_year"], periods.fiscal_coverage),
+        lambda: draft.store("employer_match", "employer_outcomes"),
+    )

@@ -60,7 +60,11 @@ def revision_counts(before: DataFrame, after: DataFrame, key: Sequence[str], fig
     pairs = before.selectExpr(pairing, "struct(*) AS old").join(
         after.selectExpr(pairing, "struct(*) AS new", f"{figure} AS figure"), "key", "full"
     )
-    change = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' WHEN {equal} THEN 'unchanged' ELSE 'updated' END"
+    change = f"""CASE
+        WHEN old IS NULL THEN 'inserted'
+        WHEN new IS NULL THEN 'deleted'
+        ELSE if({equal}, 'unchanged', 'updated')
+    END"""
     return pairs.selectExpr(f"{change} AS change", "figure").selectExpr(
         *(f"count_if(change = '{kind}') AS {kind}" for kind in ("inserted", "updated", "deleted", "unchanged")),
         "coalesce(sum(figure), 0) AS control_total",

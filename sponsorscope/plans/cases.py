@@ -19,7 +19,7 @@ PAID = "is_wage_valid AND is_full_time"
 PAID_WAGE = f"if({PAID}, annual_wage, NULL)"
 ENTRY_LEVEL = "(seniority = 'entry' OR wage_level = 'I')"
 
-# A case number like I-200-24123-456789 holds the year and day of its receipt. This is the year and the hundreds of days.
+# A case number like I-200-24123-456789 holds the year and day of its receipt. This groups them by a hundred days.
 CASE_RANGE = "substring(case_number, 7, 3)"
 
 LABEL_COLUMNS = ("case_number", "role_family", "seniority", "is_data_role")

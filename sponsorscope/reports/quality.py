@@ -130,7 +130,9 @@ def unexpected_values(warehouse: Warehouse) -> DataFrame:
 
 def orphan_values(warehouse: Warehouse) -> DataFrame:
     """List the families without a rule and the employers missing from the dimension."""
-    values = {target: _orphans(warehouse, target).selectExpr(f"{_column(target)} AS orphan_value") for target in PARENTS}
+    values = {
+        target: _orphans(warehouse, target).selectExpr(f"{_column(target)} AS orphan_value") for target in PARENTS
+    }
     return checks.key_counts(_by_target(values), ["target", "orphan_value"])
 
 
@@ -209,7 +211,8 @@ def _marks(warehouse: Warehouse) -> DataFrame:
     for target, key in KEYS.items():
         mark("unique", target, "true", key[0] if len(key) == 1 else f"to_json(struct({', '.join(key)}))")
     for target, accepted in ACCEPTED.items():
-        mark("accepted_values", target, f"{_column(target)} NOT IN ({', '.join(map(sql_string, accepted))})", _column(target))
+        listed = ", ".join(map(sql_string, accepted))
+        mark("accepted_values", target, f"{_column(target)} NOT IN ({listed})", _column(target))
     for target, (parent, scope) in PARENTS.items():
         mark("relationship", target, f"{_column(target)} IS NOT NULL AND {scope}", _column(target))
         mark("relationship", target, "true", _column(target), parent)
@@ -229,7 +232,8 @@ def check_report(warehouse: Warehouse) -> DataFrame:
         WHEN 'accepted_values' THEN 1
         ELSE if(has_parent, 0, uses)
     END AS violations"""
-    tallies = _marks(warehouse).groupBy("check", "value").agg(F.expr("count(*) AS uses"), F.expr("bool_or(is_parent) AS has_parent"))
+    by_value = _marks(warehouse).groupBy("check", "value")
+    tallies = by_value.agg(F.expr("count(*) AS uses"), F.expr("bool_or(is_parent) AS has_parent"))
     asserted = (
         measure(warehouse).selectExpr(f"{CHECKS.index(('assertion', name))} AS check", "int(failed) AS violations")
         for name, measure in _ASSERTIONS.items()

@@ -43,8 +43,11 @@ class _Commit:
         return list(chain.from_iterable(self.change_sets))
 
     def within(self, parts: Collection[str]) -> "_Commit":
-        snapshot, *changes = ([name for name in names if _part(name) in parts] for names in (self.snapshot, *self.change_sets))
-        return replace(self, snapshot=snapshot, change_sets=list(filter(None, changes)))
+        def chosen(folders: Sequence[str]) -> list[str]:
+            return [folder for folder in folders if _part(folder) in parts]
+
+        change_sets = list(filter(None, map(chosen, self.change_sets)))
+        return replace(self, snapshot=chosen(self.snapshot), change_sets=change_sets)
 
 
 def _part(folder: str) -> str:
@@ -172,9 +175,10 @@ class KeyedTable:
     def _write_changes(self, changes: DataFrame, state: _Commit) -> list[str]:
         return self._write("changes", changes, DELETED, f"{state.number}L AS _sequence")
 
-    def _write(self, kind: str, rows: DataFrame, *more_columns: str) -> list[str]:
-        declared = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
-        folder, rows = f"{kind}-{uuid4().hex}", rows.selectExpr(*declared, *more_columns)
+    def _write(self, purpose: str, rows: DataFrame, *more_columns: str) -> list[str]:
+        types = {column.name: column.dataType.simpleString() for column in self.schema}
+        declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        folder, rows = f"{purpose}-{uuid4().hex}", rows.selectExpr(*declared, *more_columns)
         writer = rows.selectExpr("*", self._part_sql()).write.partitionBy("key_part") if self.key_range else rows.write
         writer.parquet(f"{self.path}/{folder}", compression="zstd")
         if not self.key_range:

@@ -44,7 +44,7 @@ def write_json_list(
     comma = F.when(F.col("row_position") < count, ",").otherwise("")
     frame = numbered.sparkSession.sql(f"SELECT {count}L AS items")
     ends = frame.select(F.inline(F.array(_line(F.lit(0), opening), _line(F.col("items") + 1, closing))))
-    lines = numbered.select(_line(F.col("row_position"), F.concat(item, comma)).alias("line")).select("line.*").union(ends)
+    lines = ends.union(numbered.select("row_position", F.concat(item, comma)))
     rows_per_part = max(part_rows, (count + 1) // _MAX_PARTS + 1)
     parts = lines.repartitionById((count + 1) // rows_per_part + 1, F.expr(f"int(position div {rows_per_part})"))
     parts.sortWithinPartitions("position").select("text").write.mode("overwrite").text(path)

@@ -40,4 +40,5 @@ def file_statuses(lake: Lake) -> DataFrame:
         .agg(F.expr("count(*) AS bronze_rows"))
     )
     counted = "if(status = 'processed', coalesce(bronze_rows, 0), NULL) AS bronze_rows"
-    return lake.known_files().join(stored_rows, "file_path", "left").selectExpr("file_path", "status", "sha256", counted)
+    files = lake.known_files().join(stored_rows, "file_path", "left")
+    return files.selectExpr("file_path", "status", "sha256", counted)

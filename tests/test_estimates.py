@@ -196,9 +196,10 @@ def test_a_family_takes_the_place_of_a_withheld_rule(warehouse):
 
 
 def test_a_stray_year_does_not_flatten_the_wage_trend(spark):
+    wages = {2022: "100000", 2023: "110000", 2024: "121000", 2025: None}
     filings = [
-        filing(f"{year}-{number}", decision_date=f"{year}-01-15", wage_rate_of_pay_from=str(100_000 * 1.1 ** (year - 2022)))
-        for year in range(2022, 2026)
+        filing(f"{year}-{number}", decision_date=f"{year}-01-15", wage_rate_of_pay_from=wage)
+        for year, wage in wages.items()
         for number in range(200)
     ]
     estimated = learned_wage_estimate(Warehouse(frame(spark, [*filings, filing("stray", decision_date="1024-01-15")])))

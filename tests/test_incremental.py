@@ -59,7 +59,8 @@ def test_releases_merge_in_any_order_and_any_number_of_times(spark, tmp_path):
 
 def test_a_small_batch_reads_only_its_part_of_a_large_fact(spark, tmp_path):
     fact = StoredFact(spark, str(tmp_path), RULES)
-    fact.merge(frame(spark, [filing(f"I-200-{year}{day:03d}-1", OLD) for year in range(20, 26) for day in range(1, 366)]))
+    numbers = (f"I-200-{year}{day:03d}-1" for year in range(20, 26) for day in range(1, 366))
+    fact.merge(frame(spark, [filing(number, OLD) for number in numbers]))
     batch = frame(spark, [filing("I-200-25301-1", NEW), filing("I-200-25302-2", NEW)])
     needed = {Path(path).name for path in fact.cases.lookup(batch).inputFiles()}
     (part,) = {Path(path).parent.name for path in fact.cases.lookup(batch).inputFiles()}

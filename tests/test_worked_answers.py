@@ -22,7 +22,8 @@ def _table(spark, rows, schema):
 
 def _warehouse(spark, groups, petitions=()):
     """Build from pairs of a number of filings and what they have in common."""
-    filings = [filing(f"{group}-{copy}", **changes) for group, (count, changes) in enumerate(groups) for copy in range(count)]
+    alike = (changes for count, changes in groups for _ in range(count))
+    filings = [filing(str(number), **changes) for number, changes in enumerate(alike)]
     rules = _table(spark, [*RULES, Rule(3, COOK, "cook", False)], schemas.ROLE_RULES)
     return Warehouse(frame(spark, filings), frame(spark, petitions, schemas.PETITIONS), rules).keep("fact_applications")
 
@@ -44,13 +45,14 @@ def labels(spark):
 def years(spark):
     """Fiscal 2020 stands alone before a gap. 2024 is complete, and 2025 has only November and January."""
     every_month = [f"{2024 - (month > 9)}-{month:02d}-01" for month in range(1, 13)]
+    beginners = {"employer_name": "Orr", "pw_wage_level": "I", "wage_rate_of_pay_from": "60000"}
     return _warehouse(
         spark,
         [
             (1, {"decision_date": "2019-11-01", "job_title": "Cook"}),
             *((1, {"decision_date": day, "case_status": "Denied"}) for day in every_month),
             (20, {"decision_date": "2023-11-02"}),
-            (7, {"decision_date": "2024-06-02", "employer_name": "Orr", "pw_wage_level": "I", "wage_rate_of_pay_from": "60000"}),
+            (7, {"decision_date": "2024-06-02", **beginners}),
             (19, {"decision_date": "2024-01-02", "job_title": "SWE"}),
             (21, {"decision_date": "2024-11-02"}),
             (4, {"decision_date": "2025-01-02", "worksite_state": "OH"}),
@@ -217,7 +219,10 @@ def test_entry_pay_and_premiums(employers):
         (2025, ANALYST, "OH", 1, 1, 100_000, 90_000, 1.1111),
     )
     _assert_rows(
-        market.wage_premium(employers), ("AL", 2025, 5, 1, 4, 0), ("BO", 2025, 2, 1.1111, 0, 0), ("CY", 2025, 3, 0.8889, 0, 3)
+        market.wage_premium(employers),
+        ("AL", 2025, 5, 1, 4, 0),
+        ("BO", 2025, 2, 1.1111, 0, 0),
+        ("CY", 2025, 3, 0.8889, 0, 3),
     )
 
 
@@ -233,8 +238,9 @@ def test_profiles_count_part_time_pay(employers, labels):
 
 
 def test_title_reports(spark, labels):
-    counts = {"Data Analyst": 4, "SWE Data Analyst": 2, "Data Analyst B": 1, "Data Analyst A": 1, "SWE": 1, "Poet": 2, "POET": 1}
-    warehouse = _warehouse(spark, [(count, {"job_title": title}) for title, count in (counts | {"Mime": 1}).items()])
+    counts = {"Data Analyst": 4, "SWE Data Analyst": 2, "Data Analyst B": 1, "Data Analyst A": 1, "SWE": 1}
+    counts |= {"Poet": 2, "POET": 1, "Mime": 1}
+    warehouse = _warehouse(spark, [(count, {"job_title": title}) for title, count in counts.items()])
     _assert_rows(
         titles.rule_overlaps(warehouse),
         (ANALYST, ANALYST, 4, 8, "data analyst"),
@@ -263,10 +269,17 @@ def test_status_changes_follow_a_case_from_release_to_release(spark):
 
 def test_progress_backlog_and_inventory(spark):
     name = "{}_LCA_Disclosure_Data_FY2025_Q{}.xlsx".format
-    sizes = {name("same", 1): 1, name("new", 1): 10, name("edited", 1): 100, name("old", 1): 1000, name("same", 2): 1, "x": 5}
-    listing = TableLanding(frame(spark, [raw_file(f"lca/{file}", bytes(size)) for file, size in sizes.items()], schemas.RAW_FILES))
-    recorded = [(name("same", 1), "1", "xlsx-2", 7), (name("edited", 1), "0", "xlsx-2", 8), (name("old", 1), "1", "xlsx-1", 9)]
-    recorded += [(name("same", 2), "1", "xlsx-2", 3), (name("gone", 3), "1", "xlsx-2", 4)]
+    sizes = {name(kind, 1): size for kind, size in (("same", 1), ("new", 10), ("edited", 100), ("old", 1000))}
+    sizes |= {name("same", 2): 1, "notes.txt": 5}
+    files = [raw_file(f"lca/{file}", bytes(size)) for file, size in sizes.items()]
+    listing = TableLanding(frame(spark, files, schemas.RAW_FILES))
+    recorded = [
+        (name("same", 1), "1", "xlsx-2", 7),
+        (name("edited", 1), "0", "xlsx-2", 8),
+        (name("old", 1), "1", "xlsx-1", 9),
+        (name("same", 2), "1", "xlsx-2", 3),
+        (name("gone", 3), "1", "xlsx-2", 4),
+    ]
     columns = ("source_file", "source_etag", "reader_version", "row_count")
     manifests = frame(spark, [dict(zip(columns, row), sha256="ab") for row in recorded], schemas.MANIFESTS)
 
@@ -276,7 +289,8 @@ def test_progress_backlog_and_inventory(spark):
         ("lca", 2025, 2, 1, 1, 3, 0, True),
     )
     backlog = ingestion.files_per_status(ingestion.ingest_plan(listing.files(), manifests), "action")
-    _assert_rows(backlog, ("lca", "unchanged", 2), *(("lca", action, 1) for action in ("new", "replaced", "outdated", "ignored")))
+    once = [("lca", action, 1) for action in ("new", "replaced", "outdated", "ignored")]
+    _assert_rows(backlog, ("lca", "unchanged", 2), *once)
     _assert_rows(
         inventory.source_inventory(manifests.where("row_count = 4"), frame(spark, [filing("a", source_file="f")] * 2)),
         ("manifest", name("gone", 3), "ab", 4),
@@ -285,7 +299,8 @@ def test_progress_backlog_and_inventory(spark):
 
 
 def test_the_menu_keeps_groups_together_and_puts_unlisted_families_last(spark):
-    rows = [("z", "1", "X", True), ("b", "2", "Y", True), ("y", "3", "X", True), ("A", "4", "x", True), ("c", "5", "Y", False)]
+    rows = [("z", "1", "X", True), ("b", "2", "Y", True), ("y", "3", "X", True), ("A", "4", "x", True)]
+    rows.append(("c", "5", "Y", False))
     _assert_rows(
         roles.role_menu(_table(spark, rows, schemas.ROLE_LABELS), ["c", "absent", "z", "b"]),
         ("z", "1", "X", 1, 1),
