@@ -70,8 +70,8 @@ def _jobs(uses: DataFrame) -> DataFrame:
         )
     )
     is_telling = F.col("usual_code").rlike(_SPECIFIC_OCCUPATION) & F.expr("usual_cases * 2 > cases")
-    code, firmness = F.when(is_telling, F.col("usual_code")), F.expr("pow(usual_cases / cases, 4) * cases AS firmness")
-    rated = materialize(themes.select("theme", code.alias("code"), firmness))
+    code, firmness = F.when(is_telling, F.col("usual_code")), F.expr("pow(usual_cases / (cases + 1), 4) * cases")
+    rated = materialize(themes.select("theme", code.alias("code"), firmness.alias("firmness")))
     jobs = (
         mentions.join(rated, "theme")
         .groupBy("job", "theme", "code", "firmness")
