@@ -21,11 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.batches import batch_of, in_blocks, rows_of
 from sponsorscope.llm.columns import or_empty
-from sponsorscope.llm.tokenization import TOKEN, Encoder, Vocabulary
+from sponsorscope.llm.tokenization import TOKEN, Encoder, Vocabulary, encoder_for
 from sponsorscope.storage.scratch import materialize
 from sponsorscope.storage.shipping import ship_package
 
-_TEXT_BYTES_AT_ONCE = 1 << 18
 _TOKEN_BYTES_PER_BATCH = 1 << 22
 _SEQUENCE_BITS = 32
 _PLACED = pa.schema(
@@ -127,7 +126,7 @@ def best_fit(pieces: Iterable[Piece], capacity: int, limit: int) -> Iterator[tup
 def _pack_texts(
     vocabulary: Vocabulary, packing: Packing, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pieces = _cut(rows_of(batches), Encoder(vocabulary), packing.capacity)
+    pieces = _cut(rows_of(batches), encoder_for(vocabulary), packing.capacity)
     return _numbered(best_fit(pieces, packing.capacity, packing.open_sequences), 0)
 
 
@@ -149,12 +148,12 @@ def _keep_emptiest_open(pieces: Iterable[Piece], packing: Packing) -> Iterator[t
 
 
 def _cut(documents: Iterable[tuple], encoder: Encoder, capacity: int) -> Iterator[Piece]:
-    for block in in_blocks(documents, lambda row: len(row[1]) + 1, _TEXT_BYTES_AT_ONCE):
-        for (doc_id, _), ids in zip(block, encoder.encode([text for _, text in block])):
-            total = len(ids) // TOKEN.itemsize
-            for start in range(0, total, capacity):
-                part = ids[start * TOKEN.itemsize : (start + capacity) * TOKEN.itemsize]
-                yield Piece(doc_id, start, len(part) // TOKEN.itemsize, total, part)
+    for doc_id, text in documents:
+        ids = encoder.encode(text)
+        total = len(ids) // TOKEN.itemsize
+        for start in range(0, total, capacity):
+            part = ids[start * TOKEN.itemsize : (start + capacity) * TOKEN.itemsize]
+            yield Piece(doc_id, start, len(part) // TOKEN.itemsize, total, part)
 
 
 def _numbered(sequences: Iterable[tuple[list[Piece], bool]], first_task: int) -> Iterator[pa.RecordBatch]:

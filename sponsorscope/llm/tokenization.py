@@ -1,9 +1,11 @@
 """Texts as token ids, stored as little-endian unsigned 32-bit numbers."""
 
 import os
-from collections.abc import Iterator
+import re
+import string
+import struct
 from dataclasses import dataclass
-from itertools import chain, filterfalse
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,8 +15,13 @@ from sponsorscope.storage.streams import open_file
 
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 690_000
+_MISSES_BEFORE_RESET = 10 * _CACHED_WORDS
+_LONGEST_CACHED_WORD = 32
 _SPACING_PROBE = b" It's  two\nlines,\t12 words "
+_LETTERS = "".join(letter for letter in map(chr, (*range(0x80), *range(0xC0, 0x100))) if letter.isalpha())
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
 
 @dataclass(frozen=True)
@@ -38,36 +45,74 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes the documents of one task.
+    """Encodes documents.
 
     If the tokenizer ignores how words are spaced, a text's ids are those of its words in a row.
     Each distinct word is then encoded only once, which is several times faster.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         with open_file(vocabulary.path) as file:
-            self._tokenizer = Tokenizer.from_buffer(file.read())
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = vocabulary.plain_specials
-        self._end = np.array(vocabulary.end_id, TOKEN).tobytes()
-        self._by_word = b"".join(self._ids([_SPACING_PROBE])) == b"".join(self._ids(_SPACING_PROBE.split()))
-        self._words: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Return the ids of each UTF-8 text, followed by the id that ends a document."""
-        if not self._by_word:
-            return [ids + self._end for ids in self._ids(texts)]
-        if len(self._words) > _CACHED_WORDS:
-            self._words.clear()
-        documents = [text.split() for text in texts]
-        unseen = list(set(filterfalse(self._words.__contains__, chain.from_iterable(documents))))
-        self._words.update(zip(unseen, self._ids(unseen)))
-        return [b"".join(map(self._words.__getitem__, words)) + self._end for words in documents]
-
-    def _ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-            yield np.array(encoding.ids, TOKEN).tobytes()
+            tokenizer = Tokenizer.from_buffer(file.read())
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = vocabulary.plain_specials
+        self._words, self._end = _WordIds(tokenizer), _packed([vocabulary.end_id])
+        self._by_word = self._words.of_text(_SPACING_PROBE) == self._word_by_word(_SPACING_PROBE)
+
+    def encode(self, text: bytes) -> bytes:
+        """Return the ids of a UTF-8 text, followed by the id that ends a document."""
+        return (self._word_by_word(text) if self._by_word else self._words.of_text(text)) + self._end
+
+    def _word_by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self._words.__getitem__, text.split()))
+
+
+@lru_cache(maxsize=1)
+def encoder_for(vocabulary: Vocabulary) -> Encoder:
+    """Return this process's encoder, so that a task starts with the words that earlier ones have met."""
+    return Encoder(vocabulary)
+
+
+class _WordIds(dict):
+    """The ids of the first words met, which include the frequent ones. It starts afresh once it has missed often.
+
+    Normalizing and splitting cost twice as much as the model itself. If the tokenizer treats Latin
+    letters one by one and parts them from trailing punctuation, such words go straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def parts(text: str) -> list[str]:
+            normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+        self._tokenizer, self._model, self._spelling = tokenizer, tokenizer.model, None
+        self._misses = 0
+        if tokenizer.pre_tokenizer:
+            spelling = {ord(letter): "".join(parts(letter)) for letter in _LETTERS}
+            added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+            can_hide_token = any(_PLAIN_WORD.fullmatch(f"a{token}") for token in added)
+            if parts(_LETTERS + _MARKS) == [_LETTERS.translate(spelling), *parts(_MARKS)] and not can_hide_token:
+                self._spelling = spelling
+
+    def of_text(self, text: bytes) -> bytes:
+        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self.of_text(word)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(plain[1].translate(self._spelling))])
+        self._misses += 1
+        if self._misses % _MISSES_BEFORE_RESET == 0:
+            self.clear()
+        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -34,8 +34,9 @@ def fill(pieces, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_equals_the_tokenizer(name):
     texts = ["", "It's  a\n\ntest 's", "e \u0301x ΟΔΟΣ Σ İ", "a\x1cb\x85c\u00a0d\x0be\x00", "x<|endoftext|>y 12 😀!!"]
+    texts += ["Straße, ÉTÉ!! ÿí$$$ a×b dogs' x.'s word<|endoftext|>"]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encoded = Encoder(Vocabulary(tokenizer_file(name), 7)).encode([text.encode() for text in texts])
+    encoded = map(Encoder(Vocabulary(tokenizer_file(name), 7)).encode, map(str.encode, texts))
     wanted = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
     assert [np.frombuffer(ids, TOKEN).tolist() for ids in encoded] == wanted
 
