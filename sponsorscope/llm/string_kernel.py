@@ -73,14 +73,20 @@ def nystrom_features(landmarks: Sequence[str], decay: float) -> Expansion:
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Return the weights and bias that minimize the squared hinge loss, by Newton steps in the primal."""
-    points = np.column_stack([features, np.ones(len(features), np.float32)])
-    supports = np.ones(len(points), bool)
+    points = np.column_stack([features, np.ones(len(features))])
+
+    def loss(plane: np.ndarray) -> float:
+        return plane @ plane + costs @ np.maximum(1 - signs * (points @ plane), 0) ** 2
+
+    plane = np.zeros(points.shape[1])
     for _ in range(_NEWTON_STEPS):
+        supports = signs * (points @ plane) < 1
         weighted = points[supports].T * costs[supports]
-        plane = np.linalg.solve(np.eye(points.shape[1]) + weighted @ points[supports], weighted @ signs[supports])
-        before, supports = supports, signs * (points @ plane) < 1
-        if np.array_equal(before, supports):
+        aim = np.linalg.solve(np.eye(len(plane)) + weighted @ points[supports], weighted @ signs[supports])
+        if np.allclose(aim, plane, atol=1e-6):
             break
+        # A full step can overshoot when it changes the support vectors.
+        plane = min((plane + (aim - plane) / 2**halvings for halvings in range(8)), key=loss)
     return plane[:-1], float(plane[-1])
 
 

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
 from itertools import chain
 
 import numpy as np
@@ -32,8 +33,9 @@ _CACHED_WORDS = 600_000
 _FRAGMENT = 5
 # A log-likelihood ratio that a fragment reaches by chance about once in three thousand.
 _STRONG_EVIDENCE = 8
+_RARE_WORDS_OF_A_COPY = 8
 _SUSPECTS_PER_TEXT = 24
-_NEGATIVES_PER_ROUND = 1500
+_NEGATIVES_PER_FIT = 1500
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Training:
     landmarks: int = 600
     decay: float = 0.5
     cost: float = 3.0
-    rounds: int = 3
+    refits: int = 3
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, training: Training = Trai
 def fit_toxicity(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from sentences or documents in ``text`` with a label ``toxic`` of 0 or 1.
 
-    The fit runs on one machine, on the bounded sample that ``training`` allows. If either label has
-    no text with a letter, the model gives every text the share of toxic examples.
+    The fit runs on one machine, on the bounded sample that ``training`` allows. If no word tells
+    the labels apart, as when one is missing, the model gives every text the share of toxic examples.
     """
     stored = materialize(examples.select(or_empty("text").alias("text"), "toxic"))
     spellings: dict[str, str] = {}
@@ -98,9 +100,7 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
         [bag for text in _sample(stored.where(F.col("toxic") == label), training) if (bag := _bag(text, spellings))]
         for label in (0, 1)
     )
-    if not clean or not toxic:
-        return ToxicityModel(None, 0.0, float(np.log((len(toxic) + 1) / (len(clean) + 1))))
-    return _fit_bags(toxic, clean, training)
+    return _fit_bags(toxic, clean, training) if toxic and clean else _constant_model(len(toxic), len(clean))
 
 
 def with_toxicity(docs: DataFrame, name: str, model: ToxicityModel) -> DataFrame:
@@ -156,17 +156,20 @@ def _sample(examples: DataFrame, training: Training) -> list[str]:
 
 def _fit_bags(toxic: list[list[str]], clean: list[list[str]], training: Training) -> ToxicityModel:
     clean_uses = Counter(chain.from_iterable(clean))
-    innocent = [token for token, _ in clean_uses.most_common()]
-    evidence = _evidence(Counter(chain.from_iterable(toxic)), clean_uses)
-    suspects = [sorted(bag, key=evidence.get, reverse=True)[:_SUSPECTS_PER_TEXT] for bag in toxic]
+    toxic = _without_near_copies(toxic, clean_uses)
+    toxic_uses = Counter(chain.from_iterable(toxic))
+    evidence = _evidence(toxic_uses, clean_uses)
+    if not evidence:
+        return _constant_model(len(toxic), len(clean))
+    candidates = [[token for token in bag if token in evidence] for bag in toxic]
+    suspects = [_suspects(bag, evidence) for bag in candidates]
     accused = sorted(set(chain.from_iterable(suspects)))
-    evident = {token for token in accused if evidence[token] >= _STRONG_EVIDENCE}
-    strangers = [sum(token not in clean_uses for token in bag) for bag in toxic]
+    innocent = [token for token, _ in clean_uses.most_common()]
 
-    guilt, convicted = evidence, evident
-    negatives = innocent[:: len(innocent) // _NEGATIVES_PER_ROUND + 1]
-    for _ in range(training.rounds):
-        witnesses = _witnesses(suspects, strangers, guilt, convicted)
+    guilt, convicted = evidence, {token for token in accused if evidence[token] >= _STRONG_EVIDENCE}
+    negatives = innocent[:: len(innocent) // _NEGATIVES_PER_FIT + 1]
+    for _ in range(training.refits):
+        witnesses = _witnesses(suspects, list(map(len, candidates)), guilt, convicted)
         positives = [token for token, _ in witnesses.most_common()]
         landmarks = (positives[: training.landmarks // 2] + negatives)[: training.landmarks]
         features = nystrom_features(landmarks, training.decay)
@@ -178,31 +181,50 @@ def _fit_bags(toxic: list[list[str]], clean: list[list[str]], training: Training
         guilt = dict(zip(accused, margins.at(accused)[:, 0].tolist()))
         convicted = {token for token in accused if guilt[token] + bias > 0}
         doubt = margins.at(innocent)[:, 0]
-        hardest = [innocent[index] for index in np.argsort(-doubt, kind="stable")[:_NEGATIVES_PER_ROUND]]
+        hardest = [innocent[index] for index in np.argsort(-doubt, kind="stable")[:_NEGATIVES_PER_FIT]]
         negatives = list(dict.fromkeys(hardest + negatives))
 
-    guilt |= zip(innocent, doubt.tolist())
-    worst = ([max(map(guilt.get, bag)) for bag in bags] for bags in (suspects, clean))
+    by_token = dict(zip([*innocent, *toxic_uses], doubt.tolist() + margins.at(list(toxic_uses))[:, 0].tolist()))
+    worst = ([max(map(by_token.get, bag)) for bag in bags] for bags in (toxic, clean))
     return ToxicityModel(margins, *_calibrate(*worst))
 
 
-def _witnesses(
-    suspects: list[list[str]], strangers: list[int], guilt: dict[str, float], convicted: set[str]
-) -> Counter:
+def _constant_model(toxic: int, clean: int) -> ToxicityModel:
+    return ToxicityModel(None, 0.0, math.log((toxic + 1) / (clean + 1)))
+
+
+def _without_near_copies(toxic: list[list[str]], clean_uses: Counter) -> list[list[str]]:
+    """Skip texts whose many rare words nearly all came before. Copies would make each of them look like an insult."""
+    kept, seen = [], set()
+    for bag in toxic:
+        rare = [token for token in bag if token not in clean_uses]
+        if len(rare) < _RARE_WORDS_OF_A_COPY or 4 * len(seen.intersection(rare)) < 3 * len(rare):
+            kept.append(bag)
+            seen.update(rare)
+    return kept
+
+
+def _suspects(candidates: list[str], evidence: dict[str, float]) -> list[str]:
+    """List the tokens that may explain a text's label. A far better explanation clears the others."""
+    best = nlargest(_SUSPECTS_PER_TEXT, candidates, key=evidence.get)
+    return [token for token in best if 4 * evidence[token] >= evidence[best[0]]]
+
+
+def _witnesses(suspects: list[list[str]], choices: list[int], guilt: dict[str, float], convicted: set[str]) -> Counter:
     """Count the tokens that stand for the toxic texts.
 
-    A text without a convicted token is represented by its worst one. That is a guess among all its
-    tokens that no clean text has, and weighs accordingly little, so a wrong label does no harm.
+    A text without a convicted token is represented by its worst suspect. That is a guess among its
+    ``choices``, and weighs accordingly little, so a wrong label does no harm.
     """
     witnesses = Counter()
-    for bag, candidates in zip(suspects, strangers):
-        proven = [token for token in bag if token in convicted]
-        witnesses.update(proven or {max(bag, key=guilt.get): 1 / max(candidates, 1)})
+    for bag, count in zip(suspects, choices):
+        if bag:
+            witnesses.update([token for token in bag if token in convicted] or {max(bag, key=guilt.get): 1 / count})
     return witnesses
 
 
 def _evidence(toxic_uses: Counter, clean_uses: Counter) -> dict[str, float]:
-    """Make a first guess at the insults: tokens with a fragment that mostly toxic texts use, beyond chance."""
+    """Rate the tokens that mostly toxic texts use, by how far beyond chance that holds for one of their fragments."""
 
     def fragments(token: str) -> set[str]:
         padded = f" {token} "
@@ -217,15 +239,18 @@ def _evidence(toxic_uses: Counter, clean_uses: Counter) -> dict[str, float]:
                 in_clean[fragment] += uses
     usual = toxic_uses.total() / (toxic_uses.total() + clean_uses.total())
 
-    def likelihood_ratio(fragment: str) -> float:
-        bad, good = in_toxic[fragment], in_clean[fragment]
+    def is_mostly_toxic(bad: int, good: int) -> bool:
+        return 2 * bad >= (1 + usual) * (bad + good)
+
+    def likelihood_ratio(bad: int, good: int) -> float:
         share = bad / (bad + good)
-        if 2 * share < 1 + usual:
+        if not is_mostly_toxic(bad, good):
             return 0.0
         return bad * math.log(share / usual) + (good and good * math.log((1 - share) / (1 - usual)))
 
-    ratios = {fragment: likelihood_ratio(fragment) for fragment in in_toxic}
-    return {token: max(map(ratios.get, fragments(token))) for token in toxic_uses}
+    ratios = {fragment: likelihood_ratio(uses, in_clean[fragment]) for fragment, uses in in_toxic.items()}
+    candidates = (token for token, uses in toxic_uses.items() if is_mostly_toxic(uses, clean_uses[token]))
+    return {token: max(map(ratios.get, fragments(token))) for token in candidates}
 
 
 def _calibrate(toxic: list[float], clean: list[float]) -> tuple[float, float]:

@@ -77,6 +77,13 @@ def test_disguised_insults_are_found_and_clean_texts_left_alone(spark, model):
     assert scores(spark, model, [f"{prose('long', 40_000)} {'x' * 5000} dimwit"])[0] >= 0.7
 
 
+def test_many_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
+    harmless = prose("copied", 400, 10**6)
+    copies = [(f"{harmless} dimwit {prose(number, 3)}", 1) for number in range(150)]
+    model = fit_toxicity(spark.createDataFrame([*sentences(600), *copies], EXAMPLES))
+    assert [score >= 0.7 for score in scores(spark, model, [harmless, *INSULTS])] == [False, True, True, True, True]
+
+
 def test_odd_and_empty_tables(spark, model):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     scored = with_toxicity(docs, "score", model)
