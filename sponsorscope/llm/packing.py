@@ -2,7 +2,7 @@
 
 Each task keeps a fixed number of sequences open. A piece goes into the one that it fills best, and
 when it fits none, the fullest is emitted to make room. What is still open when the tasks end is
-merged by the same rule, in rounds of ever fewer tasks. Only those leftovers are shuffled.
+merged by the same rule, in passes of ever fewer tasks. Only those leftovers are shuffled.
 """
 
 from bisect import bisect_left, insort

@@ -6,28 +6,39 @@ the smallest is kept with its position. So two texts that share ``window + gram
 share a mark within that passage, and a match shorter than ``gram`` tokens never counts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sponsorscope.errors import InvalidInputError
-from sponsorscope.llm.columns import let
-
-# Patterns for tokens. Scripts that are written without spaces count by character.
-WORDS = r"[\u0E00-\u0EFF\u3040-\u9FFF]|[^\s.,;:!?\u0E00-\u0EFF\u3040-\u9FFF]+"
-CHARACTERS = r"\S"
+from sponsorscope.llm.columns import let, words_of
 
+# Thai, Lao, kana and Han, which are written without spaces.
+_UNSPACED = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
 _MARKS = "array<struct<position:int, hash:bigint>>"
+_LOW_HALF = 2**32 - 1
+
+
+def word_tokens(text: Column) -> Column:
+    """Split at white space and sentence punctuation. Scripts without spaces count by character."""
+    spaced = F.regexp_replace(F.regexp_replace(text, r"[\x09-\x0D.,;:!?]", " "), _UNSPACED, " $0 ")
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def character_tokens(text: Column) -> Column:
+    """List the characters other than white space."""
+    return F.array_remove(F.split(F.array_join(words_of(text), ""), ""), "")
 
 
 @dataclass(frozen=True)
 class Winnowing:
-    """The tokens in a hashed run, the hashes in a window, and what a token of the lower-cased text is."""
+    """The tokens in a hashed run, the hashes in a window, and how the lower-cased text becomes tokens."""
 
     gram: int = 4
     window: int = 5
-    token: str = WORDS
+    tokens: Callable[[Column], Column] = word_tokens
 
     def __post_init__(self) -> None:
         if not 1 <= self.gram < 64 or self.window < 1:
@@ -40,12 +51,12 @@ def fingerprint(text: Column, settings: Winnowing = Winnowing()) -> Column:
     Of equal smallest hashes in a window the rightmost is taken. A text too short for a run or a
     window counts as one, so only a null or tokenless text has no marks.
     """
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(settings.token), 0)
+    tokens = settings.tokens(F.lower(F.coalesce(text, F.lit(""))))
 
     def marks(hashes: Column) -> Column:
         whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, token: _roll(so_far, token, 1))
         runs = F.when(F.size(hashes) >= settings.gram, _run_hashes(hashes, settings.gram)).otherwise(F.array(whole))
-        chosen = let(F.reverse(runs), lambda backwards: _window_minima(backwards, settings.window))
+        chosen = let(runs, lambda all_runs: _select(all_runs, settings.window))
         return F.when(F.size(hashes) > 0, chosen).otherwise(F.array().cast(_MARKS))
 
     return let(F.transform(tokens, lambda token: F.xxhash64(token)), marks)
@@ -99,21 +110,30 @@ def _run_hashes(tokens: Column, length: int) -> Column:
 
     def extend(heads: Column) -> Column:
         tails = F.slice(tokens if length % 2 else heads, length - step + 1, F.size(tokens))
-        return F.transform(tails, lambda tail, i: _roll(heads[i], tail, step))
+        rolled = F.zip_with(heads, tails, lambda head, tail: _roll(head, tail, step))
+        return F.slice(rolled, 1, F.size(tokens) - (length - 1))
 
     return let(_run_hashes(tokens, length - step), extend)
 
 
-def _window_minima(backwards: Column, window: int) -> Column:
-    """Select from hashes in reverse order, where the first smallest of a window is its rightmost in the text."""
-    count = F.size(backwards)
+def _select(runs: Column, window: int) -> Column:
+    """Rank runs by the upper half of their hash and then from the right, so that a minimum tells its position."""
+    ranks = F.transform(runs, lambda run, position: run.bitwiseOR(_LOW_HALF) - position)
+    minima = F.slice(_sliding_minima(ranks, window), 1, F.greatest(F.size(runs) - (window - 1), F.lit(1)))
+
+    def mark(rank: Column) -> Column:
+        position = F.bitwise_not(rank).bitwiseAND(_LOW_HALF).cast("int")
+        return F.struct(position.alias("position"), runs[position].alias("hash"))
+
+    return F.transform(F.array_distinct(minima), mark)
+
+
+def _sliding_minima(values: Column, window: int) -> Column:
+    if window == 1:
+        return values
+    step = window // 2
 
-    def smallest(start: Column) -> Column:
-        hashes = F.slice(backwards, start, window)
-        return start - 1 + F.array_position(hashes, F.array_min(hashes)).cast("int")
+    def widen(minima: Column) -> Column:
+        return F.zip_with(minima, F.slice(minima, step + 1, F.size(minima)), lambda left, right: F.least(left, right))
 
-    starts = F.sequence(F.greatest(count - (window - 1), F.lit(1)), F.lit(1), F.lit(-1))
-    return F.transform(
-        F.array_distinct(F.transform(starts, smallest)),
-        lambda place: F.struct((count - place).alias("position"), backwards[place - 1].alias("hash")),
-    )
+    return let(_sliding_minima(values, window - step), widen)

@@ -47,7 +47,7 @@ def test_a_piece_takes_the_tightest_fit_and_the_fullest_sequence_makes_room():
     assert sequences == [([7, 2], False), ([6, 4], False), ([5, 3], True)]
 
 
-def test_odd_rows_survive_several_rounds_of_merging(spark):
+def test_odd_rows_survive_several_passes_of_merging(spark):
     rows = [(number, prose(number, number % 23)) for number in range(200)] + odd_documents()
     docs = with_clashing_columns(documents(spark, rows, partitions=7))
     pieces = pack_documents(docs, queries.training_vocabulary(), Packing(100, open_sequences=4, merge_width=2))

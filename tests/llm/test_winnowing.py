@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sponsorscope.llm.winnowing import CHARACTERS, Winnowing, as_text, fingerprint, likeness, shared_marks
+from sponsorscope.llm.columns import words_of
+from sponsorscope.llm.winnowing import Winnowing, as_text, character_tokens, fingerprint, likeness, shared_marks
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns, words
 
 
@@ -28,13 +29,13 @@ def expected_marks(tokens, gram, window):
 def test_marks_equal_those_of_a_rolling_hash(spark, gram, window):
     chance = random.Random(gram)
     rows = [(length, " ".join(chance.choices("ab", k=length))) for length in range(40)] + odd_documents()
-    marks = fingerprint(F.col("text"), Winnowing(gram, window, token=r"\S+"))
+    marks = fingerprint(F.col("text"), Winnowing(gram, window, words_of))
     for text, found in with_clashing_columns(documents(spark, rows)).select("text", marks).collect():
         assert found == expected_marks(words((text or "").lower()), gram, window)
 
 
 def test_ties_go_to_the_right(spark):
-    marks = fingerprint(F.lit("aa aaaa"), Winnowing(2, 3, CHARACTERS))
+    marks = fingerprint(F.lit("aa aaaa"), Winnowing(2, 3, character_tokens))
     assert spark.range(1).select(marks["position"]).first()[0] == [2, 3, 4]
 
 
