@@ -54,6 +54,16 @@ class Cascade:
         return listed
 
 
+def build_filter(keys: DataFrame, count: int, error_rate: float, seed: int = 0) -> BloomFilter:
+    """Encode the binary column ``key`` in a filter that is sized for ``count`` keys."""
+    probes = math.ceil(-math.log2(error_rate))
+    words = np.zeros(math.ceil(count * probes / math.log(2) / 64), np.int64)
+    bits = keys.select("key").mapInArrow(partial(_set_bits, len(words), probes, seed), "word long, bit long")
+    filled = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return BloomFilter(words, probes, seed)
+
+
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """Encode the binary column ``key`` of ``listed`` against that of ``universe``, which may repeat keys.
 
@@ -66,7 +76,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     held, others = listed, universe
     held_count, other_count = listed.count(), universe.count()
     while held_count:
-        level = _fill(held, held_count, min(held_count / max(other_count, 1), 1) / 8, len(levels))
+        level = build_filter(held, held_count, min(held_count / max(other_count, 1), 1) / 8, len(levels))
         mistaken = _admitted(others, level)
         if not levels:
             mistaken = mistaken.distinct().join(listed, "key", "left_anti")
@@ -83,15 +93,6 @@ def _bits(keys: Sequence[bytes], words: int, probes: int, seed: int) -> Iterator
         yield ((hashes >> 6) % words).view(np.int64), (np.uint64(1) << (hashes & 63)).view(np.int64)
 
 
-def _fill(keys: DataFrame, count: int, error_rate: float, seed: int) -> BloomFilter:
-    probes = math.ceil(-math.log2(error_rate))
-    words = np.zeros(math.ceil(count * probes / math.log(2) / 64), np.int64)
-    bits = keys.select("key").mapInArrow(partial(_set_bits, len(words), probes, seed), "word long, bit long")
-    filled = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return BloomFilter(words, probes, seed)
-
-
 def _set_bits(words: int, probes: int, seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for word, bit in _bits(batch["key"].to_pylist(), words, probes, seed):

@@ -61,6 +61,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def by_bucket(parcels: DataFrame) -> DataFrame:
+    """Deal numbered buckets to the partitions in turn, and let each task meet its buckets one after another."""
+    dealt = parcels.repartitionById(shuffle_partitions(parcels), F.col("bucket").cast("int"))
+    return dealt.sortWithinPartitions("bucket")
+
+
 def store_and_release(rows: DataFrame) -> DataFrame:
     """Store a table, and free its shuffle files at once and not at some later garbage collection."""
     settings = rows.sparkSession.conf

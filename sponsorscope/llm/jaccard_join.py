@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.batches import batch_of, in_blocks, rows_of
+from sponsorscope.llm.bloom_cascade import build_filter
 from sponsorscope.llm.columns import (
     LAST_ID,
     id_order,
@@ -44,6 +45,7 @@ from sponsorscope.storage.shipping import ship_package
 
 # An element of a path is a shingle's frequency class above this many bits of its hash.
 _HASH_BITS = 56
+_MOST_FILTERED_SETS = 1 << 25
 _LEAST_SET_LOAD = 256
 _LEAST_PART_SETS = 64
 _FINDINGS = pa.schema({"set_id": pa.int64(), "root": pa.int64(), "links": pa.int64()})
@@ -131,9 +133,23 @@ def _unpruned(sets: DataFrame, private: DataFrame, ratio: Fraction) -> DataFrame
     return store_and_release(hopeful.select("set_id", "row", "size", "copies"))
 
 
+def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch one text per set. A Bloom filter of at most 40 MB keeps most other texts out of the join's shuffle."""
+    key = F.col("row.text_hash").cast("string").cast("binary").alias("key")
+    wanted = build_filter(sets.select(key), min(sets.count() + 1, _MOST_FILTERED_SETS), 1 / 64)
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(keys: pa.Array) -> pa.Array:
+        return pa.array(shared.value.admits(keys.to_pylist()))
+
+    likely = texts.where(may_be_wanted(key)).dropDuplicates(["row"])
+    return likely.join(sets, "row").select("set_id", "data")
+
+
 def _ordered_paths(texts: DataFrame, sets: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     """Give each set its shared shingles in the global order, the ``prefix`` that any partner meets, and a ``home``."""
-    chosen = texts.join(sets.select("row", "set_id"), "row").select("set_id", "data").dropDuplicates(["set_id"])
+    chosen = _texts_of(sets, texts)
     postings = store_and_release(chosen.select("set_id", F.explode(shingles_of(F.col("data"), width)).alias("shingle")))
     element = F.shiftleft(F.floor(2 * F.log2("count")), _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     counts = postings.groupBy("shingle").count().where("count > 1")
@@ -168,10 +184,10 @@ def _tasks(paths: DataFrame, part_load: int) -> DataFrame:
 
     homes = materialize(paths.groupBy("home").agg(load.alias("load"), parts.alias("trees")))
     own = F.struct("load", "home").alias("own")
-    leads = materialize(paths.join(homes, "home").select("set_id", own, F.explode("prefix").alias("lead")))
+    leads = paths.join(homes, "home").select("set_id", own, F.explode("prefix").alias("lead"))
     hosts = materialize(leads.select("lead", F.col("own").alias("host")).distinct())
     visits = leads.join(hosts, "lead").where("own < host").select("set_id", "host.home").distinct()
-    visitors = materialize(paths.drop("home", "prefix").join(materialize(visits), "set_id"))
+    visitors = materialize(paths.drop("home", "prefix").join(visits, "set_id"))
     visiting = visitors.groupBy("home").agg(parts.alias("visiting"))
     layout = materialize(homes.join(visiting, "home", "left").fillna(0, "visiting").drop("load"))
 
@@ -204,23 +220,24 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[_Entry]:
 
 
 def _join_task(entries: list[_Entry], ratio: Fraction) -> Iterator[tuple[int, int, int]]:
-    """Yield each linked set with one set that stands for its group here, and the documents it links with."""
+    """Yield each linked set with the smallest set of its group here, and the documents it links with."""
     _, tree_part, probe_part = entries[0].task
     stored = [entry.content for entry in entries if entry.part == tree_part]
     probes = [entry.content for entry in entries if entry.part == probe_part]
     if len(entries) < 2 or not stored or not probes:
         return
     copies = np.array([entry.copies for entry in entries])
-    links, roots = np.zeros(len(entries), np.int64), np.arange(len(entries))
+    links, roots = np.zeros(len(entries), np.int64), np.array([entry.set_id for entry in entries])
     for member, matches in PrefixTree(stored).similar(probes, ratio):
         partners = matches + (len(entries) - len(probes))
         partners = partners[partners > member]
         links[partners] += copies[member]
         links[member] += copies[partners].sum()
         if (roots[partners] != roots[member]).any():
-            roots[np.isin(roots, roots[partners])] = roots[member]
+            joined = np.append(roots[partners], roots[member])
+            roots[np.isin(roots, joined)] = joined.min()
     for index in np.flatnonzero(links):
-        yield entries[index].set_id, entries[roots[index]].set_id, int(links[index])
+        yield entries[index].set_id, int(roots[index]), int(links[index])
 
 
 def _grouped_sets(sets: DataFrame, findings: DataFrame) -> DataFrame:
@@ -237,4 +254,4 @@ def _grouped_sets(sets: DataFrame, findings: DataFrame) -> DataFrame:
         )
     )
     firsts = materialize(labeled.groupBy("component").agg(F.min("row").alias("first")))
-    return materialize(labeled.join(firsts, "component").drop("component", "row"))
+    return labeled.join(firsts, "component").drop("component", "row")

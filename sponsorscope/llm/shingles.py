@@ -1,8 +1,8 @@
 """Sets of word n-grams, and how many of a set's n-grams no other set in the corpus has."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -12,28 +12,31 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from sponsorscope.llm.batches import batch_of, in_blocks, rows_of, scramble
-from sponsorscope.llm.columns import shuffle_partitions
+from sponsorscope.llm.columns import by_bucket, shuffle_partitions
+from sponsorscope.llm.radix_sort import leading_words
 
+_TEXT_BYTES_AT_ONCE = 1 << 16
 _SHINGLES_PER_BLOCK = 1 << 20
-_TEXT_BYTES_PER_BUCKET = 1 << 23
+_TEXT_BYTES_PER_BUCKET = 20 << 20
 _SHARED = 0
-_PARCELS = pa.schema({"bucket": pa.int64(), "shingles": pa.binary(), "owners": pa.binary()})
+_PARCELS = pa.schema({"bucket": pa.int64(), "numbers": pa.binary(), "owners": pa.binary()})
+_PARCEL_COLUMNS = "bucket long, numbers binary, owners binary"
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """Return the sorted, distinct 64-bit hashes of a text's runs of ``width`` words.
+def shingle_sets(texts: Iterable[bytes], width: int) -> Iterator[np.ndarray]:
+    """Yield for each text the sorted, distinct 64-bit hashes of its runs of ``width`` words.
 
     Words end at ASCII white space, and only A to Z are lower-cased. Fewer words make one shingle,
     and no words none.
     """
-    words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - width + 1, 1)
-    shingles = hashes[:count]
-    for offset in range(1, min(width, len(words))):
-        shingles = scramble(shingles) + hashes[offset : offset + count]
-    shingles.sort()
-    return shingles[_is_new(shingles)]
+    for block in in_blocks(texts, lambda text: len(text) + 1, _TEXT_BYTES_AT_ONCE):
+        starts, words = _words(b" ".join([b"", *block, b""]).lower())
+        runs = _runs(words, width)
+        borders = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in block)]))
+        for first, limit in pairwise(borders.tolist()):
+            count = limit - first
+            shingles = np.sort(runs[first : limit - width + 1] if count >= width else _runs(words[first:limit], count))
+            yield shingles[_is_new(shingles)]
 
 
 def shingles_of(data: Column, width: int) -> Column:
@@ -41,7 +44,8 @@ def shingles_of(data: Column, width: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text.as_py(), width).view(np.int64) for text in texts], pa.list_(pa.int64()))
+        sets = shingle_sets((text.as_py() for text in texts), width)
+        return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
 
     return shingles(data)
 
@@ -51,7 +55,7 @@ def set_summary(data: Column, width: int) -> Column:
 
     @F.arrow_udf("size long, owner long, digest long")
     def summary(texts: pa.Array) -> pa.Array:
-        sets = (shingle_set(text.as_py(), width) for text in texts)
+        sets = shingle_sets((text.as_py() for text in texts), width)
         fields = pa.struct({"size": pa.int64(), "owner": pa.int64(), "digest": pa.int64()})
         return pa.array([(len(shingles), *_digest(shingles)) for shingles in sets], fields)
 
@@ -63,19 +67,38 @@ def private_counts(texts: DataFrame, width: int) -> DataFrame:
 
     This is the one shuffle that every shingle of the corpus takes, so they travel in packed parcels
     and by 32 bits of their hash. A collision can only make a count too low. Within a block a shingle
-    is sent once, however many texts have it.
+    is sent once, however many texts have it. The counts go back to their owners in parcels too.
     """
     text_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    buckets = max(-(-text_bytes // _TEXT_BYTES_PER_BUCKET), 2 * shuffle_partitions(texts))
-    return (
-        texts.select("data")
-        .mapInArrow(partial(_deal, width, buckets), "bucket long, shingles binary, owners binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_count_private, "owner long, private long")
-        .groupBy("owner")
-        .agg(F.sum("private").alias("private"))
-    )
+    buckets = max(-(-text_bytes // _TEXT_BYTES_PER_BUCKET), shuffle_partitions(texts))
+    shingles = texts.select("data").mapInArrow(partial(_deal, width, buckets), _PARCEL_COLUMNS)
+    counts = by_bucket(shingles).mapInArrow(partial(_count_private, buckets), _PARCEL_COLUMNS)
+    return by_bucket(counts).mapInArrow(_add_counts, "owner long, private long")
+
+
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Return the starts and hashes of the words of a text that begins and ends with a space.
+
+    A word of up to 16 bytes is told by its length and its first and last eight, which needs no loop.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T.copy()
+    lengths, eights = ends - starts, leading_words(data)
+    surplus = (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+    heads, tails = eights[starts] >> surplus, eights[np.maximum(ends - 8, starts)] >> surplus
+    hashes = scramble(scramble(scramble(heads) + lengths.view(np.uint64)) + tails)
+    long = np.flatnonzero(lengths > 16)
+    places = map(slice, starts[long].tolist(), ends[long].tolist())
+    hashes[long] = np.fromiter((xxh3_64_intdigest(data[place]) for place in places), np.uint64, len(long))
+    return starts, hashes
+
+
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    runs = words
+    for offset in range(1, width):
+        runs = scramble(runs[:-1]) + words[offset:]
+    return runs
 
 
 def _digest(shingles: np.ndarray) -> list[int]:
@@ -92,13 +115,15 @@ def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
     """Reduce pairs to one per shingle, with its only owner or the mark of a shared one."""
     order = np.argsort(shingles)
     shingles, owners = shingles[order], owners[order]
-    firsts = np.flatnonzero(_is_new(shingles))
-    alone = np.minimum.reduceat(owners, firsts) == np.maximum.reduceat(owners, firsts)
-    return shingles[firsts], np.where(alone, owners[firsts], _SHARED)
+    del order
+    is_first = _is_new(shingles)
+    distinct, sole = shingles[is_first], owners[is_first]
+    sole[np.searchsorted(distinct, shingles[_is_new(owners) & ~is_first])] = _SHARED
+    return distinct, sole
 
 
 def _deal(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sets = (shingle_set(text, width) for (text,) in rows_of(batches))
+    sets = shingle_sets((text for (text,) in rows_of(batches)), width)
     for block in in_blocks(filter(len, sets), len, _SHINGLES_PER_BLOCK):
         distinct = {_digest(shingles)[0]: shingles for shingles in block}
         hashes = np.concatenate(list(distinct.values()))
@@ -108,19 +133,41 @@ def _deal(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         # An owner's shingles lie side by side in a parcel, so that the shuffle compresses its repeats away.
         bucket_of = ((hashes >> 32) % buckets).view(np.int64)
         order = np.argsort(bucket_of << 32 | numbers)
-        shingles, owners = hashes[order].astype("<u4"), np.array([_SHARED, *distinct], "<i8")[numbers[order]]
-        bucket_of = bucket_of[order]
-        firsts = np.flatnonzero(_is_new(bucket_of))
-        parcels = zip(bucket_of[firsts].tolist(), np.split(shingles, firsts[1:]), np.split(owners, firsts[1:]))
-        yield batch_of([(bucket, some.tobytes(), theirs.tobytes()) for bucket, some, theirs in parcels], _PARCELS)
+        yield _parcels(bucket_of[order], hashes[order], np.array([_SHARED, *distinct])[numbers[order]])
+
+
+def _count_private(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, owners in _reduced_buckets(batches, _sole_owners):
+        owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+        if len(owners):
+            order = np.argsort(owners % buckets)
+            yield _parcels(owners[order] % buckets, counts[order], owners[order])
+
+
+def _add_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def totals(counts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, places = np.unique(owners, return_inverse=True)
+        return np.bincount(places, counts).astype(np.int64), distinct
+
+    for counts, owners in _reduced_buckets(batches, totals):
+        yield pa.record_batch({"owner": owners, "private": counts})
+
+
+def _parcels(bucket_of: np.ndarray, numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """Pack pairs of a 32-bit number and an owner, which are ordered by bucket, as one row per bucket."""
+    firsts = np.flatnonzero(_is_new(bucket_of))
+    columns = numbers.astype("<u4"), owners.astype("<i8")
+    packed = (map(np.ndarray.tobytes, np.split(column, firsts[1:])) for column in columns)
+    return batch_of(list(zip(bucket_of[firsts].tolist(), *packed)), _PARCELS)
 
 
-def _count_private(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reduced_buckets(batches: Iterable[pa.RecordBatch], reduce: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Reduce each bucket's pairs while they arrive, so that repeats take no room."""
     for _, parcels in groupby(rows_of(batches), itemgetter(0)):
-        shingles, owners = np.empty(0, "<u4"), np.empty(0, "<i8")
+        numbers, owners = np.empty(0, "<u4"), np.empty(0, "<i8")
         for block in in_blocks(parcels, lambda parcel: len(parcel[1]) // 4, 2 * _SHINGLES_PER_BLOCK):
-            shingles, owners = _sole_owners(
-                np.concatenate([shingles, np.frombuffer(b"".join(map(itemgetter(1), block)), "<u4")]),
-                np.concatenate([owners, np.frombuffer(b"".join(map(itemgetter(2), block)), "<i8")]),
-            )
-        yield pa.record_batch(list(np.unique(owners[owners != _SHARED], return_counts=True)), ["owner", "private"])
+            numbers = np.concatenate([numbers, *(np.frombuffer(parcel[1], "<u4") for parcel in block)])
+            owners = np.concatenate([owners, *(np.frombuffer(parcel[2], "<i8") for parcel in block)])
+            block.clear()
+            numbers, owners = reduce(numbers, owners)
+        yield numbers, owners
