@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from sponsorscope.llm.batches import scramble
+from sponsorscope.llm.tasks import prepare_tasks
 from sponsorscope.storage.scratch import materialize
-from sponsorscope.storage.shipping import ship_package
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     per listed key for any universe below 2^64 keys. The universe is only scanned; just the distinct
     keys that pass the first level are shuffled, to take the listed ones out.
     """
-    ship_package(listed.sparkSession)
+    prepare_tasks(listed.sparkSession)
     levels: list[BloomFilter] = []
     held, others = listed, universe
     held_count, other_count = listed.count(), universe.count()

@@ -39,9 +39,9 @@ from sponsorscope.llm.columns import (
 )
 from sponsorscope.llm.prefix_tree import OrderedSet, PrefixTree
 from sponsorscope.llm.shingles import private_counts, set_summary, shingles_of
+from sponsorscope.llm.tasks import prepare_tasks
 from sponsorscope.operators.components import connected_components
 from sponsorscope.storage.scratch import materialize
-from sponsorscope.storage.shipping import ship_package
 
 # An element of a path is a shingle's frequency class above this many bits of its hash.
 _HASH_BITS = 56
@@ -72,7 +72,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, part
     """
     if width < 1 or not 0 < threshold <= 1:
         raise InvalidInputError("shingles need at least one word, and the threshold must lie in (0, 1]")
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select("doc_id", _identity().alias("row"), or_empty("text").cast("binary").alias("data"))
     summaries = texts.select("doc_id", "row", set_summary(F.col("data"), width).alias("set"))

@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.batches import batch_of, in_blocks, rows_of
 from sponsorscope.llm.columns import or_empty
+from sponsorscope.llm.tasks import prepare_tasks
 from sponsorscope.llm.tokenization import TOKEN, Encoder, Vocabulary, encoder_for
 from sponsorscope.storage.scratch import materialize
-from sponsorscope.storage.shipping import ship_package
 
 _TOKEN_BYTES_PER_BATCH = 1 << 22
 _SEQUENCE_BITS = 32
@@ -72,7 +72,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     empty text is just the closing id. Every row is packed, so a repeated row is packed repeatedly.
     Sequence ids are unique but not consecutive. They depend on how the input is partitioned.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary"))
     schema = from_arrow_schema(_PLACED)
     placed = materialize(texts.mapInArrow(partial(_pack_texts, vocabulary, packing), schema))

@@ -33,7 +33,7 @@ from sponsorscope.llm.columns import (
 )
 from sponsorscope.llm.radix_sort import equal_suffixes
 from sponsorscope.llm.suffix_buckets import SUBKEYS, Segments, anchors, cut_segments
-from sponsorscope.storage.shipping import ship_package
+from sponsorscope.llm.tasks import prepare_tasks
 
 _BLOCK_BYTES = 1 << 24
 _WINDOWS_PER_SORT = 1 << 15
@@ -53,7 +53,7 @@ def with_repeated_spans(docs: DataFrame, name: str, width: int = 50, bucket_wind
     """
     if width < 1:
         raise InvalidInputError("a window needs at least one byte")
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     data = or_empty("text").cast("binary")
     identity = (id_order().alias("doc"), F.crc32(data).alias("checksum"))
     texts = docs.select(*identity, data.alias("data")).where(F.length("data") >= width)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.batches import rows_of
 from sponsorscope.llm.columns import shuffle_partitions
+from sponsorscope.llm.tasks import prepare_tasks
 from sponsorscope.storage import files
 from sponsorscope.storage.scratch import materialize
-from sponsorscope.storage.shipping import ship_package
 from sponsorscope.storage.streams import open_file
 
 
@@ -41,7 +41,7 @@ def count_tokens(listing: DataFrame, separator: int, token_type: str = "<u2", bl
     kind = np.dtype(token_type)
     if not np.iinfo(kind).min <= separator <= np.iinfo(kind).max or block_tokens < 1:
         raise InvalidInputError(f"the separator must be a {kind.name}, and a block must hold a token")
-    ship_package(listing.sparkSession)
+    prepare_tasks(listing.sparkSession)
     sizes = listing.where("path IS NOT NULL").groupBy("path").agg(F.expr(f"max(length) div {kind.itemsize} AS total"))
     blocks = sizes.where("total > 0").selectExpr("*", f"explode(sequence(0L, total - 1, {block_tokens})) AS first")
     scanned = materialize(

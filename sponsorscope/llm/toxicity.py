@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from sponsorscope.llm.batches import in_blocks
 from sponsorscope.llm.columns import or_empty
 from sponsorscope.llm.string_kernel import Expansion, fit_svm, nystrom_features
+from sponsorscope.llm.tasks import prepare_tasks
 from sponsorscope.storage.scratch import materialize
-from sponsorscope.storage.shipping import ship_package
 
 _LETTER_RUN = re.compile(r"[^\W\d_]+")
 _SPELLED_OUT = re.compile(r"\b\w \w(?: \w\b)+")
@@ -105,7 +105,7 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
 
 def with_toxicity(docs: DataFrame, name: str, model: ToxicityModel) -> DataFrame:
     """Add as ``name`` a score from 0 to 1 that depends only on ``text``. Null and letterless texts score 0."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

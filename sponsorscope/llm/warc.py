@@ -16,10 +16,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.batches import batch_of, in_blocks, rows_of
 from sponsorscope.llm.columns import look_up, or_empty
+from sponsorscope.llm.tasks import prepare_tasks
 from sponsorscope.llm.warc_records import Record, decode_digest, encode_record, labeled_digest, read_records
 from sponsorscope.storage import files
 from sponsorscope.storage.scratch import materialize
-from sponsorscope.storage.shipping import ship_package
 from sponsorscope.storage.streams import create_file, open_file
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -50,7 +50,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     spark = pages.sparkSession
     if files.visible_names(spark, folder):
         raise InvalidInputError(f"{folder} is not empty")
-    ship_package(spark)
+    prepare_tasks(spark)
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8(F.coalesce("url", F.lit("about:blank"))).alias("url"),
@@ -80,7 +80,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     commonest headers are columns too. ``error`` is null if the framing and the digests are right.
     Damaged records are returned with it set, and an empty file has no records.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     records = listing.load(files.escape_glob(folder)).select("path").mapInArrow(_read, from_arrow_schema(_RECORDS))
     headers = F.col("headers")
