@@ -22,7 +22,7 @@ from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.batches import batch_of, in_blocks, rows_of
 from sponsorscope.llm.columns import or_empty
 from sponsorscope.llm.tasks import prepare_tasks
-from sponsorscope.llm.tokenization import TOKEN, Encoder, Vocabulary, encoder_for
+from sponsorscope.llm.tokenization import TOKEN, Encoder, Vocabulary, borrowed_encoder
 from sponsorscope.storage.scratch import materialize
 
 _TOKEN_BYTES_PER_BATCH = 1 << 22
@@ -126,8 +126,9 @@ def best_fit(pieces: Iterable[Piece], capacity: int, limit: int) -> Iterator[tup
 def _pack_texts(
     vocabulary: Vocabulary, packing: Packing, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pieces = _cut(rows_of(batches), encoder_for(vocabulary), packing.capacity)
-    return _numbered(best_fit(pieces, packing.capacity, packing.open_sequences), 0)
+    with borrowed_encoder(vocabulary) as encoder:
+        pieces = _cut(rows_of(batches), encoder, packing.capacity)
+        yield from _numbered(best_fit(pieces, packing.capacity, packing.open_sequences), 0)
 
 
 def _merge_leftovers(packing: Packing, first_task: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,10 @@ import os
 import re
 import string
 import struct
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,11 +20,14 @@ TOKEN = np.dtype("<u4")
 _CACHED_WORDS = 690_000
 _MISSES_BEFORE_RESET = 10 * _CACHED_WORDS
 _LONGEST_CACHED_WORD = 32
+_IDLE_SECONDS = 20
 _SPACING_PROBE = b" It's  two\nlines,\t12 words "
 _LETTERS = "".join(letter for letter in map(chr, (*range(0x80), *range(0xC0, 0x100))) if letter.isalpha())
 _MARKS = string.punctuation.replace("'", "")
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
+_idle_encoders: dict["Vocabulary", "Encoder"] = {}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -68,10 +73,18 @@ class Encoder:
         return b"".join(map(self._words.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(vocabulary: Vocabulary) -> Encoder:
-    """Return this process's encoder, so that a task starts with the words that earlier ones have met."""
-    return Encoder(vocabulary)
+@contextmanager
+def borrowed_encoder(vocabulary: Vocabulary) -> Iterator[Encoder]:
+    """Lend a task the encoder of the one before it, with the words that it has met.
+
+    One that no task asks for soon is freed, because workers go on to other jobs.
+    """
+    encoder = _idle_encoders.pop(vocabulary, None) or Encoder(vocabulary)
+    yield encoder
+    _idle_encoders[vocabulary] = encoder
+    expiry = Timer(_IDLE_SECONDS, _idle_encoders.clear)
+    expiry.daemon = True
+    expiry.start()
 
 
 class _WordIds(dict):
