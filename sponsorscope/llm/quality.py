@@ -7,7 +7,7 @@ needs no shuffle and no Python.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import or_
@@ -111,7 +111,7 @@ def assess(text: Column, references: Sequence[Reference], limits: Limits = Limit
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": _repeated_words(words, limits.repeat_window),
@@ -184,8 +184,9 @@ def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
             ),
         )
 
-    lowered = F.transform(words, lambda word: F.lower(word))
-    return let(F.sort_array(F.filter(lowered, lambda word: word.isin(*vocabulary))), run_lengths)
+    spellings = sorted({spelling for word in vocabulary for spelling in (word, word.capitalize(), word.upper())})
+    found = F.transform(F.filter(words, lambda word: word.isin(*spellings)), lambda word: F.lower(word))
+    return let(F.sort_array(found), run_lengths)
 
 
 def _nearest(text: Column, words: Column, references: Sequence[Reference]) -> Column:
@@ -208,22 +209,33 @@ def _nearest(text: Column, words: Column, references: Sequence[Reference]) -> Co
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """Count the words that lie in a run of ``width`` words which the text has more than once."""
+    """Count the words that lie in a run of ``width`` words which the text has more than once.
+
+    A hash of a few of its words rules out nearly every run. Only the others are spelled out and compared.
+    """
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(width))))
 
-    def repeated_starts(ordered: Column) -> Column:
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(F.sequence(F.lit(0), F.size(hashes) - 1), lambda start: hashes[start])
+        repeated = _with_twins(suspects, lambda start: F.array_join(F.slice(words, start + 1, width), " "))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(repeated, covered)).otherwise(0)
+
+    offsets = sorted({step * (width - 1) // 3 for step in range(4)})
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(words[start + offset] for offset in offsets)))
+    return F.when(F.size(words) > width, let(hashes, count)).otherwise(0)
+
+
+def _with_twins(starts: Column, key: Callable[[Column], Column]) -> Column:
+    """Keep, in order, the starts whose key some other start has too."""
+
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["run"] == F.get(ordered, i - 1)["run"]) | (entry["run"] == F.get(ordered, i + 1)["run"])
+            return (entry["key"] == F.get(ordered, i - 1)["key"]) | (entry["key"] == F.get(ordered, i + 1)["key"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def count(runs: Column) -> Column:
-        ordered = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("start"))))
-        any_twins = F.size(F.array_distinct(runs)) < F.size(runs)
-        return F.when(any_twins, let(let(ordered, repeated_starts), covered)).otherwise(0)
-
-    starts = F.sequence(F.lit(1), F.size(words) - (width - 1))
-    runs = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    return F.when(F.size(words) > width, let(runs, count)).otherwise(0)
+    entries = F.transform(starts, lambda start: F.struct(key(start).alias("key"), start.alias("start")))
+    return let(F.sort_array(entries), twins)
