@@ -110,11 +110,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     that rows equal in both id and text always count as one.
     """
     groups = jaccard_groups(docs, width, threshold)
-    row, place = unused_name(docs, "row"), unused_name(docs, "place")
-    others = groups.where("NOT is_first").select(F.struct(id_order().alias("doc"), "text_hash").alias(row))
-    among_equals = Window.partitionBy(row).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    distinct = docs.withColumn(row, _identity()).withColumn(place, F.row_number().over(among_equals))
-    return distinct.where(F.col(place) == 1).join(materialize(others.distinct()), row, "left_anti").drop(row, place)
+    # With two plain columns as its key, and not a struct, the join reuses the window's shuffle of the texts.
+    key = {unused_name(docs, field): _identity()[field] for field in ("doc", "text_hash")}
+    place = unused_name(docs, "place")
+    others = materialize(groups.where("NOT is_first").select(id_order(), "text_hash").toDF(*key).distinct())
+    among_equals = Window.partitionBy(*key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
+    distinct = docs.withColumns(key).withColumn(place, F.row_number().over(among_equals)).where(F.col(place) == 1)
+    return distinct.join(others, list(key), "left_anti").drop(*key, place)
 
 
 def _identity() -> Column:

@@ -9,7 +9,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING = (
     *("size", "count", "key", "rate", "target", "copies", "row", "data", "start", "words", "kept", "host", "path"),
-    *("_row", "_PLACE", "_spans", "_share", "_copy", "_keys", "_best_rule", "_lookup_key", "_lookup_value", "a.b c"),
+    *("_doc", "_PLACE", "_spans", "_share", "_copy", "_keys", "_best_rule", "_lookup_key", "_lookup_value", "a.b c"),
 )
 
 

@@ -80,6 +80,13 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert bag(kept.select("doc_id", "text")) == bag(wanted)
     assert has_own_columns(kept, docs)
 
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = kept.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2
+
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
