@@ -1,9 +1,9 @@
 """Dealing suffixes into buckets so that equal windows meet, without shipping each window on its own.
 
 A window is the first ``width`` bytes of a suffix. Its bucket follows from its anchor: the smallest
-hash among its substrings of a third of its width. Equal windows have equal anchors, and so have most
+hash among its substrings of a quarter of its width. Equal windows have equal anchors, and so have most
 neighboring windows, which therefore travel together as one segment of text. That ships a text about
-four times, where dealing by leading bytes would ship it ``width`` times.
+three times, where dealing by leading bytes would ship it ``width`` times.
 """
 
 from collections.abc import Iterable, Iterator
@@ -46,7 +46,7 @@ class Segments(NamedTuple):
     def packed(self) -> tuple[bytes, bytes]:
         """Compress the places, byte plane by byte plane, and the texts."""
         planes = self.places.view(np.uint8).reshape(-1, PLACE.itemsize).T
-        return zstandard.compress(planes.tobytes() + self.has_text().tobytes(), 1), zstandard.compress(self.data(), 1)
+        return zstandard.compress(planes.tobytes() + self.has_text().tobytes(), 1), zstandard.compress(self.data(), 3)
 
     def size(self) -> int:
         """Return the bytes that the segments take in memory."""
@@ -88,7 +88,7 @@ class Segments(NamedTuple):
 
 def anchors(data: bytes, width: int) -> np.ndarray:
     """Return the anchor of every window of ``data``."""
-    length = max(width // 3, 1)
+    length = max(width // 4, 1)
     smallest = _hashes(leading_words(data), slice(len(data) - length + 1), length)
     covered, wanted = 1, width - length + 1
     while covered < wanted:

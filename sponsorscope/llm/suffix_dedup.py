@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.llm.batches import batch_of, in_blocks, ranges, rows_of, scramble
 from sponsorscope.llm.columns import (
+    by_bucket,
     id_order,
     let,
     look_up,
@@ -59,16 +60,15 @@ def with_repeated_spans(docs: DataFrame, name: str, width: int = 50, bucket_wind
     texts = docs.select(*identity, data.alias("data")).where(F.length("data") >= width)
 
     windows = texts.agg(F.sum(F.length("data") - (width - 1))).first()[0] or 0
-    buckets = max(-(-windows // bucket_windows), 4 * shuffle_partitions(docs))
+    partitions = shuffle_partitions(docs)
+    buckets = (windows // (bucket_windows * partitions) + 1) * partitions
     crowd = max(bucket_windows // 4, windows // _MOST_CROWDED_ANCHORS)
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, width, crowd))
 
-    runs = (
-        texts.mapInArrow(partial(_deal, width, buckets, crowded), "bucket long, header binary, text binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_sort_buckets, width), "doc long, checksum long, start int, end int")
-    )
+    # Which copies a block settles depends on the order of its rows, so a repeated task must meet the same order.
+    ordered = texts.sortWithinPartitions("doc", "checksum")
+    parcels = ordered.mapInArrow(partial(_deal, width, buckets, crowded), "bucket long, header binary, text binary")
+    runs = by_bucket(parcels).mapInArrow(partial(_sort_buckets, width), "doc long, checksum long, start int, end int")
     spans = runs.groupBy("doc", "checksum").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
     spans = store_and_release(spans.select(F.struct("doc", "checksum").alias("row"), _merged("runs").alias("spans")))
     found = look_up(docs, F.struct(*identity), spans, name)
@@ -109,20 +109,19 @@ def _crowded_anchors(texts: DataFrame, width: int, crowd: int) -> np.ndarray:
 
 
 def _deal(width: int, buckets: int, crowded: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    documents = (row for batch in batches for row in _distinct_documents(batch))
+    documents = (next(equal_rows) for _, equal_rows in groupby(rows_of(batches), itemgetter(0, 1)))
     for parts in in_blocks(cut_segments(documents, width, crowded.value), Segments.size, _BLOCK_BYTES):
-        block = Segments.joined(parts).without_copies()
+        block = _combined(parts)
         subkeys, bucket_of = np.divmod(scramble(block.places["key"]), buckets)
         block.places["key"] = subkeys % SUBKEYS
         yield batch_of([(bucket, *parcel.packed()) for bucket, parcel in block.split(bucket_of)], _PARCELS)
 
 
-def _distinct_documents(batch: pa.RecordBatch) -> Iterator[tuple]:
-    seen = set()
-    for row in rows_of([batch]):
-        if row[:2] not in seen:
-            seen.add(row[:2])
-            yield row
+def _combined(parts: list[Segments]) -> Segments:
+    """Join parts and settle their copies. The list is emptied in between, to make room."""
+    joined = Segments.joined(parts)
+    parts.clear()
+    return joined.without_copies()
 
 
 def _sort_buckets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +129,12 @@ def _sort_buckets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         held: list[Segments] = []
         arrivals = (Segments.unpacked(header, text, width) for _, header, text in parcels)
         for parts in in_blocks(arrivals, Segments.size, 2 * _BLOCK_BYTES):
-            segments = Segments.joined(held + parts).without_copies()
-            settled = segments.places[~segments.has_text()]
+            parts.extend(held)
+            held.clear()
+            bucket = _combined(parts)
+            settled = bucket.places[~bucket.has_text()]
             yield _runs(settled, 0, settled["windows"], width)
-            held = [segments.take(np.flatnonzero(segments.has_text()))]
-        bucket = held[0]
+            held.append(bucket := bucket.take(np.flatnonzero(bucket.has_text())))
         sorts = int(bucket.places["windows"].sum()) // _WINDOWS_PER_SORT + 1
         found = [_repeats(part, width) for _, part in bucket.split(bucket.places["key"] % sorts)]
         if found:
