@@ -43,14 +43,15 @@ def within_two_edits(
     indexed = _segment_signatures(candidates.selectExpr(block, f"{text} AS candidate"), "candidate", _UNSHIFTED)
     bucket = ["_signature", block]
     crowded = materialize(indexed.groupBy(*bucket).count().where(f"count > {max_shared_signature}"))
+    # The planner takes exploded rows for as few as their texts, and would gather them all for a broadcast.
     if crowded.isEmpty():
-        pairs = probing.join(indexed, bucket)
+        pairs = probing.join(indexed.hint("merge"), bucket)
     else:
-        sparse = probing.join(indexed.join(crowded, bucket, "left_anti"), bucket)
+        sparse = probing.join(indexed.join(crowded, bucket, "left_anti").hint("merge"), bucket)
         close_probes, close_candidates = (
             _after_deletions(side.join(crowded, bucket, "left_semi")) for side in (probing, indexed)
         )
-        pairs = sparse.drop("_stretch").unionByName(close_probes.join(close_candidates, bucket))
+        pairs = sparse.drop("_stretch").unionByName(close_probes.join(close_candidates.hint("merge"), bucket))
     measured = pairs.selectExpr(block, text, "candidate", f"levenshtein({text}, candidate, 2) AS edits")
     return measured.where("edits >= 0").distinct()
 

@@ -41,8 +41,10 @@ def filed_tax_digits(filings: DataFrame) -> DataFrame:
 def employer_match(pivot: DataFrame, tax_digits: DataFrame, employers: DataFrame) -> DataFrame:
     """Give each pivot row its ``match_type``. Both lookups are distinct, so no row is added or lost.
 
-    ``tax_digits`` comes from ``filed_tax_digits``, and ``employers`` holds the fact's distinct keys.
+    ``tax_digits`` comes from ``filed_tax_digits``, and ``employers`` holds the fact's distinct keys. Both
+    grow with the filings and are far larger in memory than on disk, so neither is broadcast.
     """
+    tax_digits, employers = tax_digits.hint("merge"), employers.hint("merge")
     return (
         pivot.join(tax_digits.selectExpr("*", "true AS by_digits"), ["employer_key", "tax_id_last4"], "left")
         .join(employers.selectExpr("employer_key", "true AS by_name"), "employer_key", "left")
