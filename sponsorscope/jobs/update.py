@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from sponsorscope.jobs.build import CONTROL_FIGURES, Build, Draft
 from sponsorscope.operators.checks import revision_counts
 from sponsorscope.operators.latest import newer_than_stored
+from sponsorscope.operators.screening import may_be_among, with_keys, without_keys
 from sponsorscope.operators.union import union_all
 from sponsorscope.plans import cases, employers, periods, petitions, wages
 from sponsorscope.schemas import RELEASE
@@ -102,11 +103,11 @@ def _store_cases(draft: Draft, before: Warehouse, filings: DataFrame) -> DataFra
     dated = cases.fact_applications(changed)
 
     def store(name: str, rows: DataFrame) -> None:
-        kept = before.table(name).join(changed, "case_number", "left_anti")
+        kept = without_keys(before.table(name), changed, ["case_number"])
         draft.store_as(name, kept.unionByName(rows.select(kept.columns)))
 
     groups = ["employer_key", "fiscal_year", "role_family"]
-    left = before.fact_applications.join(changed, "case_number", "left_semi")
+    left = with_keys(before.fact_applications, changed, ["case_number"])
     *_, touched = run_together(
         filings.sparkSession,
         lambda: store("latest_cases", changed),
@@ -121,14 +122,15 @@ def _store_marts(draft: Draft, before: Warehouse, touched: DataFrame) -> None:
     after = draft.warehouse
 
     def renew(name: str, scope: list[str], derive: Callable[[DataFrame], DataFrame]) -> None:
-        groups = touched.select(scope).distinct()
-        renewed = derive(after.fact_applications.join(groups, scope, "left_semi"))
-        kept = before.table(name).join(groups, scope, "left_anti")
+        # An untouched group that passes for a touched one is merely derived again.
+        is_touched = may_be_among(touched, scope, touched.select(scope).distinct().count())
+        renewed = derive(after.fact_applications.where(is_touched))
+        kept = before.table(name).where(~is_touched)
         draft.store_as(name, kept.unionByName(renewed).select(before.table(name).columns))
 
     def renew_employers() -> None:
         renew("employer_dimension", ["employer_key"], employers.employer_dimension)
-        under_new_names = partial(employers.employer_role_year, dimension=after.employer_dimension)
+        under_new_names = partial(employers.employer_role_year, dimension=after.employer_dimension.hint("merge"))
         renew("employer_role_year", ["employer_key"], under_new_names)
 
     def wage_distribution(fact: DataFrame) -> DataFrame:

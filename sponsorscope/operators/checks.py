@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorscope.functions.text import sql_string
+from sponsorscope.operators.screening import same_key
 from sponsorscope.operators.union import union_all
 
 
@@ -50,15 +51,19 @@ def control_totals(tables: Mapping[str, DataFrame], figures: Mapping[str, str])
 def revision_counts(before: DataFrame, after: DataFrame, key: Sequence[str], figure: str) -> DataFrame:
     """Pair two versions of a table by key, and count what differs, beside the sum of the new SQL ``figure``.
 
-    Null equals only null, and fractions count as equal within a millionth.
+    Null equals only null, and fractions count as equal within a millionth. The other columns travel
+    and compare as one 64-bit hash, so that whole rows need not be shuffled.
     """
-    equal = " AND ".join(
-        f"(old.{name} <=> new.{name}" + (f" OR abs(old.{name} - new.{name}) <= 1e-6)" if kind == "double" else ")")
-        for name, kind in after.dtypes
-    )
-    pairing = f"struct({', '.join(key)}) AS key"
-    pairs = before.selectExpr(pairing, "struct(*) AS old").join(
-        after.selectExpr(pairing, "struct(*) AS new", f"{figure} AS figure"), "key", "full"
+    fractions = [name for name, kind in after.dtypes if kind == "double"]
+    # The hash skips nulls, so it has to be told where they are.
+    exact = ", ".join(f"{name}, {name} IS NULL" for name in after.columns if name not in fractions)
+    content = f"struct({', '.join([f'xxhash64({exact or 0}) AS _digest', *fractions])})"
+    close = (f"(old.{name} <=> new.{name} OR abs(old.{name} - new.{name}) <= 1e-6)" for name in fractions)
+    equal = " AND ".join(["old._digest = new._digest", *close])
+    pairs = before.selectExpr(*key, f"{content} AS old").alias("was").join(
+        after.selectExpr(*key, f"{content} AS new", f"{figure} AS figure").alias("now"),
+        same_key([f"was.{name}" for name in key], [f"now.{name}" for name in key]),
+        "full",
     )
     change = f"""CASE
         WHEN old IS NULL THEN 'inserted'

@@ -3,10 +3,16 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from sponsorscope import schemas
+from sponsorscope.jobs.build import CONTROL_FIGURES, build_warehouse
+from sponsorscope.jobs.update import Bronze, update_warehouse
+from sponsorscope.operators import screening
+from sponsorscope.operators.checks import revision_counts
 from sponsorscope.operators.similarity import MAX_SHARED_SIGNATURE, within_two_edits
 from sponsorscope.queries import marts
 from sponsorscope.storage.scratch import materialize
-from tests.support import filing, mapping, petition, write_tables
+from sponsorscope.warehouse import Warehouse
+from tests.support import RULES, assert_same_table, column, filing, frame, mapping, petition, write_tables
 
 
 def _plan(rows) -> str:
@@ -17,6 +23,17 @@ def _lines(plan: str, *words: str) -> list[str]:
     return [line for line in plan.splitlines() if all(word in line for word in words)]
 
 
+def _petitions_and_rules(spark):
+    rules = frame(spark, [rule._asdict() for rule in RULES], schemas.ROLE_RULES)
+    return frame(spark, [petition()], schemas.PETITIONS), rules
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Let a handful of rows take the paths of large tables."""
+    monkeypatch.setattr(screening, "MAX_UNSCREENED_ROWS", 0)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """Note the rows of every Parquet table that is written."""
@@ -44,3 +61,39 @@ def test_unmatched_petitioners_are_found_without_broadcasting_employers(spark, t
     folder = write_tables(tmp_path, lca_filings=[filing("a")], petition_counts=[petition(employer_name="VEX LBS")])
     assert mapping(marts.near_name_matches(spark, folder), "employer_key", "suggested_key") == {"VEX LBS": "VEX LABS"}
     assert not any(_lines(_plan(rows), "BroadcastHashJoin [employer_key") for rows in written)
+
+
+@pytest.mark.parametrize("words", [screening.MAX_FILTER_WORDS, 200], ids=["roomy", "crowded"])
+def test_rows_are_picked_by_key_exactly_however_full_the_filter_is(spark, as_if_large, monkeypatch, words):
+    monkeypatch.setattr(screening, "MAX_FILTER_WORDS", words)
+    rows = spark.range(40_000).selectExpr("nullif(int(id % 20000), 0) AS key")
+    keys = spark.range(10_000).selectExpr("nullif(id % 5000, 0) AS key")
+    assert column(screening.with_keys(rows, keys, ["key"]), "key") == [None, None, *sorted([*range(1, 5000)] * 2)]
+    assert column(screening.without_keys(rows, keys, ["key"]), "key") == sorted([*range(5000, 20_000)] * 2)
+
+
+def test_few_other_keys_pass_a_filter(spark):
+    assert spark.range(10_000, 30_000).where(screening.may_be_among(spark.range(10_000), ["id"])).count() < 400
+
+
+def test_revisions_see_a_moved_null_and_overlook_rounding(spark):
+    schema = "key int, one string, other string, wage double"
+    before = [(None, "a", "b", 1.0), (1, "a", None, 1.0), (2, "a", "b", None), (3, "ab", "", 1.0), (4, "", "", 1.0)]
+    after = [(None, "a", "b", 1.0000001), (1, None, "a", 1.0), (2, "a", "b", 0.0), (3, "a", "b", 1.0), (5, "", "", 1.0)]
+    counts = revision_counts(*(spark.createDataFrame(rows, schema) for rows in (before, after)), ["key"], "key")
+    assert counts.first().asDict() == {"inserted": 1, "updated": 3, "deleted": 1, "unchanged": 1, "control_total": 11}
+
+
+def test_a_large_update_broadcasts_neither_its_cases_nor_its_employers(spark, tmp_path, as_if_large, written):
+    petitions, rules = _petitions_and_rules(spark)
+    earlier = frame(spark, [filing("stays", employer_name="Acme"), filing("moves")])
+    later = frame(spark, [filing(name, (2025, 2), employer_name="Orr") for name in ("moves", "new")])
+    build_warehouse(earlier, petitions, rules, str(tmp_path))
+    update = update_warehouse(str(tmp_path), Bronze(earlier, petitions), Bronze(later, petitions))
+
+    plans = "\n".join(map(_plan, written))
+    assert not _lines(plans, "BroadcastHashJoin", "case_number")
+    assert not _lines(plans, "BroadcastHashJoin", "employer_key", "LeftSemi")
+    rebuilt = Warehouse(earlier.union(later), petitions, rules).keep("latest_cases").keep("fact_applications")
+    for name in CONTROL_FIGURES:
+        assert_same_table(update.build.warehouse.table(name), rebuilt.table(name))
