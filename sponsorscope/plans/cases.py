@@ -9,7 +9,7 @@ from sponsorscope.functions import titles
 from sponsorscope.functions.titles import Rule
 from sponsorscope.functions.wages import DEFAULT_WAGE_LIMITS, WageLimits
 from sponsorscope.operators.labeling import with_first_label
-from sponsorscope.operators.latest import latest_per_key
+from sponsorscope.operators.latest import without_superseded
 from sponsorscope.plans.staging import UNSTAGED_COLUMNS, stage_applications
 from sponsorscope.schemas import FACT, FILINGS, RELEASE
 
@@ -32,11 +32,11 @@ def latest_cases(
 
     Versions are chosen before typing, so superseded rows are never parsed. If one release holds
     differing rows of a case, any one of them stays. ``repeatable`` makes that the same one in every
-    run, at the price of reading every staged column.
+    run, at the price of reading every staged column. ``filings`` is read more than once.
     """
     staged = ", ".join(name for name in FILINGS.names if name not in UNSTAGED_COLUMNS)
     tie_break = [f"xxhash64({staged})"] if repeatable else []
-    return stage_applications(latest_per_key(filings, ["case_number"], [*RELEASE, *tie_break]), limits)
+    return stage_applications(without_superseded(filings, ["case_number"], [*RELEASE, *tie_break]), limits)
 
 
 def classify_cases(cases: DataFrame, rules: Sequence[Rule]) -> DataFrame:

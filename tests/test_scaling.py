@@ -6,9 +6,10 @@ from pyspark.sql import DataFrameWriter
 from sponsorscope import schemas
 from sponsorscope.jobs.build import CONTROL_FIGURES, build_warehouse
 from sponsorscope.jobs.update import Bronze, update_warehouse
-from sponsorscope.operators import screening
+from sponsorscope.operators import latest, screening
 from sponsorscope.operators.checks import revision_counts
 from sponsorscope.operators.similarity import MAX_SHARED_SIGNATURE, within_two_edits
+from sponsorscope.plans import cases
 from sponsorscope.queries import marts
 from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
@@ -97,3 +98,14 @@ def test_a_large_update_broadcasts_neither_its_cases_nor_its_employers(spark, tm
     rebuilt = Warehouse(earlier.union(later), petitions, rules).keep("latest_cases").keep("fact_applications")
     for name in CONTROL_FIGURES:
         assert_same_table(update.build.warehouse.table(name), rebuilt.table(name))
+
+
+def test_cases_that_are_published_once_are_not_sorted(spark, as_if_large, monkeypatch):
+    ranked, rank = [], latest.latest_per_key
+    monkeypatch.setattr(latest, "latest_per_key", lambda rows, *order: ranked.append(rows) or rank(rows, *order))
+    winners = [*(filing(f"once {number}") for number in range(500)), filing("copied"), filing("twice", (2025, 2))]
+    losers = [filing("twice", case_status="Denied"), *[filing("copied")] * 3]
+    found = cases.latest_cases(frame(spark, losers + winners))
+    assert_same_table(found, cases.stage_applications(frame(spark, winners)))
+    (contested,) = ranked
+    assert 6 <= contested.count() < 20
