@@ -10,6 +10,7 @@ from sponsorscope.errors import InvalidInputError
 from sponsorscope.functions.titles import Rule
 from sponsorscope.functions.wages import DEFAULT_WAGE_LIMITS, WageLimits
 from sponsorscope.operators.latest import newer_than_stored
+from sponsorscope.operators.screening import may_be_among
 from sponsorscope.plans.cases import CASE_RANGE, versioned_cases
 from sponsorscope.schemas import FACT, FILINGS, RELEASE
 from sponsorscope.sources.keyed_table import DELETED, KeyedTable
@@ -68,10 +69,11 @@ class StoredFact:
         overwrite_release(reissue, bronze_folder, release)
 
         stored = self.cases.lookup(reissue).select("case_number", *RELEASE)
-        listed = reissue.select("case_number").distinct().join(stored, "case_number", "left")
+        listed = reissue.select("case_number").distinct().join(stored.hint("merge"), "case_number", "left")
         not_superseded = listed.where(f"{release.superseding_condition} IS NOT TRUE").select("case_number")
         withdrawn = self.cases.read().where(release.condition).select("case_number")
         affected = materialize(withdrawn.union(not_superseded).distinct())
-        versions = read_releases(self.spark, bronze_folder).join(affected, "case_number", "left_semi")
-        repaired = affected.join(versioned_cases(versions, self.rules, self.limits), "case_number", "left")
+        versions = read_releases(self.spark, bronze_folder).where(may_be_among(affected, ["case_number"]))
+        remaining = versioned_cases(versions, self.rules, self.limits)
+        repaired = affected.join(remaining.hint("merge"), "case_number", "left")
         self.cases.upsert(repaired.selectExpr("*", f"source_fiscal_year IS NULL AS {DELETED}"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorscope.operators.latest import latest_per_key
+from sponsorscope.operators.screening import with_keys
 from sponsorscope.plans.staging import stage_applications
 from sponsorscope.schemas import RELEASE
+from sponsorscope.storage.scratch import materialize
 
 _WATCHED = {"year_changes": "fiscal_year", "employer_changes": "employer_key", "wage_changes": "annual_wage"}
 
@@ -50,8 +52,10 @@ def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def reissue_report(original: DataFrame, reissue: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Say what became of the cases that a reissue drops from the ``original`` release."""
-    dropped = original.select("case_number").distinct().subtract(reissue.select("case_number").distinct())
-    return _side_by_side(*(fact.join(dropped, "case_number", "left_semi") for fact in (before, after))).selectExpr(
+    listed = original.selectExpr("case_number", "false AS stays").union(reissue.selectExpr("case_number", "true"))
+    by_case = listed.where("case_number IS NOT NULL").groupBy("case_number").agg(F.expr("bool_or(stays) AS stays"))
+    dropped = materialize(by_case.where("NOT stays").select("case_number"))
+    return _side_by_side(*(with_keys(fact, dropped, ["case_number"]) for fact in (before, after))).selectExpr(
         "case_number",
         "CASE WHEN new.fiscal_year IS NULL THEN 'removed' WHEN old.fiscal_year IS NULL THEN 'restored' "
         "ELSE 'reverted' END AS change",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.schemas import FILINGS, RELEASE
+from sponsorscope.sources.sinks import partitioned_writer
 from sponsorscope.sources.tables import read_table
 from sponsorscope.storage import files
 
@@ -29,8 +30,8 @@ class Release(NamedTuple):
 
 def store_releases(filings: DataFrame, folder: str) -> None:
     """Store each release among ``filings`` on its own, with the columns that it has. Others stay as they are."""
-    writer = filings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, partitionBy=list(RELEASE), compression="zstd")
+    writer = partitioned_writer(filings, RELEASE).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, compression="zstd")
 
 
 def add_releases(filings: DataFrame, folder: str) -> None:

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrameWriter
 
 from sponsorscope import schemas
 from sponsorscope.jobs.build import CONTROL_FIGURES, build_warehouse
+from sponsorscope.jobs.merge import StoredFact
 from sponsorscope.jobs.update import Bronze, update_warehouse
 from sponsorscope.operators import latest, screening
 from sponsorscope.operators.checks import revision_counts
 from sponsorscope.operators.similarity import MAX_SHARED_SIGNATURE, within_two_edits
 from sponsorscope.plans import cases
 from sponsorscope.queries import marts
+from sponsorscope.reports.history import reissue_report
+from sponsorscope.sources.releases import Release, store_releases
 from sponsorscope.storage.scratch import materialize
 from sponsorscope.warehouse import Warehouse
 from tests.support import RULES, assert_same_table, column, filing, frame, mapping, petition, write_tables
@@ -48,6 +51,21 @@ def written(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def executed(spark):
+    """Return a function that gives the plans, with their writers, of all that has run since the test began."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def recent() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = history.executionsList(max(history.executionsCount() - 100, 0), 100)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
+
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    last = max(recent(), default=-1)
+    return lambda: "\n".join(plan for number, plan in recent().items() if number > last)
+
+
 @pytest.mark.parametrize("max_shared", [MAX_SHARED_SIGNATURE, 0], ids=["segments", "deletions"])
 def test_the_edit_join_never_broadcasts_signatures(spark, max_shared):
     probes, candidates = (
@@ -109,3 +127,22 @@ def test_cases_that_are_published_once_are_not_sorted(spark, as_if_large, monkey
     assert_same_table(found, cases.stage_applications(frame(spark, winners)))
     (contested,) = ranked
     assert 6 <= contested.count() < 20
+
+
+def test_a_large_reissue_is_stored_without_sorting_rows_into_folders(spark, tmp_path, as_if_large, executed):
+    release, bronze = Release(2025, 2), str(tmp_path / "bronze")
+    older, reissued = [filing("stays"), filing("reverts")], [filing("kept", release)]
+    original = [*reissued, filing("reverts", release), filing("vanishes", release)]
+    fact = StoredFact(spark, str(tmp_path / "fact"), RULES)
+    store_releases(frame(spark, older + original), bronze)
+    fact.merge(frame(spark, older + original))
+    before = fact.read()
+    fact.replace_release(bronze, release, frame(spark, reissued))
+
+    report = reissue_report(frame(spark, original), frame(spark, reissued), before, fact.read())
+    assert mapping(report, "case_number", "change") == {"reverts": "reverted", "vanishes": "removed"}
+    assert mapping(fact.cases.read(), "case_number", "source_quarter") == {"stays": 1, "reverts": 1, "kept": 2}
+    plans = executed()
+    assert "WriteFiles" in plans
+    assert not _lines(plans, "Sort [source_fiscal_year") + _lines(plans, "Sort [key_part")
+    assert not _lines(plans, "BroadcastHashJoin", "case_number")
