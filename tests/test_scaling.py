@@ -1,5 +1,7 @@
 """What jobs broadcast, sort and shuffle: the costs that decide whether they still run on large tables."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -146,3 +148,12 @@ def test_a_large_reissue_is_stored_without_sorting_rows_into_folders(spark, tmp_
     assert "WriteFiles" in plans
     assert not _lines(plans, "Sort [source_fiscal_year") + _lines(plans, "Sort [key_part")
     assert not _lines(plans, "BroadcastHashJoin", "case_number")
+
+
+def test_a_build_stores_the_fact_by_year_without_sorting_it(spark, tmp_path, executed):
+    filings = frame(spark, [filing(str(year), decision_date=f"{year}-01-01") for year in (2025, 2023, 2024)])
+    fact = build_warehouse(filings, *_petitions_and_rules(spark), str(tmp_path)).warehouse.fact_applications
+    assert mapping(fact, "case_number", "fiscal_year") == {"2023": 2023, "2024": 2024, "2025": 2025}
+    assert len(list(tmp_path.glob("*/fact_applications/fiscal_year=*"))) == 3
+    writers = re.findall(r"InsertIntoHadoopFsRelationCommand \S*/fact_applications,(?:.*\n){4}", executed())
+    assert writers and not any("Sort [" in writer for writer in writers)
