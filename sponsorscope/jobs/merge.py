@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from sponsorscope.errors import InvalidInputError
 from sponsorscope.functions.titles import Rule
 from sponsorscope.functions.wages import DEFAULT_WAGE_LIMITS, WageLimits
-from sponsorscope.operators.latest import newer_than_stored
-from sponsorscope.operators.screening import may_be_among
+from sponsorscope.operators.latest import latest_per_key, newer_than_stored
+from sponsorscope.operators.screening import may_be_among, same_key
 from sponsorscope.plans.cases import CASE_RANGE, versioned_cases
 from sponsorscope.schemas import FACT, FILINGS, RELEASE
 from sponsorscope.sources.keyed_table import DELETED, KeyedTable
@@ -46,15 +46,19 @@ class StoredFact:
     def merge(self, filings: DataFrame) -> None:
         """Insert new cases, update those with a later row, and delete those that a later row leaves undated.
 
-        Only the parts of the table that hold these cases are read, and only rows that change something
-        are written, in one commit. Merging them again changes nothing.
+        Only the parts of the table that hold these cases are read. Case numbers and releases decide which
+        rows change something, before any is typed or classified, and those are written in one commit.
+        Merging them again changes nothing. ``filings`` is read more than once.
         """
-        incoming = versioned_cases(filings, self.rules, self.limits)
-        if self.cases.exists():
-            incoming = materialize(incoming)
-            stored = self.cases.lookup(incoming).select("case_number", *RELEASE)
-            incoming = newer_than_stored(incoming, stored, ["case_number"], RELEASE)
-        self.cases.upsert(incoming)
+        if not self.cases.exists():
+            self.cases.upsert(versioned_cases(filings, self.rules, self.limits))
+            return
+        key = ["case_number"]
+        offered = materialize(latest_per_key(filings.select(*key, *RELEASE), key, RELEASE))
+        stored = self.cases.lookup(offered).select(*key, *RELEASE)
+        newer = materialize(newer_than_stored(offered, stored, key, RELEASE).select(*key))
+        candidates = versioned_cases(filings.where(may_be_among(newer, key)), self.rules, self.limits)
+        self.cases.upsert(candidates.join(newer.toDF("newer").hint("merge"), same_key(key, ["newer"]), "left_semi"))
 
     def replace_release(self, bronze_folder: str, release: Release, reissue: DataFrame) -> None:
         """Put a reissue, which may be empty, in the place of a stored release, and repair the fact.

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorscope.operators.latest import latest_per_key
-from sponsorscope.operators.screening import with_keys
+from sponsorscope.operators.screening import same_key, with_keys
 from sponsorscope.plans.staging import stage_applications
 from sponsorscope.schemas import RELEASE
 from sponsorscope.storage.scratch import materialize
 
 _WATCHED = {"year_changes": "fiscal_year", "employer_changes": "employer_key", "wage_changes": "annual_wage"}
+_PAIRED_CASE = "coalesce(old.case_number, new.case_number) AS case_number"
 
 
 def status_changes(filings: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def status_changes(filings: DataFrame) -> DataFrame:
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     """Pair each case's ``old`` and ``new`` row. A side without one has a null fiscal year."""
-    return before.alias("old").join(after.alias("new"), "case_number", "full")
+    return before.alias("old").join(after.alias("new"), same_key(["old.case_number"], ["new.case_number"]), "full")
 
 
 def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
     same_release = " AND ".join(f"old.{column} = new.{column}" for column in RELEASE)
     shown = ("fiscal_year", "case_status", "employer_key", "role_family", "annual_wage", "source_file")
     return _side_by_side(before, after).selectExpr(
-        "case_number",
+        _PAIRED_CASE,
         "CASE WHEN old.fiscal_year IS NULL THEN 'inserted' WHEN new.fiscal_year IS NULL THEN 'deleted' "
         f"WHEN {same_release} THEN 'unchanged' ELSE 'updated' END AS change",
         *(f"new.{column}" for column in shown),
@@ -56,7 +57,7 @@ def reissue_report(original: DataFrame, reissue: DataFrame, before: DataFrame, a
     by_case = listed.where("case_number IS NOT NULL").groupBy("case_number").agg(F.expr("bool_or(stays) AS stays"))
     dropped = materialize(by_case.where("NOT stays").select("case_number"))
     return _side_by_side(*(with_keys(fact, dropped, ["case_number"]) for fact in (before, after))).selectExpr(
-        "case_number",
+        _PAIRED_CASE,
         "CASE WHEN new.fiscal_year IS NULL THEN 'removed' WHEN old.fiscal_year IS NULL THEN 'restored' "
         "ELSE 'reverted' END AS change",
         "old.case_status AS old_status",

@@ -157,3 +157,23 @@ def test_a_build_stores_the_fact_by_year_without_sorting_it(spark, tmp_path, exe
     assert len(list(tmp_path.glob("*/fact_applications/fiscal_year=*"))) == 3
     writers = re.findall(r"InsertIntoHadoopFsRelationCommand \S*/fact_applications,(?:.*\n){4}", executed())
     assert writers and not any("Sort [" in writer for writer in writers)
+
+
+def test_a_merge_types_only_the_rows_that_change_the_fact(spark, tmp_path, as_if_large, monkeypatch):
+    fact = StoredFact(spark, str(tmp_path), RULES)
+    fact.merge(frame(spark, [filing("known", (2025, 2))]))
+    typed, stage = [], cases.stage_applications
+    monkeypatch.setattr(cases, "stage_applications", lambda rows, limits: typed.append(rows) or stage(rows, limits))
+    for _ in range(2):
+        fact.merge(frame(spark, [filing("known"), filing("late")]))
+    assert [column(rows, "case_number") for rows in typed] == [["late"], []]
+    assert mapping(fact.cases.read(), "case_number", "source_quarter") == {"known": 2, "late": 1}
+
+
+def test_an_older_row_that_slips_through_a_full_filter_overwrites_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(screening, "MAX_FILTER_WORDS", 1)
+    fact = StoredFact(spark, str(tmp_path), RULES)
+    fact.merge(frame(spark, [filing("0", (2025, 2))]))
+    fact.merge(frame(spark, [filing(str(number)) for number in range(300)]))
+    expected = {str(number): 1 for number in range(1, 300)} | {"0": 2}
+    assert mapping(fact.cases.read(), "case_number", "source_quarter") == expected
